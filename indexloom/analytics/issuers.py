@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from indexloom.functions.columns import named
 from indexloom.operators.components import connected_components
-from indexloom.operators.keyed import as_lookup
+from indexloom.operators.skew import as_lookup
 
 
 def issuer_groups(constituents: DataFrame) -> DataFrame:

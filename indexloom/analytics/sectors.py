@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame
 from indexloom.defaults import INDEX_SIZE
 from indexloom.functions.columns import named
 from indexloom.operators.index import index_level, with_returns
-from indexloom.operators.ranking import top_rows
+from indexloom.operators.ranking import top_members
 from indexloom.operators.returns import with_member_flag
 
 
 def sector_indices(panel: DataFrame, size: int = INDEX_SIZE) -> DataFrame:
     """One index per sector, each of the sector's own ``size`` largest stocks."""
-    groups = ["sector", "trade_date"]
-    members = top_rows(panel, size, within=groups)
-    levels = members.groupBy(*groups).agg(*named(member_count="count(*)", index_value=index_level()))
+    members = top_members(panel, size, per=["sector"])
+    levels = members.groupBy("sector", "trade_date").agg(*named(member_count="count(*)", index_value=index_level()))
     return with_returns(levels, series=["sector"])
 
 

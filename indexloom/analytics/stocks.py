@@ -9,17 +9,24 @@ from indexloom.analytics.variants import equal_weight_returns
 from indexloom.defaults import WINDOW_DAYS
 from indexloom.functions.columns import named
 from indexloom.operators.calendar import trading_calendar
-from indexloom.operators.metrics import best_and_worst_day
 from indexloom.operators.returns import BY_TICKER, daily_returns, priced_days
 
 MIN_PAIRED_DAYS = 20
 
+_ROUNDING_ERROR = 2**-51
+
 
 def ticker_performance(panel: DataFrame) -> DataFrame:
     """Each stock's total and mean return, volatility, best and worst day and deepest drawdown."""
+    whole_history = f"OVER ({BY_TICKER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     return (
         priced_days(panel)
-        .selectExpr("*", f"max(price) OVER ({BY_TICKER} ROWS UNBOUNDED PRECEDING) AS peak")
+        .selectExpr(
+            "*",
+            f"max(price) OVER ({BY_TICKER} ROWS UNBOUNDED PRECEDING) AS peak",
+            f"max(price_return) {whole_history} AS best_return",
+            f"min(price_return) {whole_history} AS worst_return",
+        )
         .groupBy("ticker")
         .agg(
             *named(
@@ -27,22 +34,39 @@ def ticker_performance(panel: DataFrame) -> DataFrame:
                 total_return="max_by(price, trade_date) / min_by(price, trade_date) - 1",
                 average_return="avg(price_return)",
                 volatility="stddev_pop(price_return)",
-            ),
-            *best_and_worst_day("price_return"),
-            *named(max_drawdown="max(1 - price / peak)"),
+                best_day="min(trade_date) FILTER (WHERE price_return = best_return)",
+                worst_day="min(trade_date) FILTER (WHERE price_return = worst_return)",
+                max_drawdown="max(1 - price / peak)",
+            )
         )
     )
 
 
 def rolling_volatility(panel: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """The count, mean and population standard deviation of each stock's trailing returns."""
+    """The count, mean and population standard deviation of each stock's trailing returns.
+
+    Spark aggregates a sliding frame afresh for every row, and two plain sums cost a third of what
+    ``stddev_pop`` does there. A variance within the sums' rounding error is taken as 0.
+    """
     trailing = f"OVER ({BY_TICKER} RANGE {window_days} PRECEDING)"
-    return daily_returns(panel).selectExpr(
-        "ticker",
-        "trade_date",
-        f"count(*) {trailing} AS return_count",
-        f"avg(price_return) {trailing} AS mean_return",
-        f"stddev_pop(price_return) {trailing} AS volatility",
+    variance = "(mean_square - mean_return * mean_return)"
+    return (
+        daily_returns(panel)
+        .selectExpr(
+            "ticker",
+            "trade_date",
+            f"count(*) {trailing} AS return_count",
+            f"sum(price_return) {trailing} AS total",
+            f"sum(price_return * price_return) {trailing} AS squares",
+        )
+        .selectExpr("*", "total / return_count AS mean_return", "squares / return_count AS mean_square")
+        .selectExpr(
+            "ticker",
+            "trade_date",
+            "return_count",
+            "mean_return",
+            f"IF({variance} > {_ROUNDING_ERROR}D * squares, sqrt({variance}), 0D) AS volatility",
+        )
     )
 
 

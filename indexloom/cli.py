@@ -149,6 +149,7 @@ ARGUMENTS = {
     "window_days": ("--window-days", {"type": int, "default": WINDOW_DAYS, "help": "calendar days to look back"}),
     "start": ("--start", {**_DATE, "help": "fixed first date of the index, instead of a moving window"}),
     "replace": ("--replace", {"action": "store_true", "help": "drop outdated members of restated dates"}),
+    "resume": ("--resume", {"action": "store_true", "help": "skip what an interrupted run already stored"}),
     "location": ("--report", {"required": True, "help": "folder of the exported report"}),
     "report_location": ("--report", {"help": "folder of the exported report; by default inside the warehouse"}),
     "first": ("--from", {**_DATE, "required": True, "help": "first date to load"}),

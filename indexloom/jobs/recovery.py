@@ -35,7 +35,7 @@ class _InterruptedWarehouse(Warehouse):
 def run_until_interrupted(warehouse: Warehouse, data_dir: str, as_of: date, stop_at: TableSpec) -> bool:
     """Start a daily run and stop it inside its merge of one table. False if it had nothing to merge."""
     try:
-        run_daily(_InterruptedWarehouse(warehouse.spark, warehouse.location, stop_at), data_dir, as_of)
+        run_daily(_InterruptedWarehouse(warehouse.spark, warehouse.location, stop_at), data_dir, as_of, resume=True)
     except RunInterrupted:
         return True
     return False
@@ -54,4 +54,4 @@ def run_restart_drill(
     """
     for spec in stops:
         run_until_interrupted(warehouse, data_dir, as_of, spec)
-    run_daily(warehouse, data_dir, as_of)
+    run_daily(warehouse, data_dir, as_of, resume=True)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
@@ -22,8 +21,8 @@ MAX_SECTORS = 500
 # Words in fewer descriptions than this share are mostly company names, which say nothing.
 _MIN_WORD_SHARE = 0.01
 
-# Going through upper case also folds letters such as the sharp s, whose capital is two letters.
-_WORDS = r"regexp_extract_all(lower(upper(description)), r'[\p{L}\p{N}]+', 0)"
+# Upper case also folds letters such as the sharp s, whose capital is two letters.
+_WORDS = r"regexp_extract_all(upper(description), r'[\p{L}\p{N}]+', 0)"
 
 
 def described_companies(snapshots: DataFrame) -> DataFrame:
@@ -37,29 +36,33 @@ def described_companies(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame, sectors: list[str]) -> PipelineModel:
-    labelled = StringIndexerModel.from_labels(sectors, inputCol="known_sector", outputCol="label").transform(training)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=_MIN_WORD_SHARE),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=sectors),
-    ]
-    return Pipeline(stages=stages).fit(labelled)
+def _sectors_by_frequency(training: DataFrame) -> list[str]:
+    counts = training.groupBy("known_sector").count().orderBy(F.desc("count"), "known_sector")
+    sectors = [row.known_sector for row in counts.limit(MAX_SECTORS + 1).collect()]
+    if len(sectors) > MAX_SECTORS:
+        raise ValueError(f"The lookups name more than {MAX_SECTORS} sectors")
+    return sectors
+
+
+def _predict(companies: DataFrame) -> DataFrame:
+    training = companies.where("fold = 'train'")
+    sectors = _sectors_by_frequency(training)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=_MIN_WORD_SHARE)
+    words = counter.fit(training)
+    if not words.vocabulary:
+        return companies.withColumn("predicted_sector", F.lit(sectors[0] if sectors else None).cast("string"))
+
+    labels = StringIndexerModel.from_labels(sectors, inputCol="known_sector", outputCol="label")
+    model = NaiveBayes().fit(labels.transform(words.transform(training)))
+    names = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=sectors)
+    return names.transform(model.transform(words.transform(companies)))
 
 
 def impute_sectors(snapshots: DataFrame) -> DataFrame:
     """A ``predicted_sector`` for every described company, by naive Bayes over the whole description.
 
-    Only the 'train' fold is learned from. Without any such row the prediction is null.
+    Only the 'train' fold is learned from. If its descriptions have no common word, the commonest
+    sector is predicted; without any such row the prediction is null.
     """
-    # The empty word is in every description, so the vocabulary is never empty.
-    companies = materialize(described_companies(snapshots)).withColumn("words", F.expr(f"array_append({_WORDS}, '')"))
-    training = companies.where("fold = 'train'")
-    sectors = sorted(row[0] for row in training.select("known_sector").distinct().limit(MAX_SECTORS + 1).collect())
-    if len(sectors) > MAX_SECTORS:
-        raise ValueError(f"The lookups name more than {MAX_SECTORS} sectors")
-    if sectors:
-        predicted = _fit(training, sectors).transform(companies)
-    else:
-        predicted = companies.selectExpr("*", "string(NULL) AS predicted_sector")
-    return predicted.select("ticker", "fold", "known_sector", "predicted_sector")
+    companies = described_companies(snapshots).selectExpr("ticker", "fold", "known_sector", f"{_WORDS} AS words")
+    return _predict(materialize(companies)).select("ticker", "fold", "known_sector", "predicted_sector")

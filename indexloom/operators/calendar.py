@@ -41,7 +41,7 @@ def with_calendar(rows: DataFrame, calendar: DataFrame | None = None) -> DataFra
 
 def distinct_dates(rows: DataFrame, column: str = "trade_date") -> list[date]:
     """The non-null dates of a column in ascending order, for use as partition filters."""
-    return rows.selectExpr(f"sort_array(collect_set({column}))").collect()[0][0]
+    return sorted(day for (day,) in rows.selectExpr(column).distinct().collect() if day)
 
 
 def date_window(rows: DataFrame, as_of: date, days: int = WINDOW_DAYS, start: date | None = None) -> DataFrame:

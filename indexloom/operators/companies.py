@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from indexloom.operators.keyed import latest_per_key
 from indexloom.sources.snapshots import parse_snapshots
+from indexloom.storage.scratch import materialize
 
 UNKNOWN_SECTOR = "Unknown"
 
@@ -28,9 +29,12 @@ def latest_caps(snapshots: DataFrame, also: Sequence[str] = (), per: Sequence[st
 
 
 def with_sector(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add each ticker's latest non-empty ``sector``, or 'Unknown'."""
+    """Add each ticker's latest non-empty ``sector``, or 'Unknown'.
+
+    The sectors are computed now, so that ``rows`` is shuffled only if they are too many to broadcast.
+    """
     stated = parse_snapshots(snapshots, ["sector"]).where("sector <> ''")
-    sectors = latest_per_key(stated, ["ticker"], ["fetch_id"]).select("ticker", "sector")
+    sectors = materialize(latest_per_key(stated, ["ticker"], ["fetch_id"]).select("ticker", "sector"))
     return rows.join(sectors, "ticker", "left").fillna({"sector": UNKNOWN_SECTOR})
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from indexloom.functions.columns import named
-from indexloom.operators.keyed import as_lookup
+from indexloom.operators.skew import as_lookup
 from indexloom.storage.scratch import materialize
 
 

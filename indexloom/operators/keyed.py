@@ -41,12 +41,3 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     """The incoming rows, and the stored rows whose key is not among them."""
     kept = stored.join(incoming, list(key), "left_anti")
     return kept.unionByName(incoming).selectExpr(*stored.columns)
-
-
-def as_lookup(totals: DataFrame) -> DataFrame:
-    """Prepare per-key totals for a join back to rows in which one key may be very frequent.
-
-    Spark splits a skewed join partition only if both sides come straight from a shuffle, which an
-    aggregate on the join key does not. Dropping its partitioning restores that.
-    """
-    return totals.hint("rebalance")

@@ -1,42 +1,68 @@
-"""Exact medians of groups that are too large for one task."""
+"""Exact medians of groups that are too large for one task.
+
+Spark's own ``median`` gathers a whole group in one task. Here every pass counts the values per
+bucket, and keeps only the bucket that holds the middle. The first pass uses a log scale, later
+ones split the remaining range evenly, and the last gives each remaining value its own bucket. Two
+passes do for millions of rows per date, and three for billions.
+"""
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.functions.columns import named
 
-SKETCH_ACCURACY = 10_000
+# The most values of one date that are put in order by a single task.
+SORT_LIMIT = 100_000
 
+_LOG_BUCKET = "signum(value) * rint(16 * (ln(abs(value) + 0.001D) - ln(0.001D)))"
+_EVEN_BUCKET = "rint((value - low) / (high - low) * 1024)"
 
-def daily_medians(rows: DataFrame, value: str, name: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Each ``trade_date`` with the exact median of ``value``, in a column called ``name``.
 
-    Spark's own ``median`` gathers a whole group in one task. Here a quantile sketch, whose rank
-    error is at most ``1 / accuracy``, first brackets the middle. Clamping the values to that
-    bracket leaves the median as it is, and leaves only a sliver of distinct values to put in order.
-    """
-    values = rows.selectExpr("trade_date", f"{value} AS value").where("value IS NOT NULL")
-    margin = min(3 / accuracy, 0.5)
-    brackets = values.groupBy("trade_date").agg(
-        *named(bracket=f"percentile_approx(value, array({0.5 - margin}D, {0.5 + margin}D), {accuracy})")
-    )
+def _middle_ranges(candidates: DataFrame, bucket: str) -> DataFrame:
+    """Per date, the ``median`` if it is settled; else the range that holds it, and the counts around that."""
     return (
-        values.join(F.broadcast(brackets), "trade_date")
-        .groupBy("trade_date", *named(clamped="least(greatest(value, bracket[0]), bracket[1])"))
-        .count()
+        candidates.groupBy("trade_date", "below", "above", *named(bucket=bucket))
+        .agg(*named(held="count(*)", low="min(value)", high="max(value)"))
         .selectExpr(
             "*",
-            "sum(count) OVER (PARTITION BY trade_date ORDER BY clamped) AS reached",
-            "sum(count) OVER (PARTITION BY trade_date) AS total",
+            "below + sum(held) OVER (PARTITION BY trade_date ORDER BY bucket) AS reached",
+            "below + above + sum(held) OVER (PARTITION BY trade_date) AS total",
         )
+        # One bucket remains, or two if the middle falls between them.
+        .where("2 * (reached - held) <= total AND total <= 2 * reached")
         .groupBy("trade_date")
         .agg(
             *named(
-                lower="min(clamped) FILTER (WHERE 2 * reached >= total)",
-                upper="min(clamped) FILTER (WHERE 2 * reached > total)",
+                median="IF(min(high) <= max(low), (min(high) + max(low)) / 2, NULL)",
+                low="min(low)",
+                high="max(high)",
+                held="sum(held)",
+                below="min(reached - held)",
+                above="min(total - reached)",
             )
         )
-        .selectExpr("trade_date", f"(lower + upper) / 2 AS {name}")
     )
+
+
+def daily_medians(rows: DataFrame, value: str, name: str, sort_limit: int = SORT_LIMIT) -> DataFrame:
+    """Each ``trade_date`` with the exact median of ``value``, in a column called ``name``.
+
+    It reads ``rows`` once per pass, now. Only one row per date is kept between passes.
+    """
+    spark = rows.sparkSession
+    values = rows.selectExpr("trade_date", f"{value} AS value").where("value IS NOT NULL")
+    candidates, bucket = values.selectExpr("*", "0L AS below", "0L AS above"), _LOG_BUCKET
+    settled = []
+    while True:
+        ranges = _middle_ranges(candidates, bucket).toArrow()
+        settled.append(ranges.select(["trade_date", "median"]).drop_null())
+        open_ranges = ranges.filter(pc.field("median").is_null())
+        if not open_ranges:
+            return spark.createDataFrame(pa.concat_tables(settled)).toDF("trade_date", name)
+        candidates = values.join(F.broadcast(spark.createDataFrame(open_ranges)), "trade_date")
+        candidates = candidates.where("value >= low AND value <= high")
+        bucket = f"IF(held <= {sort_limit}, value, {_EVEN_BUCKET})"

@@ -12,6 +12,7 @@ from indexloom.functions.columns import named
 from indexloom.functions.dates import between_dates, through_utc_day
 from indexloom.functions.numbers import is_finite, round_price
 from indexloom.operators.keyed import latest_per_key
+from indexloom.operators.skew import CROWDED_ROWS, split_crowded
 
 BAR_KEY = ("ticker", "trade_date")
 DELIVERY_ORDER = ("received_at", "quote_id")
@@ -44,14 +45,32 @@ def with_price(closes: DataFrame) -> DataFrame:
     return closes.withColumn("price", round_price("close_price"))
 
 
-def clean_quotes(quotes: DataFrame) -> DataFrame:
-    """The latest close and price of each bar, and how many distinct ``versions`` of it were usable."""
-    latest = f"max(struct({', '.join(DELIVERY_ORDER)}, close_price))"
-    bars = (
-        usable_quotes(quotes)
-        .dropDuplicates([*BAR_KEY, "quote_id"])
+def _ordinary_versions(deliveries: DataFrame) -> DataFrame:
+    in_order = f"OVER (PARTITION BY {', '.join(BAR_KEY)} ORDER BY {', '.join(DELIVERY_ORDER)})"
+    return (
+        deliveries.selectExpr("*", f"dense_rank() {in_order} AS version", f"lead(quote_id) {in_order} AS next_id")
+        .where("next_id IS NULL")
+        .selectExpr(*BAR_KEY, "quote_id", "close_price", "bigint(version) AS versions")
+    )
+
+
+def _crowded_versions(deliveries: DataFrame) -> DataFrame:
+    return (
+        deliveries.dropDuplicates([*BAR_KEY, "quote_id"])
         .groupBy(*BAR_KEY)
-        .agg(*named(latest=latest, versions="count(*)"))
+        .agg(*named(latest=f"max(struct({', '.join(DELIVERY_ORDER)}, close_price))", versions="count(*)"))
         .selectExpr(*BAR_KEY, "latest.quote_id", "latest.close_price", "versions")
     )
+
+
+def clean_quotes(quotes: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """The latest close and price of each bar, and how many distinct ``versions`` of it were usable.
+
+    An ordinary bar takes one shuffle. A bar that is polled all day takes two, and no task sees
+    more than a share of it.
+    """
+    ordinary, crowded = split_crowded(usable_quotes(quotes), BAR_KEY, crowded_rows)
+    bars = _ordinary_versions(ordinary)
+    if crowded is not None:
+        bars = bars.unionByName(_crowded_versions(crowded))
     return with_price(bars).selectExpr(*BAR_KEY, "quote_id", "close_price", "price", "versions")

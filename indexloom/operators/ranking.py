@@ -16,9 +16,9 @@ from indexloom.storage.scratch import materialize
 
 _CAP_ORDER = "market_cap DESC NULLS LAST, ticker"
 
-# Size bands on a log scale, each 28% wide. A higher band always means a higher cap. Doubles span
-# fewer than 6,000 bands, and caps that are not positive share one below all others.
-_BAND = "coalesce(floor(ln(market_cap) * 4), -3000)"
+# Size bands by the eighth root, which is cheaper than a logarithm: about 10% wide among large caps.
+# A higher band always means a higher cap. There are at most 4,001, and the lowest has all null caps.
+_BAND = "floor(4 * sqrt(sqrt(sqrt(least(greatest(market_cap, 0D), 1e24)))))"
 
 # Spark applies a rank filter before the shuffle only up to this size, by default.
 _MAP_SIDE_LIMIT = 1000
@@ -53,21 +53,18 @@ def _bands(panel: DataFrame, within: Sequence[str]) -> DataFrame:
     return counts.selectExpr(*within, "band", f"{running} - count AS rows_above")
 
 
-def top_members(panel: DataFrame, size: int = INDEX_SIZE) -> DataFrame:
+def top_members(panel: DataFrame, size: int = INDEX_SIZE, per: Sequence[str] = ()) -> DataFrame:
     """Each date's ``size`` largest panel rows with their ``cap_rank``; all of them if it has fewer.
 
     Counting rows per size band finds the lowest band that can hold a member, so only the top of
-    the market is ever sorted. The panel is scanned twice and never shuffled. For an input that is
-    costly to compute, ``top_rows`` gives the same result in one pass.
+    the market is ever sorted. The panel is scanned twice and never shuffled. ``per`` names columns
+    that split the market into parts with an index each.
     """
-    lowest_bands = (
-        _bands(panel, ["trade_date"])
-        .where(f"rows_above < {size}")
-        .groupBy("trade_date")
-        .agg(*named(lowest_band="min(band)"))
-    )
-    contenders = panel.join(F.broadcast(lowest_bands), "trade_date").where(f"{_BAND} >= lowest_band")
-    return top_rows(contenders.drop("lowest_band"), size)
+    within = ["trade_date", *per]
+    cutoffs = _bands(panel, within).where(f"rows_above < {size}").groupBy(*within).agg(*named(cutoff="min(band)"))
+    # One row per date is always small. The number of parts is not known, so then Spark checks the size.
+    cutoffs = materialize(cutoffs) if per else F.broadcast(cutoffs)
+    return top_rows(panel.join(cutoffs, within).where(f"{_BAND} >= cutoff").drop("cutoff"), size, within)
 
 
 def largest_companies(companies: DataFrame, size: int = INDEX_SIZE) -> DataFrame:

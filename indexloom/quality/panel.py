@@ -86,7 +86,7 @@ def return_outliers(panel: DataFrame, limit: float = OUTLIER_SCORE) -> DataFrame
     Both medians are exact. Dates on which that deviation is 0 give no rows.
     """
     returns = materialize(daily_returns(panel).select(*BAR_KEY, "price_return"))
-    medians = materialize(daily_medians(returns, "price_return", "median_return"))
+    medians = daily_medians(returns, "price_return", "median_return")
     centred = returns.join(F.broadcast(medians), "trade_date")
     spreads = daily_medians(centred, "abs(price_return - median_return)", "spread")
     return (

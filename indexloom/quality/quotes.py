@@ -4,18 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from indexloom.functions.columns import named
 from indexloom.operators.quotes import BAR_KEY, DELIVERY_ORDER, usable_quotes
-
-# A bar with about this many deliveries is spread over several tasks.
-CROWDED_BAR_ROWS = 100_000
-
-_SAMPLED_ROWS_PER_CROWDED_BAR = 20
-_MAX_CROWDED_BARS = 10_000
-_BAR_HASH = f"xxhash64({', '.join(BAR_KEY)})"
+from indexloom.operators.skew import CROWDED_ROWS, split_crowded
 
 
 def _finite_below(smaller: str, larger: str) -> str:
@@ -41,71 +34,52 @@ def with_broken_rules(quotes: DataFrame) -> DataFrame:
     return quotes.selectExpr("*", f"concat_ws(',', {verdicts}) AS reasons")
 
 
-def _is_crowded(deliveries: DataFrame, crowded_rows: int) -> Column | None:
-    """A test for bars with very many deliveries, or None if there are none.
-
-    A sample finds them. It only chooses the route that a bar takes; both routes are exact.
-    """
-    sample = deliveries.selectExpr(f"{_BAR_HASH} AS bar").sample(
-        min(1.0, _SAMPLED_ROWS_PER_CROWDED_BAR / crowded_rows), seed=0
-    )
-    frequent = sample.groupBy("bar").count().where(f"count >= {min(_SAMPLED_ROWS_PER_CROWDED_BAR, crowded_rows)}")
-    bars = [row.bar for row in frequent.limit(_MAX_CROWDED_BARS + 1).collect()]
-    if len(bars) > _MAX_CROWDED_BARS:
-        return F.lit(True)
-    return F.expr(f"{_BAR_HASH} IN ({', '.join(map(str, bars))})") if bars else None
-
-
-def _join_stretches(stretches: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Combine summaries of consecutive deliveries, counting the step from each to the next."""
-    before = f"lag(final_close) OVER (PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)})"
-    place = f"row_number() OVER (PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)})"
+def _summarise(deliveries: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The revisions within each group of deliveries. Copies share a version and make a step of 0."""
+    in_order = f"OVER (PARTITION BY {', '.join(groups)} ORDER BY {', '.join(DELIVERY_ORDER)})"
     return (
-        stretches.selectExpr("*", f"abs(first_close - {before}) AS step", f"{place} AS place")
+        deliveries.selectExpr("*", f"dense_rank() {in_order} AS version", f"lag(close_price) {in_order} AS before")
         .groupBy(*groups)
         .agg(
             *named(
-                deliveries="sum(deliveries)",
-                revisions="sum(revisions) + count_if(step > 0)",
-                first_close="min_by(first_close, place)",
-                final_close="max_by(final_close, place)",
-                largest_step="greatest(max(largest_step), max(step))",
+                deliveries="bigint(max(version))",
+                revisions="count_if(close_price <> before)",
+                first_close="min_by(close_price, version)",
+                final_close="max_by(close_price, version)",
+                largest_step="max(abs(close_price - before))",
             )
         )
     )
 
 
-def _summarise(deliveries: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Treat each delivery as a stretch of its own, and a repeated one as a stretch of none."""
-    earlier_id = f"lag(quote_id) OVER (PARTITION BY {', '.join(groups)} ORDER BY {', '.join(DELIVERY_ORDER)})"
-    stretches = deliveries.selectExpr(
-        *groups,
-        *DELIVERY_ORDER,
-        f"IF({earlier_id} = quote_id, 0, 1) AS deliveries",
-        "0 AS revisions",
-        "close_price AS first_close",
-        "close_price AS final_close",
-        "0D AS largest_step",
+def _join_ranges(ranges: DataFrame) -> DataFrame:
+    """Combine the summaries of a bar's consecutive ranges, counting the step from each to the next."""
+    before = f"lag(final_close) OVER (PARTITION BY {', '.join(BAR_KEY)} ORDER BY range_no)"
+    return (
+        ranges.selectExpr("*", f"{before} AS before")
+        .groupBy(*BAR_KEY)
+        .agg(
+            *named(
+                deliveries="sum(deliveries)",
+                revisions="sum(revisions) + count_if(first_close <> before)",
+                first_close="min_by(first_close, range_no)",
+                final_close="max_by(final_close, range_no)",
+                largest_step="max(greatest(largest_step, abs(first_close - before)))",
+            )
+        )
     )
-    return _join_stretches(stretches, groups, DELIVERY_ORDER)
 
 
-def quote_revisions(quotes: DataFrame, crowded_rows: int = CROWDED_BAR_ROWS) -> DataFrame:
+def quote_revisions(quotes: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """The bars whose close changed between deliveries, with how often and how far it moved.
 
     An ordinary bar is put in order by one task. A bar that is polled all day is cut into ranges of
     arrival, which are summarised apart and then joined up.
     """
-    deliveries = usable_quotes(quotes)
-    crowded = _is_crowded(deliveries, crowded_rows)
-    if crowded is None:
-        return _summarise(deliveries, BAR_KEY).where("revisions > 0")
-
-    ranges = (
-        deliveries.where(crowded)
-        .distinct()
-        .repartitionByRange(*BAR_KEY, *DELIVERY_ORDER)
-        .selectExpr("*", "spark_partition_id() AS range_no")
-    )
-    crowded_bars = _join_stretches(_summarise(ranges, [*BAR_KEY, "range_no"]), BAR_KEY, ["range_no"])
-    return _summarise(deliveries.where(~crowded), BAR_KEY).unionByName(crowded_bars).where("revisions > 0")
+    ordinary, crowded = split_crowded(usable_quotes(quotes), BAR_KEY, crowded_rows)
+    bars = _summarise(ordinary, BAR_KEY)
+    if crowded is not None:
+        ranges = crowded.distinct().repartitionByRange(*BAR_KEY, *DELIVERY_ORDER)
+        summaries = _summarise(ranges.selectExpr("*", "spark_partition_id() AS range_no"), [*BAR_KEY, "range_no"])
+        bars = bars.unionByName(_join_ranges(summaries))
+    return bars.where("revisions > 0")

@@ -11,15 +11,13 @@ class TableSpec:
     """A table's name, its columns with their SQL types, and how it is merged and laid out.
 
     ``partition_by`` names a date column. It is set for tables that grow with the market, so that
-    a merge rewrites only the dates it touches. ``version_by`` names columns that order the
-    versions of a key: where it is set, a merge never replaces a newer row with an older one.
+    a merge rewrites only the dates it touches.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_by: str | None = None
-    version_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:

@@ -13,9 +13,10 @@ A table has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import partial
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexloom.functions.dates import on_dates
 from indexloom.operators.calendar import distinct_dates
-from indexloom.operators.keyed import latest_per_key, one_per_key, upsert
+from indexloom.operators.keyed import one_per_key, upsert
 from indexloom.schemas import TableSpec
 from indexloom.storage.files import Folder
 from indexloom.storage.scratch import staged
@@ -36,13 +37,13 @@ _WHOLE_TABLE = "all"
 class Commit:
     """Where one version of a table keeps its rows.
 
-    ``folders`` maps each written partition to the folders that hold it. ``adopted`` is an outside
-    table that supplies all other partitions. ``note`` is whatever the writer wants to remember.
+    ``folders`` maps each written partition to its folder, or to None if it was emptied. ``adopted``
+    is an outside table that supplies all other partitions. ``note`` is the writer's own.
     """
 
     version: int = 0
     adopted: str | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, str | None] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
 
     @property
@@ -90,11 +91,17 @@ class KeyedTable:
         """The current rows, or only the given partitions. Later writes do not change the result."""
         return self._rows(self.current(), dates)
 
-    def upsert(self, rows: DataFrame, note: dict | None = None, dates: Sequence[date] | None = None) -> None:
-        """Insert new keys and replace known ones whole, nulls included. Keys must be unique.
-
-        A partitioned table rewrites only the dates among ``rows``. It stages the rows to find
-        those, unless the caller already knows all their ``dates``.
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        note: dict | None = None,
+        dates: Sequence[date] | None = None,
+    ) -> None:
+        """Store ``combine(stored, rows)``; a blank table just takes ``rows``. Their keys must be unique.
+
+        A partitioned table reads and rewrites only the dates among ``rows``. It stages the rows to
+        find those, unless the caller already knows all their ``dates``.
         """
         commit = self.current()
         rows = self._conform(rows)
@@ -102,28 +109,26 @@ class KeyedTable:
             self._advance(commit, self._write(rows), note)
         elif self.spec.partition_by and dates is None:
             with staged(rows) as incoming:
-                self.upsert(incoming, note, distinct_dates(incoming, self.spec.partition_by))
+                self.merge(incoming, combine, note, distinct_dates(incoming, self.spec.partition_by))
         else:
-            self._advance(commit, self._write(self._merge(self._rows(commit, dates), rows)), note)
+            self._advance(commit, self._write(combine(self._rows(commit, dates), rows)), note)
+
+    def upsert(self, rows: DataFrame, note: dict | None = None, dates: Sequence[date] | None = None) -> None:
+        """A ``merge`` that inserts new keys and replaces known ones whole, nulls included."""
+        self.merge(rows, partial(upsert, key=self.spec.key), note, dates)
 
     def upsert_batch(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Upsert a batch that may repeat keys; see ``one_per_key`` for which row wins."""
         columns = dict.fromkeys([*self.spec.columns, *order_by])
         self.upsert(one_per_key(rows.select(*columns), self.spec.key, order_by))
 
-    def append(self, rows: DataFrame, note: dict | None = None) -> None:
-        """Add rows without looking at keys and without rewriting anything."""
-        commit = self.current()
-        written = self._write(self._conform(rows))
-        self._advance(commit, {name: commit.folders.get(name, []) + new for name, new in written.items()}, note)
-
     def replace_dates(self, rows: DataFrame, dates: Sequence[date], note: dict | None = None) -> None:
         """Make ``rows`` the only rows of the given dates, and keep all other dates."""
         commit = self.current()
         replaced = on_dates(self.spec.partition_by or "trade_date", dates)
         rows = self._conform(rows).where(replaced)
         if self.spec.partition_by:
-            self._advance(commit, {str(day): [] for day in dates} | self._write(rows), note)
+            self._advance(commit, dict.fromkeys(map(str, dates)) | self._write(rows), note)
         else:
             self._advance(commit, self._write(self._rows(commit).where(~replaced).unionByName(rows)), note)
 
@@ -149,20 +154,14 @@ class KeyedTable:
 
         Ask while no write is running: an unfinished write is not current yet either.
         """
-        unused = set()
-        for write in (f"data/{name}" for name in self._root.names_in("data")):
-            unused.update(*self._partitions(write).values() or [[write]])
-        unused.difference_update(*self.current().folders.values())
+        writes = [f"data/{name}" for name in self._root.names_in("data")]
+        unused = {folder for write in writes for folder in self._partitions(write).values() or [write]}
+        unused -= set(self.current().folders.values())
         return [f"{self._root.path}/{folder}" for folder in sorted(unused)]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()))
 
-    def _merge(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        if self.spec.version_by:
-            return latest_per_key(stored.unionByName(incoming), self.spec.key, self.spec.version_by)
-        return upsert(stored, incoming, self.spec.key)
-
     def _scan(self, *paths: str, **options: str) -> DataFrame:
         return self.spark.read.schema(self.spec.ddl).options(**options).parquet(*paths).selectExpr(*self.spec.columns)
 
@@ -171,7 +170,7 @@ class KeyedTable:
         if column is None and dates is not None:
             raise ValueError(f"{self.spec.name} is not partitioned by date")
         wanted = set(commit.folders if dates is None else map(str, dates))
-        paths = [f"{self._root.path}/{folder}" for name in sorted(wanted) for folder in commit.folders.get(name, [])]
+        paths = [f"{self._root.path}/{commit.folders[name]}" for name in sorted(wanted) if commit.folders.get(name)]
 
         parts = [self._scan(*paths, basePath=f"{self._root.path}/data")] if paths else []
         if commit.adopted and _WHOLE_TABLE not in commit.folders:
@@ -185,7 +184,7 @@ class KeyedTable:
             return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.spec.ddl}>>)) LIMIT 0")
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder, and return the partitions that it holds."""
         folder = f"data/write=w{uuid4().hex}"
         column = self.spec.partition_by
@@ -194,12 +193,12 @@ class KeyedTable:
         writer.parquet(f"{self._root.path}/{folder}")
         return self._partitions(folder)
 
-    def _partitions(self, folder: str) -> dict[str, list[str]]:
+    def _partitions(self, folder: str) -> dict[str, str]:
         if self.spec.partition_by is None:
-            return {_WHOLE_TABLE: [folder]}
+            return {_WHOLE_TABLE: folder}
         prefix = f"{self.spec.partition_by}="
         names = [name for name in self._root.names_in(folder) if name.startswith(prefix)]
-        return {name.removeprefix(prefix): [f"{folder}/{name}"] for name in names}
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
 
     @staticmethod
     def _commit_file(version: int) -> str:
@@ -208,7 +207,7 @@ class KeyedTable:
     def _commit(self, version: int) -> Commit:
         return Commit(**json.loads(self._root.read_text(self._commit_file(version)))) if version else Commit()
 
-    def _advance(self, commit: Commit, written: dict[str, list[str]], note: dict | None) -> None:
+    def _advance(self, commit: Commit, written: dict[str, str | None], note: dict | None) -> None:
         self._publish(Commit(commit.version + 1, commit.adopted, commit.folders | written, note or {}))
 
     def _publish(self, commit: Commit) -> None:

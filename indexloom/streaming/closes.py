@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from indexloom.operators.keyed import latest_per_key
 from indexloom.operators.quotes import BAR_KEY, DELIVERY_ORDER, latest_closes, usable_quotes, with_price
 from indexloom.operators.returns import BY_TICKER
 from indexloom.schemas import TableSpec
@@ -27,7 +28,6 @@ CLOSES = TableSpec(
     },
     key=BAR_KEY,
     partition_by="trade_date",
-    version_by=DELIVERY_ORDER,
 )
 
 # A table has one writer, so the alert stream keeps closes of its own.
@@ -47,9 +47,13 @@ PRICE_ALERTS = TableSpec(
 )
 
 
+def _newer_delivery(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return latest_per_key(stored.unionByName(incoming), BAR_KEY, DELIVERY_ORDER)
+
+
 def merge_closes(warehouse: Warehouse, quotes: DataFrame, spec: TableSpec = CLOSES) -> None:
     """Merge a batch of deliveries. An older delivery never replaces a newer one."""
-    warehouse.table(spec).upsert(with_price(latest_closes(quotes)))
+    warehouse.table(spec).merge(with_price(latest_closes(quotes)), _newer_delivery)
 
 
 def start_quote_ingest(warehouse: Warehouse, quotes: DataFrame, trigger: Trigger = None) -> StreamingQuery:

@@ -1,4 +1,8 @@
-"""Hourly counts of the quote feed's volume, repeats, unusable rows and late deliveries."""
+"""Hourly counts of the quote feed's volume, repeats, unusable rows and late deliveries.
+
+Counting distinct quotes exactly means remembering every id. They are kept as bits, 64 consecutive
+ids to a row. Repeats then vanish in a bitwise OR, which tasks apply before they shuffle.
+"""
 
 from __future__ import annotations
 
@@ -13,18 +17,20 @@ from indexloom.schemas import TableSpec
 from indexloom.storage.warehouse import Warehouse
 from indexloom.streaming.batches import Trigger, start_merging
 
-# One row for each batch in which a quote was seen. Copies of a quote share their arrival time, so
-# they meet in one partition, however far apart their batches are.
+# Copies of a quote share their arrival time, so they meet in one row however far apart they come.
 SIGHTINGS = TableSpec(
     "quote_sightings",
     {
         "received_date": "DATE",
         "hour_start": "TIMESTAMP",
-        "quote_id": "BIGINT",
-        "usable": "BOOLEAN",
-        "lag_days": "INT",
-        "copies": "BIGINT",
+        "id_block": "BIGINT",
+        "row_count": "BIGINT",
+        "seen": "BIGINT",
+        "unusable": "BIGINT",
+        "late": "BIGINT",
+        "max_lag_days": "INT",
     },
+    key=("received_date", "hour_start", "id_block"),
     partition_by="received_date",
 )
 
@@ -41,50 +47,67 @@ FEED_HEALTH = TableSpec(
     key=("hour_start",),
 )
 
-_QUOTE_FACTS = ("hour_start", "quote_id", "usable", "lag_days")
+
+def as_sightings(quotes: DataFrame) -> DataFrame:
+    """Each row as a sighting of one quote. Its lag is the calendar days from its bar to its arrival."""
+    bit = "shiftleft(1L, int(quote_id & 63))"
+    received_date = utc_date("received_at")
+    arrivals = quotes.withColumns(
+        {
+            "received_date": received_date,
+            "hour_start": utc_hour("received_at"),
+            "usable": is_usable(),
+            "lag_days": F.datediff(received_date, "trade_date"),
+        }
+    )
+    return arrivals.selectExpr(
+        "received_date",
+        "hour_start",
+        "shiftright(quote_id, 6) AS id_block",
+        "1L AS row_count",
+        f"{bit} AS seen",
+        f"IF(usable, 0L, {bit}) AS unusable",
+        f"IF(lag_days > 0, {bit}, 0L) AS late",
+        "lag_days AS max_lag_days",
+    )
 
 
-def arrivals(quotes: DataFrame) -> DataFrame:
-    """Each row's UTC hour, whether it is ``usable``, and the calendar days by which it lags its bar."""
-    return quotes.select(
-        "quote_id",
+def _combine(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*SIGHTINGS.key).agg(
         *named(
-            hour_start=utc_hour("received_at"),
-            usable=is_usable(),
-            lag_days=F.datediff(utc_date("received_at"), "trade_date"),
-        ),
+            row_count="sum(row_count)",
+            seen="bit_or(seen)",
+            unusable="bit_or(unusable)",
+            late="bit_or(late)",
+            max_lag_days="max(max_lag_days)",
+        )
     )
 
 
 def hourly_health(sightings: DataFrame) -> DataFrame:
-    """Each hour's rows including repeats, and the counts over its distinct quotes."""
-    return (
-        sightings.groupBy(*_QUOTE_FACTS)
-        .agg(*named(copies="sum(copies)"))
-        .groupBy("hour_start")
-        .agg(
-            *named(
-                row_count="sum(copies)",
-                quote_count="count(*)",
-                unusable_count="count_if(NOT usable)",
-                late_count="count_if(lag_days > 0)",
-                max_lag_days="max(lag_days)",
-            )
+    """From combined sightings: each hour's rows including repeats, and counts of its distinct quotes."""
+    return sightings.groupBy("hour_start").agg(
+        *named(
+            row_count="sum(row_count)",
+            quote_count="sum(bit_count(seen))",
+            unusable_count="sum(bit_count(unusable))",
+            late_count="sum(bit_count(late))",
+            max_lag_days="max(max_lag_days)",
         )
     )
 
 
-def merge_arrivals(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Log a batch's quotes once, and recount the days that have gained any since the last count.
+def merge_sightings(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch to the stored sightings, and recount the days that changed since the last count.
 
-    The log's commit notes the batch, so a replayed batch is not logged twice.
+    Row counts add up, so a batch must not be merged twice. The commit notes its id to prevent that.
     """
-    log, health = warehouse.table(SIGHTINGS), warehouse.table(FEED_HEALTH)
-    if log.current().note.get("batch_id") != batch_id:
-        sightings = batch.groupBy(*_QUOTE_FACTS).agg(*named(copies="count(*)"))
-        log.append(sightings.withColumn("received_date", utc_date("hour_start")), {"batch_id": batch_id})
-    days, note = health.backlog(log)
-    health.upsert(hourly_health(log.read(days)), note)
+    sightings, health = warehouse.table(SIGHTINGS), warehouse.table(FEED_HEALTH)
+    merged = {"batch_id": batch_id}
+    if sightings.current().note != merged:
+        sightings.merge(_combine(batch), lambda stored, new: _combine(stored.unionByName(new)), merged)
+    days, note = health.backlog(sightings)
+    health.upsert(hourly_health(sightings.read(days)), note)
 
 
 def start_feed_health(warehouse: Warehouse, quotes: DataFrame, trigger: Trigger = None) -> StreamingQuery:
@@ -92,7 +115,7 @@ def start_feed_health(warehouse: Warehouse, quotes: DataFrame, trigger: Trigger
     return start_merging(
         warehouse,
         "feed_health",
-        arrivals(quotes),
-        lambda batch, batch_id: merge_arrivals(warehouse, batch, batch_id),
+        as_sightings(quotes),
+        lambda batch, batch_id: merge_sightings(warehouse, batch, batch_id),
         trigger,
     )
