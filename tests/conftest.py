@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from indexloom.storage.warehouse import Warehouse
+from tests.odd_market import write_odd_market
 from tests.support import start_session
 
 
@@ -15,6 +16,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_odd_market(tmp_path_factory.mktemp("odd_market"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
