@@ -14,36 +14,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexloom import schemas
 from indexloom.defaults import INDEX_SIZE, WINDOW_DAYS
+from indexloom.jobs import screening
 from indexloom.jobs.backfill import run_backfill
-from indexloom.jobs.company_history import store_company_history
+from indexloom.jobs.company_history import COMPANY_HISTORY, store_company_history
 from indexloom.jobs.composition import run_composition
 from indexloom.jobs.daily import run_daily
 from indexloom.jobs.index import run_index
 from indexloom.jobs.ingest import run_ingest
 from indexloom.jobs.report import run_report
 from indexloom.jobs.restatement import restate_panel
-from indexloom.jobs.screening import load_quote_archive, screen_quotes
+from indexloom.operators.universe import symbol_lists
 from indexloom.plans.catalog import all_queries
 from indexloom.session import build_session
+from indexloom.sources.csv_files import SYMBOL_LIST_HEADER, read_symbol_lists
 from indexloom.sources.database import Database
 from indexloom.sources.landed import read_landed, stream_landed
 from indexloom.storage.warehouse import Warehouse
-from indexloom.streaming.closes import start_price_alerts, start_quote_ingest
-from indexloom.streaming.composition import start_composition_changes
-from indexloom.streaming.feed_health import start_feed_health
-from indexloom.streaming.index import start_index_refresh
-from indexloom.streaming.market_caps import start_market_caps
+from indexloom.streaming import closes, composition, feed_health, index, market_caps
 
 TABLES = {spec.name: spec for spec in schemas.STORED_TABLES}
 
+# What the jobs and streams beside the daily run keep in a warehouse.
+OTHER_TABLES = (
+    COMPANY_HISTORY,
+    screening.ARCHIVED_QUOTES,
+    screening.QUARANTINED_LINES,
+    screening.ACCEPTED_QUOTES,
+    screening.QUARANTINED_QUOTES,
+    closes.CLOSES,
+    closes.ALERT_CLOSES,
+    closes.PRICE_ALERTS,
+    composition.LEADERS,
+    feed_health.SIGHTINGS,
+    feed_health.FEED_HEALTH,
+    index.APPLIED_UPDATES,
+    market_caps.LIVE_CAPS,
+    market_caps.LIVE_MEMBERS,
+)
+
 # Each stream's start function and the landed tables that feed it.
 STREAMS = {
-    "quote-ingest": (start_quote_ingest, [schemas.DAILY_QUOTES]),
-    "price-alerts": (start_price_alerts, [schemas.DAILY_QUOTES]),
-    "feed-health": (start_feed_health, [schemas.DAILY_QUOTES]),
-    "market-caps": (start_market_caps, [schemas.DAILY_QUOTES, schemas.COMPANY_SNAPSHOTS]),
-    "index-refresh": (start_index_refresh, [schemas.MARKET_UPDATES]),
-    "composition-changes": (start_composition_changes, [schemas.MARKET_DATA]),
+    "quote-ingest": (closes.start_quote_ingest, [schemas.DAILY_QUOTES]),
+    "price-alerts": (closes.start_price_alerts, [schemas.DAILY_QUOTES]),
+    "feed-health": (feed_health.start_feed_health, [schemas.DAILY_QUOTES]),
+    "market-caps": (market_caps.start_market_caps, [schemas.DAILY_QUOTES, schemas.COMPANY_SNAPSHOTS]),
+    "index-refresh": (index.start_index_refresh, [schemas.MARKET_UPDATES]),
+    "composition-changes": (composition.start_composition_changes, [schemas.MARKET_DATA]),
 }
 
 
@@ -68,14 +84,14 @@ def _restate(warehouse: Warehouse, data_dir: str) -> None:
 
 def _screen(warehouse: Warehouse, data_dir: str) -> None:
     """Split the landed quotes into accepted and quarantined ones."""
-    screen_quotes(warehouse, read_landed(warehouse.spark, data_dir, schemas.DAILY_QUOTES))
+    screening.screen_quotes(warehouse, read_landed(warehouse.spark, data_dir, schemas.DAILY_QUOTES))
 
 
 def _load_archive(warehouse: Warehouse, data_dir: str, first: date, before: date) -> None:
     """Load archived quote lines, and count them by status."""
     lines = read_landed(warehouse.spark, data_dir, schemas.QUOTE_LINES)
     constituents = read_landed(warehouse.spark, data_dir, schemas.CONSTITUENTS)
-    load_quote_archive(warehouse, lines, constituents, first, before).groupBy("status").count().show()
+    screening.load_quote_archive(warehouse, lines, constituents, first, before).groupBy("status").count().show()
 
 
 def _company_history(warehouse: Warehouse, data_dir: str) -> None:
@@ -95,16 +111,30 @@ def _sql(warehouse: Warehouse, statement: str, parameters: dict | None, output:
     _deliver(warehouse.sql(statement, parameters), output)
 
 
-def _sync(warehouse: Warehouse, table: str, url: str, properties_file: Path | None) -> None:
+def _connect(warehouse: Warehouse, url: str, properties_file: Path | None) -> Database:
+    return Database(warehouse.spark, url, json.loads(properties_file.read_text()) if properties_file else None)
+
+
+def _push(warehouse: Warehouse, table: str, url: str, properties_file: Path | None) -> None:
     """Merge a stored table into a relational database."""
-    properties = json.loads(properties_file.read_text()) if properties_file else None
-    Database(warehouse.spark, url, properties).upsert(TABLES[table], warehouse.table(TABLES[table]).read())
+    _connect(warehouse, url, properties_file).upsert(TABLES[table], warehouse.table(TABLES[table]).read())
+
+
+def _pull(warehouse: Warehouse, table: str, url: str, properties_file: Path | None) -> None:
+    """Merge a table of a relational database into the stored one."""
+    warehouse.table(TABLES[table]).upsert(_connect(warehouse, url, properties_file).read(TABLES[table]))
+
+
+def _superseded(warehouse: Warehouse) -> None:
+    """List the data folders that no table reads any more."""
+    for spec in (*schemas.STORED_TABLES, *OTHER_TABLES):
+        for folder in warehouse.table(spec).superseded_folders():
+            print(folder)
 
 
-def _superseded(warehouse: Warehouse, table: str) -> None:
-    """List a stored table's data folders that are no longer read."""
-    for folder in warehouse.table(TABLES[table]).superseded_folders():
-        print(folder)
+def _symbols(spark: SparkSession, source: str, header: list[str], output: str | None) -> None:
+    """Read symbol lists from CSV files, and mark the symbols that cannot be stored."""
+    _deliver(symbol_lists(read_symbol_lists(spark, source, header)), output)
 
 
 def _query(spark: SparkSession, data_dir: str, query: str, output: str | None) -> None:
@@ -132,8 +162,10 @@ COMMANDS = {
     "company-history": _company_history,
     "stream": _stream,
     "sql": _sql,
-    "sync": _sync,
+    "push": _push,
+    "pull": _pull,
     "superseded": _superseded,
+    "symbols": _symbols,
     "query": _query,
     "queries": _list_queries,
 }
@@ -157,10 +189,11 @@ ARGUMENTS = {
     "every": ("--every", {"help": "keep running at this interval, such as '5 minutes'"}),
     "parameters": ("--parameters", {"type": json.loads, "help": "JSON object with the values of :name markers"}),
     "output": ("--output", {"help": "new folder for the whole result; by default its first rows are shown"}),
+    "header": ("--header", {"nargs": "+", "default": SYMBOL_LIST_HEADER, "help": "the files' column names"}),
     "url": ("--url", {"required": True, "help": "JDBC URL"}),
     "properties_file": ("--properties", {"type": Path, "help": "JSON file of connection properties"}),
     "table": (None, {"choices": TABLES}),
-    "source": (None, {"help": "path of the Parquet table"}),
+    "source": (None, {"help": "path to read"}),
     "stream": (None, {"choices": STREAMS}),
     "statement": (None, {"help": "the SQL text"}),
     "query": (None, {"choices": all_queries(), "metavar": "QUERY"}),

@@ -1,7 +1,8 @@
 """The probability that a member leaves the index within a few trading dates.
 
 A member leaves when its cap falls below that of the first stock outside. So the model looks at
-how large that cushion is, measured in the member's own typical daily moves, and at its rank.
+how large that cushion is, measured in the member's own typical daily moves, at its rank, and at
+how long it has been in: a misprinted cap brings a stock in for a single day.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from indexloom.operators.ranking import top_members
 from indexloom.storage.scratch import materialize
 
 HORIZON_DAYS = 5
-FEATURES = ("safety", "places_left")
+FEATURES = ("safety", "places_left", "newness")
 
 # A member's typical move is its recent mean absolute move, pulled towards a prior while it has few.
 _LOOKBACK_ROWS = 20
@@ -58,6 +59,7 @@ def member_outlooks(panel: DataFrame, size: int = INDEX_SIZE, horizon: int = HOR
             f"IF(outcome_date IS NULL, NULL, NOT ({stays})) AS leaves",
             f"log1p(cushion / ({typical_move})) AS safety",
             f"ln({size + 1} - cap_rank) AS places_left",
+            f"1 / count(*) OVER ({by_day} RANGE {_LOOKBACK_ROWS} PRECEDING) AS newness",
         )
     )
 

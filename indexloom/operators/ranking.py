@@ -22,10 +22,6 @@ _BAND = "floor(4 * sqrt(sqrt(sqrt(least(greatest(market_cap, 0D), 1e24)))))"
 
 # Spark applies a rank filter before the shuffle only up to this size, by default.
 _MAP_SIDE_LIMIT = 1000
-_SALTS = 256
-
-# monotonically_increasing_id() keeps the partition number above this many bits.
-_ROW_BITS = 33
 
 
 def _first_rows(rows: DataFrame, groups: Sequence[str], size: int) -> DataFrame:
@@ -42,7 +38,8 @@ def top_rows(rows: DataFrame, size: int = INDEX_SIZE, within: Sequence[str] = ("
     if size < 1:
         raise ValueError(f"An index needs at least one member, not {size}")
     if size > _MAP_SIDE_LIMIT:
-        rows = _first_rows(rows, [*within, f"pmod(xxhash64(ticker), {_SALTS})"], size).drop("cap_rank")
+        salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        rows = _first_rows(rows, [*within, f"pmod(xxhash64(ticker), {salts})"], size).drop("cap_rank")
     return _first_rows(rows, within, size)
 
 
@@ -102,9 +99,9 @@ def rank_all(panel: DataFrame) -> DataFrame:
     """
     placed = materialize(
         panel.orderBy("trade_date", F.desc("market_cap"), "ticker").selectExpr(
-            "trade_date", "ticker", "monotonically_increasing_id() AS place"
+            "trade_date", "ticker", "spark_partition_id() AS part", "monotonically_increasing_id() AS place"
         )
-    ).selectExpr("*", f"shiftright(place, {_ROW_BITS}) AS part")
+    )
     # Sorted data gives at most one row here per date plus one per partition.
     offsets = (
         placed.groupBy("trade_date", "part")

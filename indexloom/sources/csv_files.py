@@ -1,7 +1,9 @@
-"""Symbol lists and quotes that land as CSV files, and the CSV dialect that the library uses."""
+"""Symbol lists that land as CSV files, and the CSV dialect that the library uses."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 # RFC 4180 quoting in UTF-8, with white space left as it is.
@@ -13,11 +15,15 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Null is written as nothing and '' as two quotes. Spark reads them apart only if its null marker is
+# some other text, so it gets a Unicode noncharacter.
+KEEP_EMPTY_TEXT = {"nullValue": chr(0xFFFF)}
+
 # The columns of a landed symbol list, in file order.
 SYMBOL_LIST_HEADER = ("Symbol", "Security", "Headquarters", "Date added", "Registry id", "Founded")
 
 
-def read_symbol_lists(spark: SparkSession, folder: str, header: tuple[str, ...] = SYMBOL_LIST_HEADER) -> DataFrame:
+def read_symbol_lists(spark: SparkSession, folder: str, header: Sequence[str] = SYMBOL_LIST_HEADER) -> DataFrame:
     """The ``run_date`` and unmodified ``symbol`` of every record under ``run_date=<date>`` folders.
 
     Each task checks its file's first line against ``header``. A file without the Symbol column in

@@ -1,27 +1,51 @@
-"""A folder of landed Parquet tables, each a file or a folder called ``<name>.parquet``."""
+"""A folder of landed tables. Each is a file or a folder called ``<name>.<format>``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from indexloom.schemas import TableSpec
+from indexloom.sources.csv_files import CSV_DIALECT, KEEP_EMPTY_TEXT
+from indexloom.storage.files import Folder
 
 FILES_PER_BATCH = 1000
 
+# The formats in which a table is looked for, in order, with their reader options.
+FORMATS = {
+    "parquet": {},
+    "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", **CSV_DIALECT, **KEEP_EMPTY_TEXT},
+    "json": {"mode": "FAILFAST"},
+}
 
-def landed_path(data_dir: str, spec: TableSpec) -> str:
-    return f"{str(data_dir).rstrip('/')}/{spec.name}.parquet"
+# By default a stream skips files that are a week older than its newest one. Here none is too late.
+_ANY_AGE = "36500d"
+
+
+def landed_path(data_dir: str, spec: TableSpec, file_format: str = "parquet") -> str:
+    return f"{str(data_dir).rstrip('/')}/{spec.name}.{file_format}"
+
+
+def _landed_format(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
+    folder = Folder(spark, data_dir)
+    for file_format in FORMATS:
+        if folder.exists(f"{spec.name}.{file_format}"):
+            return file_format
+    raise FileNotFoundError(f"{data_dir} has no table {spec.name} in any of the formats {', '.join(FORMATS)}")
 
 
 def read_landed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read a landed table with its declared schema."""
-    return spark.read.schema(spec.ddl).parquet(landed_path(data_dir, spec))
+    """Read a landed table with its declared schema. Times without a zone are UTC."""
+    file_format = _landed_format(spark, data_dir, spec)
+    path = landed_path(data_dir, spec, file_format)
+    return spark.read.load(path, file_format, spec.ddl, timeZone="UTC", **FORMATS[file_format])
 
 
 def stream_landed(
     spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a landed table as a stream of its files, so that a backlog is worked off in batches."""
+    file_format = _landed_format(spark, data_dir, spec)
     # A file stream accepts a single file only through a glob; this one matches just the table.
-    pattern = f"{str(data_dir).rstrip('/')}/{{{spec.name}.parquet}}"
-    return spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    pattern = landed_path(data_dir, spec, f"{{{file_format}}}")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.load(pattern, file_format, spec.ddl, timeZone="UTC", **FORMATS[file_format])

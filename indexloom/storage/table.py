@@ -21,6 +21,7 @@ from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from indexloom.functions.dates import on_dates
 from indexloom.operators.calendar import distinct_dates
@@ -32,6 +33,8 @@ from indexloom.storage.scratch import staged
 # An unpartitioned table counts as a single partition of this name.
 _WHOLE_TABLE = "all"
 
+_SHARES_PER_DATE = 4
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -187,9 +190,12 @@ class KeyedTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder, and return the partitions that it holds."""
         folder = f"data/write=w{uuid4().hex}"
-        column = self.spec.partition_by
-        # Rebalancing gives full-sized files and spreads a large date over as many tasks as it needs.
-        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+        writer = rows.write
+        if column := self.spec.partition_by:
+            # Rebalancing joins small shares into one file, and splits large ones over more tasks.
+            share = F.expr(f"pmod(hash({', '.join(self.spec.key)}), {_SHARES_PER_DATE})")
+            writer = rows.withColumn("_share", share).hint("rebalance", column, "_share").drop("_share").write
+            writer = writer.partitionBy(column)
         writer.parquet(f"{self._root.path}/{folder}")
         return self._partitions(folder)
 

@@ -12,9 +12,9 @@ import pytest
 from indexloom import schemas
 from indexloom.jobs import screening
 from indexloom.operators.universe import symbol_lists
-from indexloom.sources.csv_files import read_symbol_lists
+from indexloom.sources.csv_files import CSV_DIALECT, read_symbol_lists
 from indexloom.sources.database import DIALECTS, Database
-from indexloom.sources.landed import read_landed
+from indexloom.sources.landed import landed_path, read_landed
 from indexloom.sources.snapshots import parse_snapshots
 from indexloom.sources.wide_quotes import unpivot_close_columns
 from tests.support import day, frame, moment, rows_of
@@ -51,6 +51,20 @@ def test_payloads_tell_absent_from_null_from_failed(spark):
     assert [parsed.get(number) for number in range(len(PAYLOADS))] == list(PAYLOADS.values())
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+@pytest.mark.parametrize("spec", [schemas.DAILY_QUOTES, schemas.COMPANY_SNAPSHOTS], ids=lambda spec: spec.name)
+def test_tables_landed_as_text_read_like_parquet(spark, odd_dir, tmp_path, spec, file_format):
+    table = read_landed(spark, odd_dir, spec)
+    options = {"header": True, **CSV_DIALECT} if file_format == "csv" else {}
+    table.write.save(landed_path(tmp_path, spec, file_format), file_format, **options)
+    assert repr(rows_of(read_landed(spark, tmp_path, spec))) == repr(rows_of(table))
+
+
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table daily_quotes"):
+        read_landed(spark, tmp_path, schemas.DAILY_QUOTES)
+
+
 def land_list(folder, run_date: date, text: str) -> None:
     (folder / f"run_date={run_date}").mkdir()
     (folder / f"run_date={run_date}" / "list.csv").write_bytes(text.encode())
