@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from indexloom.defaults import INDEX_SIZE
 from indexloom.functions.columns import named
 from indexloom.operators.components import connected_components
+from indexloom.operators.ranking import top_members, top_rows
 from indexloom.operators.skew import as_lookup
+from indexloom.storage.scratch import materialize
 
 
 def issuer_groups(constituents: DataFrame) -> DataFrame:
@@ -25,3 +28,15 @@ def issuer_groups(constituents: DataFrame) -> DataFrame:
     groups = labelled.groupBy("issuer").agg(*named(group_symbol="min(symbol)", group_size="count(*)"))
     unlinked = anchors.where("ids = 0").selectExpr("symbol", "symbol AS group_symbol", "1L AS group_size")
     return labelled.join(as_lookup(groups), "issuer").drop("issuer").unionByName(unlinked)
+
+
+def issuer_members(panel: DataFrame, groups: DataFrame, size: int = INDEX_SIZE) -> DataFrame:
+    """Each date's members when an ``issuer`` competes only with its largest listing of that date.
+
+    ``groups`` comes from ``issuer_groups``. A ticker that is not among them is its own issuer.
+    """
+    related = materialize(groups.where("group_size > 1").selectExpr("symbol AS ticker", "group_symbol AS issuer"))
+    leading = materialize(top_rows(panel.join(related, "ticker"), 1, within=["issuer", "trade_date"]).drop("cap_rank"))
+    single = panel.join(related, "ticker", "left_anti").selectExpr("*", "ticker AS issuer")
+    members = top_members(single.unionByName(leading), size)
+    return members.select("trade_date", "ticker", "issuer", "cap_rank", "price", "market_cap")

@@ -110,12 +110,12 @@ def buffered_membership(panel: DataFrame, size: int = INDEX_SIZE, buffer: int =
         .groupBy("trade_date")
         .agg(*named(ranked="sort_array(collect_list(struct(cap_rank, ticker))).ticker"))
     )
-    # Incumbents first, then the rest by rank. The fold starts from an empty selection.
-    choose = f"slice(array_union(array_intersect(day.ranked, element_at(chosen, -1)), day.ranked), 1, {size})"
-    fold = f"aggregate(days, CAST(array(array()) AS ARRAY<ARRAY<STRING>>), (chosen, day) -> concat(chosen, array({choose})))"
+    # Incumbents first, then the rest by rank. Each date appends its choice to those made so far.
+    choice = f"slice(array_union(array_intersect(day.ranked, element_at(so_far, -1)), day.ranked), 1, {size})"
+    nobody_yet = "CAST(array(array()) AS ARRAY<ARRAY<STRING>>)"
     return (
         shortlists.selectExpr("sort_array(collect_list(struct(trade_date, ranked))) AS days")
-        .selectExpr("days", f"{fold} AS chosen")
+        .selectExpr("days", f"aggregate(days, {nobody_yet}, (so_far, day) -> array_append(so_far, {choice})) AS chosen")
         .selectExpr(
             "inline(transform(days, (day, i) -> struct(day.trade_date, day.ranked, chosen[i], chosen[i + 1])))"
             " AS (trade_date, ranked, incumbents, selected)"

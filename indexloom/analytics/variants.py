@@ -48,6 +48,23 @@ def equal_weight_return_index(panel: DataFrame, members: DataFrame) -> DataFrame
     )
 
 
+def divisor_index(panel: DataFrame, members: DataFrame) -> DataFrame:
+    """The standard index's price weighting without its jumps: the return of one share of each member.
+
+    The level is the sum of the members' positive prices over a ``divisor``, which absorbs every
+    change of members.
+    """
+    held = holding_returns(panel, members).groupBy("trade_date")
+    returns = held.agg(*named(index_return="sum(previous_price * price_return) / sum(previous_price)"))
+    totals = members.groupBy("trade_date").agg(*named(price_sum="sum(price) FILTER (WHERE price > 0)"))
+    return (
+        totals.join(F.broadcast(returns), "trade_date", "left")
+        .selectExpr("*", "row_number() OVER (ORDER BY trade_date) AS day_no")
+        .selectExpr("trade_date", "price_sum", *_return_and_level("index"))
+        .selectExpr("*", "price_sum / index_level AS divisor")
+    )
+
+
 def cap_weighted_index(panel: DataFrame, members: DataFrame) -> DataFrame:
     """Returns weighted by the previous date's caps, for that date's members and for the whole market."""
     calendar = trading_calendar(members)
@@ -119,7 +136,8 @@ def carried_rows(panel: DataFrame, carry_days: int = CARRY_DAYS) -> DataFrame:
     """Panel rows that repeat a ticker's last complete row on up to ``carry_days`` dates without one."""
     if carry_days < 1:
         raise ValueError("Rows must be carried for at least one date")
-    following = f"collect_list(trade_date) OVER (ORDER BY trade_date ROWS BETWEEN 1 FOLLOWING AND {carry_days} FOLLOWING)"
+    next_dates = f"ROWS BETWEEN 1 FOLLOWING AND {carry_days} FOLLOWING"
+    following = f"collect_list(trade_date) OVER (ORDER BY trade_date {next_dates})"
     calendar = trading_calendar(panel).selectExpr("trade_date", "next_date", f"{following} AS following")
     complete = panel.dropna(subset=["price", "market_cap"])
     return (

@@ -25,6 +25,7 @@ from indexloom.jobs.report import run_report
 from indexloom.jobs.restatement import restate_panel
 from indexloom.operators.universe import symbol_lists
 from indexloom.plans.catalog import all_queries
+from indexloom.quality.audit import audit_tables
 from indexloom.session import build_session
 from indexloom.sources.csv_files import SYMBOL_LIST_HEADER, read_symbol_lists
 from indexloom.sources.database import Database
@@ -125,6 +126,13 @@ def _pull(warehouse: Warehouse, table: str, url: str, properties_file: Path | No
     warehouse.table(TABLES[table]).upsert(_connect(warehouse, url, properties_file).read(TABLES[table]))
 
 
+def _audit(warehouse: Warehouse, size: int) -> None:
+    """Check the stored tables' keys and whether the derived ones are current; fail if not."""
+    findings = audit_tables(warehouse, size).where("row_count > 0").collect()
+    if findings:
+        raise SystemExit("\n".join(f"{table}: {count} rows {finding}" for table, finding, count in findings))
+
+
 def _superseded(warehouse: Warehouse) -> None:
     """List the data folders that no table reads any more."""
     for spec in (*schemas.STORED_TABLES, *OTHER_TABLES):
@@ -164,6 +172,7 @@ COMMANDS = {
     "sql": _sql,
     "push": _push,
     "pull": _pull,
+    "audit": _audit,
     "superseded": _superseded,
     "symbols": _symbols,
     "query": _query,

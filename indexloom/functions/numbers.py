@@ -52,10 +52,12 @@ def exact_mean(value: str, places: int | None = None) -> Column:
     """Aggregate: the mean of the values' decimal texts, optionally rounded half away from zero.
 
     A floating-point mean that falls on half a cent rounds either way, depending on the order in
-    which tasks add it up. Decimal addition gives one answer under any partitioning.
+    which tasks add it up. Decimal addition gives one answer under any partitioning. An absurd
+    value that no decimal holds gives the floating-point mean instead of an error.
     """
-    mean = f"avg(CAST({value} AS DECIMAL(34, 14)))"
-    return F.expr(f"double({mean})" if places is None else f"double(round({mean}, {places}))")
+    mean = f"avg(try_cast({value} AS DECIMAL(34, 14)))"
+    exact = mean if places is None else f"round({mean}, {places})"
+    return F.expr(f"IF(max(abs({value})) < 1e20, double({exact}), avg({value}))")
 
 
 def percent_change(value: str, base: str) -> Column:

@@ -108,10 +108,10 @@ def member_peers(
     """
     dates = distinct_dates(panel)
     latest = panel.where(on_dates("trade_date", dates[-1:]))
-    passes = [
-        _candidates(panel, largest_companies(latest, min(size, done + members_per_pass)).offset(done), dates, peers, min_days)
-        for done in range(0, size, members_per_pass)
-    ]
+    passes = []
+    for done in range(0, size, members_per_pass):
+        members = largest_companies(latest, min(size, done + members_per_pass)).offset(done)
+        passes.append(_candidates(panel, members, dates, peers, min_days))
     rank = "row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer)"
     return (
         reduce(DataFrame.unionByName, passes)

@@ -43,7 +43,8 @@ def member_outlooks(panel: DataFrame, size: int = INDEX_SIZE, horizon: int = HOR
     )
     by_day = "PARTITION BY ticker ORDER BY day_no"
     recent = f"OVER ({by_day} ROWS {_LOOKBACK_ROWS} PRECEDING)"
-    typical_move = f"(coalesce(sum(move) {recent}, 0) + {_PRIOR_MOVE * _PRIOR_ROWS}D) / (count(move) {recent} + {_PRIOR_ROWS})"
+    total_move = f"coalesce(sum(move) {recent}, 0) + {_PRIOR_MOVE}D * {_PRIOR_ROWS}"
+    typical_move = f"({total_move}) / (count(move) {recent} + {_PRIOR_ROWS})"
     stays = f"lead(day_no, {horizon}) OVER ({by_day}) <=> day_no + {horizon}"
     return (
         with_calendar(top_members(panel, size + 1), calendar)

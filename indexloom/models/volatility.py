@@ -29,16 +29,11 @@ _REGULARISATION = 0.001
 
 def monthly_volatility(panel: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Each ticker and ``month`` with enough returns: its ``volatility``, and its ``calm`` one."""
+    calm = f"coalesce(stddev_pop(price_return) FILTER (WHERE abs(price_return) <= {JUMP_SIZE}D), {JUMP_SIZE}D)"
     return (
         daily_returns(panel)
         .groupBy("ticker", *named(month="trunc(trade_date, 'month')"))
-        .agg(
-            *named(
-                returns="count(*)",
-                volatility="stddev_pop(price_return)",
-                calm=f"coalesce(stddev_pop(price_return) FILTER (WHERE abs(price_return) <= {JUMP_SIZE}D), {JUMP_SIZE}D)",
-            )
-        )
+        .agg(*named(returns="count(*)", volatility="stddev_pop(price_return)", calm=calm))
         .where(f"returns >= {min_returns}")
     )
 

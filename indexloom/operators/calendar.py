@@ -31,7 +31,8 @@ def trading_calendar(rows: DataFrame) -> DataFrame:
 
 def calendar_of(spark: SparkSession, dates: Iterable[date]) -> DataFrame:
     """The trading calendar of the given dates."""
-    return trading_calendar(spark.sql(f"SELECT explode(CAST(array({date_literals(dates)}) AS ARRAY<DATE>)) AS trade_date"))
+    listed = f"CAST(array({date_literals(dates)}) AS ARRAY<DATE>)"
+    return trading_calendar(spark.sql(f"SELECT explode({listed}) AS trade_date"))
 
 
 def with_calendar(rows: DataFrame, calendar: DataFrame | None = None) -> DataFrame:

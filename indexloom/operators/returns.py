@@ -43,7 +43,7 @@ def holding_returns(panel: DataFrame, members: DataFrame) -> DataFrame:
     holdings = previous_members(members, carry=["price"]).where("previous_price > 0")
     held_tickers = panel.where("price > 0").join(members, "ticker", "left_semi")
     return held_tickers.join(holdings, ["trade_date", "ticker"]).selectExpr(
-        "trade_date", "ticker", "price / previous_price - 1 AS price_return"
+        "trade_date", "ticker", "previous_price", "price / previous_price - 1 AS price_return"
     )
 
 

@@ -24,7 +24,8 @@ def split_crowded(
     """
     key_hash = f"xxhash64({', '.join(key)})"
     hits = min(_SAMPLED_ROWS_PER_CROWDED_KEY, crowded_rows)
-    counts = rows.selectExpr(*key).sample(hits / crowded_rows, seed=0).selectExpr(f"{key_hash} AS key").groupBy("key").count()
+    sample = rows.selectExpr(*key).sample(hits / crowded_rows, seed=0)
+    counts = sample.selectExpr(f"{key_hash} AS key").groupBy("key").count()
     crowded = counts.where(f"count >= {hits}").orderBy("count", ascending=False).limit(_MAX_CROWDED_KEYS).collect()
     if not crowded:
         return rows, None

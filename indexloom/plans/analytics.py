@@ -18,6 +18,11 @@ def equal_weight_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.equal_weight_return_index(*panel_and_members(spark, data_dir))
 
 
+def divisor_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price-weighted index with a divisor, so that changing members does not move it."""
+    return variants.divisor_index(*panel_and_members(spark, data_dir))
+
+
 def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cap-weighted benchmarks for the members and for the whole market."""
     return variants.cap_weighted_index(*panel_and_members(spark, data_dir))
@@ -130,6 +135,11 @@ def issuer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return issuers.issuer_groups(read_landed(spark, data_dir, CONSTITUENTS))
 
 
+def issuer_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's 100 largest stocks when no issuer may take more than one place."""
+    return issuers.issuer_members(read_panel(spark, data_dir), issuer_groups(spark, data_dir))
+
+
 def approx_cap_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each date's market-cap percentiles."""
     return sketches.cap_breakpoints(read_panel(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
@@ -14,6 +15,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _SQL = files("indexloom.plans") / "sql"
 _USES = "-- uses:"
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def all_queries() -> dict[str, Query]:
@@ -31,9 +33,14 @@ def has_plain_sql(name: str) -> bool:
     return (_SQL / f"{name}.sql").is_file()
 
 
+def _sql_text(name: str) -> str:
+    text = (_SQL / f"{name}.sql" if has_plain_sql(name) else _SQL / "shared" / f"{name}.sql").read_text("utf-8")
+    return _INCLUDE.sub(lambda match: _sql_text(match[1]), text)
+
+
 def _with_dependencies(name: str, found: dict[str, str]) -> dict[str, str]:
     if name not in found:
-        text = (_SQL / f"{name}.sql" if has_plain_sql(name) else _SQL / "shared" / f"{name}.sql").read_text("utf-8")
+        text = _sql_text(name)
         for line in text.splitlines():
             if line.startswith(_USES):
                 for used in line.removeprefix(_USES).split(","):
@@ -46,7 +53,8 @@ def plain_sql(name: str) -> str:
     """One DuckDB statement for a query's result, over views named after the landed tables.
 
     It is written for clarity, not for scale. A file names the other files that it reads from in a
-    ``-- uses:`` line, and those become common table expressions.
+    ``-- uses:`` line, and those become common table expressions. ``{{name}}`` pastes in a shared
+    expression.
     """
     parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_dependencies(name, {}).items())
     return f"WITH {parts}\nSELECT * FROM {name}"

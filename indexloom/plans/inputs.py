@@ -6,9 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from indexloom.jobs.composition import run_composition
+from indexloom.jobs.index import run_index
 from indexloom.operators.ranking import top_members
 from indexloom.schemas import MARKET_DATA, TableSpec
-from indexloom.sources.landed import landed_path, read_landed
+from indexloom.session import run_together
+from indexloom.sources.landed import landed_format, landed_path, read_landed
 from indexloom.storage.scratch import materialize, scratch_folder
 from indexloom.storage.warehouse import Warehouse
 
@@ -37,5 +40,16 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *starting_with: TableSpe
     """A new warehouse in scratch space whose named tables start with the rows in ``data_dir``."""
     warehouse = Warehouse(spark, scratch_folder(spark).path)
     for spec in starting_with:
-        warehouse.table(spec).create(adopt=landed_path(data_dir, spec))
+        if landed_format(spark, data_dir, spec) == "parquet":
+            warehouse.table(spec).create(adopt=landed_path(data_dir, spec))
+        else:
+            warehouse.table(spec).overwrite(read_landed(spark, data_dir, spec))
+    return warehouse
+
+
+def indexed_warehouse(spark: SparkSession, data_dir: str, as_of: date, *also: TableSpec) -> Warehouse:
+    """A trial warehouse in which the index and composition jobs have run over the given panel."""
+    warehouse = trial_warehouse(spark, data_dir, MARKET_DATA, *also)
+    warehouse.create_tables()
+    run_together(spark, lambda: run_index(warehouse, as_of), lambda: run_composition(warehouse))
     return warehouse

@@ -90,7 +90,8 @@ def quotes_with_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_market_cap(spark: SparkSession, data_dir: str, as_of: date = LAST_INGEST_RUN) -> DataFrame:
     """The prices and market caps that a run derives for its window, before they are stored."""
-    return market_caps.daily_market_caps(closes_of_run(spark, data_dir, as_of), listed_companies(spark, data_dir, as_of))
+    closes = closes_of_run(spark, data_dir, as_of)
+    return market_caps.daily_market_caps(closes, listed_companies(spark, data_dir, as_of))
 
 
 def point_in_time_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:

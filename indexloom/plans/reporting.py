@@ -8,25 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indexloom.functions.columns import named
 from indexloom.functions.numbers import round_price
-from indexloom.jobs.composition import run_composition
-from indexloom.jobs.index import run_index
 from indexloom.jobs.report import report_sheets, run_report
 from indexloom.operators import metrics
 from indexloom.operators.calendar import date_window
 from indexloom.operators.index import index_series
 from indexloom.plans.index import composition_changes, daily_composition
-from indexloom.plans.inputs import LAST_INDEX_RUN, read_members, read_panel, trial_warehouse
-from indexloom.schemas import MARKET_DATA
-from indexloom.session import run_together
+from indexloom.plans.inputs import LAST_INDEX_RUN, indexed_warehouse, read_members, read_panel
 from indexloom.storage.report import SHEETS, read_report
-from indexloom.storage.warehouse import Warehouse
-
-
-def _indexed_warehouse(spark: SparkSession, data_dir: str, as_of: date) -> Warehouse:
-    warehouse = trial_warehouse(spark, data_dir, MARKET_DATA)
-    warehouse.create_tables()
-    run_together(spark, lambda: run_index(warehouse, as_of), lambda: run_composition(warehouse))
-    return warehouse
 
 
 def _index_values(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
@@ -39,12 +27,12 @@ def _performance(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
 
 def summary_metrics(spark: SparkSession, data_dir: str, as_of: date = LAST_INDEX_RUN) -> DataFrame:
     """The twelve labelled metrics over what the index and composition jobs store."""
-    return report_sheets(_indexed_warehouse(spark, data_dir, as_of))["summary_metrics"]
+    return report_sheets(indexed_warehouse(spark, data_dir, as_of))["summary_metrics"]
 
 
 def report_export(spark: SparkSession, data_dir: str, as_of: date = LAST_INDEX_RUN) -> DataFrame:
     """The four exported sheets as they read back, with each row's position."""
-    warehouse = _indexed_warehouse(spark, data_dir, as_of)
+    warehouse = indexed_warehouse(spark, data_dir, as_of)
     location = f"{warehouse.location}/report"
     run_report(warehouse, location)
     return read_report(spark, location)
@@ -87,12 +75,14 @@ def volatility(spark: SparkSession, data_dir: str, as_of: date = LAST_INDEX_RUN)
 
 def best_day(spark: SparkSession, data_dir: str, as_of: date = LAST_INDEX_RUN) -> DataFrame:
     """The date of a run's highest daily return; no row if it has none."""
-    return _performance(spark, data_dir, as_of).selectExpr("best_day AS trade_date", "best_return AS daily_return").dropna()
+    performance = _performance(spark, data_dir, as_of)
+    return performance.selectExpr("best_day AS trade_date", "best_return AS daily_return").dropna()
 
 
 def worst_day(spark: SparkSession, data_dir: str, as_of: date = LAST_INDEX_RUN) -> DataFrame:
     """The date of a run's lowest daily return; no row if it has none."""
-    return _performance(spark, data_dir, as_of).selectExpr("worst_day AS trade_date", "worst_return AS daily_return").dropna()
+    performance = _performance(spark, data_dir, as_of)
+    return performance.selectExpr("worst_day AS trade_date", "worst_return AS daily_return").dropna()
 
 
 def total_change_days(spark: SparkSession, data_dir: str) -> DataFrame:

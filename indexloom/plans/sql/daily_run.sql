@@ -2,15 +2,13 @@
 -- uses: ingested_members, ingested_changes
 WITH levels AS (
     SELECT trade_date, count(*) AS member_count,
-           sign(sum(micros)) * ((abs(sum(micros)) + 5000 * count(micros)) // (10000 * count(micros))) / 100 AS index_value
+           {{exact_level}} AS index_value
     FROM ingested_members
     GROUP BY trade_date
 ),
 series AS (
     SELECT trade_date, index_value,
-       round(((index_value / nullif(lag(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_return,
-       round((index_value - lag(index_value) OVER w)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_change,
-       round(((index_value / nullif(first(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS cumulative_return
+       {{index_returns}}
     FROM levels
     WHERE trade_date BETWEEN DATE '2024-06-17' AND DATE '2024-07-17'
     WINDOW w AS (ORDER BY trade_date)

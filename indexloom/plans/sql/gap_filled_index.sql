@@ -14,6 +14,6 @@ largest AS (
 )
 SELECT trade_date, (SELECT count(*) FROM filled f WHERE f.trade_date = c.trade_date AND f.carried) AS carried_rows,
        count(*) FILTER (carried) AS carried_members, count(ticker) AS member_count,
-       sign(sum(micros)) * ((abs(sum(micros)) + 5000 * count(micros)) // (10000 * count(micros))) / 100 AS index_value
+       {{exact_level}} AS index_value
 FROM calendar c LEFT JOIN largest USING (trade_date)
 GROUP BY c.trade_date

@@ -12,13 +12,11 @@ largest AS (
 ),
 levels AS (
     SELECT trade_date, ticker_count,
-           sign(sum(micros)) * ((abs(sum(micros)) + 5000 * count(micros)) // (10000 * count(micros))) / 100 AS index_value
+           {{exact_level}} AS index_value
     FROM largest
     GROUP BY trade_date, ticker_count
 )
 SELECT *,
-       round(((index_value / nullif(lag(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_return,
-       round((index_value - lag(index_value) OVER w)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_change,
-       round(((index_value / nullif(first(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS cumulative_return
+       {{index_returns}}
 FROM levels
 WINDOW w AS (ORDER BY trade_date)

@@ -2,16 +2,14 @@
 -- uses: weekly_members, weekly_changes
 WITH levels AS (
     SELECT as_of, trade_date,
-           sign(sum(micros)) * ((abs(sum(micros)) + 5000 * count(micros)) // (10000 * count(micros))) / 100 AS index_value
+           {{exact_level}} AS index_value
     FROM weekly_members
     WHERE trade_date BETWEEN as_of - 30 AND as_of
     GROUP BY as_of, trade_date
 ),
 series AS (
     SELECT trade_date, index_value,
-       round(((index_value / nullif(lag(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_return,
-       round((index_value - lag(index_value) OVER w)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_change,
-       round(((index_value / nullif(first(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS cumulative_return
+       {{index_returns}}
     FROM levels
     WINDOW w AS (PARTITION BY as_of ORDER BY trade_date)
     QUALIFY as_of = max(as_of) OVER (PARTITION BY trade_date)

@@ -1,9 +1,7 @@
 -- Levels and returns over one run's window.
 -- uses: index_level
 SELECT trade_date, index_value,
-       round(((index_value / nullif(lag(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_return,
-       round((index_value - lag(index_value) OVER w)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_change,
-       round(((index_value / nullif(first(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS cumulative_return
+       {{index_returns}}
 FROM index_level
 WHERE trade_date BETWEEN DATE '2024-06-28' - 30 AND DATE '2024-06-28'
 WINDOW w AS (ORDER BY trade_date)

@@ -1,6 +1,6 @@
 -- The exact mean price, rounded half away from zero in integer arithmetic.
 -- uses: members
 SELECT trade_date,
-       sign(sum(micros)) * ((abs(sum(micros)) + 5000 * count(micros)) // (10000 * count(micros))) / 100 AS index_value
+       {{exact_level}} AS index_value
 FROM members
 GROUP BY trade_date

@@ -8,14 +8,13 @@ WITH sized AS (
     LEFT JOIN ranked earlier ON earlier.ticker = r.ticker AND earlier.trade_date = c.prev_date
 ),
 levels AS (
-    SELECT index_size, trade_date, count(*) AS member_count, if(day_no = 1, NULL, count(*) FILTER (is_new)) AS additions,
-           sign(sum(micros)) * ((abs(sum(micros)) + 5000 * count(micros)) // (10000 * count(micros))) / 100 AS index_value
+    SELECT index_size, trade_date, count(*) AS member_count,
+           if(day_no = 1, NULL, count(*) FILTER (is_new)) AS additions,
+           {{exact_level}} AS index_value
     FROM sized
     GROUP BY index_size, trade_date, day_no
 )
 SELECT *,
-       round(((index_value / nullif(lag(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_return,
-       round((index_value - lag(index_value) OVER w)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_change,
-       round(((index_value / nullif(first(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS cumulative_return
+       {{index_returns}}
 FROM levels
 WINDOW w AS (PARTITION BY index_size ORDER BY trade_date)

@@ -12,7 +12,8 @@ SELECT run_date, symbol,
        CASE WHEN symbol LIKE '%,%' THEN 'rejected'
             WHEN NOT EXISTS (FROM company_snapshots WHERE ticker = symbol AND run_date = q.run_date) THEN 'no_snapshot'
             WHEN NOT EXISTS (FROM lookups WHERE ticker = symbol AND run_date = q.run_date) THEN 'failed_lookup'
-            WHEN NOT EXISTS (FROM lookups WHERE ticker = symbol AND run_date = q.run_date AND market_cap <> 0) THEN 'no_cap'
+            WHEN NOT EXISTS (FROM lookups WHERE ticker = symbol AND run_date = q.run_date AND market_cap <> 0)
+                THEN 'no_cap'
             WHEN quoted_days = 0 THEN 'no_quotes'
             ELSE 'ok' END AS status,
        quoted_days

@@ -6,7 +6,8 @@ WITH means AS (
 ),
 stayed AS (
     SELECT a.trade_date, count(a.price - b.price) AS stayers, avg(a.price - b.price) AS move
-    FROM members a JOIN calendar c USING (trade_date) JOIN members b ON b.ticker = a.ticker AND b.trade_date = c.prev_date
+    FROM members a JOIN calendar c USING (trade_date)
+    JOIN members b ON b.ticker = a.ticker AND b.trade_date = c.prev_date
     GROUP BY a.trade_date
 )
 SELECT trade_date, coalesce(stayers, 0) AS stayers, total_change, coalesce(move, 0) AS price_effect,

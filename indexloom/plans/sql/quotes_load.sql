@@ -1,7 +1,8 @@
 -- The status and fields of each archived line.
 WITH fields AS (SELECT line_id, string_split(raw_line, ',') AS f FROM quote_lines),
 sound AS (
-    SELECT line_id, f[2] AS ticker, try_cast(f[1] AS DATE) AS trade_date, try_cast(nullif(f[6], 'NaN') AS DOUBLE) AS close_price
+    SELECT line_id, f[2] AS ticker, try_cast(f[1] AS DATE) AS trade_date,
+           try_cast(nullif(f[6], 'NaN') AS DOUBLE) AS close_price
     FROM fields
     WHERE len(f) = 8 AND f[2] <> ''
       AND regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(f[1] AS DATE) >= DATE '0001-01-01'

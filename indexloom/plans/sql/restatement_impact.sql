@@ -2,13 +2,14 @@
 -- uses: latest_updates, index_level, restated_members
 WITH touched AS (
     SELECT trade_date, count(*) FILTER (m.ticker IS NULL) AS inserted_rows,
-           count(m.ticker) FILTER (m.price IS DISTINCT FROM u.price OR m.market_cap IS DISTINCT FROM u.market_cap) AS changed_rows
+           count(m.ticker)
+               FILTER (m.price IS DISTINCT FROM u.price OR m.market_cap IS DISTINCT FROM u.market_cap) AS changed_rows
     FROM latest_updates u LEFT JOIN market_data m USING (ticker, trade_date)
     GROUP BY trade_date
 ),
 later AS (
     SELECT trade_date,
-           sign(sum(micros)) * ((abs(sum(micros)) + 5000 * count(micros)) // (10000 * count(micros))) / 100 AS level_after
+           {{exact_level}} AS level_after
     FROM restated_members
     GROUP BY trade_date
 ),

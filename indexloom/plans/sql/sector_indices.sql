@@ -2,13 +2,11 @@
 -- uses: sector_rows
 WITH levels AS (
     SELECT sector, trade_date, count(*) AS member_count,
-           sign(sum(micros)) * ((abs(sum(micros)) + 5000 * count(micros)) // (10000 * count(micros))) / 100 AS index_value
+           {{exact_level}} AS index_value
     FROM (FROM sector_rows QUALIFY row_number() OVER (PARTITION BY sector, trade_date ORDER BY cap_rank) <= 100)
     GROUP BY sector, trade_date
 )
 SELECT *,
-       round(((index_value / nullif(lag(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_return,
-       round((index_value - lag(index_value) OVER w)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_change,
-       round(((index_value / nullif(first(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS cumulative_return
+       {{index_returns}}
 FROM levels
 WINDOW w AS (PARTITION BY sector ORDER BY trade_date)

@@ -11,5 +11,6 @@ priced AS (
            arg_max(close_price, trade_date) OVER (PARTITION BY run_date, ticker) AS last_close
     FROM seen
 )
-SELECT run_date, ticker, trade_date, price, trunc(price * if(last_close = 0, 0, snapshot_cap / last_close)) AS market_cap
+SELECT run_date, ticker, trade_date, price,
+       trunc(price * if(last_close = 0, 0, snapshot_cap / last_close)) AS market_cap
 FROM priced

@@ -11,7 +11,8 @@ deciles AS (
     WHERE market_cap > 0
     WINDOW d AS (PARTITION BY trade_date)
 )
-SELECT month_end, coalesce(b.decile, 0)::INT AS from_decile, coalesce(a.decile, 0)::INT AS to_decile, count(*) AS ticker_count
+SELECT month_end, coalesce(b.decile, 0)::INT AS from_decile, coalesce(a.decile, 0)::INT AS to_decile,
+       count(*) AS ticker_count
 FROM (FROM ends JOIN deciles ON trade_date = month_end WHERE previous_end IS NOT NULL) a
 FULL JOIN (FROM ends JOIN deciles ON trade_date = previous_end) b USING (month_end, ticker)
 GROUP BY 1, 2, 3

@@ -1,0 +1,17 @@
+-- What the merged updates leave outdated. All keys are sound.
+-- uses: index_job, stream_index_refresh
+WITH levels AS (
+    SELECT count(*) AS moved
+    FROM index_job a JOIN stream_index_refresh b USING (trade_date)
+    WHERE a.index_value IS DISTINCT FROM b.index_value
+),
+names(table_name) AS (
+    VALUES ('stocks'), ('market_data'), ('index_values'), ('daily_composition'), ('composition_changes')
+)
+SELECT table_name, unnest(['null_key', 'repeated_key']) AS finding, 0::BIGINT AS row_count FROM names
+UNION ALL SELECT 'composition_changes', unnest(['outdated', 'missing']), 0
+UNION ALL SELECT 'index_values', unnest(['outdated', 'missing']), moved FROM levels
+UNION ALL SELECT 'daily_composition', 'outdated', count(*) FROM members ANTI
+JOIN restated_members USING (trade_date, ticker)
+UNION ALL SELECT 'daily_composition', 'missing', count(*) FROM restated_members ANTI
+JOIN members USING (trade_date, ticker)

@@ -1,9 +1,7 @@
 -- Each date's figures from the last run that covers it.
 -- uses: index_level
 SELECT trade_date, index_value,
-       round(((index_value / nullif(lag(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_return,
-       round((index_value - lag(index_value) OVER w)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS daily_change,
-       round(((index_value / nullif(first(index_value) OVER w, 0) - 1) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS cumulative_return
+       {{index_returns}}
 FROM (VALUES (DATE '2024-06-14'), (DATE '2024-06-21'), (DATE '2024-06-28')) runs(as_of)
 JOIN index_level ON trade_date BETWEEN as_of - 30 AND as_of
 WINDOW w AS (PARTITION BY as_of ORDER BY trade_date)

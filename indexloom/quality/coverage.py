@@ -40,9 +40,8 @@ def ingest_coverage(
     """
     key = ["run_date", "ticker"]
     asked = snapshots.select(*key).distinct().selectExpr("*", "true AS asked")
-    answered = (
-        with_usable_flag(parse_snapshots(snapshots, ["market_cap"])).groupBy(*key).agg(*named(has_cap="bool_or(usable)"))
-    )
+    lookups = with_usable_flag(parse_snapshots(snapshots, ["market_cap"]))
+    answered = lookups.groupBy(*key).agg(*named(has_cap="bool_or(usable)"))
     status = """CASE WHEN NOT accepted THEN 'rejected'
                      WHEN asked IS NULL THEN 'no_snapshot'
                      WHEN has_cap IS NULL THEN 'failed_lookup'

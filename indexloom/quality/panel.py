@@ -74,9 +74,10 @@ def stale_prices(panel: DataFrame, members: DataFrame, min_days: int = STALE_DAY
     )
     return (
         with_member_flag(repeated, members)
-        .groupBy("ticker", "start_date")
-        .agg(*named(end_date="max(trade_date)", run_days="count(*)", price="max(price)", member_days="count_if(is_member)"))
+        .groupBy("ticker", "start_date", "price")
+        .agg(*named(end_date="max(trade_date)", run_days="count(*)", member_days="count_if(is_member)"))
         .where(f"run_days >= {min_days}")
+        .select("ticker", "start_date", "end_date", "run_days", "price", "member_days")
     )
 
 
@@ -91,8 +92,9 @@ def return_outliers(panel: DataFrame, limit: float = OUTLIER_SCORE) -> DataFrame
     spreads = daily_medians(centred, "abs(price_return - median_return)", "spread")
     return (
         centred.join(F.broadcast(spreads), "trade_date")
-        .selectExpr(*BAR_KEY, "price_return", "median_return", "try_divide(price_return - median_return, spread) AS score")
+        .withColumn("score", F.expr("try_divide(price_return - median_return, spread)"))
         .where(f"abs(score) > {limit}D")
+        .select(*BAR_KEY, "price_return", "median_return", "score")
     )
 
 
@@ -102,10 +104,12 @@ def restatement_impact(panel: DataFrame, updates: DataFrame, size: int = INDEX_S
     before = panel.where(on_dates("trade_date", distinct_dates(latest)))
     after = upsert(before, latest, BAR_KEY)
 
+    # Inside a struct, null equals null.
+    figures = "struct(price, market_cap)"
     row_changes = (
-        latest.join(before.selectExpr(*BAR_KEY, "struct(price, market_cap) AS stored"), list(BAR_KEY), "left")
+        latest.join(before.selectExpr(*BAR_KEY, f"{figures} AS stored"), list(BAR_KEY), "left")
         .groupBy("trade_date")
-        .agg(*named(inserted_rows="count_if(stored IS NULL)", changed_rows="count_if(stored <> struct(price, market_cap))"))
+        .agg(*named(inserted_rows="count_if(stored IS NULL)", changed_rows=f"count_if(stored <> {figures})"))
     )
     both_members = top_members(before, size).selectExpr("*", "false AS is_after").unionByName(
         top_members(after, size).selectExpr("*", "true AS is_after")

@@ -22,7 +22,9 @@ QUOTE_RULES = {
     "no_close": "close_price IS NULL OR abs(close_price) >= double('infinity')",
     "non_positive_close": "close_price <= 0 AND close_price > double('-infinity')",
     "inverted_range": _finite_below("high_price", "low_price"),
-    "close_outside_range": f"{_finite_below('high_price', 'close_price')} OR {_finite_below('close_price', 'low_price')}",
+    "close_outside_range": " OR ".join(
+        [_finite_below("high_price", "close_price"), _finite_below("close_price", "low_price")]
+    ),
     "negative_volume": "volume < 0",
     "weekend": "weekday(trade_date) >= 5",
 }

@@ -25,7 +25,8 @@ def landed_path(data_dir: str, spec: TableSpec, file_format: str = "parquet") ->
     return f"{str(data_dir).rstrip('/')}/{spec.name}.{file_format}"
 
 
-def _landed_format(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
+def landed_format(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
+    """The first of the ``FORMATS`` in which the folder holds the table."""
     folder = Folder(spark, data_dir)
     for file_format in FORMATS:
         if folder.exists(f"{spec.name}.{file_format}"):
@@ -35,7 +36,7 @@ def _landed_format(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
 
 def read_landed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a landed table with its declared schema. Times without a zone are UTC."""
-    file_format = _landed_format(spark, data_dir, spec)
+    file_format = landed_format(spark, data_dir, spec)
     path = landed_path(data_dir, spec, file_format)
     return spark.read.load(path, file_format, spec.ddl, timeZone="UTC", **FORMATS[file_format])
 
@@ -44,7 +45,7 @@ def stream_landed(
     spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a landed table as a stream of its files, so that a backlog is worked off in batches."""
-    file_format = _landed_format(spark, data_dir, spec)
+    file_format = landed_format(spark, data_dir, spec)
     # A file stream accepts a single file only through a glob; this one matches just the table.
     pattern = landed_path(data_dir, spec, f"{{{file_format}}}")
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)

@@ -31,7 +31,8 @@ LIVE_MEMBERS = TableSpec("live_members", {"ticker": "STRING", "market_cap": "DOU
 
 def company_news(quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Both feeds as one: each row has a ticker and either a ``quote`` or a share count ``lookup``."""
-    priced = usable_quotes(quotes).selectExpr("ticker", "struct(trade_date, received_at, quote_id, close_price) AS quote")
+    quote = "struct(trade_date, received_at, quote_id, close_price)"
+    priced = usable_quotes(quotes).selectExpr("ticker", f"{quote} AS quote")
     counted = (
         parse_snapshots(snapshots, ["reported_shares"])
         .where("reported_shares > 0")

@@ -75,6 +75,10 @@ def _arrival(day: date, hours: int) -> datetime:
     return datetime.combine(day, time(), timezone.utc) + timedelta(hours=hours)
 
 
+def _mostly(rng: random.Random, usual, *oddities):
+    return rng.choices([usual, *oddities], [50] + [1] * len(oddities))[0]
+
+
 def _with_repeats(rng: random.Random, rows: list) -> list:
     repeated = rows + rng.choices(rows, k=len(rows) // 10) + [rows[0]] * 20
     rng.shuffle(repeated)
@@ -132,10 +136,10 @@ def _daily_quotes(rng: random.Random) -> list[tuple]:
         for day in [*QUOTE_DATES, None]:
             for _ in range(40 if ticker == "T000" else rng.choice([0, 1, 1, 2, 3])):
                 usual = round(level * rng.uniform(0.93, 1.07), 3)
-                close = rng.choices([usual, 2.675, 0.125, 0.0, -1.005, None, NAN, INFINITY, -INFINITY], [60] + [1] * 8)[0]
-                high, low = (rng.choices([usual * k, usual / k, None, NAN, INFINITY], [40, 1, 1, 1, 1])[0] for k in (1.1, 0.9))
+                close = _mostly(rng, usual, 2.675, 0.125, 0.0, -1.005, None, NAN, INFINITY, -INFINITY)
+                high, low = (_mostly(rng, usual * k, usual / k, None, NAN, INFINITY) for k in (1.1, 0.9))
                 arrival = _arrival(day or QUOTE_DATES[0], rng.choice([-3, 21, 21, 23, 24, 24 * 9]))
-                volume = rng.choices([100, 0, -1, None], [40, 1, 1, 1])[0]
+                volume = _mostly(rng, 100, 0, -1, None)
                 rows.append((next(quote_ids), ticker, day, usual, high, low, close, close, volume, arrival))
     return _with_repeats(rng, rows)
 
@@ -186,19 +190,18 @@ def _quote_lines(rng: random.Random) -> list[tuple]:
 
 def _wide_quotes(rng: random.Random) -> list[tuple]:
     rows = []
+    fields = ["Close", "Close", "close", "Adj Close", None]
     for download_id in range(6):
-        headers = [
-            {"ticker": rng.choice([*ODD_TICKERS, "", None]), "field": rng.choice(["Close", "Close", "close", "Adj Close", None])}
-            for _ in range(30)
-        ]
+        headers = [{"ticker": rng.choice([*ODD_TICKERS, "", None]), "field": rng.choice(fields)} for _ in range(30)]
         for day in PANEL_DATES[:6]:
-            cells = [rng.choice([None, NAN, INFINITY, 0.0, -1.0, rng.random()]) for _ in range(rng.choice([0, 12, 31, 40]))]
+            width = rng.choice([0, 12, 31, 40])
+            cells = [rng.choice([None, NAN, INFINITY, 0.0, -1.0, rng.random()]) for _ in range(width)]
             rows.append((download_id, day, [*headers, None], cells if rng.random() < 0.9 else None))
     return _with_repeats(rng, rows)
 
 
 def _stocks(_: random.Random) -> list[tuple]:
-    return [("ABC", "Old name", "Energy"), ("abc", None, ""), ("T001", "", None), ("T002", "x", "Finance"), ("GONE", "x", "x")]
+    return [("ABC", "Old name", "Energy"), ("abc", None, ""), ("T001", "", None), ("GONE", "Gone", "Finance")]
 
 
 _BUILDERS = {

@@ -29,7 +29,7 @@ def test_prices_round_their_binary_value(spark):
 
 def test_price_rounding_agrees_with_python_on_and_beside_every_half_cent(spark):
     halves = [thousandths / 1000 for thousandths in range(-50_005, 500_000, 10)]
-    values = [near for half in halves for near in (math.nextafter(half, -math.inf), half, math.nextafter(half, math.inf))]
+    values = halves + [math.nextafter(half, side) for half in halves for side in (-math.inf, math.inf)]
     assert evaluate(spark, round_price("x"), values) == [round(value, 2) for value in values]
 
 

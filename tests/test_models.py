@@ -63,7 +63,7 @@ def test_twins_are_true_pairs_and_nearly_all_of_them(panel):
 def test_twins_near_the_threshold_are_found_in_a_crowded_bucket(spark):
     rng = np.random.default_rng(3)
     shared = rng.normal(0, 0.02, 80)
-    moves = [shared + rng.normal(0, 0.0029, 80) for _ in range(50)] + [shared] * 10 + list(rng.normal(0, 0.02, (120, 80)))
+    moves = [*(shared + rng.normal(0, 0.0029, (50, 80))), *[shared] * 10, *rng.normal(0, 0.02, (120, 80))]
     rows = [
         (f"T{ticker}", day(number), float(price), 1.0)
         for ticker, series in enumerate([*moves, np.zeros(80)])
@@ -89,7 +89,8 @@ def test_peers_are_the_same_in_several_passes(spark, odd_dir):
 
 def test_a_series_that_is_constant_on_the_shared_dates_has_no_correlation():
     member = np.array([[0.01, 0.03, 0.02, np.nan]])
-    others = np.array([[0.1, 0.1, 0.1, 0.7], [0.0, 0.0, 0.0, 0.7], [0.5 + 1e-9, 0.5 + 3e-9, 0.5 + 2e-9, 0.0], [1, 2, np.nan, 3]])
+    barely_moving = [0.5 + 1e-9, 0.5 + 3e-9, 0.5 + 2e-9, 0.0]
+    others = np.array([[0.1, 0.1, 0.1, 0.7], [0.0, 0.0, 0.0, 0.7], barely_moving, [1, 2, np.nan, 3]])
     days, correlations = paired_correlations(member, others, min_days=3)
     assert days.tolist() == [[3, 3, 3, 2]]
     np.testing.assert_allclose(correlations, [[np.nan, np.nan, 1, np.nan]], atol=1e-9)
@@ -109,7 +110,8 @@ def test_factors_match_a_full_singular_value_decomposition(panel):
 def test_clusters_are_tight_and_settled(panel):
     result = ticker_clusters(panel).toPandas().set_index("ticker").sort_index()
     moves, caps = returns_by_hand(panel, 20).clip(-0.2, 0.2), by_date(panel, "market_cap")
-    traits = pd.concat([moves.mean(), moves.std(ddof=0), np.log(caps.where(caps > 0).mean())], axis=1).dropna().sort_index()
+    log_caps = np.log(caps.where(caps > 0).mean())
+    traits = pd.concat([moves.mean(), moves.std(ddof=0), log_caps], axis=1).dropna().sort_index()
     assert list(result.index) == list(traits.index)
     np.testing.assert_allclose(result[list(TRAITS)], traits, atol=1e-10)
 
@@ -130,8 +132,12 @@ def test_identical_tickers_share_a_cluster(spark, tickers):
 
 def test_removal_outcomes_and_probabilities(spark, odd_dir):
     members = run_sql(odd_dir, plain_sql("daily_composition")).to_pandas().groupby("trade_date").ticker.apply(set)
+
+    def leaves(ticker: str, later_members: pd.Series) -> bool | None:
+        return any(ticker not in later for later in later_members) if len(later_members) == 5 else None
+
     expected = [
-        (today, ticker, any(ticker not in later for later in members.iloc[n + 1 : n + 6]) if n + 5 < len(members) else None)
+        (today, ticker, leaves(ticker, members.iloc[n + 1 : n + 6]))
         for n, today in enumerate(members.index)
         for ticker in sorted(members[today])
         if today >= MAY
@@ -162,8 +168,9 @@ def test_removal_risk_does_not_look_ahead(spark):
     assert dict(with_future) == pytest.approx(dict(without), abs=1e-9)
 
 
-def test_volatility_forecast_beats_the_simple_rules_without_looking_ahead(spark):
-    panel = read_panel(spark, sample_dir("sf0.1"))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_volatility_forecast_beats_the_simple_rules_without_looking_ahead(spark, scale):
+    panel = read_panel(spark, sample_dir(scale))
     returns = returns_by_hand(panel)
     months = returns.groupby([today.month for today in returns.index])
     volatility = months.std(ddof=0).where(months.count() >= 10).T.dropna(subset=5)
@@ -181,8 +188,8 @@ def test_volatility_forecast_beats_the_simple_rules_without_looking_ahead(spark)
 
 
 def test_volatility_forecast_is_finite_on_odd_and_motionless_markets(spark, odd_dir):
-    still = frame(spark, MARKET_DATA, [(f"T{ticker}", day(number), 5.0, 1.0) for ticker in range(9) for number in range(1, 152)])
-    for panel in (read_panel(spark, odd_dir), still):
+    still = [(f"T{ticker}", day(number), 5.0, 1.0) for ticker in range(9) for number in range(1, 152)]
+    for panel in (read_panel(spark, odd_dir), frame(spark, MARKET_DATA, still)):
         forecasts = volatility_forecast(panel, JUNE).toPandas().predicted_volatility
         assert len(forecasts) and forecasts.between(0, 1).all()
 
@@ -210,7 +217,10 @@ def test_sectors_are_learned_from_whole_training_texts_in_any_case(spark):
     lookups = frame(
         spark,
         COMPANY_SNAPSHOTS,
-        [(n, t, day(1), moment(1), json.dumps({"sector": s, "longBusinessSummary": text})) for n, t, s, text in described * 2],
+        [
+            (fetch_id, ticker, day(1), moment(1), json.dumps({"sector": sector, "longBusinessSummary": text}))
+            for fetch_id, ticker, sector, text in described * 2
+        ],
     )
     *result, signs = rows_of(impute_sectors(lookups))
     assert result == [

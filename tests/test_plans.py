@@ -60,7 +60,9 @@ def test_payloads_are_parsed_once(spark, data_dir):
     assert plan_of(loading.universe_restrict(spark, data_dir)).count("from_json") == 1
 
 
-@pytest.mark.parametrize("query", [analytics.ticker_performance, analytics.rolling_volatility, analytics.market_breadth])
+@pytest.mark.parametrize(
+    "query", [analytics.ticker_performance, analytics.rolling_volatility, analytics.market_breadth]
+)
 def test_stock_metrics_shuffle_the_panel_once(spark, data_dir, query):
     assert plan_of(query(spark, data_dir)).count("hashpartitioning(ticker") == 1
 
@@ -89,7 +91,9 @@ def test_a_giant_issuer_is_joined_in_several_tasks(spark):
 
 def test_comparing_more_dates_takes_no_more_jobs(spark):
     def jobs(dates: int) -> int:
-        members = spark.range(dates * 5).selectExpr("DATE '2020-01-01' + int(id DIV 5) AS trade_date", "string(id % 7) AS ticker")
+        members = spark.range(dates * 5).selectExpr(
+            "DATE '2020-01-01' + int(id DIV 5) AS trade_date", "string(id % 7) AS ticker"
+        )
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"changes-{dates}")
         assert len(composition_changes(members).collect()) == dates - 1
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -36,9 +36,13 @@ def data_dir(request, spark, odd_dir, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected queries, running a few at a time: on small tables they mostly wait for planning."""
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
     selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda query=QUERIES[name]: query(spark, data_dir).toArrow()) for name in dict.fromkeys(selected)}
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from indexloom.analytics.sketches import COVERAGE_SKETCHES, cap_breakpoints, coverage_sketches, heavy_tickers, ticker_coverage
+from indexloom.analytics import sketches
 from indexloom.plans.inputs import read_panel
 from indexloom.schemas import DAILY_QUOTES
 from indexloom.sources.landed import read_landed
@@ -30,11 +30,13 @@ def quotes(request, spark, odd_dir):
 @pytest.mark.parametrize("source", ["large", "odd"])
 def test_breakpoints_are_caps_close_to_their_rank(spark, odd_dir, source):
     large = spark.range(0, 400_000, numPartitions=6).selectExpr(
-        "DATE '2024-01-01' + int(id % 2) AS trade_date", "IF(id % 3 = 0, 500D, floor(exp(randn(1) * 3 + 6))) AS market_cap"
+        "DATE '2024-01-01' + int(id % 2) AS trade_date",
+        "IF(id % 3 = 0, 500D, floor(exp(randn(1) * 3 + 6))) AS market_cap",
     )
     panel = large if source == "large" else read_panel(spark, odd_dir)
-    caps = {today: np.sort(rows) for today, rows in panel.toArrow().to_pandas().query("market_cap > 0").groupby("trade_date").market_cap}
-    result = rows_of(cap_breakpoints(panel))
+    positive = panel.toArrow().to_pandas().query("market_cap > 0")
+    caps = {today: np.sort(rows) for today, rows in positive.groupby("trade_date").market_cap}
+    result = rows_of(sketches.cap_breakpoints(panel))
     assert [row[:2] for row in result] == [(today, pct) for today in caps for pct in (10, 25, 50, 75, 90, 99)]
     for today, pct, count, value in result:
         places = np.flatnonzero(caps[today] == value) + 1
@@ -43,9 +45,9 @@ def test_breakpoints_are_caps_close_to_their_rank(spark, odd_dir, source):
 
 
 def test_stored_daily_sketches_answer_longer_periods(warehouse, quotes):
-    stored = warehouse.table(COVERAGE_SKETCHES)
-    stored.upsert(coverage_sketches(quotes))
-    estimates = {row[:2]: row[2:] for row in rows_of(ticker_coverage(stored.read()))}
+    stored = warehouse.table(sketches.COVERAGE_SKETCHES)
+    stored.upsert(sketches.coverage_sketches(quotes))
+    estimates = {row[:2]: row[2:] for row in rows_of(sketches.ticker_coverage(stored.read()))}
 
     usable = quotes.toArrow().to_pandas().dropna(subset=["ticker", "trade_date"])
     usable = usable[np.isfinite(usable.close_price)]
@@ -61,7 +63,7 @@ def test_heavy_tickers_are_all_found_and_light_ones_never(quotes):
     rows = quotes.toArrow().to_pandas().dropna(subset="ticker")
     counts = rows.groupby([rows.received_at.dt.date, "ticker"]).size()
     totals = counts.groupby(level=0).transform("sum")
-    found = {row[:2]: row[2:] for row in rows_of(heavy_tickers(quotes))}
+    found = {row[:2]: row[2:] for row in rows_of(sketches.heavy_tickers(quotes))}
     assert set(counts.index[counts >= 0.02 * totals]) <= found.keys() <= set(counts.index[counts >= 0.01 * totals])
     for key, (day_rows, estimate) in found.items():
         assert day_rows == totals[key] and abs(estimate - counts[key]) <= 0.0025 * day_rows

@@ -32,7 +32,7 @@ def test_results_are_the_same_when_bars_are_spread_over_tasks(spark, odd_dir, op
 def test_medians_are_exact_however_many_passes_they_take(spark, sort_limit):
     rng = random.Random(sort_limit)
     groups = [[rng.gauss(0, 1) for _ in range(size)] for size in (1, 2, 3, 4, 9, 10, 33, 34, 101, 5000, 20_001)]
-    groups += [[0.0] * 3000 + [rng.random() for _ in range(3000)], [7.0] * 500, [rng.choice([1.0, 2.0]) for _ in range(400)]]
+    groups += [[0.0] * 3000 + [rng.random() for _ in range(3000)], [7.0] * 500, rng.choices([1.0, 2.0], k=400)]
     groups += [[1 + 0.5**power for power in range(60)], [-math.inf, -1e308, 3.0, 1e308, math.inf]]
     rows = [(day(number), value) for number, values in enumerate(groups) for value in [*values, None]]
     medians = daily_medians(frame(spark, "trade_date DATE, x DOUBLE", rows).repartition(7), "x", "median", sort_limit)

@@ -96,13 +96,20 @@ def test_close_columns_unpivot_also_with_dots_in_their_names(spark):
 
 
 def test_archive_lines_are_stored_typed_or_quarantined_with_their_origin(spark, warehouse):
-    texts = ["Date,Ticker", "2024-01-01,A,,,,1.5,,", "2024-01-02,A,,,,NaN,,", "2024-01-03,A,,,,2,,", "2024-02-30,A,,,,1,,", None]
-    lines = frame(spark, schemas.QUOTE_LINES, [(number, "a.csv", number + 1, text) for number, text in enumerate(texts)])
+    statuses = {
+        "Date,Ticker": "header",
+        "2024-01-01,A,,,,1.5,,": "ok",
+        "2024-01-02,A,,,,NaN,,": "no_close",
+        "2024-01-03,A,,,,2,,": "out_of_scope",
+        "2024-02-30,A,,,,1,,": "malformed",
+        None: "malformed",
+    }
+    lines = [(number, "a.csv", number + 1, text) for number, text in enumerate(statuses)]
     listed = frame(spark, "symbol STRING", [("A",), ("A",), (None,)])
-    outcome = screening.load_quote_archive(warehouse, lines, listed, day(1), day(3))
-    assert [row[1] for row in rows_of(outcome)] == ["header", "ok", "no_close", "out_of_scope", "malformed", "malformed"]
+    outcome = screening.load_quote_archive(warehouse, frame(spark, schemas.QUOTE_LINES, lines), listed, day(1), day(3))
+    assert [row[1] for row in rows_of(outcome)] == list(statuses.values())
     assert rows_of(warehouse.table(screening.ARCHIVED_QUOTES).read()) == [(1, "A", day(1), 1.5)]
-    assert rows_of(warehouse.table(screening.QUARANTINED_LINES).read()) == [(4, "a.csv", 5, texts[4]), (5, "a.csv", 6, None)]
+    assert rows_of(warehouse.table(screening.QUARANTINED_LINES).read()) == lines[4:]
 
 
 def test_every_distinct_quote_is_either_accepted_or_quarantined(spark, warehouse, odd_dir):
@@ -146,9 +153,11 @@ def test_the_on_conflict_dialect_merges():
     dialect, connection = DIALECTS["postgresql"], duckdb.connect()
     connection.execute(dialect.create_statement(schemas.STOCKS))
     connection.execute("INSERT INTO stocks VALUES ('A', 'old', 'x'), ('B', 'kept', 'y')")
-    connection.execute("CREATE TABLE incoming AS FROM (VALUES ('A', 'new', NULL), ('C', '', 'z')) t(ticker, company_name, sector)")
+    connection.execute(f"CREATE TABLE incoming ({schemas.STOCKS.ddl})")
+    connection.execute("INSERT INTO incoming VALUES ('A', 'new', NULL), ('C', '', 'z')")
     connection.execute(dialect.upsert_statement(schemas.STOCKS, "incoming"))
-    assert connection.sql("FROM stocks ORDER BY ticker").fetchall() == [("A", "new", None), ("B", "kept", "y"), ("C", "", "z")]
+    merged = connection.sql("FROM stocks ORDER BY ticker").fetchall()
+    assert merged == [("A", "new", None), ("B", "kept", "y"), ("C", "", "z")]
 
 
 def test_an_unknown_database_is_refused(spark):

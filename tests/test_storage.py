@@ -31,7 +31,8 @@ def panel(request, spark, warehouse, tmp_path):
     if request.param == "written":
         warehouse.market_data.upsert(frame(spark, MARKET_DATA, PANEL))
     else:
-        warehouse.market_data.create(adopt=f"{write_tables(tmp_path / 'landed', market_data=PANEL)}/market_data.parquet")
+        landed = write_tables(tmp_path / "landed", market_data=PANEL)
+        warehouse.market_data.create(adopt=f"{landed}/market_data.parquet")
     return warehouse.market_data
 
 
@@ -143,11 +144,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_staged_ones_go(spark):
 
 
 def sheets(spark, members, changes=()):
+    index_values = [(day(2), 0.1 + 0.2, None, -0.0, 1e22), (day(1), None, None, None, None)]
+    summary = [(2, "b", None), (1, "# a", "x, y")]
     return {
-        "index_performance": frame(spark, INDEX_VALUES, [(day(2), 0.1 + 0.2, None, -0.0, 1e22), (day(1), None, None, None, None)]),
+        "index_performance": frame(spark, INDEX_VALUES, index_values),
         "daily_composition": frame(spark, DAILY_COMPOSITION, members),
         "composition_changes": frame(spark, COMPOSITION_CHANGES, changes),
-        "summary_metrics": frame(spark, "ordinal INT, metric STRING, value STRING", [(2, "b", None), (1, "# a", "x, y")]),
+        "summary_metrics": frame(spark, "ordinal INT, metric STRING, value STRING", summary),
     }
 
 
@@ -167,7 +170,8 @@ def test_a_report_replaces_the_earlier_one_only_when_it_is_complete(spark, tmp_p
     write_report(spark, sheets(spark, [(day(1), "OLD", 0.01)]), tmp_path)
 
     broken = sheets(spark, [(day(1), "LOST", 0.01)])
-    broken["summary_metrics"] = broken["summary_metrics"].withColumn("value", F.expr("string(raise_error('no summary'))"))
+    failure = F.expr("string(raise_error('no summary'))")
+    broken["summary_metrics"] = broken["summary_metrics"].withColumn("value", failure)
     with pytest.raises(Exception, match="no summary"):
         write_report(spark, broken, tmp_path)
     assert rows_of(read_report(spark, tmp_path).dropna(subset="ticker"), "ticker") == [("OLD",)]
