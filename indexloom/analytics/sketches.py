@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from indexloom.functions.columns import named
 from indexloom.functions.dates import utc_date
 from indexloom.operators.quotes import usable_quotes
-from indexloom.schemas import TableSpec
 
 BREAKPOINT_PERCENTS = (10, 25, 50, 75, 90, 99)
 BREAKPOINT_RANK_ERROR = 0.0005
@@ -21,10 +20,6 @@ COVERAGE_PRECISION = 14
 HEAVY_SHARE = 0.02
 HEAVY_COUNT_ERROR = 0.0025
 
-COVERAGE_SKETCHES = TableSpec(
-    "coverage_sketches", {"trade_date": "DATE", "row_count": "BIGINT", "tickers": "BINARY"}, key=("trade_date",)
-)
-
 
 def cap_breakpoints(
     panel: DataFrame, percents: Sequence[int] = BREAKPOINT_PERCENTS, rank_error: float = BREAKPOINT_RANK_ERROR

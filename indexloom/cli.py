@@ -18,6 +18,7 @@ from indexloom.jobs import screening
 from indexloom.jobs.backfill import run_backfill
 from indexloom.jobs.company_history import COMPANY_HISTORY, store_company_history
 from indexloom.jobs.composition import run_composition
+from indexloom.jobs.coverage import COVERAGE_SKETCHES, store_coverage, stored_coverage
 from indexloom.jobs.daily import run_daily
 from indexloom.jobs.index import run_index
 from indexloom.jobs.ingest import run_ingest
@@ -38,6 +39,7 @@ TABLES = {spec.name: spec for spec in schemas.STORED_TABLES}
 # What the jobs and streams beside the daily run keep in a warehouse.
 OTHER_TABLES = (
     COMPANY_HISTORY,
+    COVERAGE_SKETCHES,
     screening.ARCHIVED_QUOTES,
     screening.QUARANTINED_LINES,
     screening.ACCEPTED_QUOTES,
@@ -100,6 +102,12 @@ def _company_history(warehouse: Warehouse, data_dir: str) -> None:
     store_company_history(warehouse, read_landed(warehouse.spark, data_dir, schemas.COMPANY_SNAPSHOTS))
 
 
+def _coverage(warehouse: Warehouse, data_dir: str, output: str | None) -> None:
+    """Store daily summaries of the landed quotes, and estimate the tickers per period."""
+    store_coverage(warehouse, read_landed(warehouse.spark, data_dir, schemas.DAILY_QUOTES))
+    _deliver(stored_coverage(warehouse), output)
+
+
 def _stream(warehouse: Warehouse, data_dir: str, stream: str, every: str | None) -> None:
     """Run a streaming job over the waiting files, or keep it running."""
     start, feeds = STREAMS[stream]
@@ -109,7 +117,7 @@ def _stream(warehouse: Warehouse, data_dir: str, stream: str, every: str | None)
 
 def _sql(warehouse: Warehouse, statement: str, parameters: dict | None, output: str | None) -> None:
     """Run a SQL statement over the stored tables."""
-    _deliver(warehouse.sql(statement, parameters), output)
+    _deliver(warehouse.sql(statement, parameters, also=OTHER_TABLES), output)
 
 
 def _connect(warehouse: Warehouse, url: str, properties_file: Path | None) -> Database:
@@ -168,6 +176,7 @@ COMMANDS = {
     "screen": _screen,
     "load-archive": _load_archive,
     "company-history": _company_history,
+    "coverage": _coverage,
     "stream": _stream,
     "sql": _sql,
     "push": _push,

@@ -7,15 +7,14 @@ leading eigenvectors of that sum.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from indexloom.functions.columns import named
-from indexloom.models.matrix import array_column, limited, map_return_blocks, price_histories
+from indexloom.models.matrix import Blocks, array_column, limited, map_return_blocks, price_histories
 from indexloom.operators.calendar import distinct_dates
 from indexloom.storage.scratch import materialize
 
@@ -28,12 +27,15 @@ MAX_DATES = 5000
 
 
 def _gram_matrix(histories: DataFrame, dates: Sequence[date], min_returns: int) -> np.ndarray:
-    def block_product(_: pa.Array, returns: np.ndarray) -> dict:
-        rows = limited(returns, RETURN_LIMIT)
-        return {"row": np.arange(rows.shape[1], dtype=np.int32), "products": array_column(rows.T @ rows)}
+    def task_product(blocks: Blocks) -> Iterator[dict]:
+        product = np.zeros((len(dates), len(dates)))
+        for _, returns in blocks:
+            rows = limited(returns, RETURN_LIMIT)
+            product += rows.T @ rows
+        yield {"row": np.arange(len(dates), dtype=np.int32), "products": array_column(product)}
 
     cells = (
-        map_return_blocks(histories, dates, min_returns, block_product, "row INT, products ARRAY<DOUBLE>")
+        map_return_blocks(histories, dates, min_returns, task_product, "row INT, products ARRAY<DOUBLE>")
         .selectExpr("row", "posexplode(products) AS (col, product)")
         .where("col <= row")
         .groupBy("row", "col")
@@ -70,13 +72,14 @@ def return_factors(panel: DataFrame, count: int = FACTORS, min_returns: int = MI
     histories = materialize(price_histories(panel))
     factors, shares = _leading_factors(_gram_matrix(histories, dates, min_returns), count)
 
-    def block_loadings(tickers: pa.Array, returns: np.ndarray) -> dict:
-        return {
-            "ticker": tickers.take(np.repeat(np.arange(len(tickers)), count)),
-            "factor_no": np.tile(np.arange(1, count + 1, dtype=np.int32), len(tickers)),
-            "loading": (limited(returns, RETURN_LIMIT) @ factors).ravel(),
-            "explained_share": np.tile(shares, len(tickers)),
-        }
+    def loadings(blocks: Blocks) -> Iterator[dict]:
+        for tickers, returns in blocks:
+            yield {
+                "ticker": tickers.take(np.repeat(np.arange(len(tickers)), count)),
+                "factor_no": np.tile(np.arange(1, count + 1, dtype=np.int32), len(tickers)),
+                "loading": (limited(returns, RETURN_LIMIT) @ factors).ravel(),
+                "explained_share": np.tile(shares, len(tickers)),
+            }
 
     schema = "ticker STRING, factor_no INT, loading DOUBLE, explained_share DOUBLE"
-    return map_return_blocks(histories, dates, min_returns, block_loadings, schema)
+    return map_return_blocks(histories, dates, min_returns, loadings, schema)

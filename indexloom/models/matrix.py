@@ -19,7 +19,8 @@ from indexloom.functions.columns import named
 
 _CELLS_PER_BLOCK = 500_000
 
-BlockFunction = Callable[[pa.Array, np.ndarray], dict]
+# A task's share of the market, as pairs of some tickers and their rows of returns.
+Blocks = Iterator[tuple[pa.Array, np.ndarray]]
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -45,26 +46,30 @@ def _dense_returns(histories: pa.Array, days: np.ndarray) -> np.ndarray:
 
 
 def map_return_blocks(
-    histories: DataFrame, dates: Sequence[date], min_returns: int, function: BlockFunction, schema: str
+    histories: DataFrame,
+    dates: Sequence[date],
+    min_returns: int,
+    function: Callable[[Blocks], Iterator[dict]],
+    schema: str,
 ) -> DataFrame:
-    """Apply ``function(tickers, returns)`` to blocks of the tickers with at least ``min_returns``.
+    """Apply ``function`` to each task's blocks of the tickers that have at least ``min_returns``.
 
-    ``returns`` has a column for each of ``dates``, and NaN where there is no return. The function
-    gives back the columns of ``schema`` by name.
+    A block has a column for each of ``dates``, and NaN where there is no return. The function
+    yields batches of rows, as the columns of ``schema`` by name.
     """
     days = np.array(dates, dtype="datetime64[D]").astype(np.int64)
     block_rows = max(1, _CELLS_PER_BLOCK // max(1, len(days)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Blocks:
         for batch in batches:
             for start in range(0, batch.num_rows, block_rows):
                 block = batch.slice(start, block_rows)
                 returns = _dense_returns(block["history"], days)
                 enough = np.count_nonzero(~np.isnan(returns), axis=1) >= min_returns
                 if enough.any():
-                    yield pa.RecordBatch.from_pydict(function(block["ticker"].filter(enough), returns[enough]))
+                    yield block["ticker"].filter(enough), returns[enough]
 
-    return histories.mapInArrow(run, schema)
+    return histories.mapInArrow(lambda batches: map(pa.RecordBatch.from_pydict, function(blocks(batches))), schema)
 
 
 def limited(returns: np.ndarray, limit: float) -> np.ndarray:

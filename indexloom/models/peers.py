@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from indexloom.defaults import INDEX_SIZE
 from indexloom.functions.dates import on_dates
 from indexloom.models.matrix import array_column, map_return_blocks, price_histories, ship_with_tasks
 from indexloom.operators.calendar import distinct_dates
-from indexloom.operators.ranking import largest_companies
+from indexloom.operators.ranking import top_members
 
 ship_with_tasks(__name__)
 
@@ -62,7 +63,7 @@ def _candidates(panel: DataFrame, members: DataFrame, dates: Sequence[date], pee
         price_histories(panel.join(members.hint("broadcast"), "ticker", "left_semi")),
         dates,
         min_days,
-        lambda tickers, returns: {"ticker": tickers, "returns": array_column(returns)},
+        lambda blocks: ({"ticker": tickers, "returns": array_column(returns)} for tickers, returns in blocks),
         "ticker STRING, returns ARRAY<DOUBLE>",
     ).collect()
     shared = panel.sparkSession.sparkContext.broadcast(
@@ -91,7 +92,7 @@ def _candidates(panel: DataFrame, members: DataFrame, dates: Sequence[date], pee
         }
 
     schema = "ticker STRING, peer STRING, paired_days BIGINT, correlation DOUBLE"
-    return map_return_blocks(price_histories(panel), dates, min_days, best_of_block, schema)
+    return map_return_blocks(price_histories(panel), dates, min_days, partial(starmap, best_of_block), schema)
 
 
 def member_peers(
@@ -107,10 +108,10 @@ def member_peers(
     and keeps only the block's best, so no table of pairs is ever built.
     """
     dates = distinct_dates(panel)
-    latest = panel.where(on_dates("trade_date", dates[-1:]))
+    latest = top_members(panel.where(on_dates("trade_date", dates[-1:])), size)
     passes = []
     for done in range(0, size, members_per_pass):
-        members = largest_companies(latest, min(size, done + members_per_pass)).offset(done)
+        members = latest.where(f"cap_rank > {done} AND cap_rank <= {done + members_per_pass}")
         passes.append(_candidates(panel, members, dates, peers, min_days))
     rank = "row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer)"
     return (

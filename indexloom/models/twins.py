@@ -9,6 +9,8 @@ checked against the full vectors.
 from __future__ import annotations
 
 import math
+from functools import partial
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -61,9 +63,7 @@ def choose_banding(tickers: int, min_similarity: float, miss_rate: float = MISS_
     )
 
 
-def _hashed_vectors(
-    panel: DataFrame, min_similarity: float, min_returns: int, seed: int
-) -> tuple[DataFrame, Banding]:
+def _hashed_vectors(panel: DataFrame, min_similarity: float, min_returns: int, seed: int) -> tuple[DataFrame, Banding]:
     """Each ticker's unit ``vector``, ``fingerprint`` and ``buckets``, and the banding they follow."""
     dates, ticker_count = panel.selectExpr(
         "sort_array(collect_set(trade_date))", "approx_count_distinct(ticker)"
@@ -87,7 +87,8 @@ def _hashed_vectors(
         }
 
     schema = "ticker STRING, vector ARRAY<DOUBLE>, fingerprint ARRAY<BIGINT>, buckets ARRAY<BIGINT>"
-    return materialize(map_return_blocks(price_histories(panel), dates, min_returns, hash_block, schema)), banding
+    hashed = map_return_blocks(price_histories(panel), dates, min_returns, partial(starmap, hash_block), schema)
+    return materialize(hashed), banding
 
 
 def _candidate_pairs(hashed: DataFrame, max_distance: int, tile_size: int) -> DataFrame:

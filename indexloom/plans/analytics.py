@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from indexloom.analytics import issuers, market, performance, sectors, sketches, stocks, turnover, variants, weights
+from indexloom.jobs.coverage import store_coverage, stored_coverage
 from indexloom.operators.companies import with_sector
 from indexloom.operators.ranking import top_members
 from indexloom.plans.index import index_level
@@ -147,9 +148,9 @@ def approx_cap_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the tickers quoted per day, week and month, from stored daily sketches."""
-    stored = trial_warehouse(spark, data_dir).table(sketches.COVERAGE_SKETCHES)
-    stored.upsert(sketches.coverage_sketches(read_landed(spark, data_dir, DAILY_QUOTES)))
-    return sketches.ticker_coverage(stored.read())
+    warehouse = trial_warehouse(spark, data_dir)
+    store_coverage(warehouse, read_landed(spark, data_dir, DAILY_QUOTES))
+    return stored_coverage(warehouse)
 
 
 def heavy_quote_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

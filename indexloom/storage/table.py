@@ -163,7 +163,11 @@ class KeyedTable:
         return [f"{self._root.path}/{folder}" for folder in sorted(unused)]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()))
+        """The table's columns with their declared types. A null key fails the write."""
+        typed = {name: f"CAST({name} AS {sql_type})" for name, sql_type in self.spec.columns.items()}
+        for name in self.spec.key:
+            typed[name] = f"coalesce({typed[name]}, raise_error('{self.spec.name}.{name} cannot be null'))"
+        return rows.selectExpr(*(f"{value} AS {name}" for name, value in typed.items()))
 
     def _scan(self, *paths: str, **options: str) -> DataFrame:
         return self.spark.read.schema(self.spec.ddl).options(**options).parquet(*paths).selectExpr(*self.spec.columns)

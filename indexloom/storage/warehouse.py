@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +50,14 @@ class Warehouse:
         for spec in schemas.STORED_TABLES:
             self.table(spec).create()
 
-    def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run a statement over the five index tables, binding ``:name`` markers to ``parameters``.
+    def sql(
+        self, statement: str, parameters: Mapping[str, Any] | None = None, also: Sequence[schemas.TableSpec] = ()
+    ) -> DataFrame:
+        """Run a statement over the five index tables, and ``also`` others of this warehouse.
 
-        The tables' current versions become temporary views of the session, under their own names.
+        Its ``:name`` markers are bound to ``parameters``. The tables' current versions become
+        temporary views of the session, under their own names.
         """
-        for spec in schemas.STORED_TABLES:
+        for spec in (*schemas.STORED_TABLES, *also):
             self.table(spec).read().createOrReplaceTempView(spec.name)
         return self.spark.sql(statement, args=dict(parameters or {}))

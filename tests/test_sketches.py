@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from indexloom.analytics import sketches
+from indexloom.jobs.coverage import store_coverage, stored_coverage
 from indexloom.plans.inputs import read_panel
 from indexloom.schemas import DAILY_QUOTES
 from indexloom.sources.landed import read_landed
@@ -45,9 +46,9 @@ def test_breakpoints_are_caps_close_to_their_rank(spark, odd_dir, source):
 
 
 def test_stored_daily_sketches_answer_longer_periods(warehouse, quotes):
-    stored = warehouse.table(sketches.COVERAGE_SKETCHES)
-    stored.upsert(sketches.coverage_sketches(quotes))
-    estimates = {row[:2]: row[2:] for row in rows_of(sketches.ticker_coverage(stored.read()))}
+    for weekdays in ("weekday(trade_date) < 2", "weekday(trade_date) > 0"):
+        store_coverage(warehouse, quotes.where(weekdays))
+    estimates = {row[:2]: row[2:] for row in rows_of(stored_coverage(warehouse))}
 
     usable = quotes.toArrow().to_pandas().dropna(subset=["ticker", "trade_date"])
     usable = usable[np.isfinite(usable.close_price)]

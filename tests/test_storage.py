@@ -72,6 +72,12 @@ def test_a_write_that_fails_leaves_the_earlier_rows(spark, panel):
     assert rows_of(panel.read()) == sorted(PANEL)
 
 
+def test_a_null_key_is_refused(spark, panel):
+    with pytest.raises(Exception, match="market_data.trade_date cannot be null"):
+        panel.upsert(frame(spark, MARKET_DATA, [*UPDATE, ("A", None, 1.0, 1.0)]))
+    assert rows_of(panel.read()) == sorted(PANEL)
+
+
 def test_retried_tasks_neither_lose_nor_double_rows(spark, panel):
     def die_on_first_attempt(batches):
         yield from batches
