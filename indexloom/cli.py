@@ -120,18 +120,18 @@ def _sql(warehouse: Warehouse, statement: str, parameters: dict | None, output:
     _deliver(warehouse.sql(statement, parameters, also=OTHER_TABLES), output)
 
 
-def _connect(warehouse: Warehouse, url: str, properties_file: Path | None) -> Database:
-    return Database(warehouse.spark, url, json.loads(properties_file.read_text()) if properties_file else None)
+def _connect(warehouse: Warehouse, connection_file: Path) -> Database:
+    return Database(warehouse.spark, **json.loads(connection_file.read_text()))
 
 
-def _push(warehouse: Warehouse, table: str, url: str, properties_file: Path | None) -> None:
+def _push(warehouse: Warehouse, table: str, connection_file: Path) -> None:
     """Merge a stored table into a relational database."""
-    _connect(warehouse, url, properties_file).upsert(TABLES[table], warehouse.table(TABLES[table]).read())
+    _connect(warehouse, connection_file).upsert(TABLES[table], warehouse.table(TABLES[table]).read())
 
 
-def _pull(warehouse: Warehouse, table: str, url: str, properties_file: Path | None) -> None:
+def _pull(warehouse: Warehouse, table: str, connection_file: Path) -> None:
     """Merge a table of a relational database into the stored one."""
-    warehouse.table(TABLES[table]).upsert(_connect(warehouse, url, properties_file).read(TABLES[table]))
+    warehouse.table(TABLES[table]).upsert(_connect(warehouse, connection_file).read(TABLES[table]))
 
 
 def _audit(warehouse: Warehouse, size: int) -> None:
@@ -208,8 +208,7 @@ ARGUMENTS = {
     "parameters": ("--parameters", {"type": json.loads, "help": "JSON object with the values of :name markers"}),
     "output": ("--output", {"help": "new folder for the whole result; by default its first rows are shown"}),
     "header": ("--header", {"nargs": "+", "default": SYMBOL_LIST_HEADER, "help": "the files' column names"}),
-    "url": ("--url", {"required": True, "help": "JDBC URL"}),
-    "properties_file": ("--properties", {"type": Path, "help": "JSON file of connection properties"}),
+    "connection_file": ("--connection", {"type": Path, "required": True, "help": "JSON file naming the database"}),
     "table": (None, {"choices": TABLES}),
     "source": (None, {"help": "path to read"}),
     "stream": (None, {"choices": STREAMS}),

@@ -18,6 +18,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def absolute(self) -> str:
+        """The path with its scheme, which means the same from any working directory."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 

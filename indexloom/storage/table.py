@@ -88,7 +88,7 @@ class KeyedTable:
         An adopted table is read where it lies and is neither copied nor changed.
         """
         if not self._root.exists(self._commit_file(1)):
-            self._publish(Commit(1, adopt))
+            self._publish(Commit(1, Folder(self.spark, adopt).absolute() if adopt else None))
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The current rows, or only the given partitions. Later writes do not change the result."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -58,8 +59,9 @@ def test_archive_and_coverage_commands_show_their_counts(warehouse, inputs, caps
 
 
 def test_a_table_travels_through_a_database_to_another_warehouse(spark, warehouse, inputs, tmp_path):
-    (tmp_path / "properties.json").write_text('{"create": "true"}')
-    connection = ["--url", f"jdbc:derby:memory:test_{uuid4().hex}", "--properties", str(tmp_path / "properties.json")]
+    database = {"url": f"jdbc:derby:memory:test_{uuid4().hex}", "properties": {"create": "true"}}
+    (tmp_path / "database.json").write_text(json.dumps(database))
+    connection = ["--connection", str(tmp_path / "database.json")]
     other = Warehouse(spark, tmp_path / "other")
     run(warehouse, "adopt", "stocks", landed_path(inputs, STOCKS))
     run(warehouse, "push", "stocks", *connection)

@@ -121,9 +121,9 @@ def test_every_distinct_quote_is_either_accepted_or_quarantined(spark, warehouse
     assert repr(rows_of(both)) == repr(rows_of(quotes.distinct()))
 
 
-@pytest.fixture
-def database(spark) -> Database:
-    return Database(spark, f"jdbc:derby:memory:test_{uuid4().hex}", {"create": "true"})
+@pytest.fixture(params=[{}, {"trade_date": "date", "company_name": "name"}], ids=["same_names", "own_names"])
+def database(request, spark) -> Database:
+    return Database(spark, f"jdbc:derby:memory:test_{uuid4().hex}", {"create": "true"}, column_names=request.param)
 
 
 def test_database_upsert_overwrites_known_keys_and_reads_chosen_columns(spark, database):
