@@ -45,6 +45,16 @@ def distinct_dates(rows: DataFrame, column: str = "trade_date") -> list[date]:
     return sorted(day for (day,) in rows.selectExpr(column).distinct().collect() if day)
 
 
+def window_start(as_of: date, days: int = WINDOW_DAYS) -> date:
+    """The first day of a run's window."""
+    return as_of - timedelta(days=days)
+
+
+def days_through(first: date, last: date) -> list[date]:
+    """Every calendar day from ``first`` through ``last``."""
+    return [first + timedelta(days=later) for later in range((last - first).days + 1)]
+
+
 def date_window(rows: DataFrame, as_of: date, days: int = WINDOW_DAYS, start: date | None = None) -> DataFrame:
     """Rows from ``days`` before ``as_of``, or from a fixed ``start``, through ``as_of``."""
-    return rows.where(between_dates("trade_date", start or as_of - timedelta(days=days), as_of))
+    return rows.where(between_dates("trade_date", start or window_start(as_of, days), as_of))

@@ -38,6 +38,17 @@ def one_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str] = (
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows, and the stored rows whose key is not among them."""
+    """The incoming rows, and the stored rows whose key is not among them.
+
+    It reads ``incoming`` twice, and does not shuffle ``stored`` if Spark can broadcast the keys.
+    """
     kept = stored.join(incoming, list(key), "left_anti")
     return kept.unionByName(incoming).selectExpr(*stored.columns)
+
+
+def upsert_in_one_pass(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same as ``upsert`` for incoming rows that are costly to compute. It shuffles both sides."""
+    values = f"struct({', '.join(column for column in stored.columns if column not in key)})"
+    old, new = stored.selectExpr(*key, f"{values} AS _old"), incoming.selectExpr(*key, f"{values} AS _new")
+    merged = old.join(new, list(key), "full").selectExpr(*key, "coalesce(_new, _old) AS _values")
+    return merged.selectExpr(*(column if column in key else f"_values.{column}" for column in stored.columns))

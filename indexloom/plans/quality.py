@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from indexloom.jobs.restatement import restate_panel
 from indexloom.jobs.screening import QUARANTINED_QUOTES, screen_quotes
-from indexloom.plans.inputs import LAST_INDEX_RUN, indexed_warehouse, panel_and_members, read_panel, trial_warehouse
-from indexloom.quality import audit, coverage, jumps, panel, quotes
-from indexloom.schemas import COMPANY_SNAPSHOTS, CONSTITUENTS, DAILY_QUOTES, MARKET_UPDATES, STOCKS
+from indexloom.plans.inputs import panel_and_members, read_panel, trial_warehouse
+from indexloom.quality import coverage, jumps, panel, quotes
+from indexloom.schemas import COMPANY_SNAPSHOTS, CONSTITUENTS, DAILY_QUOTES, MARKET_UPDATES
 from indexloom.sources.landed import read_landed
 
 
@@ -65,10 +62,3 @@ def repaired_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the waiting updates would change each date's rows, level and members."""
     return panel.restatement_impact(read_panel(spark, data_dir), read_landed(spark, data_dir, MARKET_UPDATES))
-
-
-def table_audit(spark: SparkSession, data_dir: str, as_of: date = LAST_INDEX_RUN) -> DataFrame:
-    """Broken keys and outdated rows in the stored tables, once the waiting updates are merged."""
-    warehouse = indexed_warehouse(spark, data_dir, as_of, STOCKS)
-    restate_panel(warehouse, read_landed(spark, data_dir, MARKET_UPDATES))
-    return audit.audit_tables(warehouse)

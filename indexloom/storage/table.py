@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from indexloom.functions.dates import on_dates
 from indexloom.operators.calendar import distinct_dates
-from indexloom.operators.keyed import one_per_key, upsert
+from indexloom.operators.keyed import one_per_key, upsert, upsert_in_one_pass
 from indexloom.schemas import TableSpec
 from indexloom.storage.files import Folder
 from indexloom.storage.scratch import staged
@@ -118,7 +118,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, note: dict | None = None, dates: Sequence[date] | None = None) -> None:
         """A ``merge`` that inserts new keys and replaces known ones whole, nulls included."""
-        self.merge(rows, partial(upsert, key=self.spec.key), note, dates)
+        is_staged = self.spec.partition_by and dates is None
+        self.merge(rows, partial(upsert if is_staged else upsert_in_one_pass, key=self.spec.key), note, dates)
 
     def upsert_batch(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Upsert a batch that may repeat keys; see ``one_per_key`` for which row wins."""

@@ -52,3 +52,8 @@ def test_query_runs_and_matches_its_sql(results, data_dir, name):
     assert has_plain_sql(name) == (name not in WITHOUT_SQL)
     if has_plain_sql(name):
         assert_same_table(result, run_sql(data_dir, plain_sql(name)))
+
+
+@pytest.mark.parametrize("name", ["report_index_performance", "report_daily_composition", "report_composition_changes"])
+def test_report_sheets_come_in_order(spark, odd_dir, name):
+    assert QUERIES[name](spark, odd_dir).toArrow().to_pylist() == run_sql(odd_dir, plain_sql(name)).to_pylist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from indexloom.schemas import COMPOSITION_CHANGES, DAILY_COMPOSITION, INDEX_VALUES, MARKET_DATA, STOCKS, STORED_TABLES
 from indexloom.storage.files import Folder
 from indexloom.storage.report import read_report, read_sheet, write_report
-from indexloom.storage.scratch import materialize, staged
+from indexloom.storage.scratch import materialize, scratch_folder, staged
 from indexloom.storage.warehouse import Warehouse
 from tests.odd_market import ODD_TICKERS, write_tables
 from tests.support import day, frame, rows_of, session_settings
@@ -149,6 +150,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_staged_ones_go(spark):
     assert rows_of(kept) == sorted(PANEL)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def sheets(spark, members, changes=()):
     index_values = [(day(2), 0.1 + 0.2, None, -0.0, 1e22), (day(1), None, None, None, None)]
     summary = [(2, "b", None), (1, "# a", "x, y")]
