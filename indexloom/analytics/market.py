@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from indexloom.defaults import WINDOW_DAYS
 from indexloom.functions.columns import named
 from indexloom.functions.dates import on_dates
-from indexloom.operators.calendar import calendar_of, distinct_dates, trading_calendar
+from indexloom.operators.calendar import calendar_of, distinct_dates, join_by_date, trading_calendar
 from indexloom.operators.membership import member_transitions
 from indexloom.operators.ranking import rank_all
 from indexloom.operators.returns import BY_TICKER, priced_days
@@ -40,7 +39,7 @@ def market_breadth(panel: DataFrame, window_days: int = WINDOW_DAYS) -> DataFram
     )
     return (
         calendar.select("trade_date")
-        .join(F.broadcast(counts), "trade_date", "left")
+        .transform(join_by_date, counts, "left")
         .fillna(0)
         .selectExpr("*", "sum(advancers - decliners) OVER (ORDER BY trade_date) AS advance_decline_line")
     )

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from indexloom.analytics.variants import equal_weight_returns
 from indexloom.defaults import WINDOW_DAYS
 from indexloom.functions.columns import named
-from indexloom.operators.calendar import trading_calendar
+from indexloom.operators.calendar import join_by_date, trading_calendar
 from indexloom.operators.returns import BY_TICKER, daily_returns, priced_days
 
 MIN_PAIRED_DAYS = 20
@@ -80,7 +79,7 @@ def ticker_beta(panel: DataFrame, members: DataFrame, min_days: int = MIN_PAIRED
     beta = f"try_divide({covariance}, var_pop(index_return))"
     return (
         daily_returns(panel, trading_calendar(members))
-        .join(F.broadcast(equal_weight_returns(panel, members)), "trade_date")
+        .transform(join_by_date, equal_weight_returns(panel, members))
         .groupBy("ticker")
         .agg(
             *named(

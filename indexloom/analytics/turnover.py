@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from indexloom.defaults import INDEX_SIZE
 from indexloom.functions.columns import named
 from indexloom.operators.calendar import trading_calendar, with_calendar
+from indexloom.operators.keyed import narrow_to_tickers
 from indexloom.operators.membership import member_events
 from indexloom.operators.ranking import ranks_of, top_members
 from indexloom.operators.returns import BY_TICKER, daily_returns
@@ -85,7 +86,7 @@ def membership_event_returns(panel: DataFrame, members: DataFrame, reach: int =
     """Mean returns over the market's mean, from ``reach`` dates before an entry or exit to as many after."""
     calendar = trading_calendar(members)
     market = daily_returns(panel, calendar).groupBy("day_no").agg(*named(market_return="avg(price_return)"))
-    own_returns = daily_returns(panel.join(members, "ticker", "left_semi"), calendar)
+    own_returns = daily_returns(narrow_to_tickers(panel, members), calendar)
     event_days = (
         with_calendar(member_events(members), calendar)
         .selectExpr("ticker", "change_type", "day_no", f"explode(sequence(-{reach}, {reach})) AS day_offset")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from indexloom.defaults import INDEX_SIZE
 from indexloom.functions.columns import named
-from indexloom.operators.calendar import trading_calendar, with_calendar
+from indexloom.operators.calendar import join_by_date, trading_calendar, with_calendar
 from indexloom.operators.index import index_level, with_returns
+from indexloom.operators.keyed import narrow_to_tickers
 from indexloom.operators.ranking import top_members
 from indexloom.operators.returns import BY_TICKER, daily_returns, holding_returns, with_member_flag
 from indexloom.storage.scratch import materialize
@@ -43,7 +44,7 @@ def equal_weight_return_index(panel: DataFrame, members: DataFrame) -> DataFrame
     """An index of equally weighted returns, rebalanced daily. It does not jump when members change."""
     return (
         trading_calendar(members)
-        .join(F.broadcast(equal_weight_returns(panel, members)), "trade_date", "left")
+        .transform(join_by_date, equal_weight_returns(panel, members), "left")
         .selectExpr("trade_date", "coalesce(held_count, 0) AS held_count", *_return_and_level("index"))
     )
 
@@ -58,7 +59,7 @@ def divisor_index(panel: DataFrame, members: DataFrame) -> DataFrame:
     returns = held.agg(*named(index_return="sum(previous_price * price_return) / sum(previous_price)"))
     totals = members.groupBy("trade_date").agg(*named(price_sum="sum(price) FILTER (WHERE price > 0)"))
     return (
-        totals.join(F.broadcast(returns), "trade_date", "left")
+        join_by_date(totals, returns, "left")
         .selectExpr("*", "row_number() OVER (ORDER BY trade_date) AS day_no")
         .selectExpr("trade_date", "price_sum", *_return_and_level("index"))
         .selectExpr("*", "price_sum / index_level AS divisor")
@@ -76,7 +77,7 @@ def cap_weighted_index(panel: DataFrame, members: DataFrame) -> DataFrame:
             market_return="sum(previous_cap * price_return) / sum(previous_cap)",
         )
     )
-    return calendar.join(F.broadcast(daily), "trade_date", "left").selectExpr(
+    return join_by_date(calendar, daily, "left").selectExpr(
         "trade_date", *_return_and_level("index"), *_return_and_level("market")
     )
 
@@ -94,7 +95,7 @@ def monthly_rebalanced_index(panel: DataFrame, members: DataFrame) -> DataFrame:
         f"coalesce(max({rebalance_date}) OVER (ORDER BY trade_date {earlier_dates}), trade_date) AS basket_date",
     )
     baskets = members.where("price > 0").selectExpr("trade_date AS basket_date", "ticker", "price AS basket_price")
-    prices = panel.where("price > 0").join(members, "ticker", "left_semi").select("ticker", "trade_date", "price")
+    prices = narrow_to_tickers(panel.where("price > 0"), members).select("ticker", "trade_date", "price")
     latest_price = "last_value(price) IGNORE NULLS OVER (PARTITION BY basket_date, ticker ORDER BY trade_date)"
     growth = (
         baskets.join(F.broadcast(schedule), "basket_date")
@@ -104,7 +105,7 @@ def monthly_rebalanced_index(panel: DataFrame, members: DataFrame) -> DataFrame:
         .agg(*named(held_count="count(*)", growth="avg(growth)"))
     )
     basket_level = _compounded("IF(rebalances, growth, NULL)", earlier_dates)
-    return schedule.join(F.broadcast(growth), "trade_date", "left").selectExpr(
+    return join_by_date(schedule, growth, "left").selectExpr(
         "trade_date",
         "basket_date",
         "coalesce(held_count, 0) AS held_count",

@@ -35,9 +35,19 @@ def calendar_of(spark: SparkSession, dates: Iterable[date]) -> DataFrame:
     return trading_calendar(spark.sql(f"SELECT explode({listed}) AS trade_date"))
 
 
+def join_by_date(rows: DataFrame, daily: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of ``daily``, which is broadcast and so must have few rows per ``trade_date``.
+
+    Dates are matched as day numbers. Spark then looks them up in an array instead of a hash table,
+    which is several times faster.
+    """
+    daily = F.broadcast(daily.withColumnRenamed("trade_date", "_day"))
+    return rows.join(daily, F.expr("unix_date(trade_date) = unix_date(_day)"), how).drop("_day")
+
+
 def with_calendar(rows: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Add ``day_no``, ``prev_date`` and ``next_date``, by default from the rows' own dates."""
-    return rows.join(F.broadcast(trading_calendar(rows) if calendar is None else calendar), "trade_date")
+    return join_by_date(rows, trading_calendar(rows) if calendar is None else calendar)
 
 
 def distinct_dates(rows: DataFrame, column: str = "trade_date") -> list[date]:

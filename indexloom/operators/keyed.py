@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from indexloom.functions.columns import named
 
@@ -37,6 +38,15 @@ def one_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str] = (
     )
 
 
+def narrow_to_tickers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A cheap first cut before an exact join: all rows of the wanted tickers, and almost no others.
+
+    It compares 64-bit hashes, which Spark probes much faster than text.
+    """
+    hashes = wanted.selectExpr("xxhash64(ticker) AS _hash")
+    return rows.join(hashes, F.expr("xxhash64(ticker) = _hash"), "left_semi")
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows, and the stored rows whose key is not among them.
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from indexloom.functions.columns import named
+from indexloom.operators.calendar import join_by_date
 
 # The most values of one date that are put in order by a single task.
 SORT_LIMIT = 100_000
@@ -63,6 +63,6 @@ def daily_medians(rows: DataFrame, value: str, name: str, sort_limit: int = SORT
         open_ranges = ranges.filter(pc.field("median").is_null())
         if not open_ranges:
             return spark.createDataFrame(pa.concat_tables(settled)).toDF("trade_date", name)
-        candidates = values.join(F.broadcast(spark.createDataFrame(open_ranges)), "trade_date")
+        candidates = join_by_date(values, spark.createDataFrame(open_ranges))
         candidates = candidates.where("value >= low AND value <= high")
         bucket = f"IF(held <= {sort_limit}, value, {_EVEN_BUCKET})"

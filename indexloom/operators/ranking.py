@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from indexloom.defaults import INDEX_SIZE
 from indexloom.functions.columns import named
+from indexloom.operators.calendar import join_by_date
+from indexloom.operators.keyed import narrow_to_tickers
 from indexloom.storage.scratch import materialize
 
 _CAP_ORDER = "market_cap DESC NULLS LAST, ticker"
@@ -60,8 +62,8 @@ def top_members(panel: DataFrame, size: int = INDEX_SIZE, per: Sequence[str] = (
     within = ["trade_date", *per]
     cutoffs = _bands(panel, within).where(f"rows_above < {size}").groupBy(*within).agg(*named(cutoff="min(band)"))
     # One row per date is always small. The number of parts is not known, so then Spark checks the size.
-    cutoffs = materialize(cutoffs) if per else F.broadcast(cutoffs)
-    return top_rows(panel.join(cutoffs, within).where(f"{_BAND} >= cutoff").drop("cutoff"), size, within)
+    rows = panel.join(materialize(cutoffs), within) if per else join_by_date(panel, cutoffs)
+    return top_rows(rows.where(f"{_BAND} >= cutoff").drop("cutoff"), size, within)
 
 
 def largest_companies(companies: DataFrame, size: int = INDEX_SIZE) -> DataFrame:
@@ -76,11 +78,8 @@ def ranks_of(panel: DataFrame, wanted: DataFrame) -> DataFrame:
     are counts, so nothing is sorted. Wanted pairs without a panel row are left out.
     """
     banded = panel.selectExpr("trade_date", "ticker", "market_cap", f"{_BAND} AS band")
-    chosen = materialize(
-        banded.join(wanted, ["trade_date", "ticker"], "left_semi").join(
-            _bands(panel, ["trade_date"]), ["trade_date", "band"]
-        )
-    )
+    found = narrow_to_tickers(banded, wanted).join(wanted, ["trade_date", "ticker"], "left_semi")
+    chosen = materialize(found.join(_bands(panel, ["trade_date"]), ["trade_date", "band"]))
     rivals = banded.withColumnsRenamed({"ticker": "rival", "market_cap": "rival_cap"})
     return (
         rivals.join(chosen, ["trade_date", "band"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from indexloom.operators.calendar import trading_calendar, with_calendar
+from indexloom.operators.keyed import narrow_to_tickers
 from indexloom.operators.membership import previous_members
 
 BY_TICKER = "PARTITION BY ticker ORDER BY trade_date"
@@ -41,7 +42,7 @@ def holding_returns(panel: DataFrame, members: DataFrame) -> DataFrame:
     The members carry their own earlier price, so the panel is only probed and never sorted.
     """
     holdings = previous_members(members, carry=["price"]).where("previous_price > 0")
-    held_tickers = panel.where("price > 0").join(members, "ticker", "left_semi")
+    held_tickers = narrow_to_tickers(panel.where("price > 0"), members)
     return held_tickers.join(holdings, ["trade_date", "ticker"]).selectExpr(
         "trade_date", "ticker", "previous_price", "price / previous_price - 1 AS price_return"
     )

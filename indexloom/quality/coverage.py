@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from indexloom.defaults import WINDOW_DAYS
 from indexloom.functions.columns import named
 from indexloom.functions.dates import utc_date
+from indexloom.operators.calendar import join_by_date
 from indexloom.operators.companies import with_usable_flag
 from indexloom.operators.quotes import BAR_KEY, usable_quotes
 from indexloom.operators.universe import symbol_lists
@@ -24,7 +24,7 @@ def _quoted_days(quotes: DataFrame, constituents: DataFrame, window_days: int) -
         .selectExpr("run_date", f"explode(sequence(run_date - {window_days}, run_date - 1)) AS trade_date")
     )
     return (
-        bars.join(F.broadcast(windows), "trade_date")
+        join_by_date(bars, windows)
         .where("known_from <= run_date")
         .groupBy("run_date", "ticker")
         .agg(*named(quoted_days="count(*)"))

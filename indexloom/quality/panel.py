@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from indexloom.defaults import INDEX_SIZE
 from indexloom.functions.columns import named
 from indexloom.functions.dates import on_dates
-from indexloom.operators.calendar import distinct_dates, trading_calendar, with_calendar
+from indexloom.operators.calendar import distinct_dates, join_by_date, trading_calendar, with_calendar
 from indexloom.operators.index import index_level
 from indexloom.operators.keyed import latest_per_key, upsert
 from indexloom.operators.medians import daily_medians
@@ -88,10 +88,10 @@ def return_outliers(panel: DataFrame, limit: float = OUTLIER_SCORE) -> DataFrame
     """
     returns = materialize(daily_returns(panel).select(*BAR_KEY, "price_return"))
     medians = daily_medians(returns, "price_return", "median_return")
-    centred = returns.join(F.broadcast(medians), "trade_date")
+    centred = join_by_date(returns, medians)
     spreads = daily_medians(centred, "abs(price_return - median_return)", "spread")
     return (
-        centred.join(F.broadcast(spreads), "trade_date")
+        join_by_date(centred, spreads)
         .withColumn("score", F.expr("try_divide(price_return - median_return, spread)"))
         .where(f"abs(score) > {limit}D")
         .select(*BAR_KEY, "price_return", "median_return", "score")
