@@ -74,13 +74,13 @@ def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's own latest close."""
-    return market_caps.last_closes(_all_closes(spark, data_dir))
+    return market_caps.last_closes(read_landed(spark, data_dir, DAILY_QUOTES))
 
 
 def implied_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share counts estimated from the latest cap and close, beside the reported counts."""
     caps = companies.latest_caps(read_landed(spark, data_dir, COMPANY_SNAPSHOTS), also=["reported_shares"])
-    return market_caps.implied_shares(_all_closes(spark, data_dir), caps)
+    return market_caps.implied_shares(read_landed(spark, data_dir, DAILY_QUOTES), caps)
 
 
 def quotes_with_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,16 @@ from indexloom.functions.columns import named
 from indexloom.functions.dates import utc_date
 from indexloom.operators.calendar import join_by_date
 from indexloom.operators.companies import with_usable_flag
-from indexloom.operators.quotes import BAR_KEY, usable_quotes
+from indexloom.operators.quotes import usable_quotes
 from indexloom.operators.universe import symbol_lists
 from indexloom.sources.snapshots import parse_snapshots
 
 
 def _quoted_days(quotes: DataFrame, constituents: DataFrame, window_days: int) -> DataFrame:
-    """For each run and ticker, the number of dates in the run's window whose close had arrived."""
-    bars = usable_quotes(quotes).groupBy(*BAR_KEY).agg(*named(known_from=utc_date("min(received_at)")))
+    """For each run and ticker, the number of dates in the run's window whose close had arrived.
+
+    Each date is one bit, so a task reduces all its deliveries of a ticker to one row per run.
+    """
     # At most one run a day, so this has no more than window_days rows per calendar day.
     windows = (
         constituents.select("run_date")
@@ -24,10 +26,13 @@ def _quoted_days(quotes: DataFrame, constituents: DataFrame, window_days: int) -
         .selectExpr("run_date", f"explode(sequence(run_date - {window_days}, run_date - 1)) AS trade_date")
     )
     return (
-        join_by_date(bars, windows)
-        .where("known_from <= run_date")
+        join_by_date(usable_quotes(quotes).withColumn("received_date", utc_date("received_at")), windows)
+        .where("received_date <= run_date")
+        .selectExpr("run_date", "ticker", "datediff(run_date, trade_date) AS age")
+        .groupBy("run_date", "ticker", *named(word="age DIV 64"))
+        .agg(*named(days="bit_count(bit_or(shiftleft(1L, age % 64)))"))
         .groupBy("run_date", "ticker")
-        .agg(*named(quoted_days="count(*)"))
+        .agg(*named(quoted_days="sum(days)"))
     )
 
 

@@ -21,6 +21,8 @@ from indexloom.storage.scratch import materialize
 STALE_DAYS = 5
 OUTLIER_SCORE = 10.0
 
+_IN_ORDER = f"OVER ({BY_TICKER})"
+
 
 def panel_reconciliation(panel: DataFrame, quotes: DataFrame) -> DataFrame:
     """Where stored prices and the latest delivered closes disagree, on the dates that both have.
@@ -46,17 +48,23 @@ def panel_reconciliation(panel: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def panel_gaps(panel: DataFrame) -> DataFrame:
     """The stretches of trading dates without a price that lie between two prices of a ticker."""
-    return (
-        with_calendar(panel.where("price IS NOT NULL"), trading_calendar(panel))
+    calendar = trading_calendar(panel)
+    resumptions = (
+        panel.where("price IS NOT NULL")
+        .selectExpr("*", f"lag(trade_date) {_IN_ORDER} AS last_priced", f"lag(price) {_IN_ORDER} AS price_before")
+        .transform(with_calendar, calendar)
+        .where("last_priced < prev_date")
         .selectExpr(
-            "ticker",
-            f"lag(next_date) OVER ({BY_TICKER}) AS gap_start",
-            "prev_date AS gap_end",
-            f"day_no - lag(day_no) OVER ({BY_TICKER}) - 1L AS missing_days",
-            f"lag(price) OVER ({BY_TICKER}) AS price_before",
-            "price AS price_after",
+            "ticker", "last_priced AS trade_date", "prev_date AS gap_end", "day_no AS resumed", "price_before", "price"
         )
-        .where("missing_days > 0")
+    )
+    return with_calendar(resumptions, calendar).selectExpr(
+        "ticker",
+        "next_date AS gap_start",
+        "gap_end",
+        "resumed - day_no - 1L AS missing_days",
+        "price_before",
+        "price AS price_after",
     )
 
 
@@ -64,13 +72,16 @@ def stale_prices(panel: DataFrame, members: DataFrame, min_days: int = STALE_DAY
     """Runs of ``min_days`` or more consecutive dates at one price, and their days in the index."""
     if min_days < 2:
         raise ValueError("A price needs at least two dates to stand still")
-    continues = f"lag(price) OVER ({BY_TICKER}) = price AND lag(day_no) OVER ({BY_TICKER}) = day_no - 1"
-    is_continued = f"lead(price) OVER ({BY_TICKER}) = price"
     repeated = (
-        with_calendar(panel.where("price IS NOT NULL"), trading_calendar(panel))
-        .selectExpr(*BAR_KEY, "price", f"{continues} AS continues", f"{is_continued} AS is_continued")
-        .where("continues OR is_continued")
-        .selectExpr("*", f"max(IF(continues, NULL, trade_date)) OVER ({BY_TICKER}) AS start_date")
+        panel.where("price IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"IF(lag(price) {_IN_ORDER} = price, lag(trade_date) {_IN_ORDER}, NULL) AS repeats_date",
+            f"lead(price) {_IN_ORDER} = price AS is_repeated",
+        )
+        .where("repeats_date IS NOT NULL OR is_repeated")
+        .transform(with_calendar, trading_calendar(members))
+        .selectExpr("*", f"max(IF(repeats_date = prev_date, NULL, trade_date)) {_IN_ORDER} AS start_date")
     )
     return (
         with_member_flag(repeated, members)
