@@ -1,6 +1,6 @@
 """Analyses of the index and its market.
 
-Functions that take ``members`` read them more than once. Pass a stored composition, or the
-materialized result of ``top_members``, so that the market is ranked only once and Spark knows
-whether the members are small enough to broadcast.
+Functions that take ``members`` read them more than once. Pass ``materialize(top_members(panel))``,
+so that the market is ranked only once and Spark knows whether the members are few enough to
+broadcast.
 """

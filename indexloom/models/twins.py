@@ -3,7 +3,7 @@
 Two vectors fall on the same side of a random hyperplane with a probability that depends only on
 the angle between them (Charikar, 2002). Tickers that agree on a whole band of hyperplanes share a
 bucket. Bucket mates whose short fingerprints are close too become candidates, and only those are
-checked against the full vectors.
+checked against the full vectors. Tickers with the very same vector take part as one.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from indexloom.functions.columns import named
 from indexloom.models.matrix import array_column, limited, map_return_blocks, price_histories, ship_with_tasks
+from indexloom.operators.skew import as_lookup
 from indexloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -64,7 +65,7 @@ def choose_banding(tickers: int, min_similarity: float, miss_rate: float = MISS_
 
 
 def _hashed_vectors(panel: DataFrame, min_similarity: float, min_returns: int, seed: int) -> tuple[DataFrame, Banding]:
-    """Each ticker's unit ``vector``, ``fingerprint`` and ``buckets``, and the banding they follow."""
+    """Each ticker's unit ``vector``, ``digest``, ``fingerprint`` and ``buckets``, and the banding they follow."""
     dates, ticker_count = panel.selectExpr(
         "sort_array(collect_set(trade_date))", "approx_count_distinct(ticker)"
     ).collect()[0]
@@ -88,7 +89,32 @@ def _hashed_vectors(panel: DataFrame, min_similarity: float, min_returns: int, s
 
     schema = "ticker STRING, vector ARRAY<DOUBLE>, fingerprint ARRAY<BIGINT>, buckets ARRAY<BIGINT>"
     hashed = map_return_blocks(price_histories(panel), dates, min_returns, partial(starmap, hash_block), schema)
-    return materialize(hashed), banding
+    return materialize(hashed.selectExpr("*", "xxhash64(vector) AS digest")), banding
+
+
+def _copies(hashed: DataFrame) -> DataFrame:
+    """The tickers that share their vector with another, each with the first of them as ``original``."""
+    same_vector = ["digest", "fingerprint"]
+    groups = hashed.groupBy(*same_vector).agg(*named(original="min(ticker)", size="count(*)")).where("size > 1")
+    return materialize(hashed.join(as_lookup(groups), same_vector).select("ticker", "original"))
+
+
+def _with_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Let every copy inherit the pairs of its original, and pair it with its fellow copies."""
+    with_itself = copies.where("ticker = original").selectExpr("ticker", "ticker", "1D")
+    first = (
+        pairs.union(with_itself)
+        .join(copies.selectExpr("original AS ticker_a", "ticker AS copy"), "ticker_a", "left")
+        .selectExpr("coalesce(copy, ticker_a) AS one", "ticker_a = ticker_b AS same_group", "ticker_b", "similarity")
+    )
+    # The second join multiplies the rows, so they are spread out although they are still few.
+    return (
+        first.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "one")
+        .join(copies.selectExpr("original AS ticker_b", "ticker AS copy"), "ticker_b", "left")
+        .selectExpr("*", "coalesce(copy, ticker_b) AS other")
+        .where("NOT same_group OR one < other")
+        .selectExpr("least(one, other) AS ticker_a", "greatest(one, other) AS ticker_b", "similarity")
+    )
 
 
 def _candidate_pairs(hashed: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
@@ -117,6 +143,16 @@ def _candidate_pairs(hashed: DataFrame, max_distance: int, tile_size: int) -> Da
     )
 
 
+def _verified(candidates: DataFrame, hashed: DataFrame, min_similarity: float) -> DataFrame:
+    cosine = "aggregate(zip_with(vector_a, vector_b, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+    return (
+        candidates.join(hashed.selectExpr("ticker AS ticker_a", "vector AS vector_a"), "ticker_a")
+        .join(hashed.selectExpr("ticker AS ticker_b", "vector AS vector_b"), "ticker_b")
+        .selectExpr("ticker_a", "ticker_b", f"least({cosine}, 1D) AS similarity")
+        .where(f"similarity >= {min_similarity}D")
+    )
+
+
 def twin_listings(
     panel: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
@@ -130,11 +166,12 @@ def twin_listings(
     about ``MISS_RATE`` at most.
     """
     hashed, banding = _hashed_vectors(panel, min_similarity, min_returns, seed)
-    cosine = "aggregate(zip_with(vector_a, vector_b, (a, b) -> a * b), 0D, (total, term) -> total + term)"
-    return (
-        _candidate_pairs(hashed, banding.max_distance, tile_size)
-        .join(hashed.selectExpr("ticker AS ticker_a", "vector AS vector_a"), "ticker_a")
-        .join(hashed.selectExpr("ticker AS ticker_b", "vector AS vector_b"), "ticker_b")
-        .selectExpr("ticker_a", "ticker_b", f"least({cosine}, 1D) AS similarity")
-        .where(f"similarity >= {min_similarity}D")
-    )
+
+    def pairs_among(tickers: DataFrame) -> DataFrame:
+        return _verified(_candidate_pairs(tickers, banding.max_distance, tile_size), hashed, min_similarity)
+
+    copies = _copies(hashed)
+    if copies.isEmpty():
+        return pairs_among(hashed)
+    originals = hashed.join(copies.where("ticker <> original"), "ticker", "left_anti")
+    return _with_copies(pairs_among(originals), copies)

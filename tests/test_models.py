@@ -64,6 +64,7 @@ def test_twins_near_the_threshold_are_found_in_a_crowded_bucket(spark):
     rng = np.random.default_rng(3)
     shared = rng.normal(0, 0.02, 80)
     moves = [*(shared + rng.normal(0, 0.0029, (50, 80))), *[shared] * 10, *rng.normal(0, 0.02, (120, 80))]
+    moves += moves[:3] + moves[-1:]
     rows = [
         (f"T{ticker}", day(number), float(price), 1.0)
         for ticker, series in enumerate([*moves, np.zeros(80)])
