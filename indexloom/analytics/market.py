@@ -10,7 +10,7 @@ from indexloom.functions.dates import on_dates
 from indexloom.operators.calendar import calendar_of, distinct_dates, join_by_date, trading_calendar
 from indexloom.operators.membership import member_transitions
 from indexloom.operators.ranking import rank_all
-from indexloom.operators.returns import BY_TICKER, priced_days
+from indexloom.operators.returns import BY_TICKER
 
 
 def market_breadth(panel: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
@@ -18,14 +18,17 @@ def market_breadth(panel: DataFrame, window_days: int = WINDOW_DAYS) -> DataFram
     calendar = trading_calendar(panel)
     recent = f"OVER ({BY_TICKER} RANGE BETWEEN {window_days} PRECEDING AND 1 PRECEDING)"
     counts = (
-        priced_days(panel, calendar)
+        panel.where("price > 0")
         .selectExpr(
             "trade_date",
             "price",
-            "IF(last_priced = prev_date, previous_price, NULL) AS before",
+            f"lag(trade_date) OVER ({BY_TICKER}) AS last_priced",
+            f"lag(price) OVER ({BY_TICKER}) AS last_price",
             f"max(price) {recent} AS high",
             f"min(price) {recent} AS low",
         )
+        .transform(join_by_date, calendar)
+        .selectExpr("*", "IF(last_priced = prev_date, last_price, NULL) AS before")
         .groupBy("trade_date")
         .agg(
             *named(

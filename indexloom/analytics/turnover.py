@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from indexloom.defaults import INDEX_SIZE
@@ -45,7 +48,7 @@ def membership_events(panel: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _by_spell(members: DataFrame):
+def _by_spell(members: DataFrame) -> GroupedData:
     """Members grouped into unbroken stays. Within one, day number and row number rise together."""
     numbered = with_calendar(members).selectExpr("*", f"day_no - row_number() OVER ({BY_TICKER}) AS spell")
     return numbered.groupBy("ticker", "spell")
@@ -103,29 +106,36 @@ def membership_event_returns(panel: DataFrame, members: DataFrame, reach: int =
 def buffered_membership(panel: DataFrame, size: int = INDEX_SIZE, buffer: int = RANK_BUFFER) -> DataFrame:
     """Members chosen so that incumbents are ``retained`` down to rank ``size + buffer``.
 
-    Each date depends on the one before, so the last step is a fold along the calendar. The market
-    is ranked in parallel first, and the fold sees only ``size + buffer`` tickers per date.
+    Each date depends on the one before, so the last step walks along the calendar. The market is
+    ranked in parallel first: the walk reads one row of ``size + buffer`` tickers per date, and
+    remembers only the latest choice.
     """
     shortlists = (
         top_members(panel, size + buffer)
         .groupBy("trade_date")
         .agg(*named(ranked="sort_array(collect_list(struct(cap_rank, ticker))).ticker"))
     )
-    # Incumbents first, then the rest by rank. Each date appends its choice to those made so far.
-    choice = f"slice(array_union(array_intersect(day.ranked, element_at(so_far, -1)), day.ranked), 1, {size})"
-    nobody_yet = "CAST(array(array()) AS ARRAY<ARRAY<STRING>>)"
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen: list[str] = []
+        for batch in batches:
+            choices = []
+            for ranked in batch["ranked"].to_pylist():
+                kept = set(chosen).intersection(ranked)
+                chosen = [*sorted(kept), *(ticker for ticker in ranked if ticker not in kept)][:size]
+                choices.append({"kept": len(kept), "chosen": chosen})
+            layout = pa.struct({"kept": pa.int32(), "chosen": batch["ranked"].type})
+            yield batch.append_column("choice", pa.array(choices, layout))
+
     return (
-        shortlists.selectExpr("sort_array(collect_list(struct(trade_date, ranked))) AS days")
-        .selectExpr("days", f"aggregate(days, {nobody_yet}, (so_far, day) -> array_append(so_far, {choice})) AS chosen")
-        .selectExpr(
-            "inline(transform(days, (day, i) -> struct(day.trade_date, day.ranked, chosen[i], chosen[i + 1])))"
-            " AS (trade_date, ranked, incumbents, selected)"
-        )
-        .selectExpr("*", "explode(selected) AS ticker")
+        shortlists.repartition(1)
+        .sortWithinPartitions("trade_date")
+        .mapInArrow(walk, "trade_date DATE, ranked ARRAY<STRING>, choice STRUCT<kept INT, chosen ARRAY<STRING>>")
+        .selectExpr("*", "posexplode(choice.chosen) AS (place, ticker)")
         .selectExpr(
             "trade_date",
             "ticker",
             "int(array_position(ranked, ticker)) AS cap_rank",
-            "array_contains(incumbents, ticker) AS retained",
+            "place < choice.kept AS retained",
         )
     )

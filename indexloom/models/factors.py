@@ -1,14 +1,16 @@
 """The strongest common factors in daily returns, by a tall-and-skinny singular value decomposition.
 
-With one column per date, the product of the return matrix with itself is only dates by dates,
-however many tickers there are. Tasks add up their blocks' products, and the factors are the
-leading eigenvectors of that sum.
+With one column per date, the product of the return matrix with itself, its Gram matrix, is only
+dates by dates however many tickers there are. The factors are its leading eigenvectors. For a few
+years of dates, tasks add up that matrix in one pass. For more, it is never formed: every pass
+multiplies it with a few vectors, until these span the factors (block Lanczos iteration).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,55 +24,88 @@ FACTORS = 3
 MIN_RETURNS = 60
 RETURN_LIMIT = 0.2
 
-# Twenty years of trading dates, whose product matrix takes 200 MB.
-MAX_DATES = 5000
+# The Gram matrix of this many dates takes 8 MB.
+ONE_PASS_DATES = 1000
 
+_SPARE_VECTORS = 30
+_TOLERANCE = 1e-12
+
+# Multiplies the Gram matrix with columns of vectors, and also gives the matrix's trace.
+GramProduct = Callable[[np.ndarray], tuple[np.ndarray, float]]
+
+
+def _gram_product(
+    histories: DataFrame, dates: Sequence[date], min_returns: int, vectors: np.ndarray
+) -> tuple[np.ndarray, float]:
+    width = vectors.shape[1]
 
-def _gram_matrix(histories: DataFrame, dates: Sequence[date], min_returns: int) -> np.ndarray:
     def task_product(blocks: Blocks) -> Iterator[dict]:
-        product = np.zeros((len(dates), len(dates)))
+        # The extra last column gathers the Gram matrix's diagonal.
+        product = np.zeros((len(vectors), width + 1))
         for _, returns in blocks:
             rows = limited(returns, RETURN_LIMIT)
-            product += rows.T @ rows
-        yield {"row": np.arange(len(dates), dtype=np.int32), "products": array_column(product)}
+            product += np.column_stack([rows.T @ (rows @ vectors), (rows * rows).sum(axis=0)])
+        yield {"row": np.arange(len(vectors), dtype=np.int32), "products": array_column(product)}
 
     cells = (
         map_return_blocks(histories, dates, min_returns, task_product, "row INT, products ARRAY<DOUBLE>")
         .selectExpr("row", "posexplode(products) AS (col, product)")
-        .where("col <= row")
         .groupBy("row", "col")
         .agg(*named(total="sum(product)"))
         .toArrow()
     )
-    rows, columns, totals = (cells[name].to_numpy() for name in ("row", "col", "total"))
-    gram = np.zeros((len(dates), len(dates)))
-    gram[rows, columns] = gram[columns, rows] = totals
-    return gram
+    totals = np.zeros((len(vectors), width + 1))
+    totals[cells["row"].to_numpy(), cells["col"].to_numpy()] = cells["total"].to_numpy()
+    return totals[:, :width], totals[:, width].sum()
 
 
-def _leading_factors(gram: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _leading_eigenvectors(multiply: GramProduct, start: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` eigenvectors as columns, and their eigenvalues as shares of the trace.
+
+    The orthonormal ``start`` is extended by its products until the best vectors within its span
+    are eigenvectors. If it spans everything, that holds at once.
+    """
+    basis = start
+    products, trace = multiply(start)
+    while True:
+        values, mixes = np.linalg.eigh(basis.T @ products)
+        values, mixes = values[::-1][:count], mixes[:, ::-1][:, :count]
+        vectors = basis @ mixes
+        is_complete = basis.shape[1] == len(basis)
+        if is_complete or np.linalg.norm(products @ mixes - vectors * values) <= _TOLERANCE * values[0]:
+            return vectors, np.maximum(values, 0) / (trace or 1)
+        extended = np.linalg.qr(np.hstack([basis, products[:, -start.shape[1] :]]))[0]
+        added = extended[:, basis.shape[1] :]
+        basis, products = np.hstack([basis, added]), np.hstack([products, multiply(added)[0]])
+
+
+def _factors(multiply: GramProduct, dates: int, count: int, one_pass_dates: int) -> tuple[np.ndarray, np.ndarray]:
     """The factors as columns, each with its largest entry positive, and the shares they explain."""
-    factors, shares = np.zeros((len(gram), count)), np.zeros(count)
-    total = np.trace(gram)
-    if total > 0:
-        values, vectors = np.linalg.eigh(gram)
-        for number, position in enumerate(np.argsort(-values)[:count]):
-            vector = vectors[:, position]
-            factors[:, number] = vector * np.sign(vector[np.argmax(np.abs(vector))])
-            shares[number] = max(values[position], 0) / total
+    factors, shares = np.zeros((dates, count)), np.zeros(count)
+    if dates == 0:
+        return factors, shares
+    if dates <= one_pass_dates:
+        start = np.eye(dates)
+    else:
+        start = np.linalg.qr(np.random.default_rng(0).standard_normal((dates, count + _SPARE_VECTORS)))[0]
+    vectors, explained = _leading_eigenvectors(multiply, start, count)
+    for number, vector in enumerate(vectors.T):
+        factors[:, number] = vector * np.sign(vector[np.argmax(np.abs(vector))])
+        shares[number] = explained[number]
     return factors, shares
 
 
-def return_factors(panel: DataFrame, count: int = FACTORS, min_returns: int = MIN_RETURNS) -> DataFrame:
+def return_factors(
+    panel: DataFrame, count: int = FACTORS, min_returns: int = MIN_RETURNS, one_pass_dates: int = ONE_PASS_DATES
+) -> DataFrame:
     """Each ticker's ``loading`` on the ``count`` strongest factors, and each factor's ``explained_share``.
 
     Returns are limited to ``RETURN_LIMIT`` either way and are neither centred nor scaled.
     """
     dates = distinct_dates(panel)
-    if len(dates) > MAX_DATES:
-        raise ValueError(f"The panel has {len(dates)} dates; learn factors over at most {MAX_DATES}")
     histories = materialize(price_histories(panel))
-    factors, shares = _leading_factors(_gram_matrix(histories, dates, min_returns), count)
+    multiply = partial(_gram_product, histories, dates, min_returns)
+    factors, shares = _factors(multiply, len(dates), count, one_pass_dates)
 
     def loadings(blocks: Blocks) -> Iterator[dict]:
         for tickers, returns in blocks:

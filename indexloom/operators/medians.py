@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from indexloom.functions.columns import named
 from indexloom.operators.calendar import join_by_date
@@ -48,6 +48,11 @@ def _middle_ranges(candidates: DataFrame, bucket: str) -> DataFrame:
     )
 
 
+def _as_frame(spark: SparkSession, table: pa.Table) -> DataFrame:
+    # Spark stops reading an Arrow table at an empty chunk, so it is given a single one.
+    return spark.createDataFrame(table.combine_chunks())
+
+
 def daily_medians(rows: DataFrame, value: str, name: str, sort_limit: int = SORT_LIMIT) -> DataFrame:
     """Each ``trade_date`` with the exact median of ``value``, in a column called ``name``.
 
@@ -62,7 +67,7 @@ def daily_medians(rows: DataFrame, value: str, name: str, sort_limit: int = SORT
         settled.append(ranges.select(["trade_date", "median"]).drop_null())
         open_ranges = ranges.filter(pc.field("median").is_null())
         if not open_ranges:
-            return spark.createDataFrame(pa.concat_tables(settled)).toDF("trade_date", name)
-        candidates = join_by_date(values, spark.createDataFrame(open_ranges))
+            return _as_frame(spark, pa.concat_tables(settled)).toDF("trade_date", name)
+        candidates = join_by_date(values, _as_frame(spark, open_ranges))
         candidates = candidates.where("value >= low AND value <= high")
         bucket = f"IF(held <= {sort_limit}, value, {_EVEN_BUCKET})"

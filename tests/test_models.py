@@ -97,10 +97,11 @@ def test_a_series_that_is_constant_on_the_shared_dates_has_no_correlation():
     np.testing.assert_allclose(correlations, [[np.nan, np.nan, 1, np.nan]], atol=1e-9)
 
 
-def test_factors_match_a_full_singular_value_decomposition(panel):
+@pytest.mark.parametrize("one_pass_dates", [1000, 10])
+def test_factors_match_a_full_singular_value_decomposition(panel, one_pass_dates):
     matrix = returns_by_hand(panel, 60).clip(-0.2, 0.2).fillna(0).T
     _, strengths, factors = np.linalg.svd(matrix, full_matrices=False)
-    result = return_factors(panel).toPandas()
+    result = return_factors(panel, one_pass_dates=one_pass_dates).toPandas()
     assert len(result) == 3 * len(matrix)
     for number, rows in result.groupby("factor_no"):
         factor = factors[number - 1] * np.sign(max(factors[number - 1], key=abs))

@@ -39,6 +39,11 @@ def test_medians_are_exact_however_many_passes_they_take(spark, sort_limit):
     assert rows_of(medians) == [(day(number), statistics.median(values)) for number, values in enumerate(groups)]
 
 
+def test_a_median_survives_passes_that_settle_no_date(spark):
+    values = frame(spark, "trade_date DATE, x DOUBLE", [(day(1), 1 + 0.5**power) for power in range(41)])
+    assert rows_of(daily_medians(values, "x", "median", sort_limit=1)) == [(day(1), 1 + 0.5**20)]
+
+
 def test_issuers_link_through_a_long_chain_and_a_crowded_id(spark):
     rng = random.Random(5)
     ids = rng.sample(range(10_000), 301)
