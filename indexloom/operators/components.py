@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from indexloom.functions.columns import named
 from indexloom.operators.skew import as_lookup
-from indexloom.storage.scratch import materialize
+from indexloom.storage.scratch import scratch_folder, write_and_reopen
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
@@ -46,7 +46,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns each ``node`` with its component's smallest node as ``root``. Roots have no row.
     """
     pairs = links.toDF("a", "b").where("a <> b")
-    edges = materialize(pairs.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent").distinct())
+    folder = scratch_folder(links.sparkSession)
+    edges = write_and_reopen(pairs.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent").distinct(), folder)
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, folder = folder, scratch_folder(links.sparkSession)
+        edges = write_and_reopen(_small_star(_large_star(edges)), folder)
+        earlier.remove()
     return edges.selectExpr("child AS node", "parent AS root")

@@ -32,14 +32,14 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return Folder(spark, _shared_root(spark)).new_temporary("indexloom")
 
 
-def _write_and_reopen(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+def write_and_reopen(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, for a result that several later steps read."""
-    return _write_and_reopen(rows, scratch_folder(rows.sparkSession))
+    return write_and_reopen(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -47,6 +47,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy is removed when the ``with`` block ends."""
     folder = scratch_folder(rows.sparkSession)
     try:
-        yield _write_and_reopen(rows, folder)
+        yield write_and_reopen(rows, folder)
     finally:
         folder.remove()
