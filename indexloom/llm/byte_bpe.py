@@ -130,11 +130,10 @@ def _summed(counts: list[pa.Table]) -> dict:
 
 
 class _FrequentWords:
-    """The broadcast side of the join: words, most frequent first, with their ids."""
+    """The words of the broadcast side of the join, most frequent first."""
 
-    def __init__(self, table: pa.Table, splitter: _Splitter):
-        self._words = table["word"].combine_chunks().cast(pa.string())
-        self._ids = table["ids"].combine_chunks().cast(pa.list_(pa.int32()))
+    def __init__(self, words: pa.Array, splitter: _Splitter):
+        self._words = words.cast(pa.string())
         self._splitter = splitter
 
     def _ranked(self, texts: pa.Array) -> tuple[Pieces, np.ndarray]:
@@ -157,13 +156,15 @@ class _FrequentWords:
         words, ranks = self._ranked(texts)
         return _pack_varints(ranks.clip(min=0), words.offsets)
 
-    def reassemble(self, outlines: pa.Array, others: pa.ListArray) -> pa.Array:
-        codes, offsets = _unpack_varints(outlines)
-        positions, ids = others.flatten().flatten()
-        places = offsets[pc.list_parent_indices(others).to_numpy()] + positions.to_numpy()
-        codes[places] = len(self._ids) + np.arange(len(ids))
-        table = pa.concat_arrays([self._ids, ids.cast(self._ids.type)])
-        return Pieces(table, codes, offsets).expand(table)
+
+def _reassemble(frequent_ids: pa.ListArray, outlines: pa.Array, others: pa.ListArray) -> pa.Array:
+    """Each text's ids: those of the frequent words in its outline, with those of the others at their positions."""
+    codes, offsets = _unpack_varints(outlines)
+    positions, ids = others.flatten().flatten()
+    places = offsets[pc.list_parent_indices(others).to_numpy()] + positions.to_numpy()
+    codes[places] = len(frequent_ids) + np.arange(len(ids))
+    table = pa.concat_arrays([frequent_ids, ids.cast(frequent_ids.type)])
+    return Pieces(table, codes, offsets).expand(table)
 
 
 def _split_vocabulary(vocabulary: DataFrame, max_bytes: int) -> tuple[pa.Table, DataFrame]:
@@ -198,7 +199,7 @@ def encode(
     encode_words = batch_function(spark, partial(_encode_words, ranks), "ARRAY<INT>")
     vocabulary = settle(counts.groupBy("word").agg(*named(uses="sum(uses)")).withColumn("ids", encode_words("word")))
     table, other_words = _split_vocabulary(vocabulary, broadcast_bytes)
-    frequent = _FrequentWords(table, splitter)
+    frequent = _FrequentWords(table["word"].combine_chunks(), splitter)
 
     layout = "id BIGINT, digest BIGINT, position INT, word STRING"
     others = (
@@ -214,7 +215,7 @@ def encode(
         F.col("row").withField("text", F.lit("")).alias("row"),
         batch_function(spark, frequent.outline, "BINARY")("text").alias("outline"),
     )
-    reassemble = batch_function(spark, frequent.reassemble, "ARRAY<INT>")
+    reassemble = batch_function(spark, partial(_reassemble, table["ids"].combine_chunks()), "ARRAY<INT>")
     return unkeyed(outlines.join(others, ROW_KEY, "left"), ids=reassemble("outline", "others")).drop("text")
 
 

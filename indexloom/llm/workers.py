@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import io
+import pickle
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from pathlib import Path
 from weakref import WeakSet
 from zipfile import ZipFile
@@ -17,7 +19,7 @@ from indexloom.storage.files import Folder
 from indexloom.storage.scratch import scratch_folder
 
 # A worker needs some twenty times a batch's size for its arrays, so Spark's default is too large.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts = WeakSet()
@@ -44,16 +46,32 @@ def _prepare(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+class _Packed:
+    """A function with its model, compressed because every executor keeps a broadcast on disk."""
+
+    def __init__(self, function: Callable):
+        pickled = pickle.dumps(function)
+        self._size, self._data = len(pickled), pa.compress(pickled, "zstd", asbytes=True)
+
+    @cached_property
+    def function(self) -> Callable:
+        data, self._data = self._data, None
+        return pickle.loads(pa.decompress(data, self._size, "zstd"))
+
+
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function from one over Arrow arrays.
 
-    ``function`` is broadcast, so the model and caches of its object are loaded once per worker.
+    ``function`` is broadcast, so the model and caches of its object are loaded once per worker. Workers hand
+    back free memory after each batch, because an executor keeps idle ones beside those that are running.
     """
     _prepare(spark)
-    shared = spark.sparkContext.broadcast(function)
+    shared = spark.sparkContext.broadcast(_Packed(function))
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return shared.value(*columns)
+        result = shared.value.function(*columns)
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(apply, result_type)
 
@@ -63,5 +81,10 @@ def map_batches(
 ) -> DataFrame:
     """Turn each partition's batches into others, which ``function`` yields as arrays by column name."""
     _prepare(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(function)
-    return rows.mapInArrow(lambda batches: map(pa.RecordBatch.from_pydict, shared.value(batches)), schema)
+    shared = rows.sparkSession.sparkContext.broadcast(_Packed(function))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(pa.RecordBatch.from_pydict, shared.value.function(batches))
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
