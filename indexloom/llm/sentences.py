@@ -63,7 +63,7 @@ class Sentences:
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """The sum of a value per distinct word over each sentence."""
-        return np.add.reduceat(word_values[self.codes], self.offsets[:-1])
+        return np.add.reduceat(word_values[self.codes], self.offsets[:-1], dtype=float)
 
 
 def split_sentences(texts: pa.Array, spell: Memo) -> Sentences:

@@ -5,7 +5,7 @@ give it an explicit feature map (the Nyström method; Williams and Seeger, 2001)
 a sentence's margin is a sum over its words, and each distinct word of a corpus is weighed once.
 
 Labels may be for single sentences or for longer texts. All sentences of a clean text are clean, and a toxic
-text gives its label to its most suspect sentence (after Andrews et al., 2002). No word list is built in.
+text gives its label to the sentences with a word that sets toxic texts apart. No word list is built in.
 """
 
 from __future__ import annotations
@@ -28,12 +28,20 @@ from indexloom.llm.workers import batch_function
 SAMPLE_ROWS = 6000
 SAMPLE_BYTES = 6 << 20
 
-LANDMARKS = 512
+LANDMARKS = 384
 PENALTY = 10.0
 
-_MINING_PASSES = 3
+# Prior beliefs about cues: their number, how much commoner they are in toxic texts, the kernel value from which a
+# word is kin to one, and the odds that such a word is a cue too.
+_EXPECTED_CUES = 50
+_CUE_LIFT = 50
+_KINDRED = 0.05
+_KIN_LOG_ODDS = -2.5
+
+_MINING_PASSES = 2
 _HARD_SENTENCES_PER_PASS = 2000
 _EXAMPLES_PER_CUE = 24
+_UNCROWDED_LANDMARKS = 5
 _SENTENCES_AT_ONCE = 64
 _MAX_NEWTON_STEPS = 30
 
@@ -41,41 +49,58 @@ _MAX_NEWTON_STEPS = 30
 _SCORE_SLOPE = 3
 
 
+def _pooled(sentences: Sentences, margins: np.ndarray, text_count: int) -> np.ndarray:
+    """For each text: how bad its worst sentence is, how far beyond doubt, its further bad ones, and their density."""
+    evidence = ((margins + 1) / 2).clip(min=0)
+    worst = np.zeros(text_count)
+    np.maximum.at(worst, sentences.text_of, evidence)
+    offences = np.bincount(sentences.text_of, evidence.round().clip(max=2), text_count)
+    words = np.bincount(sentences.text_of, np.diff(sentences.offsets), text_count)
+    per_hundred_words = 100 * offences / np.maximum(words, 1)
+    # The first column is scaled up, so that it decides alone unless the labels call for the others.
+    return np.column_stack(
+        [4 * worst.clip(max=1), (worst - 1).clip(0, 2), (offences - 1).clip(0, 2), per_hundred_words.clip(max=1)]
+    )
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its words' similarities to the landmarks times ``weights``."""
+    """The weights of the landmarks in a sentence's margin, and of the pooled margins in a text's; each bias last."""
 
     kernel: SubsequenceKernel
-    weights: np.ndarray
-    bias: float
+    sentence_weights: np.ndarray
+    text_weights: np.ndarray
 
-    def word_weights(self, words: list[str]) -> pa.Array:
-        return pa.array(self.kernel.weighted_sums(words, self.weights))
+    def _word_weights(self, words: list[str]) -> pa.Array:
+        return pa.array(self.kernel.weighted_sums(words, self.sentence_weights[:-1]))
 
     @cached_property
     def _memos(self) -> tuple[Memo, Memo]:
-        return Memo(spellings), Memo(self.word_weights)
+        return Memo(spellings), Memo(self._word_weights)
 
     def predict(self, texts: pa.Array) -> pa.Array:
         spell, weigh = self._memos
         sentences = split_sentences(texts, spell)
-        margins = np.full(len(texts), -np.inf)
-        np.maximum.at(margins, sentences.text_of, sentences.sums(weigh(sentences.words).to_numpy().astype(float)))
-        scores = (1 + np.tanh(_SCORE_SLOPE * (margins + self.bias) / 2)) / 2
+        margins = sentences.sums(weigh(sentences.words).to_numpy()) + self.sentence_weights[-1]
+        text_margins = _pooled(sentences, margins, len(texts)) @ self.text_weights[:-1] + self.text_weights[-1]
+        has_words = np.bincount(sentences.text_of, minlength=len(texts)) > 0
+        scores = has_words * (1 + np.tanh(_SCORE_SLOPE * text_margins / 2)) / 2
         return pa.StructArray.from_arrays([scores, (scores >= 0.5).astype(np.int32)], ["score", "predicted"])
 
 
-def _fit_svm(features: np.ndarray, signs: np.ndarray, penalty: float) -> np.ndarray:
+def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Weights, then the bias, under squared hinge loss, by Newton's method (Keerthi and DeCoste, 2005)."""
     signed = np.pad(features, ((0, 0), (0, 1)), constant_values=1).astype(float) * signs[:, None]
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights + penalty * np.sum((1 - signed @ weights).clip(min=0) ** 2)
+        return weights @ weights + costs @ (1 - signed @ weights).clip(min=0) ** 2
 
     weights = np.zeros(signed.shape[1])
     for _ in range(_MAX_NEWTON_STEPS):
-        support = signed[signed @ weights < 1]
-        step = np.linalg.solve(support.T @ support + np.eye(len(weights)) / penalty, support.sum(axis=0)) - weights
+        active = signed @ weights < 1
+        scales = np.sqrt(costs[active])
+        support = signed[active] * scales[:, None]
+        step = np.linalg.solve(support.T @ support + np.eye(len(weights)), scales @ support) - weights
         before = objective(weights)
         while (after := objective(weights + step)) > before:
             step /= 2
@@ -86,24 +111,40 @@ def _fit_svm(features: np.ndarray, signs: np.ndarray, penalty: float) -> np.ndar
 
 
 def _cue_words(sentences: Sentences, toxic: np.ndarray, limit: int) -> list[int]:
-    """Words that account for the toxic texts: again and again, that which best marks those still unexplained."""
+    """The words that account for the toxic texts, chosen one by one for their odds of being a cue.
+
+    Each toxic text with a word raises its odds, but less for every cue that the text already has, so that near
+    copies do not make cues of all their words. Each clean text lowers them. Kin of a cue need less evidence.
+    """
     size = len(sentences.words)
-    texts, words = np.divmod(np.unique(sentences.text_of[owners(sentences.offsets)] * size + sentences.codes), size)
+    entries = np.sort(sentences.text_of[owners(sentences.offsets)] * size + sentences.codes)
+    texts, words = np.divmod(entries[np.diff(entries, prepend=-1) > 0], size)
     in_toxic = toxic[texts]
-    clean_share = np.bincount(words[~in_toxic], minlength=size) / np.sum(~toxic)
-    texts, words = texts[in_toxic], words[in_toxic]
-    toxic_share = np.bincount(words, minlength=size) / np.sum(toxic)
-    precision = toxic_share / (toxic_share + clean_share + 1 / np.sum(~toxic))
-    telling = (toxic_share > 4 * clean_share)[words]
-    candidates, words = np.unique(words[telling], return_inverse=True)
-    texts, worth = texts[telling], precision[candidates] ** 8
-    cues = []
-    while len(words) and len(cues) < limit:
-        best = np.argmax(np.bincount(words, minlength=len(candidates)) * worth)
-        cues.append(int(candidates[best]))
-        unexplained = ~np.isin(texts, texts[words == best])
-        texts, words = texts[unexplained], words[unexplained]
-    return cues
+    if in_toxic.all() or not in_toxic.any():
+        return []
+    chance = in_toxic.mean()
+    expected = _CUE_LIFT * chance / (_CUE_LIFT * chance + 1 - chance)
+    for_cue, against = np.log(expected / chance), np.log((1 - chance) / (1 - expected))
+    doubt = against * np.bincount(words[~in_toxic], minlength=size)
+    support = for_cue * np.bincount(words[in_toxic], minlength=size) - doubt
+    plausible = in_toxic & (support > 0)[words]
+    texts, (candidates, words) = texts[plausible], np.unique(words[plausible], return_inverse=True)
+
+    spelled = sentences.words.take(candidates).to_pylist()
+    kernel, prior = SubsequenceKernel(spelled), np.log(min(_EXPECTED_CUES / size, 0.1))
+    cues, is_kin, cues_held = [], np.zeros(len(candidates), bool), np.zeros(len(toxic))
+    while len(cues) < min(limit, len(candidates)):
+        unaided = prior + for_cue * np.bincount(words, (1 + cues_held[texts]) ** -0.5) - doubt[candidates]
+        odds = np.where(is_kin, _KIN_LOG_ODDS + support[candidates], unaided)
+        odds[cues] = -np.inf
+        best = int(np.argmax(odds))
+        if cues and odds[best] < 0:
+            break
+        cues.append(best)
+        cues_held[texts[words == best]] += 1
+        if unaided[best] > 0:
+            is_kin |= kernel.similarities([spelled[best]])[0] >= _KINDRED
+    return candidates[cues].tolist()
 
 
 def _highest(values: np.ndarray, allowed: np.ndarray, count: int) -> np.ndarray:
@@ -118,13 +159,10 @@ def _first_of_each(groups: np.ndarray, count: int) -> np.ndarray:
 
 
 def _witnesses(sentences: Sentences, toxic: np.ndarray, cues: list[int]) -> np.ndarray:
-    """The sentence with the best cue of each toxic text. A few per cue suffice, and keep rare cues from drowning."""
-    rank = np.full(len(sentences.words), len(cues))
-    rank[cues] = np.arange(len(cues))
-    best_cue = np.minimum.reduceat(rank[sentences.codes], sentences.offsets[:-1])
-    suspects = _highest(-best_cue, toxic[sentences.text_of] & (best_cue < len(cues)), len(best_cue))
-    suspects = suspects[_first_of_each(sentences.text_of[suspects], 1)]
-    return suspects[_first_of_each(best_cue[suspects], _EXAMPLES_PER_CUE)]
+    """Sentences of toxic texts that have a cue. A few per cue suffice, and keep rare cues from drowning."""
+    sentence_of = owners(sentences.offsets)
+    places = np.flatnonzero(np.isin(sentences.codes, cues) & toxic[sentences.text_of][sentence_of])
+    return np.unique(sentence_of[places[_first_of_each(sentences.codes[places], _EXAMPLES_PER_CUE)]])
 
 
 def _kernel_rows(sentences: Sentences, chosen: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
@@ -140,9 +178,14 @@ def _kernel_rows(sentences: Sentences, chosen: np.ndarray, kernel: SubsequenceKe
     return rows
 
 
-def _disguises(words: list[str]) -> list[str]:
-    """The words with a foreign character inserted, at each place inside them."""
-    return [f"{word[:at]}*{word[at:]}" for word in words for at in range(1, len(word))]
+def _disguises(kernel: SubsequenceKernel, among_landmarks: np.ndarray, cue_count: int) -> np.ndarray:
+    """Kernel rows for the cues with a foreign character inserted.
+
+    A cue in a crowded neighbourhood gets none, since there one character makes another word of the language.
+    """
+    crowds = np.sum(among_landmarks[:cue_count] >= _KINDRED, axis=1)
+    lone = [cue for cue, crowd in zip(kernel.landmarks, crowds) if crowd <= _UNCROWDED_LANDMARKS]
+    return kernel.similarities([f"{cue[:at]}*{cue[at:]}" for cue in lone for at in range(1, len(cue))])
 
 
 def fit_toxicity(
@@ -151,12 +194,13 @@ def fit_toxicity(
     """Fit the machine to labelled sentences or longer texts that fit in memory.
 
     Up to half of the landmarks are cue words of the toxic texts, and the rest are their closest lookalikes in
-    clean ones. Each pass adds the clean sentences that score highest so far to the examples.
+    clean ones. Each pass adds the clean sentences that score highest so far to the examples. Last, the labels
+    settle whether one doubtful sentence makes a text toxic, or only several do.
     """
     sentences = split_sentences(texts, Memo(spellings))
-    cues = _cue_words(sentences, toxic, landmarks // 2) if 0 < toxic.sum() < len(toxic) else []
+    cues = _cue_words(sentences, toxic, landmarks // 2)
     if not cues:
-        return ToxicityModel(SubsequenceKernel([]), np.zeros(0), -np.inf)
+        return ToxicityModel(SubsequenceKernel([]), np.array([-1.0]), np.array([0, 0, 0, 0, -np.inf]))
     words = sentences.words.to_pylist()
     cue_words = [words[code] for code in cues]
     word_weights = SubsequenceKernel(cue_words).weighted_sums(words, np.ones(len(cues)))
@@ -167,21 +211,25 @@ def fit_toxicity(
     lookalike[cues] = False
     lookalikes = _highest(word_weights, lookalike, landmarks - len(cues))
     kernel = SubsequenceKernel(cue_words + [words[code] for code in lookalikes])
-    values, vectors = np.linalg.eigh(kernel.similarities(kernel.landmarks).astype(float))
+    among_landmarks = kernel.similarities(kernel.landmarks).astype(float)
+    values, vectors = np.linalg.eigh(among_landmarks)
     feature_map = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
-    examples = _kernel_rows(sentences, _witnesses(sentences, toxic, cues), kernel)
-    examples = np.vstack([examples, kernel.similarities(_disguises(cue_words))])
-    toxic_examples = len(examples)
-    for remaining in reversed(range(_MINING_PASSES)):
+    witnesses = _kernel_rows(sentences, _witnesses(sentences, toxic, cues), kernel)
+    disguises = _disguises(kernel, among_landmarks, len(cues))
+    examples = [(witnesses, 1, penalty), (disguises, 1, penalty * _EXAMPLES_PER_CUE)]
+    for _ in range(_MINING_PASSES):
         hard = _highest(sentences.sums(word_weights), unused, _HARD_SENTENCES_PER_PASS)
         unused[hard] = False
-        examples = np.vstack([examples, _kernel_rows(sentences, hard, kernel)])
-        fitted = _fit_svm(examples @ feature_map, np.where(np.arange(len(examples)) < toxic_examples, 1, -1), penalty)
-        model = ToxicityModel(kernel, feature_map @ fitted[:-1], fitted[-1])
-        if remaining:
-            word_weights = kernel.weighted_sums(words, model.weights)
-    return model
+        examples.append((_kernel_rows(sentences, hard, kernel), -1, penalty))
+        rows, signs, costs = zip(*examples)
+        sizes = list(map(len, rows))
+        fitted = _fit_svm(np.vstack(rows) @ feature_map, np.repeat(signs, sizes), np.repeat(costs, sizes))
+        weights = np.append(feature_map @ fitted[:-1], fitted[-1])
+        word_weights = kernel.weighted_sums(words, weights[:-1])
+
+    pooled = _pooled(sentences, sentences.sums(word_weights) + weights[-1], len(toxic))
+    return ToxicityModel(kernel, weights, _fit_svm(pooled, np.where(toxic, 1, -1), np.ones(len(toxic))))
 
 
 def learn_toxicity(
@@ -215,7 +263,7 @@ def learn_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add a ``score`` from 0 to 1 to every row, that of its worst sentence, and ``predicted``: 1 from 0.5 on.
+    """Add a ``score`` from 0 to 1 to every row, from the margins of its sentences, and ``predicted``: 1 from 0.5 on.
 
     Only the whole ``text`` is read. One that is null, empty or without a letter scores 0. Repeated rows each get
     their result.
