@@ -47,6 +47,11 @@ def narrow_to_tickers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(hashes, F.expr("xxhash64(ticker) = _hash"), "left_semi")
 
 
+def probe(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows with a wanted key. Unlike an outer join, this shuffles nothing if the keys are few."""
+    return stored.join(wanted.select(*key), list(key), "left_semi").select(*stored.columns)
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows, and the stored rows whose key is not among them.
 

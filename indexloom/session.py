@@ -28,6 +28,11 @@ def build_session(app_name: str = "indexloom", settings: Mapping[str, str] | Non
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """True if all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, and return their results in order.
 

@@ -25,6 +25,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def size(self, name: str = ".") -> int:
+        """The bytes of all files under a name."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def names_in(self, name: str) -> list[str]:
         """The names inside a subfolder; none if it is absent."""
         if not self.exists(name):

@@ -7,6 +7,7 @@ current. An interrupted write is never named, and readers keep seeing the earlie
     market_data/commits/0000000002.json
     market_data/data/write=<id>/trade_date=2024-06-28/part-*.parquet
 
+A few changed rows are kept beside the stored ones as an amendment, and readers let them win.
 A table has one writer at a time and any number of readers.
 """
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
 from typing import Any, NamedTuple
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from indexloom.functions.dates import on_dates
 from indexloom.operators.calendar import distinct_dates
-from indexloom.operators.keyed import one_per_key, upsert, upsert_in_one_pass
+from indexloom.operators.keyed import latest_per_key, one_per_key, upsert, upsert_in_one_pass
 from indexloom.schemas import TableSpec
 from indexloom.storage.files import Folder
 from indexloom.storage.scratch import staged
@@ -35,6 +36,10 @@ _WHOLE_TABLE = "all"
 
 _SHARES_PER_DATE = 4
 
+# A partition absorbs its amendments once they reach this share of its bytes. Too many small ones are made one.
+_MAX_AMENDED_SHARE = 0.25
+_MAX_AMENDMENTS = 16
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -42,20 +47,29 @@ class Commit:
 
     ``folders`` maps each written partition to its folder, or to None if it was emptied. ``adopted``
     is an outside table that supplies all other partitions. ``note`` is the writer's own.
+    ``amendments`` lists, per partition, the folders of rows that were upserted since it was written.
     """
 
     version: int = 0
     adopted: str | None = None
     folders: dict[str, str | None] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
+    amendments: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def is_blank(self) -> bool:
         return not self.adopted and not self.folders
 
+    def folders_of(self, name: str) -> list[str | None]:
+        return [self.folders.get(name, self.adopted), *self.amendments.get(name, [])]
+
     def dates_written_since(self, earlier: Commit) -> list[date]:
-        names = self.folders.keys() | earlier.folders.keys()
-        return sorted(date.fromisoformat(name) for name in names if self.folders.get(name) != earlier.folders.get(name))
+        names = {*self.folders, *earlier.folders, *self.amendments}
+        return sorted(date.fromisoformat(name) for name in names if self.folders_of(name) != earlier.folders_of(name))
+
+    def with_rewritten(self, written: dict[str, str | None]) -> Commit:
+        amendments = {name: folders for name, folders in self.amendments.items() if name not in written}
+        return replace(self, folders=self.folders | written, amendments=amendments)
 
 
 class Backlog(NamedTuple):
@@ -109,18 +123,35 @@ class KeyedTable:
         commit = self.current()
         rows = self._conform(rows)
         if commit.is_blank:
-            self._advance(commit, self._write(rows), note)
+            self._advance(commit, self._write(commit, rows), note)
         elif self.spec.partition_by and dates is None:
             with staged(rows) as incoming:
                 self.merge(incoming, combine, note, distinct_dates(incoming, self.spec.partition_by))
         else:
-            self._advance(commit, self._write(combine(self._rows(commit, dates), rows)), note)
+            self._advance(commit, self._write(commit, combine(self._rows(commit, dates), rows)), note)
 
     def upsert(self, rows: DataFrame, note: dict | None = None, dates: Sequence[date] | None = None) -> None:
         """A ``merge`` that inserts new keys and replaces known ones whole, nulls included."""
         is_staged = self.spec.partition_by and dates is None
         self.merge(rows, partial(upsert if is_staged else upsert_in_one_pass, key=self.spec.key), note, dates)
 
+    def amend(self, rows: DataFrame) -> None:
+        """An ``upsert`` for frequent small batches: it writes the rows, and rewrites stored ones only now and then."""
+        commit = self.current()
+        written = self._write(commit, self._conform(rows))
+        held = [name for name in written if commit.folders_of(name)[0]]
+        amendments = {name: [*commit.amendments.get(name, []), written.pop(name)] for name in held}
+        commit = replace(commit, folders=commit.folders | written, amendments=commit.amendments | amendments)
+
+        def dates(names: list[str]) -> list[str] | None:
+            return names if self.spec.partition_by else None
+
+        large = [name for name in held if self._has_outgrown(commit, name)]
+        if many := [name for name in held if name not in large and len(amendments[name]) > _MAX_AMENDMENTS]:
+            joined = self._write(commit, self._amendments(commit, many))
+            commit.amendments.update({name: [folder] for name, folder in joined.items()})
+        self._advance(commit, self._write(commit, self._rows(commit, dates(large))) if large else {}, None)
+
     def upsert_batch(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Upsert a batch that may repeat keys; see ``one_per_key`` for which row wins."""
         columns = dict.fromkeys([*self.spec.columns, *order_by])
@@ -132,26 +163,42 @@ class KeyedTable:
         replaced = on_dates(self.spec.partition_by or "trade_date", dates)
         rows = self._conform(rows).where(replaced)
         if self.spec.partition_by:
-            self._advance(commit, dict.fromkeys(map(str, dates)) | self._write(rows), note)
+            self._advance(commit, dict.fromkeys(map(str, dates)) | self._write(commit, rows), note)
         else:
-            self._advance(commit, self._write(self._rows(commit).where(~replaced).unionByName(rows)), note)
+            self._advance(commit, self._write(commit, self._rows(commit).where(~replaced).unionByName(rows)), note)
 
     def overwrite(self, rows: DataFrame, note: dict | None = None) -> None:
         """Make ``rows`` the table's only rows."""
-        self._advance(Commit(self.current().version), self._write(self._conform(rows)), note)
+        commit = Commit(self.current().version)
+        self._advance(commit, self._write(commit, self._conform(rows)), note)
+
+    def position(self) -> dict:
+        """A mark for the current rows: the version, and a digest of the adopted files, which others may change."""
+        commit = self.current()
+        if not commit.adopted:
+            return {"version": commit.version}
+        files = self.spark.read.load(commit.adopted, "binaryFile", recursiveFileLookup=True)
+        digests = files.selectExpr("xxhash64(path, length, modificationTime)").collect()
+        return {"version": commit.version, "adopted_files": sum(digest for (digest,) in digests)}
+
+    def dates_between(self, earlier: dict | None, later: dict) -> list[date] | None:
+        """The dates that may differ between two ``position`` marks; None if any may."""
+        if earlier == later:
+            return []
+        if not earlier or not self.spec.partition_by or earlier.get("adopted_files") != later.get("adopted_files"):
+            return None
+        return self._commit(later["version"]).dates_written_since(self._commit(earlier["version"]))
 
     def backlog(self, source: KeyedTable, **rule: Any) -> Backlog:
         """What this table, which is derived from the partitioned ``source``, has yet to catch up on.
 
         That is every date if it was last written under another ``rule`` or without such a note.
         """
-        now = source.current()
-        note = {"source": source.spec.name, "rule": rule, "source_version": now.version}
+        note = {"source": source.spec.name, "rule": rule, "position": source.position()}
         last_note = self.current().note
         if (last_note.get("source"), last_note.get("rule")) != (source.spec.name, rule):
             return Backlog(None, note)
-        then = source._commit(last_note["source_version"])
-        return Backlog(now.dates_written_since(then) if then.adopted == now.adopted else None, note)
+        return Backlog(source.dates_between(last_note.get("position"), note["position"]), note)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not read, for a retention policy to expire.
@@ -160,7 +207,8 @@ class KeyedTable:
         """
         writes = [f"data/{name}" for name in self._root.names_in("data")]
         unused = {folder for write in writes for folder in self._partitions(write).values() or [write]}
-        unused -= set(self.current().folders.values())
+        commit = self.current()
+        unused = unused.difference(commit.folders.values(), *commit.amendments.values())
         return [f"{self._root.path}/{folder}" for folder in sorted(unused)]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -170,31 +218,46 @@ class KeyedTable:
             typed[name] = f"coalesce({typed[name]}, raise_error('{self.spec.name}.{name} cannot be null'))"
         return rows.selectExpr(*(f"{value} AS {name}" for name, value in typed.items()))
 
-    def _scan(self, *paths: str, **options: str) -> DataFrame:
-        return self.spark.read.schema(self.spec.ddl).options(**options).parquet(*paths).selectExpr(*self.spec.columns)
+    def _scan(self, folders: Sequence[str], *also: str) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.ddl).option("basePath", f"{self._root.path}/data")
+        paths = [f"{self._root.path}/{folder}" for folder in folders]
+        return reader.parquet(*paths).selectExpr(*self.spec.columns, *also)
 
-    def _rows(self, commit: Commit, dates: Iterable[date] | None = None) -> DataFrame:
+    def _rows(self, commit: Commit, dates: Iterable[date | str] | None = None) -> DataFrame:
         column = self.spec.partition_by
         if column is None and dates is not None:
             raise ValueError(f"{self.spec.name} is not partitioned by date")
-        wanted = set(commit.folders if dates is None else map(str, dates))
-        paths = [f"{self._root.path}/{commit.folders[name]}" for name in sorted(wanted) if commit.folders.get(name)]
+        wanted = sorted({*commit.folders, *commit.amendments} if dates is None else set(map(str, dates)))
+        folders = [commit.folders[name] for name in wanted if commit.folders.get(name)]
 
-        parts = [self._scan(*paths, basePath=f"{self._root.path}/data")] if paths else []
+        parts = [self._scan(folders)] if folders else []
         if commit.adopted and _WHOLE_TABLE not in commit.folders:
-            adopted = self._scan(commit.adopted)
+            adopted = self.spark.read.schema(self.spec.ddl).parquet(commit.adopted).selectExpr(*self.spec.columns)
             if dates is not None:
-                adopted = adopted.where(on_dates(column, sorted(wanted.difference(commit.folders))))
+                adopted = adopted.where(on_dates(column, [name for name in wanted if name not in commit.folders]))
             elif commit.folders:
                 adopted = adopted.where(~on_dates(column, commit.folders))
             parts.append(adopted)
         if not parts:
             return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.spec.ddl}>>)) LIMIT 0")
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder, and return the partitions that it holds."""
-        folder = f"data/write=w{uuid4().hex}"
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        amended = [name for name in wanted if name in commit.amendments]
+        return upsert(rows, self._amendments(commit, amended), self.spec.key) if amended else rows
+
+    def _amendments(self, commit: Commit, names: Sequence[str]) -> DataFrame:
+        rows = self._scan([folder for name in names for folder in commit.amendments[name]], "write")
+        return latest_per_key(rows, self.spec.key, ["write"]).drop("write")
+
+    def _has_outgrown(self, commit: Commit, name: str) -> bool:
+        """Whether to rewrite an amended partition. An adopted one has no known size, so it waits for many."""
+        if name not in commit.folders:
+            return len(commit.amendments[name]) > _MAX_AMENDMENTS
+        stored, *amended = map(self._root.size, commit.folders_of(name))
+        return sum(amended) >= _MAX_AMENDED_SHARE * stored
+
+    def _write(self, commit: Commit, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder that sorts after those of ``commit``, and return the partitions that it holds."""
+        folder = f"data/write=w{commit.version + 1:010d}-{uuid4().hex}"
         writer = rows.write
         if column := self.spec.partition_by:
             # Rebalancing joins small shares into one file, and splits large ones over more tasks.
@@ -219,7 +282,7 @@ class KeyedTable:
         return Commit(**json.loads(self._root.read_text(self._commit_file(version)))) if version else Commit()
 
     def _advance(self, commit: Commit, written: dict[str, str | None], note: dict | None) -> None:
-        self._publish(Commit(commit.version + 1, commit.adopted, commit.folders | written, note or {}))
+        self._publish(replace(commit.with_rewritten(written), version=commit.version + 1, note=note or {}))
 
     def _publish(self, commit: Commit) -> None:
         self._root.publish_text(self._commit_file(commit.version), json.dumps(asdict(commit)))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -136,3 +138,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan, without the numbers of its columns."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode=mode)
+    return re.sub(r"#\d+L?", "", text.getvalue())
+
+
+def record_writes(monkeypatch) -> list[tuple[str, list[str]]]:
+    """From now on, note the physical plan and the input files of everything that is written as Parquet."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        writes.append((re.sub(r"#\d+L?", "", plan), writer._df.inputFiles()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return writes
+
+
+def stored_bytes(folder: str | Path) -> int:
+    return sum(path.stat().st_size for path in Path(folder).rglob("*.parquet"))

@@ -16,7 +16,7 @@ from indexloom.storage.report import read_report, read_sheet, write_report
 from indexloom.storage.scratch import materialize, scratch_folder, staged
 from indexloom.storage.warehouse import Warehouse
 from tests.odd_market import ODD_TICKERS, write_tables
-from tests.support import day, frame, rows_of, session_settings
+from tests.support import day, frame, rows_of, session_settings, stored_bytes
 
 PANEL = [("A", day(1), 1.0, 10.0), ("B", day(1), 2.0, 20.0), ("A", day(2), 3.0, 30.0), ("a", day(2), 4.0, 40.0)]
 UPDATE = [("A", day(2), None, 31.0), ("C", day(3), 5.0, None)]
@@ -65,6 +65,33 @@ def test_an_upsert_writes_only_its_dates_and_changes_no_file(spark, panel, tmp_p
     assert rows_of(earlier_reader) == sorted(PANEL)
 
 
+def test_an_amendment_is_an_upsert_that_later_writes_absorb(spark, warehouse, panel):
+    start = panel.position()
+    for rows in ([("A", day(2), 9.0, 9.0)], UPDATE, UPDATE):
+        panel.amend(frame(spark, MARKET_DATA, rows))
+    assert rows_of(panel.read()) == MERGED
+    assert rows_of(panel.read([day(2)])) == [UPDATE[0], PANEL[3]]
+    assert panel.dates_between(start, panel.position()) == [day(2), day(3)]
+    panel.upsert(frame(spark, MARKET_DATA, [PANEL[2]]))
+    assert rows_of(panel.read()) == sorted([*PANEL, UPDATE[1]])
+
+
+def test_small_amendments_leave_a_large_table_unwritten_and_are_joined_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("indexloom.storage.table._MAX_AMENDMENTS", 2)
+    stocks = spark.range(20_000).selectExpr("string(id) AS ticker", "md5(string(id)) AS company_name", "'' AS sector")
+    warehouse.stocks.amend(stocks)
+    size = stored_bytes(warehouse.location)
+    for number in range(4):
+        warehouse.stocks.amend(frame(spark, STOCKS, [(str(number % 3), None, f"version {number}")]))
+    assert stored_bytes(warehouse.location) < 1.05 * size
+    assert [len(folders) for folders in warehouse.stocks.current().amendments.values()] == [2]
+    changed = rows_of(warehouse.stocks.read().where("sector <> '' OR ticker < '1'"), "ticker", "sector")
+    assert changed == [("0", "version 3"), ("1", "version 1"), ("2", "version 2")]
+    assert len(warehouse.stocks.superseded_folders()) == 3
+    warehouse.stocks.amend(stocks)
+    assert not warehouse.stocks.current().amendments and warehouse.stocks.read().where("sector = ''").count() == 20_000
+
+
 def test_a_write_that_fails_leaves_the_earlier_rows(spark, panel):
     failing = frame(spark, MARKET_DATA, UPDATE).repartition(2)
     failing = failing.withColumn("price", F.expr("IF(ticker = 'C', raise_error('disk on fire'), price)"))
@@ -193,3 +220,21 @@ def test_a_report_replaces_the_earlier_one_only_when_it_is_complete(spark, tmp_p
     write_report(spark, sheets(spark, [(day(1), "NEW", 0.01)]), tmp_path)
     assert rows_of(read_report(spark, tmp_path).dropna(subset="ticker"), "ticker") == [("NEW",)]
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_report_that_was_half_swapped_does_not_read_as_complete(spark, tmp_path, monkeypatch):
+    move = Folder.move
+
+    def move_until_the_changes(folder, name, new_name):
+        if new_name == "composition_changes":
+            raise OSError("machine lost")
+        move(folder, name, new_name)
+
+    write_report(spark, sheets(spark, [(day(1), "OLD", 0.01)]), tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+        patch.setattr(Folder, "move", move_until_the_changes)
+        write_report(spark, sheets(spark, [(day(1), "NEW", 0.01)]), tmp_path)
+    with pytest.raises(FileNotFoundError, match="no complete report"):
+        read_sheet(spark, tmp_path, "daily_composition")
+    write_report(spark, sheets(spark, [(day(1), "NEW", 0.01)]), tmp_path)
+    assert rows_of(read_sheet(spark, tmp_path, "daily_composition"), "ticker") == [("NEW",)]
