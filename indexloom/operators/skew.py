@@ -5,10 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from indexloom.functions.columns import named
+from indexloom.storage.files import Folder
+from indexloom.storage.scratch import scratch_folder, write_and_reopen
 
 # A key with about this many rows is spread over several tasks.
 CROWDED_ROWS = 10_000
 
+# The rows of one key are spread over up to this many join keys.
+SALTS = 256
+
 # Only the most crowded keys are set apart. Any other then holds under 1 / 10,000 of the rows.
 _MAX_CROWDED_KEYS = 10_000
 _SAMPLED_ROWS_PER_CROWDED_KEY = 20
@@ -40,3 +48,34 @@ def as_lookup(totals: DataFrame) -> DataFrame:
     aggregate on the join key does not. Dropping its partitioning restores that.
     """
     return totals.hint("rebalance")
+
+
+def salted(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add the ``salt`` that ``summarize`` and ``attach`` need, from columns that vary within a key."""
+    return rows.withColumn("salt", F.expr(f"CAST(pmod(xxhash64({', '.join(columns)}, 'salt'), {SALTS}) AS INT)"))
+
+
+def summarize(rows: DataFrame, *key: str, **aggregates: str) -> DataFrame:
+    """One row per key of salted rows, reduced in each map task first, with the ``salts`` that occur."""
+    return rows.groupBy(*key).agg(*named(**aggregates, salts="collect_set(salt)"))
+
+
+def attach(rows: DataFrame, summaries: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """Join summaries back to their rows. Each is copied once per salt, so only crowded keys cost copies."""
+    return rows.join(summaries.withColumn("salt", F.explode("salts")).drop("salts"), [*key, "salt"], how).drop("salt")
+
+
+def join_crowded(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows in which one key may be crowded to a ``lookup`` table, which is computed now.
+
+    A lookup within the session's broadcast threshold is broadcast. Otherwise each key is split by ``spread_by``.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    lookup = write_and_reopen(lookup, folder)
+    if Folder(spark, folder.path).size() <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(lookup), list(key), how)
+    spread = salted(rows, spread_by)
+    return attach(spread, summarize(spread, *key).join(lookup, list(key)), *key, how=how)
