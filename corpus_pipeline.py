@@ -31,7 +31,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(touched, length).otherwise(F.col("rest.n_chars")))
-    return cleaned.where(~touched | F.col("text").rlike(r"\S")).select(F.inline(F.array(row)))
+    return cleaned.where(~touched | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

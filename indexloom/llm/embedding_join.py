@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.functions.columns import named
-from indexloom.llm.groups import Forest, attach, salted, summarize, with_component_ids, with_roots
+from indexloom.llm.groups import Forest, with_component_ids, with_roots
 from indexloom.llm.pieces import flat_values, ranges
 from indexloom.llm.rows import settle
 from indexloom.llm.workers import batch_function, map_batches
+from indexloom.operators.skew import attach, salted, summarize
 
 MIN_COSINE = 0.95
 GRID_AXES = 16

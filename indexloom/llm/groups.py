@@ -1,4 +1,4 @@
-"""Groups of equal or linked rows, any one of which may hold a large share of the table."""
+"""Groups of linked rows, any one of which may hold a large share of the table."""
 
 from __future__ import annotations
 
@@ -6,26 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.functions.columns import named
 from indexloom.operators.components import connected_components
-
-# The rows of one group are spread over up to this many join keys.
-SALTS = 256
-
-
-def salted(rows: DataFrame, *columns: str) -> DataFrame:
-    """Add the ``salt`` that ``summarize`` and ``attach`` need, from columns that vary within a group."""
-    return rows.withColumn("salt", F.expr(f"CAST(pmod(xxhash64({', '.join(columns)}, 'salt'), {SALTS}) AS INT)"))
-
-
-def summarize(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
-    """One row per key of salted rows, reduced in each map task first, with the ``salts`` that occur."""
-    return rows.groupBy(key).agg(*named(**aggregates, salts="collect_set(salt)"))
-
-
-def attach(rows: DataFrame, summaries: DataFrame, key: str) -> DataFrame:
-    """Join summaries back to their rows. Each is copied once per salt, so only large groups cost copies."""
-    return rows.join(summaries.withColumn("salt", F.explode("salts")).drop("salts"), [key, "salt"]).drop("salt")
+from indexloom.operators.skew import attach, salted, summarize
 
 
 def with_roots(nodes: DataFrame, links: DataFrame) -> DataFrame:

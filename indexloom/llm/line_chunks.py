@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from indexloom.functions.columns import named
-from indexloom.llm.groups import attach, salted, summarize
 from indexloom.llm.rows import ROW_KEY, keyed, settle, unkeyed
+from indexloom.operators.skew import attach, salted, summarize
 
 BOUNDARY_SPACING = 2
 MIN_LINES = 2

@@ -33,9 +33,10 @@ def with_fields(rows: DataFrame, result: Column, names: Sequence[str], keep: str
 
     The struct passes through a generator, so a later filter cannot make Spark compute it twice.
     """
-    longest = max(map(len, [*rows.select(keep).columns, *names]))
-    unused = {"_" * longest + name: name for name in names}
-    return rows.select(keep, F.inline(F.array(result)).alias(*unused)).drop(*names).withColumnsRenamed(unused)
+    unused = "_" * (1 + max(map(len, [*rows.columns, *rows.select(keep).columns, *names])))
+    drafts = {unused + name: name for name in names}
+    fields = F.inline(F.array(unused)).alias(*drafts)
+    return rows.withColumn(unused, result).select(keep, fields).drop(*names).withColumnsRenamed(drafts)
 
 
 def unkeyed(rows: DataFrame, **results: Column | str) -> DataFrame:

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from indexloom.functions.columns import named
-from indexloom.llm.groups import Forest, attach, salted, summarize, with_component_ids, with_roots
+from indexloom.llm.groups import Forest, with_component_ids, with_roots
 from indexloom.llm.rows import ROW_KEY, keyed, settle, whole_text
 from indexloom.llm.workers import batch_function, map_batches
+from indexloom.operators.skew import attach, salted, summarize
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -127,8 +128,8 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     return keyed(docs).select(*ROW_KEY, "row.doc_id", fingerprint(whole_text("row.text")).alias("node"))
 
 
-def _linked(nodes: DataFrame, radius: int, tile_rows: int) -> DataFrame:
-    """Distinct fingerprints with the ``root`` of their component."""
+def link_fingerprints(nodes: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Add to distinct 64-bit fingerprints in the column ``node`` the ``root`` that those of a component share."""
     nodes = settle(nodes)
     segments = _segment_count(nodes.count(), radius, tile_rows)
     pairs = _tile_pairs(settle(_tiles(nodes, segments, tile_rows)), segments, radius)
@@ -148,7 +149,7 @@ def simhash_components(
     id that links lead to, the row's own included. Repeated rows each get their result.
     """
     rows = salted(settle(_fingerprinted(docs, shingle_words)), *ROW_KEY)
-    nodes = with_component_ids(_linked(summarize(rows, "node", first_id="min(doc_id)"), radius, tile_rows))
+    nodes = with_component_ids(link_fingerprints(summarize(rows, "node", first_id="min(doc_id)"), radius, tile_rows))
     return attach(rows, nodes, "node").selectExpr("doc_id", "node AS fingerprint", "component_id")
 
 
@@ -157,5 +158,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, that with the smallest id, of each of the ``simhash_components``."""
     nodes = _fingerprinted(docs, shingle_words).groupBy("node").agg(*named(first="min(struct(id, digest))"))
-    firsts = _linked(nodes, radius, tile_rows).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
-    return keyed(docs).join(firsts, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("row.*")
+    firsts = link_fingerprints(nodes, radius, tile_rows).groupBy("root").agg(F.min("first").alias("first"))
+    return keyed(docs).join(firsts.select("first.*"), ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("row.*")

@@ -217,7 +217,13 @@ def fit_toxicity(
 
     witnesses = _kernel_rows(sentences, _witnesses(sentences, toxic, cues), kernel)
     disguises = _disguises(kernel, among_landmarks, len(cues))
-    examples = [(witnesses, 1, penalty), (disguises, 1, penalty * _EXAMPLES_PER_CUE)]
+    # A sentence that resembles no landmark is firmly clean, so that unfamiliar text is not suspect.
+    unfamiliar = np.zeros((1, len(kernel.landmarks)))
+    examples = [
+        (witnesses, 1, penalty),
+        (disguises, 1, penalty * _EXAMPLES_PER_CUE),
+        (unfamiliar, -1, penalty * _HARD_SENTENCES_PER_PASS),
+    ]
     for _ in range(_MINING_PASSES):
         hard = _highest(sentences.sums(word_weights), unused, _HARD_SENTENCES_PER_PASS)
         unused[hard] = False
