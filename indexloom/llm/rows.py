@@ -36,7 +36,7 @@ def with_fields(rows: DataFrame, result: Column, names: Sequence[str], keep: str
     unused = "_" * (1 + max(map(len, [*rows.columns, *rows.select(keep).columns, *names])))
     drafts = {unused + name: name for name in names}
     fields = F.inline(F.array(unused)).alias(*drafts)
-    return rows.withColumn(unused, result).select(keep, fields).drop(*names).withColumnsRenamed(drafts)
+    return rows.withColumn(unused, result).select(keep, fields).drop(unused, *names).withColumnsRenamed(drafts)
 
 
 def unkeyed(rows: DataFrame, **results: Column | str) -> DataFrame:

@@ -132,7 +132,7 @@ class TokenStore:
             "parquet.page.size": page_bytes,
             # A row is a whole document, so sizes must be checked far more often than every 100 rows.
             "parquet.page.size.row.check.min": 1,
-            "parquet.page.size.row.check.max": 100,
+            "parquet.page.size.row.check.max": 16,
             "parquet.enable.dictionary": "false",
             **ENCODINGS[encoding],
         }
