@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexloom.functions.columns import named
-from indexloom.llm.pieces import SPLIT_PATTERN, Pieces, cut_pieces, joined_bytes, places_in
+from indexloom.llm.pieces import PLAIN_WORD, SPLIT_PATTERN, Pieces, StringIndex, cut_pieces, joined_bytes
 from indexloom.llm.rows import ROW_KEY, keyed, settle, unkeyed, whole_text
 from indexloom.llm.workers import batch_function, map_batches
 
@@ -105,7 +105,7 @@ class _Splitter:
             return Pieces(texts, numbers[:-1], numbers).refine(self._matches(texts.to_pylist()))
         pieces = cut_pieces(texts)
         # Most pieces are plainly one word. Only the others go through the pattern.
-        others = ~pc.match_substring_regex(pieces.distinct, "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$").to_numpy(zero_copy_only=False)
+        others = ~pc.match_substring_regex(pieces.distinct, f"^{PLAIN_WORD}$").to_numpy(zero_copy_only=False)
         whole = pa.ListArray.from_arrays(np.arange(len(others) + 1, dtype=np.int32), pieces.distinct)
         parts = pa.concat_arrays([whole, self._matches(pieces.distinct.filter(others).to_pylist())])
         return pieces.refine(parts.take(np.where(others, len(others) + np.cumsum(others) - 1, np.arange(len(others)))))
@@ -136,9 +136,13 @@ class _FrequentWords:
         self._words = words.cast(pa.string())
         self._splitter = splitter
 
+    @cached_property
+    def _index(self) -> StringIndex:
+        return StringIndex(self._words)
+
     def _ranked(self, texts: pa.Array) -> tuple[Pieces, np.ndarray]:
         words = self._splitter.words(texts)
-        return words, places_in(self._words, words.distinct)[words.codes]
+        return words, self._index.find(words.distinct)[words.codes]
 
     def explode_others(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from indexloom.llm.pieces import Memo, cut_pieces, flat_values, owners, ranges
+from indexloom.llm.pieces import ODD_MULTIPLIER, Memo, cut_pieces, flat_values, owners, ranges
 from indexloom.llm.rows import ROW_KEY, keyed, settle, unkeyed, whole_text
 from indexloom.llm.workers import batch_function
 
@@ -38,7 +38,6 @@ _SPARE_MINIMA = 2
 
 # Scripts written without spaces count each character as a word.
 _WORD = regex.compile(r"(?V1)[[\p{L}\p{M}\p{N}]--[\p{Han}\p{Hira}\p{Kana}]]+|[\p{Han}\p{Hira}\p{Kana}]")
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _words(text: str) -> list[str]:
@@ -65,7 +64,7 @@ def _shingle_hashes(texts: pa.Array, width: int, word_hashes: Memo) -> tuple[np.
     hashes = np.zeros(max(len(padded) - width + 1, 0), np.uint64)
     for place in range(width):
         hashes += padded[place : place + len(hashes)]
-        hashes *= _ODD_MULTIPLIER
+        hashes *= ODD_MULTIPLIER
     counts = np.maximum(lengths - width + 1, lengths > 0)
     starts = offsets[:-1] + (width - 1) * np.arange(len(texts))
     return hashes[ranges(starts, starts + counts)], owners(np.append(0, np.cumsum(counts)))

@@ -13,6 +13,10 @@ import pyarrow.compute as pc
 # The split pattern of byte-level BPE. None of its matches spans two pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A piece that is plainly one match of that pattern: Latin letters, perhaps after a space.
+PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ɏ]+"
+
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 MEMO_BYTES = 32 << 20
 
 # Kinds of bytes. From _ALPHANUMERIC on, a byte starts a character that cannot be white space.
@@ -58,12 +62,48 @@ def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(stops - np.cumsum(lengths), lengths)
 
 
-def places_in(table: pa.Array, wanted: pa.Array) -> np.ndarray:
-    """Where each of the distinct ``wanted`` values stands in a larger ``table``; -1 if nowhere."""
-    found = pc.index_in(table, value_set=wanted)
-    places = np.full(len(wanted), -1, np.int32)
-    places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
-    return places
+def _digests(strings: pa.Array) -> np.ndarray:
+    """A hash of each string's length and of its first and last eight bytes, which is all there is to most words."""
+    data, offsets = joined_bytes(strings)
+    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+    lengths = np.diff(offsets).astype(np.uint64)
+    masks = ~np.uint64(0) >> (64 - 8 * lengths.clip(max=8))
+    first, last = eights[offsets[:-1]] & masks, eights[np.maximum(offsets[1:] - 8, offsets[:-1])] & masks
+    mixed = (first + lengths) * ODD_MULTIPLIER
+    return (mixed ^ mixed >> 32) * ODD_MULTIPLIER + last
+
+
+class StringIndex:
+    """Distinct strings that a whole batch can be looked up in, at a cost that hardly grows with their number."""
+
+    def __init__(self, strings: pa.Array):
+        self.strings = strings
+        digests = _digests(strings)
+        self._places = np.argsort(digests).astype(np.int32)
+        self._digests = digests[self._places]
+
+    def extend(self, strings: pa.Array) -> None:
+        more = StringIndex(strings)
+        slots = np.searchsorted(self._digests, more._digests)
+        self._digests = np.insert(self._digests, slots, more._digests)
+        self._places = np.insert(self._places, slots, len(self.strings) + more._places)
+        self.strings = pa.concat_arrays([self.strings, strings])
+
+    def find(self, wanted: pa.Array) -> np.ndarray:
+        """Where each of the distinct ``wanted`` strings stands; -1 if nowhere."""
+        places = np.full(len(wanted), -1, np.int32)
+        if not len(self.strings) or not len(wanted):
+            return places
+        asked = StringIndex(wanted)
+        slots = np.searchsorted(self._digests, asked._digests).clip(max=len(self.strings) - 1)
+        alike = self._digests[slots] == asked._digests
+        places[asked._places[alike]] = self._places[slots[alike]]
+        unequal = pc.not_equal(self.strings.take(pa.array(places, mask=places < 0)), wanted)
+        if len(mistaken := pc.indices_nonzero(unequal).to_numpy()):
+            found = pc.index_in(self.strings, value_set=wanted.take(mistaken))
+            places[mistaken] = -1
+            places[mistaken[found.drop_null().to_numpy()]] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        return places
 
 
 @dataclass(frozen=True)
@@ -114,17 +154,17 @@ class Memo:
     def __init__(self, function: Callable[[list[str]], pa.Array], max_bytes: int = MEMO_BYTES):
         self._function = function
         self._max_bytes = max_bytes
-        self._keys = pa.array([], pa.string())
+        self._keys = StringIndex(pa.array([], pa.string()))
         self._results = function([])
         self._idle_calls = np.zeros(0, np.int32)
 
     def __call__(self, distinct: pa.Array) -> pa.Array:
-        places = places_in(self._keys, distinct)
+        places = self._keys.find(distinct)
         new = distinct.filter(places < 0)
-        places[places < 0] = len(self._keys) + np.arange(len(new))
+        places[places < 0] = len(self._results) + np.arange(len(new))
         step = self._STRINGS_PER_CALL
         computed = [self._function(new[start : start + step].to_pylist()) for start in range(0, len(new), step)]
-        self._keys = pa.concat_arrays([self._keys, new])
+        self._keys.extend(new)
         self._results = pa.concat_arrays([self._results, *computed])
         self._idle_calls = np.pad(self._idle_calls + 1, (0, len(new)))
         self._idle_calls[places] = 0
@@ -133,9 +173,9 @@ class Memo:
         return results
 
     def _forget_excess(self) -> None:
-        size = self._keys.nbytes + self._results.nbytes
+        size = self._keys.strings.nbytes + self._results.nbytes
         if size > self._max_bytes:
-            room = int(0.75 * len(self._keys) * self._max_bytes / size)
+            room = int(0.75 * len(self._results) * self._max_bytes / size)
             recent = np.sort(np.argsort(self._idle_calls, kind="stable")[:room])
-            self._keys, self._results = self._keys.take(recent), self._results.take(recent)
+            self._keys, self._results = StringIndex(self._keys.strings.take(recent)), self._results.take(recent)
             self._idle_calls = self._idle_calls[recent]

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from indexloom.llm.pieces import owners, ranges
+from indexloom.llm.pieces import ODD_MULTIPLIER, owners, ranges
 
 MAX_SKIPPED = 2
 DECAY = 0.6
@@ -22,7 +22,6 @@ DECAY = 0.6
 DEGREE = 4
 
 _STEPS = [(second, third) for third in range(2, MAX_SKIPPED + 3) for second in range(1, third)]
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A word's number, a subsequence's hash and the number of skipped characters share one sortable integer.
 _SKIP_BITS, _HASH_BITS = 2, 40
@@ -37,7 +36,7 @@ def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     for second, third in _STEPS:
         first = np.flatnonzero(word_of[:-third] == word_of[third:])
         triples = characters[first] << 42 | characters[first + second] << 21 | characters[first + third]
-        hashes = (triples ^ triples >> 29) * _ODD_MULTIPLIER >> (64 - _HASH_BITS)
+        hashes = (triples ^ triples >> 29) * ODD_MULTIPLIER >> (64 - _HASH_BITS)
         keys.append((word_of[first] << _HASH_BITS | hashes) << _SKIP_BITS | third - 2)
     keys = np.sort(np.concatenate(keys)).astype(np.int64)
     entries = keys >> _SKIP_BITS

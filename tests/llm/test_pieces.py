@@ -6,7 +6,7 @@ import pyarrow as pa
 import regex
 from hypothesis import given, settings
 
-from indexloom.llm.pieces import SPLIT_PATTERN, Memo, cut_pieces
+from indexloom.llm.pieces import SPLIT_PATTERN, Memo, StringIndex, cut_pieces
 from tests.llm.support import TRICKY_TEXTS
 
 
@@ -19,6 +19,13 @@ def test_splitting_the_pieces_equals_splitting_the_texts(texts):
     assert by_text.to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
 
 
+def test_strings_that_differ_only_in_their_middle_are_told_apart():
+    strings = ["", "a", "a\x00", *(f"same start {number} same ending" for number in range(9))]
+    index = StringIndex(pa.array(strings[:6]))
+    index.extend(pa.array(strings[6:10]))
+    assert index.find(pa.array(strings[::-1])).tolist() == [-1, -1, *range(9, -1, -1)]
+
+
 def test_a_memo_keeps_what_is_used_often_and_forgets_the_rest():
     asked = []
 
