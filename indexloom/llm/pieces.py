@@ -20,13 +20,21 @@ ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 MEMO_BYTES = 32 << 20
 
 # Kinds of bytes. From _ALPHANUMERIC on, a byte starts a character that cannot be white space.
-_SPACE, _BREAK, _UNKNOWN, _ALPHANUMERIC, _PUNCTUATION, _WIDE = range(6)
+_SPACE, _BREAK, _UNKNOWN, _TRAIL, _ALPHANUMERIC, _PUNCTUATION, _LATIN_LEAD, _WIDE = range(8)
 _LEADS_OF_WIDE_SPACES = b"\xc2\xe1\xe2\xe3"
+# Every character that starts with one of these leads is a letter, but for the multiplication and division signs.
+_LATIN_LEADS, _TRAILS_OF_SIGNS = b"\xc3\xc4\xc5", b"\x97\xb7"
+
+_MAX_CLOSING_MARKS = 4
 
 
 def _kind(byte: int) -> int:
+    if byte in _LATIN_LEADS:
+        return _LATIN_LEAD
     if byte >= 0xC0:
         return _UNKNOWN if byte in _LEADS_OF_WIDE_SPACES else _WIDE
+    if byte >= 0x80:
+        return _UNKNOWN if byte in _TRAILS_OF_SIGNS else _TRAIL
     if chr(byte) in string.whitespace:
         return _SPACE if chr(byte) == " " else _BREAK
     if chr(byte) in string.punctuation:
@@ -127,7 +135,7 @@ class Pieces:
 
 
 def cut_pieces(texts: pa.Array) -> Pieces:
-    """Cut texts before the space that leads a word, around line breaks, and before a word's closing mark.
+    """Cut texts before the space that leads a word, around line breaks, and before a word's closing marks.
 
     No byte is dropped, and no run of letters or digits is divided.
     """
@@ -138,7 +146,11 @@ def cut_pieces(texts: pa.Array) -> Pieces:
     cuts = np.zeros(len(kinds), bool)
     cuts[:-1] = blank[:-1] & solid[1:]
     cuts[1:] |= (kinds[:-1] == _BREAK) & solid[1:]
-    cuts[1:-1] |= (kinds[:-2] == _ALPHANUMERIC) & (kinds[1:-1] == _PUNCTUATION) & blank[2:]
+    ends_letter, marks, closing = kinds == _ALPHANUMERIC, kinds == _PUNCTUATION, np.zeros(len(kinds), bool)
+    ends_letter[1:] |= (kinds[:-1] == _LATIN_LEAD) & (kinds[1:] == _TRAIL)
+    for _ in range(_MAX_CLOSING_MARKS):
+        closing[:-1] = marks[:-1] & (blank | closing)[1:]
+    cuts[1:] |= ends_letter[:-1] & closing[1:]
     cuts[offsets] = True
     starts = np.flatnonzero(cuts).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
@@ -149,7 +161,7 @@ def cut_pieces(texts: pa.Array) -> Pieces:
 class Memo:
     """A function over distinct strings that remembers its most recently used results, in Arrow form."""
 
-    _STRINGS_PER_CALL = 4096
+    _STRINGS_PER_CALL = 1024
 
     def __init__(self, function: Callable[[list[str]], pa.Array], max_bytes: int = MEMO_BYTES):
         self._function = function
@@ -162,8 +174,8 @@ class Memo:
         places = self._keys.find(distinct)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._results) + np.arange(len(new))
-        step = self._STRINGS_PER_CALL
-        computed = [self._function(new[start : start + step].to_pylist()) for start in range(0, len(new), step)]
+        strings, step = new.to_numpy(zero_copy_only=False).tolist(), self._STRINGS_PER_CALL
+        computed = [self._function(strings[start : start + step]) for start in range(0, len(new), step)]
         self._keys.extend(new)
         self._results = pa.concat_arrays([self._results, *computed])
         self._idle_calls = np.pad(self._idle_calls + 1, (0, len(new)))

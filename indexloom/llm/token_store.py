@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from indexloom.functions.columns import named
-from indexloom.llm.pieces import Memo, cut_pieces, flat_values
+from indexloom.llm.pieces import PLAIN_WORD, Memo, cut_pieces, flat_values
 from indexloom.llm.rows import whole_text
 from indexloom.llm.workers import map_batches
 
@@ -38,6 +39,10 @@ ENCODINGS = {
 _DOCUMENTS = "doc_id BIGINT, shard INT, offset BIGINT, n_tokens BIGINT, ids ARRAY<INT>"
 _SHARDS = "shard INT, shard_start BIGINT, shard_tokens BIGINT, shard_documents BIGINT"
 
+# A byte-level model writes the bytes that print as themselves, and the others in turn from U+0100 on.
+_UNPRINTED = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = [256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)]
+
 
 def _encodes_words_alone(settings: dict) -> bool:
     """Whether a tokenizer gives a text the ids of its pieces, one after the other."""
@@ -70,9 +75,20 @@ class _ShardEncoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
+    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
+        """A plain word needs no splitting, so it goes straight to the tokenizer's model, at half the cost."""
+        is_plain, merge = re.compile(PLAIN_WORD).fullmatch, self._tokenizer.model.tokenize
+        ids = [
+            [token.id for token in merge(piece.encode().decode("latin-1").translate(_BYTE_SYMBOLS))]
+            if is_plain(piece)
+            else self._tokenizer.encode(piece, add_special_tokens=False).ids
+            for piece in pieces
+        ]
+        return pa.array(ids, pa.list_(pa.int32()))
+
     @cached_property
     def _encode_distinct(self) -> Memo:
-        return Memo(self._encode_each)
+        return Memo(self._encode_pieces)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         """Encode word by word where that is exact. An added token may span words, so its texts go whole."""

@@ -28,7 +28,7 @@ ODD_TEXTS = [
 ]
 
 # Characters at which splitting rules differ.
-TRICKY_TEXTS = st.lists(st.text("ab Zs'tl1.,\n\t\r\x0b\x1c\x85\u00a0\u2003é漢’€ ", max_size=24), max_size=6)
+TRICKY_TEXTS = st.lists(st.text("ab Zs'tl1.,\n\t\r\x0b\x1c\x85\u00a0\u2003é×漢’€ ", max_size=24), max_size=6)
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
