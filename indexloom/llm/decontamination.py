@@ -12,6 +12,7 @@ always becomes a candidate, which is then verified on the words themselves.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from indexloom.llm.pieces import ODD_MULTIPLIER, Memo, cut_pieces, flat_values, owners, ranges
+from indexloom.llm.pieces import ODD_MULTIPLIER, PLAIN_WORD, Memo, cut_pieces, flat_values, owners, ranges
 from indexloom.llm.rows import ROW_KEY, keyed, settle, unkeyed, whole_text
 from indexloom.llm.workers import batch_function
 
@@ -38,10 +39,11 @@ _SPARE_MINIMA = 2
 
 # Scripts written without spaces count each character as a word.
 _WORD = regex.compile(r"(?V1)[[\p{L}\p{M}\p{N}]--[\p{Han}\p{Hira}\p{Kana}]]+|[\p{Han}\p{Hira}\p{Kana}]")
+_PLAIN_WORD = re.compile(PLAIN_WORD)
 
 
 def _words(text: str) -> list[str]:
-    return _WORD.findall(text.casefold())
+    return [text.lstrip().casefold()] if _PLAIN_WORD.fullmatch(text) else _WORD.findall(text.casefold())
 
 
 def _word_hashes(pieces: list[str]) -> pa.Array:
