@@ -2,7 +2,8 @@
 
 Corrections arrive weeks late and must still count, so no watermark could ever release state. The
 state therefore lives in keyed tables, not in executor memory. Each batch is reduced and merged
-into them in a way that gives the same result when the batch is replayed after a failure.
+into them in a way that gives the same result when the batch is replayed after a failure. It only
+probes the stored rows of its own keys, and writes just those that change.
 
 Each ``start_*`` function returns the running query. It works off the waiting input and stops,
 unless a ``trigger`` such as ``{"processingTime": "5 minutes"}`` is given.

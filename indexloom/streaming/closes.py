@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from indexloom.operators.keyed import latest_per_key
+from indexloom.functions.columns import named
+from indexloom.operators.calendar import distinct_dates
+from indexloom.operators.keyed import probe
 from indexloom.operators.quotes import BAR_KEY, DELIVERY_ORDER, latest_closes, usable_quotes, with_price
 from indexloom.operators.returns import BY_TICKER
 from indexloom.schemas import TableSpec
+from indexloom.storage.scratch import staged
+from indexloom.storage.table import KeyedTable
 from indexloom.storage.warehouse import Warehouse
 from indexloom.streaming.batches import Trigger, start_merging
 
@@ -33,6 +38,9 @@ CLOSES = TableSpec(
 # A table has one writer, so the alert stream keeps closes of its own.
 ALERT_CLOSES = replace(CLOSES, name="alert_closes")
 
+# Each ticker's dates with a positive close. They say where its neighbouring closes are, however old.
+PRICED_DATES = TableSpec("priced_dates", {"ticker": "STRING", "dates": "ARRAY<DATE>"}, key=("ticker",))
+
 PRICE_ALERTS = TableSpec(
     "price_alerts",
     {
@@ -44,16 +52,24 @@ PRICE_ALERTS = TableSpec(
         "price_move": "DOUBLE",
     },
     key=BAR_KEY,
+    partition_by="trade_date",
 )
 
 
-def _newer_delivery(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return latest_per_key(stored.unionByName(incoming), BAR_KEY, DELIVERY_ORDER)
+def _amend_with_newer(table: KeyedTable, incoming: DataFrame, dates: list[date]) -> None:
+    delivery = f"struct({', '.join(DELIVERY_ORDER)})"
+    stored = probe(table.read(dates), incoming, BAR_KEY).selectExpr(*BAR_KEY, f"{delivery} AS stored")
+    table.amend(incoming.join(stored, list(BAR_KEY), "left").where(f"stored IS NULL OR {delivery} > stored"))
 
 
-def merge_closes(warehouse: Warehouse, quotes: DataFrame, spec: TableSpec = CLOSES) -> None:
+def merge_closes(warehouse: Warehouse, quotes: DataFrame) -> None:
     """Merge a batch of deliveries. An older delivery never replaces a newer one."""
-    warehouse.table(spec).merge(with_price(latest_closes(quotes)), _newer_delivery)
+    table, closes = warehouse.table(CLOSES), with_price(latest_closes(quotes))
+    if table.is_blank():
+        table.amend(closes)
+        return
+    with staged(closes) as incoming:
+        _amend_with_newer(table, incoming, distinct_dates(incoming))
 
 
 def start_quote_ingest(warehouse: Warehouse, quotes: DataFrame, trigger: Trigger = None) -> StreamingQuery:
@@ -78,16 +94,56 @@ def price_alerts(closes: DataFrame, threshold: float = ALERT_MOVE) -> DataFrame:
     )
 
 
+def _timelines(touched: DataFrame, priced_dates: DataFrame) -> DataFrame:
+    """For the tickers of the ``touched`` closes: their priced ``dates`` now, and those whose alert is ``due``.
+
+    An alert is due on a touched date and on the next priced one. Each comes with the priced date before it.
+    """
+    stored = priced_dates.selectExpr("ticker", "explode(dates) AS trade_date", "false AS touched", "true AS priced")
+    before = f"IGNORE NULLS OVER ({BY_TICKER})"
+    return (
+        stored.union(touched.selectExpr(*BAR_KEY, "true", "close_price > 0"))
+        .repartition("ticker")
+        .groupBy(*BAR_KEY)
+        .agg(*named(touched="bool_or(touched)", priced="bool_and(priced)"))
+        .selectExpr(
+            "*",
+            f"touched OR lag(touched) {before} AS is_due",
+            f"lag(IF(priced, trade_date, NULL)) {before} AS previous_date",
+        )
+        .groupBy("ticker")
+        .agg(
+            *named(
+                dates="sort_array(collect_list(trade_date) FILTER (WHERE priced))",
+                due="collect_list(struct(trade_date, previous_date)) FILTER (WHERE is_due)",
+            )
+        )
+    )
+
+
+def _renew_alerts(warehouse: Warehouse, due: DataFrame, threshold: float) -> None:
+    """Derive the alerts of the ``due`` tickers and dates afresh, from just the closes that they compare."""
+    alerts = warehouse.table(PRICE_ALERTS)
+    dates, previous_dates = due.selectExpr("collect_set(trade_date)", "collect_set(previous_date)").first()
+    compared = due.selectExpr("ticker", "explode(array(trade_date, previous_date)) AS trade_date")
+    closes = probe(warehouse.table(ALERT_CLOSES).read(dates + previous_dates), compared, BAR_KEY)
+    standing = alerts.read(dates).join(due, list(BAR_KEY), "left_anti")
+    alerts.replace_dates(standing.unionByName(probe(price_alerts(closes, threshold), due, BAR_KEY)), dates)
+
+
 def merge_alerts(warehouse: Warehouse, quotes: DataFrame, threshold: float = ALERT_MOVE) -> None:
-    """Merge a batch, and derive the alerts of its tickers afresh, which withdraws undone ones."""
-    closes, alerts = warehouse.table(ALERT_CLOSES), warehouse.table(PRICE_ALERTS)
-    merge_closes(warehouse, quotes, ALERT_CLOSES)
-    if alerts.is_blank():
-        alerts.overwrite(price_alerts(closes.read(), threshold))
-        return
-    touched = quotes.select("ticker").distinct()
-    renewed = price_alerts(closes.read().join(touched, "ticker", "left_semi"), threshold)
-    alerts.overwrite(alerts.read().join(touched, "ticker", "left_anti").unionByName(renewed))
+    """Merge a batch, raise its alerts, and withdraw those that it undoes.
+
+    Every step starts from the batch's keys and the stored closes, so a replay completes an interrupted batch.
+    """
+    closes, priced_dates = warehouse.table(ALERT_CLOSES), warehouse.table(PRICED_DATES)
+    with staged(with_price(latest_closes(quotes))) as incoming:
+        dates = distinct_dates(incoming)
+        _amend_with_newer(closes, incoming, dates)
+        touched = probe(closes.read(dates), incoming, BAR_KEY)
+        with staged(_timelines(touched, probe(priced_dates.read(), incoming, ["ticker"]))) as timelines:
+            priced_dates.amend(timelines)
+            _renew_alerts(warehouse, timelines.selectExpr("ticker", "inline(due)"), threshold)
 
 
 def start_price_alerts(

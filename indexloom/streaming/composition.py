@@ -1,19 +1,25 @@
 """Members and their daily changes, kept current while panel rows arrive in any order.
 
 Each panel row arrives once and is never restated here. A row that is outside its date's top can
-therefore never return, and the current leaders are all the state that is needed.
+therefore never return, and the streamed leaders are all the state that is needed.
 """
 
 from __future__ import annotations
 
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from indexloom.defaults import INDEX_SIZE
+from indexloom.functions.dates import on_dates
+from indexloom.operators.calendar import distinct_dates
+from indexloom.operators.keyed import upsert, upsert_in_one_pass
 from indexloom.operators.membership import composition_changes, daily_composition
 from indexloom.operators.ranking import top_members, top_rows
 from indexloom.schemas import TableSpec
-from indexloom.session import run_together
+from indexloom.storage.scratch import staged
 from indexloom.storage.warehouse import Warehouse
 from indexloom.streaming.batches import Trigger, start_merging
 
@@ -22,21 +28,35 @@ LEADERS = TableSpec(
 )
 
 
+def _store_members(warehouse: Warehouse, dates: list[date], size: int) -> None:
+    """Rank the streamed leaders of some dates with the stored panel's. A stored member in neither has no cap."""
+    touched = on_dates("trade_date", dates)
+    stored = warehouse.daily_composition.read().where(touched)
+    contenders = stored.selectExpr(*LEADERS.key, "double(NULL) AS market_cap")
+    for rows in (top_members(warehouse.market_data.read(dates), size), warehouse.table(LEADERS).read().where(touched)):
+        contenders = upsert_in_one_pass(contenders, rows, LEADERS.key)
+    warehouse.daily_composition.replace_dates(daily_composition(top_rows(contenders, size), size), dates)
+
+
+def _store_changes(warehouse: Warehouse, dates: list[date]) -> None:
+    """Compare some dates with the stored dates before and after them."""
+    composition = warehouse.daily_composition.read()
+    steps = [step for step in pairwise(distinct_dates(composition)) if not set(step).isdisjoint(dates)]
+    compared = composition.where(on_dates("trade_date", {day for step in steps for day in step}))
+    warehouse.composition_changes.replace_dates(composition_changes(compared), [later for _, later in steps])
+
+
 def merge_panel_rows(warehouse: Warehouse, rows: DataFrame, size: int = INDEX_SIZE) -> None:
-    """Let a batch compete with the stored leaders. A displaced member leaves no trace.
+    """Let a batch compete with the members of its dates. A displaced member leaves no trace.
 
-    The changes are derived from all leaders again. That corrects the touched dates and their
-    successors, and costs the same however large the market is.
+    Only those dates, and the changes of the dates after them, are replaced. All else that is stored stays.
     """
-    table = warehouse.table(LEADERS)
-    contenders = table.read().unionByName(top_members(rows, size).select(*LEADERS.columns))
-    table.overwrite(top_rows(contenders.distinct(), size))
-    leaders = table.read()
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.daily_composition.overwrite(daily_composition(leaders, size)),
-        lambda: warehouse.composition_changes.overwrite(composition_changes(leaders)),
-    )
+    leaders = warehouse.table(LEADERS)
+    with staged(top_members(rows, size).select(*LEADERS.columns)) as incoming:
+        dates = distinct_dates(incoming)
+        leaders.replace_dates(top_rows(upsert(leaders.read(), incoming, LEADERS.key), size), dates)
+    _store_members(warehouse, dates, size)
+    _store_changes(warehouse, dates)
 
 
 def start_composition_changes(

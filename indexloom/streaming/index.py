@@ -12,7 +12,7 @@ from indexloom.defaults import INDEX_SIZE
 from indexloom.functions.dates import on_dates
 from indexloom.operators.calendar import distinct_dates
 from indexloom.operators.index import index_levels, with_returns
-from indexloom.operators.keyed import latest_per_key
+from indexloom.operators.keyed import latest_per_key, probe
 from indexloom.operators.ranking import top_members
 from indexloom.schemas import MARKET_DATA, TableSpec
 from indexloom.session import run_together
@@ -37,14 +37,10 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """
     applied = warehouse.table(APPLIED_UPDATES)
     with staged(latest_per_key(updates, MARKET_DATA.key, ["update_id"])) as latest:
-        dates = distinct_dates(latest)
-        known = applied.read(dates).withColumnRenamed("update_id", "applied_id")
-        fresh = latest.join(known, list(MARKET_DATA.key), "left").where("applied_id IS NULL OR update_id >= applied_id")
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.market_data.upsert(fresh, dates=dates),
-            lambda: applied.upsert(fresh, dates=dates),
-        )
+        known = probe(applied.read(distinct_dates(latest)), latest, MARKET_DATA.key)
+        versions = latest.join(known.withColumnRenamed("update_id", "applied_id"), list(MARKET_DATA.key), "left")
+        fresh = versions.where("applied_id IS NULL OR update_id >= applied_id")
+        run_together(warehouse.spark, lambda: warehouse.market_data.amend(fresh), lambda: applied.amend(fresh))
 
 
 def _current_levels(warehouse: Warehouse, changed: Sequence[date] | None, size: int) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from indexloom.defaults import INDEX_SIZE
 from indexloom.functions.columns import named
+from indexloom.operators.keyed import probe
 from indexloom.operators.quotes import usable_quotes
 from indexloom.operators.ranking import largest_companies
 from indexloom.schemas import TableSpec
 from indexloom.sources.snapshots import parse_snapshots
+from indexloom.storage.scratch import staged
 from indexloom.storage.warehouse import Warehouse
 from indexloom.streaming.batches import Trigger, start_merging
 
@@ -41,17 +43,16 @@ def company_news(quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
     return priced.unionByName(counted, allowMissingColumns=True)
 
 
+def _latest(news: DataFrame) -> DataFrame:
+    return news.groupBy("ticker").agg(*named(quote="max(quote)", lookup="max(lookup)"))
+
+
 def merge_company_news(warehouse: Warehouse, news: DataFrame, size: int = INDEX_SIZE) -> None:
     """Keep each ticker's latest quote and share count, whichever came first, and rank the caps."""
     caps = warehouse.table(LIVE_CAPS)
-    caps.overwrite(
-        caps.read()
-        .drop("market_cap")
-        .unionByName(news)
-        .groupBy("ticker")
-        .agg(*named(quote="max(quote)", lookup="max(lookup)"))
-        .selectExpr("*", "quote.close_price * lookup.shares AS market_cap")
-    )
+    with staged(_latest(news)) as incoming:
+        merged = _latest(probe(caps.read(), incoming, ["ticker"]).drop("market_cap").unionByName(incoming))
+        caps.amend(merged.selectExpr("*", "quote.close_price * lookup.shares AS market_cap"))
     warehouse.table(LIVE_MEMBERS).overwrite(largest_companies(caps.read().where("market_cap IS NOT NULL"), size))
 
 
