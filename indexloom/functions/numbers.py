@@ -55,9 +55,9 @@ def exact_mean(value: str, places: int | None = None) -> Column:
     which tasks add it up. Decimal addition gives one answer under any partitioning. An absurd
     value that no decimal holds gives the floating-point mean instead of an error.
     """
-    mean = f"avg(try_cast({value} AS DECIMAL(34, 14)))"
-    exact = mean if places is None else f"round({mean}, {places})"
-    return F.expr(f"IF(max(abs({value})) < 1e20, double({exact}), avg({value}))")
+    means = (f"avg(try_cast({value} AS DECIMAL(34, 14)))", f"avg({value})")
+    exact, floating = (mean if places is None else f"round({mean}, {places})" for mean in means)
+    return F.expr(f"IF(max(abs({value})) < 1e20, double({exact}), {floating})")
 
 
 def percent_change(value: str, base: str) -> Column:

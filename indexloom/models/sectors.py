@@ -1,28 +1,32 @@
-"""Sectors learned from business descriptions, for companies whose lookup states none."""
+"""Sectors learned from business descriptions, for companies whose lookup states none.
+
+The model is naive Bayes, kept as a table of words and applied by a join, so it has no limit on words or
+sectors. Each sector's word frequencies are mixed equally with those of all descriptions (Jelinek and
+Mercer, 1980). Unlike adding one to every count, that does not work against small sectors.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indexloom.functions.columns import named
 from indexloom.operators.keyed import latest_per_key
+from indexloom.operators.skew import join_crowded
 from indexloom.sources.snapshots import parse_snapshots
 from indexloom.storage.scratch import materialize
 
 # Every fifth labelled lookup is held out, so that the accuracy can be measured.
 HOLD_OUT_EVERY = 5
 
-# The model has a weight for each sector and word, and these limits bound its size.
-VOCABULARY_SIZE = 20_000
-MAX_SECTORS = 500
+# Added to a word's overall count, so that one seen once or twice, mostly a company's name, says little.
+_DOUBT = 5
 
-# Words in fewer descriptions than this share are mostly company names, which say nothing.
-_MIN_WORD_SHARE = 0.01
+# Scores are summed in whole millionths, so that the order of addition cannot decide a tie.
+_UNITS = 1_000_000
 
 # Upper case also folds letters such as the sharp s, whose capital is two letters.
-_WORDS = r"regexp_extract_all(upper(description), r'[\p{L}\p{N}]+', 0)"
+_WORDS = r"array_distinct(regexp_extract_all(upper(description), r'[\p{L}\p{N}]+', 0))"
 
 
 def described_companies(snapshots: DataFrame) -> DataFrame:
@@ -36,33 +40,40 @@ def described_companies(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _sectors_by_frequency(training: DataFrame) -> list[str]:
-    counts = training.groupBy("known_sector").count().orderBy(F.desc("count"), "known_sector")
-    sectors = [row.known_sector for row in counts.limit(MAX_SECTORS + 1).collect()]
-    if len(sectors) > MAX_SECTORS:
-        raise ValueError(f"The lookups name more than {MAX_SECTORS} sectors")
-    return sectors
-
-
-def _predict(companies: DataFrame) -> DataFrame:
-    training = companies.where("fold = 'train'")
-    sectors = _sectors_by_frequency(training)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=_MIN_WORD_SHARE)
-    words = counter.fit(training)
-    if not words.vocabulary:
-        return companies.withColumn("predicted_sector", F.lit(sectors[0] if sectors else None).cast("string"))
-
-    labels = StringIndexerModel.from_labels(sectors, inputCol="known_sector", outputCol="label")
-    model = NaiveBayes().fit(labels.transform(words.transform(training)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=sectors)
-    return names.transform(model.transform(words.transform(companies)))
+def _best_sectors(companies: DataFrame, training: DataFrame, sectors: DataFrame) -> DataFrame:
+    """The likeliest of the sectors that share a word with each company."""
+    all_words = sectors.selectExpr("coalesce(sum(words), 0)").first()[0]
+    counts = training.selectExpr("sector", "explode(words) AS word").groupBy("word", "sector").count()
+    gain = f"bigint({_UNITS} * ln(1 + it.share * {all_words} / (uses + {_DOUBT})))"
+    weights = (
+        join_crowded(counts, sectors, ["sector"], "word")
+        .groupBy("word")
+        .agg(*named(uses="sum(count)", shares="collect_list(struct(sector, companies, count / words AS share))"))
+        .selectExpr("word", f"transform(shares, it -> struct(it.sector, it.companies, {gain} AS gain)) AS gains")
+    )
+    return (
+        join_crowded(companies.selectExpr("ticker", "explode(words) AS word"), weights, ["word"], "ticker")
+        .selectExpr("ticker", "inline(gains)")
+        .groupBy("ticker", "sector")
+        .agg(*named(score=f"sum(gain) / {_UNITS} + ln(max(companies))"))
+        .groupBy("ticker")
+        .agg(*named(predicted_sector="min(struct(-score, sector)).sector"))
+    )
 
 
 def impute_sectors(snapshots: DataFrame) -> DataFrame:
-    """A ``predicted_sector`` for every described company, by naive Bayes over the whole description.
+    """A ``predicted_sector`` for every described company, from all the words of its description.
 
-    Only the 'train' fold is learned from. If its descriptions have no common word, the commonest
-    sector is predicted; without any such row the prediction is null.
+    Only the 'train' fold is learned from. A description without any word of that fold gets the commonest
+    sector. Without any such row the prediction is null.
     """
-    companies = described_companies(snapshots).selectExpr("ticker", "fold", "known_sector", f"{_WORDS} AS words")
-    return _predict(materialize(companies)).select("ticker", "fold", "known_sector", "predicted_sector")
+    described = described_companies(snapshots)
+    companies = materialize(described.selectExpr("ticker", "fold", "known_sector", f"{_WORDS} AS words"))
+    training = companies.where("fold = 'train'").selectExpr("known_sector AS sector", "words")
+    sectors = materialize(training.groupBy("sector").agg(*named(companies="count(*)", words="sum(size(words))")))
+    commonest = sectors.selectExpr("min(struct(-companies, sector)).sector").first()[0]
+    return (
+        companies.drop("words")
+        .join(_best_sectors(companies, training, sectors), "ticker", "left")
+        .withColumn("predicted_sector", F.coalesce("predicted_sector", F.lit(commonest)))
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from indexloom.functions.columns import named
 from indexloom.models.matrix import array_column, limited, map_return_blocks, price_histories, ship_with_tasks
-from indexloom.operators.skew import as_lookup
+from indexloom.operators.skew import attach, join_crowded, salted, summarize
 from indexloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -95,22 +95,22 @@ def _hashed_vectors(panel: DataFrame, min_similarity: float, min_returns: int, s
 def _copies(hashed: DataFrame) -> DataFrame:
     """The tickers that share their vector with another, each with the first of them as ``original``."""
     same_vector = ["digest", "fingerprint"]
-    groups = hashed.groupBy(*same_vector).agg(*named(original="min(ticker)", size="count(*)")).where("size > 1")
-    return materialize(hashed.join(as_lookup(groups), same_vector).select("ticker", "original"))
+    spread = salted(hashed, "ticker")
+    groups = summarize(spread, *same_vector, original="min(ticker)", size="count(*)").where("size > 1")
+    return materialize(attach(spread, groups, *same_vector).select("ticker", "original"))
 
 
 def _with_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     """Let every copy inherit the pairs of its original, and pair it with its fellow copies."""
     with_itself = copies.where("ticker = original").selectExpr("ticker", "ticker", "1D")
-    first = (
-        pairs.union(with_itself)
-        .join(copies.selectExpr("original AS ticker_a", "ticker AS copy"), "ticker_a", "left")
-        .selectExpr("coalesce(copy, ticker_a) AS one", "ticker_a = ticker_b AS same_group", "ticker_b", "similarity")
-    )
+    pairs = materialize(pairs.union(with_itself).selectExpr("*", "ticker_a = ticker_b AS same_group"))
+    members = copies.selectExpr("original AS ticker_a", "ticker AS one")
+    alone = pairs.join(copies.selectExpr("ticker AS ticker_a"), "ticker_a", "left_anti")
+    first = join_crowded(members, pairs, ["ticker_a"], "one").unionByName(alone.selectExpr("*", "ticker_a AS one"))
     # The second join multiplies the rows, so they are spread out although they are still few.
+    first = first.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "one")
     return (
-        first.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "one")
-        .join(copies.selectExpr("original AS ticker_b", "ticker AS copy"), "ticker_b", "left")
+        join_crowded(first, copies.selectExpr("original AS ticker_b", "ticker AS copy"), ["ticker_b"], "one", "left")
         .selectExpr("*", "coalesce(copy, ticker_b) AS other")
         .where("NOT same_group OR one < other")
         .selectExpr("least(one, other) AS ticker_a", "greatest(one, other) AS ticker_b", "similarity")

@@ -23,9 +23,11 @@ JUMP_SIZE = 0.25
 
 # Added before taking logs, so that a month without any move stays finite.
 _FLOOR = 0.001
-_MIN_EXAMPLES = 10
 _REGULARISATION = 0.001
 
+# The exponential of anything larger would overflow.
+_LARGEST_LOG = 700
+
 
 def monthly_volatility(panel: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Each ticker and ``month`` with enough returns: its ``volatility``, and its ``calm`` one."""
@@ -42,7 +44,7 @@ def volatility_forecast(panel: DataFrame, month: date, min_returns: int = MIN_RE
     """The forecast for ``month`` of every ticker with a volatility in the month before.
 
     It is learned only from earlier months. ``actual_volatility`` is what then happened, if known.
-    With too little history to learn from, the forecast is the ticker's own long-run calm volatility.
+    Without a single example to learn from, the forecast is the ticker's own long-run calm volatility.
     """
     target = f"DATE '{month.replace(day=1)}'"
     by_month = "OVER (PARTITION BY ticker ORDER BY month)"
@@ -61,10 +63,10 @@ def volatility_forecast(panel: DataFrame, month: date, min_returns: int = MIN_RE
     last_month = f"add_months({target}, -1)"
     training = history.where(f"month < {last_month} AND next_calm IS NOT NULL")
     latest, forecast = history.where(f"month = {last_month}"), "long_run"
-    if training.count() >= _MIN_EXAMPLES:
+    if not training.isEmpty():
         examples = training.selectExpr("features", f"ln(next_calm + {_FLOOR}D) AS label")
         model = LinearRegression(solver="normal", regParam=_REGULARISATION).fit(examples)
-        latest, forecast = model.transform(latest), f"greatest(exp(least(prediction, 0D)) - {_FLOOR}D, 0D)"
+        latest, forecast = model.transform(latest), f"greatest(exp(least(prediction, {_LARGEST_LOG}D)) - {_FLOOR}D, 0D)"
     return latest.selectExpr(
         "ticker",
         "volatility AS previous_volatility",

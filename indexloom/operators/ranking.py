@@ -14,6 +14,7 @@ from indexloom.defaults import INDEX_SIZE
 from indexloom.functions.columns import named
 from indexloom.operators.calendar import join_by_date
 from indexloom.operators.keyed import narrow_to_tickers
+from indexloom.operators.skew import join_crowded
 from indexloom.storage.scratch import materialize
 
 _CAP_ORDER = "market_cap DESC NULLS LAST, ticker"
@@ -61,8 +62,8 @@ def top_members(panel: DataFrame, size: int = INDEX_SIZE, per: Sequence[str] = (
     """
     within = ["trade_date", *per]
     cutoffs = _bands(panel, within).where(f"rows_above < {size}").groupBy(*within).agg(*named(cutoff="min(band)"))
-    # One row per date is always small. The number of parts is not known, so then Spark checks the size.
-    rows = panel.join(materialize(cutoffs), within) if per else join_by_date(panel, cutoffs)
+    # One row per date is always small. The number of parts is not known, so then the size is checked.
+    rows = join_crowded(panel, cutoffs, within, "ticker") if per else join_by_date(panel, cutoffs)
     return top_rows(rows.where(f"{_BAND} >= cutoff").drop("cutoff"), size, within)
 
 
@@ -79,10 +80,10 @@ def ranks_of(panel: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     banded = panel.selectExpr("trade_date", "ticker", "market_cap", f"{_BAND} AS band")
     found = narrow_to_tickers(banded, wanted).join(wanted, ["trade_date", "ticker"], "left_semi")
-    chosen = materialize(found.join(_bands(panel, ["trade_date"]), ["trade_date", "band"]))
+    chosen = found.join(_bands(panel, ["trade_date"]), ["trade_date", "band"])
     rivals = banded.withColumnsRenamed({"ticker": "rival", "market_cap": "rival_cap"})
     return (
-        rivals.join(chosen, ["trade_date", "band"])
+        join_crowded(rivals, chosen, ["trade_date", "band"], "rival")
         .where("IF(rival_cap <=> market_cap, rival <= ticker, market_cap IS NULL OR rival_cap > market_cap)")
         .groupBy("trade_date", "ticker", "market_cap")
         .agg(*named(cap_rank="max(rows_above) + count(*)"))

@@ -233,3 +233,23 @@ def test_sectors_are_learned_from_whole_training_texts_in_any_case(spark):
     ]
     assert signs[3] in ("Energy", "Finance")
     assert rows_of(impute_sectors(lookups.where("fetch_id = 5"))) == [("HELD", "test", "Secret", None)]
+
+
+@pytest.mark.parametrize("sizes", [[15] * 120, [5] * 501, [4960, 40]], ids=["120", "501", "rare"])
+def test_any_number_of_sectors_is_learned_however_small_they_are(spark, sizes):
+    # The descriptions are made up for the test.
+    sectors = [f"S{sector}" for sector, size in enumerate(sizes) for _ in range(size)]
+    texts = [f"Firm{n} is a company that sells {sector}ware and {sector}kits" for n, sector in enumerate(sectors)]
+    lookups = [
+        (number, f"T{number}", day(1), moment(1), json.dumps({"sector": sector, "longBusinessSummary": texts[number]}))
+        for number, sector in enumerate(sectors)
+    ]
+    result = impute_sectors(frame(spark, COMPANY_SNAPSHOTS, lookups)).toPandas()
+    assert len(result) == len(sectors) and (result.known_sector == result.predicted_sector).all()
+
+
+def test_volatility_is_learned_from_a_single_example(spark):
+    swings = {4: 1.01, 5: 1.05}
+    panel = [("A", day(number), swings[day(number).month] ** (number % 2), 1.0) for number in range(92, 153)]
+    ((_, in_may, _, forecast),) = rows_of(volatility_forecast(frame(spark, MARKET_DATA, panel), JUNE))
+    assert forecast == pytest.approx(in_may)
