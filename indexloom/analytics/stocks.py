@@ -1,19 +1,18 @@
-"""Return and risk of every single stock. Each of these shuffles the panel once, by ticker."""
+"""Return and risk of every single stock. None of these shuffles the panel more than once, by ticker."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from indexloom.analytics.variants import equal_weight_returns
+from indexloom.analytics.variants import compounded_mean_returns, equal_weight_returns
 from indexloom.defaults import WINDOW_DAYS
 from indexloom.functions.columns import named
 from indexloom.operators.calendar import join_by_date, trading_calendar
-from indexloom.operators.returns import BY_TICKER, daily_returns, priced_days
+from indexloom.operators.returns import BY_TICKER, daily_returns, holding_returns, priced_days
+from indexloom.storage.scratch import materialize
 
 MIN_PAIRED_DAYS = 20
 
-_ROUNDING_ERROR = 2**-51
-
 
 def ticker_performance(panel: DataFrame) -> DataFrame:
     """Each stock's total and mean return, volatility, best and worst day and deepest drawdown."""
@@ -42,30 +41,14 @@ def ticker_performance(panel: DataFrame) -> DataFrame:
 
 
 def rolling_volatility(panel: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """The count, mean and population standard deviation of each stock's trailing returns.
-
-    Spark aggregates a sliding frame afresh for every row, and two plain sums cost a third of what
-    ``stddev_pop`` does there. A variance within the sums' rounding error is taken as 0.
-    """
+    """The count, mean and population standard deviation of each stock's trailing returns."""
     trailing = f"OVER ({BY_TICKER} RANGE {window_days} PRECEDING)"
-    variance = "(mean_square - mean_return * mean_return)"
-    return (
-        daily_returns(panel)
-        .selectExpr(
-            "ticker",
-            "trade_date",
-            f"count(*) {trailing} AS return_count",
-            f"sum(price_return) {trailing} AS total",
-            f"sum(price_return * price_return) {trailing} AS squares",
-        )
-        .selectExpr("*", "total / return_count AS mean_return", "squares / return_count AS mean_square")
-        .selectExpr(
-            "ticker",
-            "trade_date",
-            "return_count",
-            "mean_return",
-            f"IF({variance} > {_ROUNDING_ERROR}D * squares, sqrt({variance}), 0D) AS volatility",
-        )
+    return daily_returns(panel).selectExpr(
+        "ticker",
+        "trade_date",
+        f"count(*) {trailing} AS return_count",
+        f"avg(price_return) {trailing} AS mean_return",
+        f"stddev_pop(price_return) {trailing} AS volatility",
     )
 
 
@@ -91,3 +74,32 @@ def ticker_beta(panel: DataFrame, members: DataFrame, min_days: int = MIN_PAIRED
         )
         .where(f"paired_days >= {min_days}")
     )
+
+
+def member_contributions(panel: DataFrame, members: DataFrame) -> DataFrame:
+    """What each held stock added to the equally weighted index: ``return_points``, and its ``risk_share``.
+
+    The points sum to the index's gain. The shares, each a covariance with the index over its variance, sum to 1,
+    and are null if the index return never varies.
+    """
+    held = materialize(holding_returns(panel, members))
+    daily = (
+        compounded_mean_returns(held, trading_calendar(members))
+        .selectExpr("*", "lag(index_level) OVER (ORDER BY trade_date) AS previous_level")
+        .selectExpr("*", "index_return - avg(index_return) OVER () AS deviation")
+        .selectExpr(
+            "*", "IF(min(deviation) OVER () < max(deviation) OVER (), sum(pow(deviation, 2)) OVER (), NULL) AS squares"
+        )
+    )
+    # Deviations sum to 0 over all dates, so the dates on which a stock is not held need no row.
+    return (
+        join_by_date(held, daily)
+        .groupBy("ticker")
+        .agg(
+            *named(
+                held_days="count(*)",
+                return_points="sum(price_return / held_count * previous_level)",
+                risk_share="sum(try_divide(price_return / held_count * deviation, squares))",
+            )
+        )
+    )

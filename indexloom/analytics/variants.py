@@ -34,19 +34,25 @@ def _return_and_level(name: str) -> list[str]:
     ]
 
 
+def _mean_returns(held: DataFrame) -> DataFrame:
+    return held.groupBy("trade_date").agg(*named(held_count="count(*)", index_return="avg(price_return)"))
+
+
 def equal_weight_returns(panel: DataFrame, members: DataFrame) -> DataFrame:
     """The mean ``index_return`` of the previous date's members, on dates where any has a return."""
-    held = holding_returns(panel, members).groupBy("trade_date")
-    return held.agg(*named(held_count="count(*)", index_return="avg(price_return)"))
+    return _mean_returns(holding_returns(panel, members))
+
+
+def compounded_mean_returns(held: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For every date of the calendar, the number and mean of its ``holding_returns``, and their running level."""
+    return join_by_date(calendar, _mean_returns(held), "left").selectExpr(
+        "trade_date", "coalesce(held_count, 0) AS held_count", *_return_and_level("index")
+    )
 
 
 def equal_weight_return_index(panel: DataFrame, members: DataFrame) -> DataFrame:
     """An index of equally weighted returns, rebalanced daily. It does not jump when members change."""
-    return (
-        trading_calendar(members)
-        .transform(join_by_date, equal_weight_returns(panel, members), "left")
-        .selectExpr("trade_date", "coalesce(held_count, 0) AS held_count", *_return_and_level("index"))
-    )
+    return compounded_mean_returns(holding_returns(panel, members), trading_calendar(members))
 
 
 def divisor_index(panel: DataFrame, members: DataFrame) -> DataFrame:

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexloom.analytics import issuers, market, performance, sectors, sketches, stocks, turnover, variants, weights
+from indexloom.analytics import (
+    issuers,
+    liquidity,
+    market,
+    performance,
+    sectors,
+    sketches,
+    stocks,
+    turnover,
+    variants,
+    weights,
+)
 from indexloom.jobs.coverage import store_coverage, stored_coverage
 from indexloom.operators.companies import with_sector
 from indexloom.operators.ranking import top_members
@@ -121,6 +132,16 @@ def ticker_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return stocks.ticker_beta(*panel_and_members(spark, data_dir))
 
 
+def member_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the equally weighted index's return and risk came from each stock."""
+    return stocks.member_contributions(*panel_and_members(spark, data_dir))
+
+
+def liquidity_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stock's typical traded value by month, against the position that an index fund would hold."""
+    return liquidity.liquidity_screen(read_landed(spark, data_dir, DAILY_QUOTES), read_members(spark, data_dir))
+
+
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's risers, fallers and 30-day highs and lows."""
     return market.market_breadth(read_panel(spark, data_dir))

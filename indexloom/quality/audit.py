@@ -6,13 +6,17 @@ leaves the derived tables behind until their jobs run again.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from indexloom.defaults import INDEX_SIZE
 from indexloom.functions.columns import named
-from indexloom.operators.index import index_levels
+from indexloom.functions.dates import between_dates
+from indexloom.operators.calendar import join_by_date
+from indexloom.operators.index import index_levels, with_returns
 from indexloom.operators.membership import composition_changes, daily_composition
 from indexloom.operators.ranking import top_members
 from indexloom.schemas import COMPOSITION_CHANGES, DAILY_COMPOSITION, INDEX_VALUES, STORED_TABLES, TableSpec
@@ -42,16 +46,50 @@ def _drift_findings(stored: DataFrame, derived: DataFrame, spec: TableSpec) -> D
     return _findings(sides, spec, outdated="count_if(NOT derived)", missing="count_if(NOT stored)")
 
 
+def _last_index_window(stored: DataFrame, note: dict) -> tuple[date | None, date | None]:
+    """The first and last date of the latest index run. Without a note, it is taken to start at the last base date."""
+    if "rule" not in note:
+        base = "max(trade_date) FILTER (WHERE cumulative_return = 0 AND daily_change IS NULL)"
+        return stored.selectExpr(f"coalesce({base}, min(trade_date))", "max(trade_date)").first()
+    first, last = note["rule"].get("window", f"{date.min}/{date.max}").split("/")
+    return date.fromisoformat(first), date.fromisoformat(last)
+
+
+def _expected_index(stored: DataFrame, note: dict, levels: DataFrame) -> DataFrame:
+    """The rows that the latest index run should have left, and those of all panel dates among the earlier rows.
+
+    The windows of earlier runs are not known. Their rows may have any base, and lack daily figures at a base.
+    """
+    first, last = _last_index_window(stored, note)
+    in_window = between_dates("trade_date", first, last) if first else F.lit(False)
+    oldest, newest = stored.selectExpr("min(trade_date)", "max(trade_date)").first()
+    covered = between_dates("trade_date", oldest, newest) if oldest else F.lit(False)
+    bases = stored.selectExpr(
+        "trade_date",
+        "cumulative_return AS stored_return",
+        "coalesce(cumulative_return, 0) = 0 AND daily_change IS NULL AS is_base",
+    )
+    earlier = join_by_date(with_returns(levels).where(covered & ~in_window), bases, "left").selectExpr(
+        "trade_date",
+        "index_value",
+        "IF(is_base, NULL, daily_return) AS daily_return",
+        "IF(is_base, NULL, daily_change) AS daily_change",
+        "stored_return AS cumulative_return",
+    )
+    return with_returns(levels.where(in_window)).unionByName(earlier)
+
+
 def audit_tables(warehouse: Warehouse, size: int = INDEX_SIZE) -> DataFrame:
     """The ``row_count`` of each ``finding`` in each table; all are 0 in a sound warehouse.
 
-    All tables are checked for a 'null_key' and a 'repeated_key'. Members, changes and the levels of
-    the stored index dates are also derived again, to find 'outdated' and 'missing' rows.
+    All tables are checked for a 'null_key' and a 'repeated_key'. Members, changes and all four
+    index measures are also derived again, to find 'outdated' and 'missing' rows.
     """
     stored = {spec.name: warehouse.table(spec).read() for spec in STORED_TABLES}
     members = materialize(top_members(warehouse.market_data.read(), size))
+    index_note = warehouse.index_values.current().note
     derived = [
-        (INDEX_VALUES, index_levels(members).join(stored[INDEX_VALUES.name], "trade_date", "left_semi")),
+        (INDEX_VALUES, _expected_index(stored[INDEX_VALUES.name], index_note, index_levels(members))),
         (DAILY_COMPOSITION, daily_composition(members, size)),
         (COMPOSITION_CHANGES, composition_changes(stored[DAILY_COMPOSITION.name])),
     ]

@@ -14,51 +14,106 @@ from indexloom.operators.returns import BY_TICKER
 # A price that grows or shrinks by this factor from one row to the next has jumped.
 JUMP_FACTOR = 1.4
 
+# A share count that changes by this factor can be a split, however small the price's move. It admits 11 for 10.
+SPLIT_FACTOR = 1.08
+
+# A price is compared with so many positive prices on each side, so as many misprints in a row are found.
+NEIGHBOURS = 3
+
+_BY_DATE = f"IGNORE NULLS OVER ({BY_TICKER})"
+
+
+def _apart(one: str, other: str) -> str:
+    return f"abs(ln({one} / {other}))"
+
+
+def _with_misprints(panel: DataFrame, jump: str) -> DataFrame:
+    """Add ``quote``, the figures of a row with a positive price, and ``is_misprint``.
+
+    A misprint sticks out from the nearest different prices on both sides, which agree with each other in price
+    or, across a split, in cap. At most half of its neighbourhood shares its level.
+    """
+    steps = range(1, NEIGHBOURS + 1)
+    sides = {
+        name: f"array_compact(array({', '.join(f'{shift}(quote, {step}) {_BY_DATE}' for step in steps)})) AS {name}"
+        for name, shift in (("earlier", "lag"), ("later", "lead"))
+    }
+    differing = [f"filter({name}, it -> {_apart('it.price', 'quote.price')} >= {jump}) AS far_{name}" for name in sides]
+    before, after = "get(far_earlier, 0)", "get(far_later, 0)"
+    height = f"least({_apart('quote.price', f'{before}.price')}, {_apart('quote.price', f'{after}.price')})"
+    disagreement = f"least({_apart(f'{before}.price', f'{after}.price')}, {_apart(f'{before}.cap', f'{after}.cap')})"
+    is_misprint = f"""(quote.price > {before}.price) = (quote.price > {after}.price)
+        AND {disagreement} < least({height} / 2, {jump})
+        AND 2 * (size(far_earlier) + size(far_later)) > size(earlier) + size(later)"""
+    quote = "IF(price > 0, struct(price, IF(market_cap > 0, market_cap, NULL) AS cap), NULL)"
+    return (
+        panel.selectExpr("*", f"{quote} AS quote")
+        .selectExpr("*", *sides.values())
+        .selectExpr("*", *differing)
+        .selectExpr(*panel.columns, "quote", f"IF(quote IS NULL, NULL, coalesce({is_misprint}, false)) AS is_misprint")
+    )
+
 
 def _with_jump_kind(panel: DataFrame, factor: float) -> DataFrame:
     """Add ``price_ratio`` to the ticker's previous positive price, ``kind`` and ``split_ratio``."""
-    by_date = f"IGNORE NULLS OVER ({BY_TICKER})"
-    jump = "abs(ln(price_ratio))"
-    # A cause explains a jump if less than half of the jump is left after allowing for it.
-    kind = f"""CASE WHEN price_ratio IS NULL OR {jump} < {math.log(factor)}D THEN NULL
-                    WHEN abs(ln(price_ratio * share_ratio)) < {jump} / 2 THEN 'split'
-                    WHEN abs(ln(good_price / two_before)) < {jump} / 2 THEN 'rebound'
-                    WHEN abs(ln(next_price / previous_price)) < {jump} / 2 THEN 'misprint'
-                    ELSE 'move' END"""
+    jump = f"{math.log(factor)}D"
+    change = _apart("new_shares", "old_shares")
+    # A split explains most of the price's move, and the share count is steady on both sides of it.
+    is_split = f"""{change} >= {math.log(SPLIT_FACTOR)}D
+        AND abs(ln(sound / previous * new_shares / old_shares)) < {change} / 2
+        AND coalesce({_apart('newer_shares', 'new_shares')}, 0) < {change} / 2
+        AND coalesce({_apart('older_shares', 'old_shares')}, 0) < {change} / 2"""
+    kind = f"""CASE WHEN is_misprint THEN 'misprint'
+                    WHEN previous IS NULL AND {_apart('next', 'sound')} >= {jump} THEN 'unconfirmed'
+                    WHEN next IS NULL AND (is_split OR has_jumped) THEN 'unconfirmed'
+                    WHEN follows_first AND has_jumped THEN 'rebound'
+                    WHEN is_split THEN 'split'
+                    WHEN has_jumped THEN 'move'
+                    WHEN follows_misprint AND sound IS NOT NULL THEN 'rebound' END"""
     return (
-        panel.selectExpr("*", "IF(price > 0, price, NULL) AS good_price")
-        .selectExpr("*", "IF(market_cap > 0, market_cap / good_price, NULL) AS shares")
+        _with_misprints(panel, jump)
+        .selectExpr("*", "IF(is_misprint, NULL, quote.price) AS sound")
+        .selectExpr("*", "quote.cap / sound AS shares")
         .selectExpr(
             "*",
-            f"lag(good_price) {by_date} AS previous_price",
-            f"lag(good_price, 2) {by_date} AS two_before",
-            f"lead(good_price) {by_date} AS next_price",
-            f"shares / lag(shares) {by_date} AS share_ratio",
+            f"quote.price / lag(quote.price) {_BY_DATE} AS price_ratio",
+            f"lag(is_misprint) {_BY_DATE} AS follows_misprint",
+            f"lag(sound, 2) {_BY_DATE} IS NULL AS follows_first",
+            f"lag(sound) {_BY_DATE} AS previous",
+            f"lead(sound) {_BY_DATE} AS next",
+            f"lag(shares, 2) {_BY_DATE} AS older_shares",
+            f"lag(shares) {_BY_DATE} AS old_shares",
+            f"coalesce(shares, lead(shares) {_BY_DATE}) AS new_shares",
+            f"IF(shares IS NULL, lead(shares, 2) {_BY_DATE}, lead(shares) {_BY_DATE}) AS newer_shares",
         )
-        .selectExpr("*", "good_price / previous_price AS price_ratio")
+        .selectExpr("*", f"{is_split} AS is_split", f"{_apart('sound', 'previous')} >= {jump} AS has_jumped")
         .selectExpr("*", f"{kind} AS kind")
-        .selectExpr(*panel.columns, "price_ratio", "kind", "IF(kind = 'split', share_ratio, NULL) AS split_ratio")
+        .selectExpr(
+            *panel.columns, "price_ratio", "kind", "IF(kind = 'split', new_shares / old_shares, NULL) AS split_ratio"
+        )
     )
 
 
 def price_jumps(panel: DataFrame, factor: float = JUMP_FACTOR) -> DataFrame:
-    """Every jump with its ``kind``.
+    """Every jump and split with its ``kind``.
 
-    In a 'split' the implied share count moves the other way, by ``split_ratio``. A 'misprint' is
-    undone by the next price, which is its 'rebound'. Any other jump is a real 'move'.
+    A 'misprint' is a short excursion from the prices around it. In a 'split' the implied share count moves the
+    other way for good, by ``split_ratio``. A ticker's first or last price is 'unconfirmed' if it is a jump away
+    from its neighbour, as is a split on the last date. The return from a misprint or an unconfirmed first price
+    is a 'rebound'. Any other jump is a real 'move'.
     """
     jumps = _with_jump_kind(panel, factor).where("kind IS NOT NULL")
     return jumps.select("ticker", "trade_date", "kind", "price_ratio", "split_ratio")
 
 
 def repaired_panel(panel: DataFrame, factor: float = JUMP_FACTOR) -> DataFrame:
-    """The panel with misprinted values set to null, and prices restated for all later splits."""
+    """The panel with misprinted and unconfirmed values set to null, and prices restated for all later splits."""
     log_splits = "coalesce(ln(split_ratio), 0)"
     so_far = f"sum({log_splits}) OVER ({BY_TICKER} ROWS UNBOUNDED PRECEDING)"
     overall = f"sum({log_splits}) OVER ({BY_TICKER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     return _with_jump_kind(panel, factor).selectExpr(
         "ticker",
         "trade_date",
-        f"IF(kind = 'misprint', NULL, price / exp({overall} - {so_far})) AS price",
-        "IF(kind = 'misprint', NULL, market_cap) AS market_cap",
+        f"IF(kind IN ('misprint', 'unconfirmed'), NULL, price / exp({overall} - {so_far})) AS price",
+        "IF(kind IN ('misprint', 'unconfirmed'), NULL, market_cap) AS market_cap",
     )

@@ -10,10 +10,10 @@ from indexloom.functions.columns import named
 from indexloom.functions.dates import on_dates
 from indexloom.operators.calendar import distinct_dates, join_by_date, trading_calendar, with_calendar
 from indexloom.operators.index import index_level
-from indexloom.operators.keyed import latest_per_key, upsert
+from indexloom.operators.keyed import latest_per_key, probe
 from indexloom.operators.medians import daily_medians
 from indexloom.operators.quotes import BAR_KEY, latest_closes, usable_quotes, with_price
-from indexloom.operators.ranking import top_members
+from indexloom.operators.ranking import top_members, top_rows
 from indexloom.operators.returns import BY_TICKER, daily_returns, with_member_flag
 from indexloom.session import run_together
 from indexloom.storage.scratch import materialize
@@ -112,8 +112,10 @@ def return_outliers(panel: DataFrame, limit: float = OUTLIER_SCORE) -> DataFrame
 def restatement_impact(panel: DataFrame, updates: DataFrame, size: int = INDEX_SIZE) -> DataFrame:
     """What merging ``updates`` would do to the rows, level and members of each date they touch."""
     latest = materialize(latest_per_key(updates, BAR_KEY, ["update_id"]).select(*panel.columns))
-    before = panel.where(on_dates("trade_date", distinct_dates(latest)))
-    after = upsert(before, latest, BAR_KEY)
+    touched = panel.where(on_dates("trade_date", distinct_dates(latest)))
+    before = materialize(probe(touched, latest, BAR_KEY))
+    # Among the rows that no update touches, the same ones can be members before and after.
+    others = materialize(top_members(touched.join(latest, list(BAR_KEY), "left_anti"), size).select(*panel.columns))
 
     # Inside a struct, null equals null.
     figures = "struct(price, market_cap)"
@@ -122,8 +124,8 @@ def restatement_impact(panel: DataFrame, updates: DataFrame, size: int = INDEX_S
         .groupBy("trade_date")
         .agg(*named(inserted_rows="count_if(stored IS NULL)", changed_rows=f"count_if(stored <> {figures})"))
     )
-    both_members = top_members(before, size).selectExpr("*", "false AS is_after").unionByName(
-        top_members(after, size).selectExpr("*", "true AS is_after")
+    both_members = top_rows(others.unionByName(before), size).selectExpr("*", "false AS is_after").unionByName(
+        top_rows(others.unionByName(latest), size).selectExpr("*", "true AS is_after")
     )
     index_changes = both_members.groupBy("trade_date").agg(
         *named(

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import random
+import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from indexloom.analytics.stocks import rolling_volatility
 from indexloom.analytics.turnover import buffered_membership
 from indexloom.analytics.variants import divisor_index, equal_weight_return_index, monthly_rebalanced_index
 from indexloom.analytics.weights import capped_weights
+from indexloom.jobs.composition import run_composition
+from indexloom.jobs.index import run_index
 from indexloom.operators.ranking import top_members
 from indexloom.quality.audit import audit_tables
 from indexloom.quality.jumps import price_jumps, repaired_panel
@@ -63,7 +67,14 @@ def test_return_indices_do_not_jump_when_a_dearer_stock_takes_over(spark):
 @pytest.mark.parametrize("growth", [1.0, 1.1, 3.7])
 def test_steady_growth_has_no_volatility(spark, growth):
     panel = frame(spark, MARKET_DATA, [("A", day(number), growth**number, 1.0) for number in range(40)])
-    assert set(column(rolling_volatility(panel), "volatility")) == {0.0}
+    assert max(column(rolling_volatility(panel), "volatility")) < 1e-15
+
+
+def test_nearly_equal_returns_keep_their_small_volatility(spark):
+    prices = [10000.0, 100000.0, 1000000.01]
+    panel = frame(spark, MARKET_DATA, [("A", day(number), price, 1.0) for number, price in enumerate(prices)])
+    expected = statistics.pstdev([prices[1] / prices[0] - 1, prices[2] / prices[1] - 1])
+    assert column(rolling_volatility(panel), "volatility") == pytest.approx([0, expected], abs=1e-12)
 
 
 def test_splits_and_misprints_are_told_from_moves_and_repaired(spark):
@@ -78,6 +89,75 @@ def test_splits_and_misprints_are_told_from_moves_and_repaired(spark):
     assert column(repaired_panel(panel), "price") == pytest.approx([50, None, None, 51, 51, 0, 20, 21])
 
 
+# Prices, caps if they are not ten times the prices, the kinds by day, and the repaired prices.
+JUMP_CASES = {
+    "last": ([100, 101, 1010], None, {2: "unconfirmed"}, [100, 101, None]),
+    "first": ([1000, 100, 101], None, {0: "unconfirmed", 1: "rebound"}, [None, 100, 101]),
+    "twice": ([100, 1000, 1010, 102], None, {1: "misprint", 2: "misprint", 3: "rebound"}, [100, None, None, 102]),
+    "alternating": (
+        [100, 1000, 100, 1000, 100],
+        None,
+        {1: "misprint", 2: "rebound", 3: "misprint", 4: "rebound"},
+        [100, None, 100, None, 100],
+    ),
+    "sound cap": ([100, 1000, 100, 100], [1000] * 4, {1: "misprint", 2: "rebound"}, [100, None, 100, 100]),
+    "small slip": ([100, 100, 80, 100, 100], [1000] * 5, {}, [100, 100, 80, 100, 100]),
+    "no cap": ([100, 100, 50, 51], [1000, 1000, None, 1020], {2: "split"}, [50, 50, 50, 51]),
+    "five for four": ([100, 100, 80, 81], [1000, 1000, 1000, 1012.5], {2: "split"}, [80, 80, 80, 81]),
+    "four for three": ([100, 100, 75, 75], [1000] * 4, {2: "split"}, [75, 75, 75, 75]),
+    "at a split": ([8, 8, 40, 4, 4], [80, 80, 800, 80, 80], {2: "misprint", 3: "split"}, [4, 4, None, 4, 4]),
+    "dip": ([100, 75, 106, 107], None, {2: "move"}, [100, 75, 106, 107]),
+    "dip at the end": ([100, 75, 106], None, {2: "unconfirmed"}, [100, 75, None]),
+}
+
+
+def test_hard_histories_get_their_kinds_and_repairs(spark):
+    panel = [
+        (name, day(number), float(price), caps[number] if caps else 10.0 * price)
+        for name, (prices, caps, _, _) in JUMP_CASES.items()
+        for number, price in enumerate(prices)
+    ]
+    jumps, repaired = (rows_of(check(frame(spark, MARKET_DATA, panel))) for check in (price_jumps, repaired_panel))
+    for name, (_, _, kinds, prices) in JUMP_CASES.items():
+        assert {(row[1] - day(0)).days: row[2] for row in jumps if row[0] == name} == kinds, name
+        assert [row[2] for row in repaired if row[0] == name] == pytest.approx(prices), name
+
+
+def test_planted_splits_and_misprints_are_recalled_without_false_alarms(spark):
+    rng = random.Random(7)
+    panel, planted = [], set()
+    for ticker in map(str, range(400)):
+        price, shares = 50.0, 1e6
+        split_day, misprint_day = rng.sample(range(3, 57), 2)
+        for number in range(60):
+            ratio = rng.choice([5 / 4, 4 / 3, 3 / 2, 2, 10, 1 / 2, 1 / 10]) if number == split_day else 1
+            price, shares = price * rng.lognormvariate(0, 0.02) / ratio, shares * ratio
+            printed = price * rng.choice([10, 0.1]) if number == misprint_day else price
+            panel.append((ticker, day(number), printed, rng.choice([price, printed]) * shares))
+        planted |= {(ticker, day(split_day), "split"), (ticker, day(misprint_day), "misprint")}
+    jumps = price_jumps(frame(spark, MARKET_DATA, panel)).where("kind IN ('split', 'misprint')")
+    found = set(rows_of(jumps, "ticker", "trade_date", "kind"))
+    assert len(found & planted) >= 0.98 * len(planted) and len(found - planted) <= 0.01 * len(found)
+
+
+@pytest.mark.parametrize(
+    ("damage", "outdated", "missing"), [(None, 0, 0), ("returns", 4, 5), ("lost date", 0, 1), ("base", 5, 5)]
+)
+def test_the_audit_checks_every_index_measure_and_date(spark, warehouse, damage, outdated, missing):
+    warehouse.market_data.upsert(frame(spark, MARKET_DATA, [("A", day(n), float(n), 1.0) for n in range(1, 6)]))
+    run_index(warehouse, day(5))
+    run_composition(warehouse)
+    rest = warehouse.index_values.read().where(F.col("trade_date") != day(3))
+    if damage == "base":
+        warehouse.market_data.upsert(frame(spark, MARKET_DATA, [("A", day(1), 1.5, 1.0)]))
+    elif damage:
+        warehouse.index_values.overwrite(rest.withColumn("daily_return", F.lit(999)) if damage == "returns" else rest)
+    else:
+        run_index(warehouse, day(5), window_days=2)
+    findings = dict(rows_of(audit_tables(warehouse).where("table_name = 'index_values'"), "finding", "row_count"))
+    assert (findings["outdated"], findings["missing"]) == (outdated, missing)
+
+
 def test_the_audit_finds_broken_keys_in_an_adopted_table(warehouse, tmp_path):
     landed = write_tables(tmp_path / "landed", stocks=[("A", "x", "x"), ("A", "y", "y"), (None, "z", "z")])
     warehouse.stocks.create(adopt=f"{landed}/stocks.parquet")
