@@ -61,7 +61,7 @@ def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, corpus, m
 def test_a_passage_is_found_at_any_offset_and_lone_lines_stay(spark):
     rng = random.Random(4)
     passage, lone = [prose(rng, 9) for _ in range(30)], prose(rng, 60)
-    texts = ["\n".join([lone, *(prose(rng, 9) for _ in range(shift + 1)), *passage, prose(rng, 9)]) for shift in range(9)]
+    texts = ["\n".join([lone, *(prose(rng, 9) for _ in range(n + 1)), *passage, prose(rng, 9)]) for n in range(9)]
     first, *others = rows_of(remove_repeated_chunks(documents(spark, [*texts, texts[0]])), "doc_id", "text")
     assert first == (0, texts[0]) and others.pop() == (9, "")
     for doc_id, text in others:

@@ -20,6 +20,7 @@ MORE = PROSE.replace("river", "tide")
 OPINION = PROSE.replace("river", "price")
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News of the day</a></ul>"
 KEYWORDS = "shoes boots sandals slippers trainers laces insoles polish socks heels clogs loafers"
+SCRAPS = f"<p> </p> <article> <h1> <li> <td> <tr> <form> <a href=x> < <! <![ &# x {MENU}".split()
 
 PAGES = {
     "no markup to go by": (
@@ -70,7 +71,7 @@ def test_very_long_and_deep_pages_are_read_whole():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(f"<p> </p> <article> <h1> <li> <td> <tr> <form> <a href=x> < <! <![ &# x {MENU}".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text(" ".join(parts).replace(" x ", PROSE))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())

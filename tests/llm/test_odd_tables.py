@@ -85,7 +85,7 @@ def test_every_odd_row_gets_one_result(spark, odd_corpus):
 
 
 def test_other_columns_pass_through_and_results_replace_their_namesakes(spark, odd_corpus):
-    docs, pages, benchmark = (queries.read_table(spark, odd_corpus, name) for name in ("documents", "pages", "benchmark"))
+    docs, pages, _, benchmark, _ = (queries.read_table(spark, odd_corpus, name) for name in LAYOUTS)
     results = {
         ("text",): extract_main_text(pages),
         ("leaks",): find_leaks(docs, benchmark),

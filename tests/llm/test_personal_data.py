@@ -66,7 +66,7 @@ def test_cues_and_schemes_add_spans_with_exact_boundaries(kind, before, item):
 
 
 def test_lookalikes_are_left_alone():
-    text = """The hotel 1234567 opens at 10:30:15; see https://example.org/a?b=c or std::vector::add. A token: gratitude.
+    text = """The hotel 1234567 opens at 10:30:15; see https://example.org/a?b=c or std::vector::add. Token: gratitude.
     IBAN GB82 WEST 1234 5698 7654 33, SSN 000-12-3456, card 4111 1111 1111 1112, version 1.2.3.256, me@home, +1 2."""
     assert personal_spans(text) == []
 

@@ -18,7 +18,8 @@ def test_each_stage_removes_its_planted_case_and_clean_documents_stay(spark, tmp
     texts[0] += f"\n\n{passage}"
     expected = texts | {204: texts[1][::-1] + "\n"}
     texts |= {doc_id: f"{prose(rng, 20)} nitwit. {prose(rng, 9)}" for doc_id in range(100, 130)}
-    texts |= {201: texts[0], 202: texts[5].upper(), 203: f"{prose(rng, 300)} {item}", 204: f"{expected[204]}\n{passage}"}
+    texts |= {201: texts[0], 202: texts[5].upper(), 203: f"{prose(rng, 300)} {item}"}
+    texts[204] = f"{expected[204]}\n{passage}"
     tables = {
         "documents": ("doc_id BIGINT, text STRING, n_chars BIGINT", [(*doc, len(doc[1])) for doc in texts.items()]),
         "labels": ("doc_id BIGINT, toxic INT", [(doc_id, int(doc_id >= 100)) for doc_id in range(120)]),

@@ -51,7 +51,7 @@ def test_no_tiling_loses_a_link_or_breaks_a_chain(spark, radius, tile_rows):
 
 
 def test_one_row_of_each_group_stays_even_if_most_rows_are_copies(spark):
-    copies = [(doc_id, "Much  copied TEXT here" if doc_id % 2 else "much copied text here") for doc_id in range(9, 9000)]
+    copies = [(n, "Much  copied TEXT here" if n % 2 else "much copied text here") for n in range(9, 9000)]
     rows = [*copies, (None, "much copied text here"), (3, "twice"), (3, "twice"), (None, "no id"), (5, None), (4, "")]
     kept = rows_of(drop_near_duplicates(frame(spark, DOCUMENTS, rows)))
     assert kept == [(3, "twice"), (4, ""), copies[0], (None, "no id")]
