@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from indexloom import schemas
 from indexloom.defaults import INDEX_SIZE, WINDOW_DAYS
 from indexloom.jobs import screening
-from indexloom.jobs.backfill import run_backfill
+from indexloom.jobs.backfill import merge_history, run_backfill
+from indexloom.jobs.closes import QUOTE_SOURCES
 from indexloom.jobs.company_history import COMPANY_HISTORY, store_company_history
 from indexloom.jobs.composition import run_composition
 from indexloom.jobs.coverage import COVERAGE_SKETCHES, store_coverage, stored_coverage
@@ -24,11 +25,12 @@ from indexloom.jobs.index import run_index
 from indexloom.jobs.ingest import run_ingest
 from indexloom.jobs.report import run_report
 from indexloom.jobs.restatement import restate_panel
+from indexloom.jobs.transfer import transfer_table
 from indexloom.operators.universe import symbol_lists
 from indexloom.plans.catalog import all_queries
 from indexloom.quality.audit import audit_tables
 from indexloom.session import build_session
-from indexloom.sources.csv_files import SYMBOL_LIST_HEADER, read_symbol_lists
+from indexloom.sources.csv_files import read_symbol_lists
 from indexloom.sources.database import Database
 from indexloom.sources.landed import read_landed, stream_landed
 from indexloom.storage.warehouse import Warehouse
@@ -46,6 +48,7 @@ OTHER_TABLES = (
     screening.QUARANTINED_QUOTES,
     closes.CLOSES,
     closes.ALERT_CLOSES,
+    closes.PRICED_DATES,
     closes.PRICE_ALERTS,
     composition.LEADERS,
     feed_health.SIGHTINGS,
@@ -120,18 +123,14 @@ def _sql(warehouse: Warehouse, statement: str, parameters: dict | None, output:
     _deliver(warehouse.sql(statement, parameters, also=OTHER_TABLES), output)
 
 
-def _connect(warehouse: Warehouse, connection_file: Path) -> Database:
-    return Database(warehouse.spark, **json.loads(connection_file.read_text()))
+def _push(warehouse: Warehouse, table: str, connection: Database) -> None:
+    """Merge the new and changed rows of a stored table into a relational database."""
+    transfer_table(warehouse, connection, TABLES[table])
 
 
-def _push(warehouse: Warehouse, table: str, connection_file: Path) -> None:
-    """Merge a stored table into a relational database."""
-    _connect(warehouse, connection_file).upsert(TABLES[table], warehouse.table(TABLES[table]).read())
-
-
-def _pull(warehouse: Warehouse, table: str, connection_file: Path) -> None:
+def _pull(warehouse: Warehouse, table: str, connection: Database) -> None:
     """Merge a table of a relational database into the stored one."""
-    warehouse.table(TABLES[table]).upsert(_connect(warehouse, connection_file).read(TABLES[table]))
+    warehouse.table(TABLES[table]).upsert(connection.read(TABLES[table]))
 
 
 def _audit(warehouse: Warehouse, size: int) -> None:
@@ -148,9 +147,9 @@ def _superseded(warehouse: Warehouse) -> None:
             print(folder)
 
 
-def _symbols(spark: SparkSession, source: str, header: list[str], output: str | None) -> None:
+def _symbols(spark: SparkSession, source: str, output: str | None) -> None:
     """Read symbol lists from CSV files, and mark the symbols that cannot be stored."""
-    _deliver(symbol_lists(read_symbol_lists(spark, source, header)), output)
+    _deliver(symbol_lists(read_symbol_lists(spark, source)), output)
 
 
 def _query(spark: SparkSession, data_dir: str, query: str, output: str | None) -> None:
@@ -171,6 +170,7 @@ COMMANDS = {
     "composition": run_composition,
     "report": run_report,
     "backfill": run_backfill,
+    "merge-history": merge_history,
     "adopt": _adopt,
     "restate": _restate,
     "screen": _screen,
@@ -207,8 +207,10 @@ ARGUMENTS = {
     "every": ("--every", {"help": "keep running at this interval, such as '5 minutes'"}),
     "parameters": ("--parameters", {"type": json.loads, "help": "JSON object with the values of :name markers"}),
     "output": ("--output", {"help": "new folder for the whole result; by default its first rows are shown"}),
-    "header": ("--header", {"nargs": "+", "default": SYMBOL_LIST_HEADER, "help": "the files' column names"}),
-    "connection_file": ("--connection", {"type": Path, "required": True, "help": "JSON file naming the database"}),
+    "sources": ("--sources", {"nargs": "+", "choices": QUOTE_SOURCES, "default": argparse.SUPPRESS}),
+    "symbol_lists": ("--symbol-lists", {"help": "folder of CSV symbol lists to use instead of the landed table"}),
+    "connection": ("--connection", {"type": Path, "required": True, "help": "JSON file naming the database"}),
+    "database": ("--connection", {"type": Path, "help": "JSON file naming a database to keep current"}),
     "table": (None, {"choices": TABLES}),
     "source": (None, {"help": "path to read"}),
     "stream": (None, {"choices": STREAMS}),
@@ -246,4 +248,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["warehouse"] = Warehouse(build_session(), arguments["warehouse"])
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = build_session()
+    for name in ("connection", "database"):
+        if arguments.get(name):
+            arguments[name] = Database(build_session(), **json.loads(arguments[name].read_text()))
     command(**arguments)

@@ -1,21 +1,60 @@
-"""Rebuild the panel and the index from everything that has landed."""
+"""Build the panel and the index from everything that has landed, without a date window."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+
 from indexloom.defaults import INDEX_SIZE
-from indexloom.jobs.ingest import listed_companies
+from indexloom.jobs.closes import FEED_ONLY, QUOTE_SOURCES, landed_closes
+from indexloom.jobs.ingest import listed_companies, listed_symbols
+from indexloom.operators.calendar import distinct_dates
 from indexloom.operators.index import index_series
+from indexloom.operators.keyed import upsert
 from indexloom.operators.market_caps import daily_market_caps
-from indexloom.operators.quotes import latest_closes
-from indexloom.schemas import DAILY_QUOTES
-from indexloom.sources.landed import read_landed
+from indexloom.schemas import MARKET_DATA
+from indexloom.storage.scratch import materialize
 from indexloom.storage.warehouse import Warehouse
 
 
-def run_backfill(warehouse: Warehouse, data_dir: str, size: int = INDEX_SIZE) -> None:
+def _whole_history(warehouse: Warehouse, data_dir: str, sources: Sequence[str], symbol_lists: str | None) -> DataFrame:
+    """The panel rows that all runs and all closes give, each with the ``source`` of its close."""
+    constituents = listed_symbols(warehouse.spark, data_dir, symbol_lists)
+    companies = listed_companies(warehouse.spark, data_dir, None, constituents)
+    return daily_market_caps(landed_closes(warehouse, data_dir, constituents, sources), companies, carry=["source"])
+
+
+def run_backfill(
+    warehouse: Warehouse,
+    data_dir: str,
+    size: int = INDEX_SIZE,
+    sources: Sequence[str] = FEED_ONLY,
+    symbol_lists: str | None = None,
+) -> None:
     """Replace ``market_data`` and ``index_values`` using all runs and all quotes, without a window."""
-    spark = warehouse.spark
     warehouse.create_tables()
-    closes = latest_closes(read_landed(spark, data_dir, DAILY_QUOTES))
-    warehouse.market_data.overwrite(daily_market_caps(closes, listed_companies(spark, data_dir, as_of=None)))
-    warehouse.index_values.overwrite(index_series(warehouse.market_data.read(), size))
+    warehouse.market_data.overwrite(_whole_history(warehouse, data_dir, sources, symbol_lists))
+    note = warehouse.index_values.backlog(warehouse.market_data, size=size).note
+    warehouse.index_values.overwrite(index_series(warehouse.market_data.read(), size), note)
+
+
+def merge_history(
+    warehouse: Warehouse,
+    data_dir: str,
+    size: int = INDEX_SIZE,
+    sources: Sequence[str] = QUOTE_SOURCES,
+    symbol_lists: str | None = None,
+) -> DataFrame:
+    """Merge all closes of the chosen sources into ``market_data``, and index the whole merged history.
+
+    Unlike a backfill this keeps the stored rows that no source has. It returns the merged rows with their
+    ``source``. A ticker's shares rest on its last close from any source.
+    """
+    warehouse.create_tables()
+    rows = materialize(_whole_history(warehouse, data_dir, sources, symbol_lists))
+    warehouse.market_data.merge(rows, partial(upsert, key=MARKET_DATA.key), dates=distinct_dates(rows))
+    note = warehouse.index_values.backlog(warehouse.market_data, size=size).note
+    warehouse.index_values.upsert(index_series(warehouse.market_data.read(), size), note)
+    return rows

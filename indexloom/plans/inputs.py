@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,8 @@ from indexloom.jobs.composition import run_composition
 from indexloom.jobs.index import run_index
 from indexloom.operators.ranking import top_members
 from indexloom.schemas import MARKET_DATA, TableSpec
-from indexloom.session import run_together
+from indexloom.session import run_together, runs_locally
+from indexloom.sources.database import Database
 from indexloom.sources.landed import landed_format, landed_path, read_landed
 from indexloom.storage.scratch import materialize, scratch_folder
 from indexloom.storage.warehouse import Warehouse
@@ -47,6 +50,16 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *starting_with: TableSpe
     return warehouse
 
 
+def trial_database(spark: SparkSession, url: str | None, properties: Mapping[str, str] | None) -> Database:
+    """The named database, or else a new embedded one in memory.
+
+    Only its own process sees an embedded database, so on a cluster name one that the executors can reach.
+    """
+    if url is None and not runs_locally(spark):
+        raise ValueError("Executors cannot see an embedded database; pass the url of a shared one.")
+    return Database(spark, url or f"jdbc:derby:memory:index_{uuid4().hex};create=true", properties)
+
+
 def indexed_warehouse(spark: SparkSession, data_dir: str, as_of: date, *also: TableSpec) -> Warehouse:
     """A trial warehouse in which the index and composition jobs have run over the given panel."""
     warehouse = trial_warehouse(spark, data_dir, MARKET_DATA, *also)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from indexloom.functions.columns import named
 
 # RFC 4180 quoting in UTF-8, with white space left as it is.
 CSV_DIALECT = {
@@ -19,18 +23,28 @@ CSV_DIALECT = {
 # some other text, so it gets a Unicode noncharacter.
 KEEP_EMPTY_TEXT = {"nullValue": chr(0xFFFF)}
 
-# The columns of a landed symbol list, in file order.
-SYMBOL_LIST_HEADER = ("Symbol", "Security", "Headquarters", "Date added", "Registry id", "Founded")
+
+def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The paths of the files under a folder, grouped by their first line."""
+    lines = spark.read.text(folder).where("value <> ''")
+    numbered = lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS place")
+    headers = numbered.groupBy("file_path").agg(*named(header="min_by(value, place)"))
+    return dict(headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path"))).collect())
 
 
-def read_symbol_lists(spark: SparkSession, folder: str, header: Sequence[str] = SYMBOL_LIST_HEADER) -> DataFrame:
+def read_symbol_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The ``run_date`` and unmodified ``symbol`` of every record under ``run_date=<date>`` folders.
 
-    Each task checks its file's first line against ``header``. A file without the Symbol column in
-    that place fails the job with an error that names the file and the column.
+    The lists may have any columns in any order: each is read with the schema that its header declares, and its
+    Symbol column is picked by name. A list without one raises an error that names the file.
     """
-    if "Symbol" not in header:
-        raise ValueError(f"A symbol list needs a Symbol column, but the header is {header}")
-    schema = ", ".join([*(f"`{name}` STRING" for name in header), "run_date DATE"])
-    reader = spark.read.schema(schema).options(header=True, enforceSchema=False, **CSV_DIALECT)
-    return reader.csv(str(folder)).selectExpr("run_date", "Symbol AS symbol")
+    lists = [spark.sql("SELECT date(NULL) AS run_date, string(NULL) AS symbol LIMIT 0")]
+    for header, paths in _files_by_header(spark, str(folder)).items():
+        names = next(csv.reader([header]))
+        if "Symbol" not in names:
+            raise ValueError(f"The symbol list {paths[0]} has no Symbol column, only {', '.join(names)}")
+        schema = ", ".join([*(f"field_{place} STRING" for place in range(len(names))), "run_date DATE"])
+        records = spark.read.schema(schema).options(header=True, **CSV_DIALECT).csv(str(folder))
+        own = records.where(F.col("_metadata.file_path").isin(paths))
+        lists.append(own.selectExpr("run_date", f"field_{names.index('Symbol')}"))
+    return reduce(DataFrame.union, lists)

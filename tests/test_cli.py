@@ -72,7 +72,7 @@ def test_a_table_travels_through_a_database_to_another_warehouse(spark, warehous
 def test_symbol_lists_are_shown(spark, tmp_path, capsys):
     (tmp_path / "run_date=2024-01-01").mkdir()
     (tmp_path / "run_date=2024-01-01" / "list.csv").write_text('Symbol\n"A,B"\n')
-    cli.main(["symbols", str(tmp_path), "--header", "Symbol"])
+    cli.main(["symbols", str(tmp_path)])
     assert "|2024-01-01|A,B|1|false|" in capsys.readouterr().out.replace(" ", "")
 
 

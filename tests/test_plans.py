@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 from datetime import date
 
 import pytest
@@ -13,19 +11,14 @@ from indexloom.analytics.issuers import issuer_groups
 from indexloom.jobs.ingest import closes_of_run
 from indexloom.operators.calendar import date_window
 from indexloom.operators.membership import composition_changes
-from indexloom.plans import analytics, index, loading
+from indexloom.operators.skew import join_crowded
+from indexloom.plans import analytics, index, loading, quality, runs, tables
 from indexloom.schemas import MARKET_DATA
-from tests.support import day, frame, sample_dir, session_settings
+from tests.support import day, frame, plan_of, record_writes, sample_dir, session_settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(result, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain(mode=mode)
-    return re.sub(r"#\d+L?", "", text.getvalue())
-
-
 @pytest.fixture
 def data_dir() -> str:
     return sample_dir("sf0.001")
@@ -100,3 +93,36 @@ def test_comparing_more_dates_takes_no_more_jobs(spark):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"changes-{dates}"))
 
     assert 0 < jobs(600) <= jobs(3)
+
+
+def test_ingest_merges_the_panel_in_its_shuffle_by_ticker(spark, data_dir, monkeypatch):
+    writes = record_writes(monkeypatch)
+    runs.ingest_job(spark, data_dir)
+    (plan,) = [plan for plan, files in writes if any("daily_quotes" in name for name in files)]
+    exchanges = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert exchanges == ["trade_date, _share", "ticker", "ticker, trade_date"]
+
+
+def test_merging_the_largest_companies_does_not_shuffle_the_stored_ones(spark, data_dir, monkeypatch):
+    writes = record_writes(monkeypatch)
+    tables.upsert_stocks(spark, data_dir)
+    (plan,) = [plan for plan, files in writes if any("stocks" in name for name in files)]
+    assert "hashpartitioning" not in plan
+
+
+def test_screening_scans_the_quotes_once(spark, data_dir, monkeypatch):
+    writes = record_writes(monkeypatch)
+    quality.quote_validation(spark, data_dir)
+    (plan,) = [plan for plan, files in writes if any("daily_quotes" in name for name in files)]
+    assert plan.count("FileScan") == 1
+
+
+def test_a_crowded_key_is_spread_when_its_lookup_cannot_be_broadcast(spark):
+    rows = spark.range(9000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    lookup = spark.range(3).selectExpr("id AS key", "id + 10 AS value")
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_crowded(rows, lookup, ["key"], "id", "left").selectExpr("*", "spark_partition_id() AS task")
+        result = joined.toPandas()
+    assert sorted(result.id) == list(range(9000))
+    assert result.value.value_counts().to_dict() == {10: 4500, 11: 1}
+    assert result.task.value_counts().max() < 2000

@@ -70,10 +70,10 @@ def land_list(folder, run_date: date, text: str) -> None:
     (folder / f"run_date={run_date}" / "list.csv").write_bytes(text.encode())
 
 
-def test_symbol_lists_are_read_unmodified(spark, tmp_path):
+def test_symbol_lists_with_different_columns_are_read_together_and_unmodified(spark, tmp_path):
     land_list(tmp_path, day(1), 'Name,Symbol\n"Two\nlines, ""Inc""",abc\nx,ABC \nx,"A,B"\nx,\nx,""\nx,abc\n')
-    land_list(tmp_path, day(8), "Name,Symbol\r\nx,É\r\n")
-    assert rows_of(symbol_lists(read_symbol_lists(spark, tmp_path, header=("Name", "Symbol")))) == [
+    land_list(tmp_path, day(8), "\ufeffSymbol,Name,Name,\r\nÉ,x,y,z\r\n")
+    assert rows_of(symbol_lists(read_symbol_lists(spark, tmp_path))) == [
         (day(1), "A,B", 1, False),
         (day(1), "ABC ", 1, True),
         (day(1), "abc", 2, True),
@@ -84,10 +84,8 @@ def test_symbol_lists_are_read_unmodified(spark, tmp_path):
 def test_one_list_without_a_symbol_column_fails_the_load(spark, tmp_path):
     land_list(tmp_path, day(1), "Name,Symbol\nx,A\n")
     land_list(tmp_path, day(8), "Name,Code\nx,B\n")
-    with pytest.raises(Exception, match="(?s)Expected: Symbol but found: Code.*run_date=2024-01-08"):
-        read_symbol_lists(spark, tmp_path, header=("Name", "Symbol")).collect()
-    with pytest.raises(ValueError, match="needs a Symbol column"):
-        read_symbol_lists(spark, tmp_path, header=("Name", "Code"))
+    with pytest.raises(ValueError, match="run_date=2024-01-08/list.csv has no Symbol column, only Name, Code"):
+        read_symbol_lists(spark, tmp_path)
 
 
 def test_close_columns_unpivot_also_with_dots_in_their_names(spark):
@@ -118,7 +116,27 @@ def test_every_distinct_quote_is_either_accepted_or_quarantined(spark, warehouse
     accepted = warehouse.table(screening.ACCEPTED_QUOTES).read()
     both = accepted.unionByName(warehouse.table(screening.QUARANTINED_QUOTES).read().drop("reasons"))
     assert 0 < accepted.count() < both.count()
-    assert repr(rows_of(both)) == repr(rows_of(quotes.distinct()))
+    assert repr(rows_of(both.drop("received_date"))) == repr(rows_of(quotes.distinct()))
+
+
+def test_later_archive_loads_keep_the_earlier_ones(spark, warehouse):
+    texts = ["2024-01-01,A,,,,1,,", "cut off", "2024-01-20,A,,,,2,,", "also cut off"]
+    lines = frame(spark, schemas.QUOTE_LINES, [(number, "a.csv", number, text) for number, text in enumerate(texts)])
+    listed = frame(spark, "symbol STRING", [("A",)])
+    screening.load_quote_archive(warehouse, lines.where("line_id < 3"), listed, day(1), day(15))
+    for _ in range(2):
+        screening.load_quote_archive(warehouse, lines.where("line_id > 1"), listed, day(15), day(29))
+        assert rows_of(warehouse.table(screening.ARCHIVED_QUOTES).read(), "line_id") == [(0,), (2,)]
+        assert rows_of(warehouse.table(screening.QUARANTINED_LINES).read(), "line_id") == [(1,), (3,)]
+
+
+def test_later_screenings_keep_the_earlier_quotes(spark, warehouse):
+    bar = {"ticker": "A", "trade_date": day(1), "received_at": moment(1)}
+    for ids in ([-1, 1], [1, 2, -2], [1, 2, -2]):
+        quotes = [bar | {"quote_id": number, "close_price": float(number)} for number in ids]
+        screening.screen_quotes(warehouse, frame(spark, schemas.DAILY_QUOTES, quotes))
+    assert rows_of(warehouse.table(screening.ACCEPTED_QUOTES).read(), "quote_id") == [(1,), (2,)]
+    assert rows_of(warehouse.table(screening.QUARANTINED_QUOTES).read(), "quote_id") == [(-2,), (-1,)]
 
 
 @pytest.fixture(params=[{}, {"trade_date": "date", "company_name": "name"}], ids=["same_names", "own_names"])
@@ -144,11 +162,23 @@ def test_database_keeps_null_empty_and_long_text(spark, database):
 
 
 def test_rows_that_a_repeated_task_sends_twice_reach_the_database_once(spark, database):
-    stocks = [("A", "Made Up Inc", None), ("B", "", "Energy")]
+    stocks = [("A", "Made Up Inc", None), ("A ", "Padded Inc", None), ("B", "", "Energy")]
     database.upsert(schemas.STOCKS, frame(spark, schemas.STOCKS, stocks * 2))
     assert rows_of(database.read(schemas.STOCKS)) == stocks
 
 
+@pytest.mark.parametrize(
+    ("tickers", "complaint"), [(["ABC "], "cannot tell"), (["X", "X "], "cannot tell"), (["L" * 256], "up to 255")]
+)
+def test_keys_that_an_existing_table_would_confuse_or_cut_are_refused(spark, tickers, complaint):
+    database = Database(spark, f"jdbc:derby:memory:test_{uuid4().hex};create=true")
+    database._execute(database.dialect.create_statement(schemas.STOCKS))
+    database.upsert(schemas.STOCKS, frame(spark, schemas.STOCKS, [("ABC", "kept", None)]))
+    with pytest.raises(ValueError, match=complaint):
+        database.upsert(schemas.STOCKS, frame(spark, schemas.STOCKS, [(ticker, "new", None) for ticker in tickers]))
+    assert rows_of(database.read(schemas.STOCKS)) == [("ABC", "kept", None)]
+
+
 def test_the_on_conflict_dialect_merges():
     dialect, connection = DIALECTS["postgresql"], duckdb.connect()
     connection.execute(dialect.create_statement(schemas.STOCKS))
