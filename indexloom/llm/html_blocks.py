@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -33,7 +34,10 @@ _FURNITURE_WORDS = _COMMENT_WORDS | set(
     footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     related share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# A class such as "has-sidebar" says what lies beside an element, not what it is.
+_LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMERIC_REFERENCE = re.compile("&#([0-9]{8,})")
@@ -41,7 +45,10 @@ _LONG_NUMERIC_REFERENCE = re.compile("&#([0-9]{8,})")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with what it inherits. ``furniture``, ``article`` and ``main`` are it or an ancestor."""
+    """An element, with what it inherits. ``furniture``, ``article`` and ``main`` are it or an ancestor.
+
+    It holds the blocks whose numbers run from ``start`` to before ``stop``.
+    """
 
     tag: str
     parent: Element | None = None
@@ -52,22 +59,29 @@ class Element:
     unseen: bool = False
     linked: bool = False
     in_article_header: bool = False
+    classes: str = ""
+    start: int = 0
+    stop: float = math.inf
 
 
 @dataclass(frozen=True, slots=True)
 class Block:
+    number: int
     text: str
     link_density: float
     element: Element
 
 
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = _LAYOUT_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
     """Whatever marks an element as furniture. The classes of a page or article mostly describe its layout."""
     if tag in ("html", "body", "main"):
         return set()
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    marks = words & (_COMMENT_WORDS if tag == "article" else _FURNITURE_WORDS)
+    marks = _name_words(attributes) & (_COMMENT_WORDS if tag == "article" else _FURNITURE_WORDS)
     return marks | {tag} & _FURNITURE_TAGS | {attributes.get("role")} & _FURNITURE_ROLES
 
 
@@ -81,10 +95,11 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
     element.unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attributes)
     element.linked = parent.linked or tag == "a" and "href" in attributes
     element.in_article_header = parent.in_article_header
+    element.classes = attributes.get("class", "")
     marks = _furniture_marks(tag, attributes)
     if tag in _BLOCKS:
         element.block = element
-    if marks == {"header"} and (parent.article or parent.main):
+    if marks == {"header"} and (parent.article or parent.main or _name_words(attributes) & _ARTICLE_WORDS):
         element.in_article_header = True
     elif marks and tag in _BLOCKS:
         element.furniture = element
@@ -113,7 +128,7 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if words := "".join(self._parts).split():
             density = self._linked_chars / sum(map(len, words))
-            self.blocks.append(Block(" ".join(words), density, self._current.block))
+            self.blocks.append(Block(len(self.blocks), " ".join(words), density, self._current.block))
         self._parts, self._linked_chars, self._after_break = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -128,6 +143,7 @@ class _BlockReader(HTMLParser):
             self.end_block()
         if tag not in _VOID:
             self._current = _child(self._current, tag, {name: value or "" for name, value in attrs})
+            self._current.start = len(self.blocks)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -135,6 +151,7 @@ class _BlockReader(HTMLParser):
         while self._open_tags[tag] > max(still_open, 0):
             if self._current.tag in _BLOCKS:
                 self.end_block()
+            self._current.stop = len(self.blocks)
             self._open_tags[self._current.tag] -= 1
             self._current = self._current.parent
 

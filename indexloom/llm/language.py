@@ -167,7 +167,7 @@ def learn_languages(
         lettered.select("lang", "draw")
         .distinct()
         .selectExpr("lang", "draw", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS place")
-        .where(f"place <= {sample_documents}")
+        .where(f"place <= {min(sample_documents, passages)}")
     )
     starts = f"sequence(1, length(bytes), {_PASSAGE_BYTES})"
     shuffled = f"slice(sort_array(transform({starts}, start -> struct(xxhash64(draw, start), start))), 1, {passages})"

@@ -4,22 +4,24 @@ The first pass labels each block by its length, link density and stop-word densi
 the blocks that this leaves in doubt take the label of their nearest decided neighbours.
 
 Markup narrows the question where a page has it. Marked menus, adverts and comments take no part, and
-if the article is marked, its edges count as good neighbours, where those of a page count as bad ones.
+if the article has an element of its own, its edges count as good neighbours, where a page's count as bad.
 """
 
 from __future__ import annotations
 
 import string
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from itertools import accumulate
 from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from indexloom.llm.html_blocks import HEADINGS, Block, read_blocks
+from indexloom.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 from indexloom.llm.rows import whole_text, with_fields
 from indexloom.llm.workers import batch_function
 
@@ -70,6 +72,30 @@ def _marked_article(blocks: Sequence[Block]) -> list[Block]:
     return []
 
 
+def _continues_in(box: Element, block: Block) -> bool:
+    """Whether a later block lies in a sibling of the same kind, as the next part of an article does."""
+    sibling = block.element
+    while sibling and sibling.parent is not box.parent:
+        sibling = sibling.parent
+    return bool(sibling) and sibling.tag == box.tag and (box.tag == "section" or sibling.classes == box.classes != "")
+
+
+def _headline_box(blocks: Sequence[Block], short_chars: int) -> list[Block]:
+    """The blocks of the smallest element with the headline and an article's body, unless it wraps the page."""
+    numbers = [block.number for block in blocks]
+    prose = list(accumulate(map(_prose_chars, blocks), initial=0))
+    is_paragraph = (_prose_chars(block) >= short_chars and block.element.tag != "h1" for block in blocks)
+    paragraphs = list(accumulate(is_paragraph, initial=0))
+    box = next((block.element.parent for block in blocks if block.element.tag == "h1"), None)
+    while box and box.tag not in ("", "html", "body"):
+        start, stop = bisect_left(numbers, box.start), bisect_left(numbers, box.stop)
+        count, share = paragraphs[stop] - paragraphs[start], (prose[stop] - prose[start]) / max(prose[-1], 1)
+        if share >= 0.25 and count * share >= 0.75 and not (stop < len(blocks) and _continues_in(box, blocks[stop])):
+            return list(blocks[start:stop]) if box.start or stop < len(blocks) else []
+        box = box.parent
+    return []
+
+
 def _nearest(labels: Sequence[Label], wanted: Collection[Label], order: range) -> dict[int, int | None]:
     """For each block, the last one before it in ``order`` that has a wanted label."""
     nearest, last = {}, None
@@ -107,6 +133,8 @@ class BlockRules:
     def main_text(self, html: str) -> str:
         blocks = _without_furniture(read_blocks(html))
         article = _marked_article(blocks)
+        if not any(block.element.article for block in article):
+            article = _headline_box(article or blocks, self.short_chars) or article
         blocks = article or blocks
         labels = [self._first_pass(block, bool(article)) for block in blocks]
         if Label.GOOD not in labels and Label.NEARLY_GOOD in labels:

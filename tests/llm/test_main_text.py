@@ -37,6 +37,16 @@ PAGES = {
         f"</article><div>{OPINION}</div></main><aside>{OPINION}</aside><form>{OPINION}</form><footer>{OPINION}",
         ["Flood", PROSE, "Yes.", KEYWORDS],
     ),
+    "nameless boxes": (
+        f"<div><p>{OPINION}</div>{MENU}<div class='has-sidebar'><div><div class='post-header'><h1>Flood</h1></div>"
+        f"<div><p>{PROSE}<p>{KEYWORDS}<p>{MORE}<p>Yes.</div></div><div><h3>Readers say</h3><p>{OPINION}</div></div>",
+        ["Flood", PROSE, KEYWORDS, MORE, "Yes."],
+    ),
+    "an article in parts": (
+        f"{MENU}<table><tr><td><section><h1>Flood</h1><p>{PROSE}<p>{MORE}</section><section><p>{PROSE}</section>"
+        f"<td>{OPINION}</table>",
+        ["Flood", PROSE, MORE, PROSE],
+    ),
     "a page inside a form": (f"<form>{MENU}<h1>Flood</h1><p>{PROSE}</p></form>", ["Flood", PROSE]),
     "a teaser is not the article": (f"<p>{PROSE}<p>{MORE}{MENU}<article>See also</article>", [PROSE, MORE]),
     "references, inline tags and breaks": (
