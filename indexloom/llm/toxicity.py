@@ -15,6 +15,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ _EXPECTED_CUES = 50
 _CUE_LIFT = 50
 _KINDRED = 0.05
 _KIN_LOG_ODDS = -2.5
+_STEM_LETTERS = 5
 
 _MINING_PASSES = 2
 _HARD_SENTENCES_PER_PASS = 2000
@@ -114,7 +116,8 @@ def _cue_words(sentences: Sentences, toxic: np.ndarray, limit: int) -> list[int]
     """The words that account for the toxic texts, chosen one by one for their odds of being a cue.
 
     Each toxic text with a word raises its odds, but less for every cue that the text already has, so that near
-    copies do not make cues of all their words. Each clean text lowers them. Kin of a cue need less evidence.
+    copies do not make cues of all their words. Each clean text lowers them. Kin of a cue need less evidence,
+    and so does a word whose other forms, taken together, mark toxic texts.
     """
     size = len(sentences.words)
     entries = np.sort(sentences.text_of[owners(sentences.offsets)] * size + sentences.codes)
@@ -132,10 +135,14 @@ def _cue_words(sentences: Sentences, toxic: np.ndarray, limit: int) -> list[int]
 
     spelled = sentences.words.take(candidates).to_pylist()
     kernel, prior = SubsequenceKernel(spelled), np.log(min(_EXPECTED_CUES / size, 0.1))
+    stems = pc.utf8_slice_codeunits(sentences.words, 0, _STEM_LETTERS).dictionary_encode().indices.to_numpy()
+    capped = support.clip(-2 * against, 2 * for_cue)
+    from_stem = (np.bincount(stems, capped)[stems] - capped)[candidates] + prior
+    stem_odds = np.where(from_stem > 0, support[candidates], -np.inf)
     cues, is_kin, cues_held = [], np.zeros(len(candidates), bool), np.zeros(len(toxic))
     while len(cues) < min(limit, len(candidates)):
         unaided = prior + for_cue * np.bincount(words, (1 + cues_held[texts]) ** -0.5) - doubt[candidates]
-        odds = np.where(is_kin, _KIN_LOG_ODDS + support[candidates], unaided)
+        odds = np.where(is_kin, _KIN_LOG_ODDS + support[candidates], unaided).clip(min=stem_odds)
         odds[cues] = -np.inf
         best = int(np.argmax(odds))
         if cues and odds[best] < 0:
