@@ -1,7 +1,14 @@
-"""From raw documents to token ids for training: five stages, each working on all that the one before kept."""
+"""From raw documents to token ids for training: five stages, each working on all that the one before kept.
+
+Run it as ``spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER``. The input folder holds the Parquet
+tables ``documents``, ``labels`` and ``benchmark``, and the environment variable TOKENIZER_DIR names the
+folder of the vocabulary.
+"""
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +19,8 @@ from indexloom.llm.queries import RANKS_FILE, read_table, tokenizer_path, toxici
 from indexloom.llm.rows import settle
 from indexloom.llm.simhash import drop_near_duplicates
 from indexloom.llm.toxicity import drop_toxic
+from indexloom.session import build_session
+from indexloom.storage.scratch import scratch_folder
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +70,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared scratch space and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents.
+
+    Each result is written to shared scratch space and read again, and is removed once the next is written.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        earlier, folder = folder, scratch_folder(spark)
+        docs = settle(stage(spark, docs, sf_dir), folder)
+        if earlier:
+            earlier.remove()
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("inputs", help="folder of the input tables")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.inputs).write.parquet(arguments.output)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexloom.storage.scratch import materialize
+from indexloom.storage.files import TemporaryFolder
+from indexloom.storage.scratch import scratch_folder, write_and_reopen
 
 # Together these tell rows apart and order them, even if their ids repeat or are null.
 ROW_KEY = ["id", "digest"]
@@ -45,12 +46,12 @@ def unkeyed(rows: DataFrame, **results: Column | str) -> DataFrame:
     return with_fields(rows, F.struct(*fields), list(results), keep="row.*")
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, folder: TemporaryFolder | None = None) -> DataFrame:
     """Write rows to the shared scratch space, and free the shuffle files that produced them at once."""
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return write_and_reopen(rows, folder or scratch_folder(rows.sparkSession))
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
