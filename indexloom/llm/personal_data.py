@@ -1,7 +1,7 @@
 """Personal data by anchor expansion.
 
 One Aho-Corasick pass finds every anchor of a text: at-signs, digits, URL schemes, and cues such as
-"iban" or "password". At each, small deterministic parsers expand to the item's boundaries and validate
+"account" or "password". At each, small deterministic parsers expand to the item's boundaries and validate
 it. Text without anchors is never parsed, and a parser skips the anchors in what it has already read.
 """
 
@@ -60,7 +60,9 @@ def _is_ipv6(value: str) -> bool:
 
 def _is_iban(value: str) -> bool:
     compact = value.replace(" ", "")
-    return len(compact) >= 15 and int("".join(str(int(each, 36)) for each in compact[4:] + compact[:4])) % 97 == 1
+    if not re.fullmatch("[a-z]{2}[0-9]{2}[a-z0-9]{11,30}", compact):
+        return False
+    return int("".join(str(int(each, 36)) for each in compact[4:] + compact[:4])) % 97 == 1
 
 
 def _is_private_url(value: str) -> bool:
@@ -78,7 +80,7 @@ class _Parser:
     kind: str
     anchors: Sequence[str]
     after: str
-    is_valid: Callable[[str], bool] = bool
+    is_valid: Callable[[str], object] = bool
     before: str = ""
     needs_before: bool = False
     cued: bool = False
@@ -125,6 +127,15 @@ _PARSERS = (
         needs_before=True,
     ),
     _Parser("ipv6", ":", r"(?P<item>[0-9a-z:]*[0-9a-z])|:+", _is_ipv6, before=_ALPHANUMERIC),
+    _Parser(
+        "iban",
+        string.digits,
+        r"(?P<item>[0-9]{2} ?[a-z0-9]{4,30}\b(?: (?=[a-z]{0,3}[0-9])[a-z0-9]{1,4}\b){0,7})|[a-z0-9]+",
+        _is_iban,
+        before=_ALPHANUMERIC,
+        needs_before=True,
+    ),
+    _Parser("key", ("akia", "ghp_", "sk_live_", "xoxb-"), r"\b(?P<item>[a-z0-9_-]{20,})", _digits),
     _Parser(
         "tel",
         ("tel", "phone", "telephone", "mobile", "fax"),
@@ -132,13 +143,6 @@ _PARSERS = (
         lambda value: 7 <= len(_digits(value)) <= 15,
         cued=True,
     ),
-    _Parser(
-        "iban",
-        ("iban", "account"),
-        _LABEL + r"(?P<item>[a-z]{2}[0-9]{2} ?[a-z0-9]{4,30}(?: (?=[a-z]{0,3}[0-9])[a-z0-9]{1,4}){0,7})",
-        _is_iban,
-        cued=True,
-    ),
     _Parser(
         "ssn",
         ("ssn", "social security"),
@@ -156,7 +160,7 @@ _PARSERS = (
         "secret",
         ("password", "passwd", "secret", "token", "api_key", "api-key", "apikey", "access_key", "secret_key"),
         r"[\"']? ?[:=] ?[\"']?(?P<item>[^\s\"'&,;]{8,})",
-        lambda value: bool(_digits(value)),
+        _digits,
         cued=True,
     ),
 )
@@ -213,8 +217,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     The base kinds are ``email``, ``ip`` (parts up to 255), ``card`` (12 to 19 digits that pass the Luhn
     test) and ``phone`` (a plus and 9 to 15 digits). Further kinds are ``mailbox`` (an address with a spelled
-    at-sign), ``url`` (only with credentials), ``ipv6``, and after their cues ``tel``, ``iban``, ``ssn``,
-    ``account`` and ``secret``. Spans of one kind are leftmost and never overlap; those of different kinds may.
+    at-sign), ``url`` (only with credentials), ``ipv6``, ``iban`` (with its checksum), ``key`` (an access key
+    with a known prefix), and after their cues ``tel``, ``ssn``, ``account`` and ``secret``. Spans of one kind are
+    leftmost and never overlap; those of different kinds may.
 
     Null and empty texts have no spans. Each row is read on its own, so repeated rows and ids do not matter.
     """

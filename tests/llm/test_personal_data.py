@@ -56,6 +56,8 @@ def test_base_spans_equal_those_of_the_patterns(text):
         ("ipv6", "from ", "2001:db8::1f"),
         ("tel", "Phone: ", "(555) 010-9999"),
         ("iban", "IBAN ", "GB82 WEST 1234 5698 7654 32"),
+        ("iban", "pay to ", "DE89370400440532013000"),
+        ("key", "use ", "ghp_" + "madeup0" * 5),
         ("ssn", "Social Security number: ", "078-05-1120"),
         ("account", "Account no. ", "12345678"),
         ("secret", 'API_KEY = "', "made-up-key-123"),
@@ -71,7 +73,7 @@ def test_lookalikes_are_left_alone():
     assert personal_spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "9", "1.", "@", "a@", "+1", ":", "a://", "token=", "1 "])
+@pytest.mark.parametrize("unit", ["a", "9", "1.", "@", "a@", "+1", ":", "a://", "token=", "1 ", "a1", "akia"])
 def test_very_long_runs_take_linear_time(unit):
     began = time.process_time()
     text = unit * 100_000 + " jo@example.org"
