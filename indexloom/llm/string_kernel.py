@@ -21,11 +21,16 @@ DECAY = 0.6
 # The cosine is raised to this power, so that words with only a syllable in common count for almost nothing.
 DEGREE = 4
 
+# From this similarity on, two words are kin, as forms of one stem mostly are.
+KINDRED = 0.05
+
 _STEPS = [(second, third) for third in range(2, MAX_SKIPPED + 3) for second in range(1, third)]
 
 # A word's number, a subsequence's hash and the number of skipped characters share one sortable integer.
 _SKIP_BITS, _HASH_BITS = 2, 40
+
 _WORDS_AT_ONCE = 256
+_SMALLEST_EIGENVALUE = 1e-4
 
 
 def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,6 +74,12 @@ class SubsequenceKernel:
         cosines = np.bincount(cells, products, len(words) * len(self.landmarks)).astype(np.float32)
         return reduce(np.multiply, [cosines] * DEGREE).reshape(len(words), len(self.landmarks))
 
+    def feature_map(self) -> np.ndarray:
+        """The Nyström map: similarities times this matrix are features whose dot products approximate the kernel."""
+        values, vectors = np.linalg.eigh(self.similarities(self.landmarks).astype(float))
+        stable = values > _SMALLEST_EIGENVALUE
+        return vectors[:, stable] / np.sqrt(values[stable])
+
     def weighted_sums(self, words: Sequence[str], weights: np.ndarray) -> np.ndarray:
         """Each word's similarities times the landmarks' ``weights``, for any number of words."""
         sums = np.zeros(len(words), np.float32)

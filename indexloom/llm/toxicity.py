@@ -15,14 +15,15 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indexloom.llm.cue_words import SENTENCES_PER_CUE, choose_cues, cued_sentences
 from indexloom.llm.pieces import Memo, owners, ranges
 from indexloom.llm.rows import whole_text, with_fields
 from indexloom.llm.sentences import Sentences, spellings, split_sentences
-from indexloom.llm.string_kernel import SubsequenceKernel
+from indexloom.llm.string_kernel import KINDRED, SubsequenceKernel
+from indexloom.llm.svm import Examples, fit_svm
 from indexloom.llm.workers import batch_function
 
 # The bounds of the training sample, for each of the two labels.
@@ -32,20 +33,10 @@ SAMPLE_BYTES = 6 << 20
 LANDMARKS = 384
 PENALTY = 10.0
 
-# Prior beliefs about cues: their number, how much commoner they are in toxic texts, the kernel value from which a
-# word is kin to one, and the odds that such a word is a cue too.
-_EXPECTED_CUES = 50
-_CUE_LIFT = 50
-_KINDRED = 0.05
-_KIN_LOG_ODDS = -2.5
-_STEM_LETTERS = 5
-
 _MINING_PASSES = 2
 _HARD_SENTENCES_PER_PASS = 2000
-_EXAMPLES_PER_CUE = 24
 _UNCROWDED_LANDMARKS = 5
 _SENTENCES_AT_ONCE = 64
-_MAX_NEWTON_STEPS = 30
 
 # A margin of 1 scores 0.95.
 _SCORE_SLOPE = 3
@@ -59,7 +50,7 @@ def _pooled(sentences: Sentences, margins: np.ndarray, text_count: int) -> np.nd
     offences = np.bincount(sentences.text_of, evidence.round().clip(max=2), text_count)
     words = np.bincount(sentences.text_of, np.diff(sentences.offsets), text_count)
     per_hundred_words = 100 * offences / np.maximum(words, 1)
-    # The first column is scaled up, so that it decides alone unless the labels call for the others.
+    # The first column is scaled up, so that it carries most weight unless the labels call for the others.
     return np.column_stack(
         [4 * worst.clip(max=1), (worst - 1).clip(0, 2), (offences - 1).clip(0, 2), per_hundred_words.clip(max=1)]
     )
@@ -90,88 +81,11 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([scores, (scores >= 0.5).astype(np.int32)], ["score", "predicted"])
 
 
-def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Weights, then the bias, under squared hinge loss, by Newton's method (Keerthi and DeCoste, 2005)."""
-    signed = np.pad(features, ((0, 0), (0, 1)), constant_values=1).astype(float) * signs[:, None]
-
-    def objective(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ (1 - signed @ weights).clip(min=0) ** 2
-
-    weights = np.zeros(signed.shape[1])
-    for _ in range(_MAX_NEWTON_STEPS):
-        active = signed @ weights < 1
-        scales = np.sqrt(costs[active])
-        support = signed[active] * scales[:, None]
-        step = np.linalg.solve(support.T @ support + np.eye(len(weights)), scales @ support) - weights
-        before = objective(weights)
-        while (after := objective(weights + step)) > before:
-            step /= 2
-        weights += step
-        if before - after < 1e-4 * before:
-            break
-    return weights
-
-
-def _cue_words(sentences: Sentences, toxic: np.ndarray, limit: int) -> list[int]:
-    """The words that account for the toxic texts, chosen one by one for their odds of being a cue.
-
-    Each toxic text with a word raises its odds, but less for every cue that the text already has, so that near
-    copies do not make cues of all their words. Each clean text lowers them. Kin of a cue need less evidence,
-    and so does a word whose other forms, taken together, mark toxic texts.
-    """
-    size = len(sentences.words)
-    entries = np.sort(sentences.text_of[owners(sentences.offsets)] * size + sentences.codes)
-    texts, words = np.divmod(entries[np.diff(entries, prepend=-1) > 0], size)
-    in_toxic = toxic[texts]
-    if in_toxic.all() or not in_toxic.any():
-        return []
-    chance = in_toxic.mean()
-    expected = _CUE_LIFT * chance / (_CUE_LIFT * chance + 1 - chance)
-    for_cue, against = np.log(expected / chance), np.log((1 - chance) / (1 - expected))
-    doubt = against * np.bincount(words[~in_toxic], minlength=size)
-    support = for_cue * np.bincount(words[in_toxic], minlength=size) - doubt
-    plausible = in_toxic & (support > 0)[words]
-    texts, (candidates, words) = texts[plausible], np.unique(words[plausible], return_inverse=True)
-
-    spelled = sentences.words.take(candidates).to_pylist()
-    kernel, prior = SubsequenceKernel(spelled), np.log(min(_EXPECTED_CUES / size, 0.1))
-    stems = pc.utf8_slice_codeunits(sentences.words, 0, _STEM_LETTERS).dictionary_encode().indices.to_numpy()
-    capped = support.clip(-2 * against, 2 * for_cue)
-    from_stem = (np.bincount(stems, capped)[stems] - capped)[candidates] + prior
-    stem_odds = np.where(from_stem > 0, support[candidates], -np.inf)
-    cues, is_kin, cues_held = [], np.zeros(len(candidates), bool), np.zeros(len(toxic))
-    while len(cues) < min(limit, len(candidates)):
-        unaided = prior + for_cue * np.bincount(words, (1 + cues_held[texts]) ** -0.5) - doubt[candidates]
-        odds = np.where(is_kin, _KIN_LOG_ODDS + support[candidates], unaided).clip(min=stem_odds)
-        odds[cues] = -np.inf
-        best = int(np.argmax(odds))
-        if cues and odds[best] < 0:
-            break
-        cues.append(best)
-        cues_held[texts[words == best]] += 1
-        if unaided[best] > 0:
-            is_kin |= kernel.similarities([spelled[best]])[0] >= _KINDRED
-    return candidates[cues].tolist()
-
-
 def _highest(values: np.ndarray, allowed: np.ndarray, count: int) -> np.ndarray:
     places = np.flatnonzero(allowed)
     return places[np.argsort(-values[places], kind="stable")[:count]]
 
 
-def _first_of_each(groups: np.ndarray, count: int) -> np.ndarray:
-    """The places of the first ``count`` members of every group."""
-    order = np.argsort(groups, kind="stable")
-    return order[np.arange(len(order)) - np.searchsorted(groups[order], groups[order]) < count]
-
-
-def _witnesses(sentences: Sentences, toxic: np.ndarray, cues: list[int]) -> np.ndarray:
-    """Sentences of toxic texts that have a cue. A few per cue suffice, and keep rare cues from drowning."""
-    sentence_of = owners(sentences.offsets)
-    places = np.flatnonzero(np.isin(sentences.codes, cues) & toxic[sentences.text_of][sentence_of])
-    return np.unique(sentence_of[places[_first_of_each(sentences.codes[places], _EXAMPLES_PER_CUE)]])
-
-
 def _kernel_rows(sentences: Sentences, chosen: np.ndarray, kernel: SubsequenceKernel) -> np.ndarray:
     """The kernel between some of the sentences and the landmarks."""
     rows = np.zeros((len(chosen), len(kernel.landmarks)), np.float32)
@@ -185,12 +99,12 @@ def _kernel_rows(sentences: Sentences, chosen: np.ndarray, kernel: SubsequenceKe
     return rows
 
 
-def _disguises(kernel: SubsequenceKernel, among_landmarks: np.ndarray, cue_count: int) -> np.ndarray:
+def _disguises(kernel: SubsequenceKernel, cue_count: int) -> np.ndarray:
     """Kernel rows for the cues with a foreign character inserted.
 
     A cue in a crowded neighbourhood gets none, since there one character makes another word of the language.
     """
-    crowds = np.sum(among_landmarks[:cue_count] >= _KINDRED, axis=1)
+    crowds = np.sum(kernel.similarities(kernel.landmarks[:cue_count]) >= KINDRED, axis=1)
     lone = [cue for cue, crowd in zip(kernel.landmarks, crowds) if crowd <= _UNCROWDED_LANDMARKS]
     return kernel.similarities([f"{cue[:at]}*{cue[at:]}" for cue in lone for at in range(1, len(cue))])
 
@@ -205,7 +119,7 @@ def fit_toxicity(
     settle whether one doubtful sentence makes a text toxic, or only several do.
     """
     sentences = split_sentences(texts, Memo(spellings))
-    cues = _cue_words(sentences, toxic, landmarks // 2)
+    cues = choose_cues(sentences, toxic, landmarks // 2)
     if not cues:
         return ToxicityModel(SubsequenceKernel([]), np.array([-1.0]), np.array([0, 0, 0, 0, -np.inf]))
     words = sentences.words.to_pylist()
@@ -218,31 +132,24 @@ def fit_toxicity(
     lookalike[cues] = False
     lookalikes = _highest(word_weights, lookalike, landmarks - len(cues))
     kernel = SubsequenceKernel(cue_words + [words[code] for code in lookalikes])
-    among_landmarks = kernel.similarities(kernel.landmarks).astype(float)
-    values, vectors = np.linalg.eigh(among_landmarks)
-    feature_map = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-
-    witnesses = _kernel_rows(sentences, _witnesses(sentences, toxic, cues), kernel)
-    disguises = _disguises(kernel, among_landmarks, len(cues))
-    # A sentence that resembles no landmark is firmly clean, so that unfamiliar text is not suspect.
-    unfamiliar = np.zeros((1, len(kernel.landmarks)))
+    feature_map = kernel.feature_map()
+
     examples = [
-        (witnesses, 1, penalty),
-        (disguises, 1, penalty * _EXAMPLES_PER_CUE),
-        (unfamiliar, -1, penalty * _HARD_SENTENCES_PER_PASS),
+        Examples(_kernel_rows(sentences, cued_sentences(sentences, toxic, cues), kernel) @ feature_map, 1, penalty),
+        Examples(_disguises(kernel, len(cues)) @ feature_map, 1, penalty * SENTENCES_PER_CUE),
+        # A sentence that resembles no landmark is firmly clean, so that unfamiliar text is not suspect.
+        Examples(np.zeros((1, feature_map.shape[1])), -1, penalty * _HARD_SENTENCES_PER_PASS),
     ]
     for _ in range(_MINING_PASSES):
         hard = _highest(sentences.sums(word_weights), unused, _HARD_SENTENCES_PER_PASS)
         unused[hard] = False
-        examples.append((_kernel_rows(sentences, hard, kernel), -1, penalty))
-        rows, signs, costs = zip(*examples)
-        sizes = list(map(len, rows))
-        fitted = _fit_svm(np.vstack(rows) @ feature_map, np.repeat(signs, sizes), np.repeat(costs, sizes))
+        examples.append(Examples(_kernel_rows(sentences, hard, kernel) @ feature_map, -1, penalty))
+        fitted = fit_svm(examples)
         weights = np.append(feature_map @ fitted[:-1], fitted[-1])
         word_weights = kernel.weighted_sums(words, weights[:-1])
 
     pooled = _pooled(sentences, sentences.sums(word_weights) + weights[-1], len(toxic))
-    return ToxicityModel(kernel, weights, _fit_svm(pooled, np.where(toxic, 1, -1), np.ones(len(toxic))))
+    return ToxicityModel(kernel, weights, fit_svm([Examples(pooled[toxic], 1, 1), Examples(pooled[~toxic], -1, 1)]))
 
 
 def learn_toxicity(
