@@ -15,10 +15,11 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +27,17 @@ from indexloom.functions.columns import named
 from indexloom.llm.groups import Forest, with_component_ids, with_roots
 from indexloom.llm.pieces import flat_values, ranges
 from indexloom.llm.rows import settle
-from indexloom.llm.workers import batch_function, map_batches
+from indexloom.llm.workers import batch_function, map_batches, map_groups
 from indexloom.operators.skew import attach, salted, summarize
 
 MIN_COSINE = 0.95
 GRID_AXES = 16
-BLOCK_ROWS = 4096
 LEAF_ROWS = 256
 
+# A task holds two blocks, so their size is bounded.
+_MIN_BLOCK_ROWS = 2048
+_MAX_BLOCK_COMPONENTS = 4 << 20
+
 # Principal axes are taken within so many leading components, which bounds the covariance matrix.
 _MAX_MEASURED_WIDTH = 1024
 _FAN_OUT = 32
@@ -72,9 +76,8 @@ def _moments(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     yield {"entry": entries, "total": sums.ravel()[entries]}
 
 
-def _principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
+def _principal_axes(vectors: DataFrame, width: int, count: int) -> np.ndarray:
     """The directions in which all unit vectors vary most, as columns."""
-    width = min(vectors.selectExpr("max(size(vector))").first()[0] or 1, _MAX_MEASURED_WIDTH)
     parts = map_batches(vectors.select("vector"), partial(_moments, width), "entry BIGINT, total DOUBLE")
     totals = parts.groupBy("entry").agg(*named(total="sum(total)")).toArrow()
     sums = np.zeros((width + 1, width + 1))
@@ -127,16 +130,18 @@ class _Grid:
         for pair in combinations_with_replacement(a.halves, 2) if a is b else product(*parts):
             yield from self._near_leaves(*pair)
 
-    def _join_blocks(self, blocks: list[pa.StructArray]) -> dict:
-        """Join one block with itself, or two with each other: each linked node's links and local root."""
-        nodes, copies, vectors = pa.concat_arrays(blocks).flatten()
-        nodes, copies = nodes.to_numpy(), copies.to_numpy()
-        units = _unit_rows(vectors.flatten().to_numpy().reshape(len(nodes), -1))
+    def join_blocks(self, rows: pa.Table) -> dict:
+        """Join the rows of block ``a`` with those of block ``b``: each linked node's links and local root."""
+        rows = rows.sort_by("node")
+        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        units = _unit_rows(pc.list_flatten(rows["vector"]).to_numpy().reshape(len(nodes), -1))
         points = self._project(units)
-        left = _Interval(points, 0, len(blocks[0]))
-        right = _Interval(points, left.stop, len(nodes)) if len(blocks) > 1 else left
+        starts = np.unique(rows["block"].to_numpy(), return_index=True)[1]
+        blocks = [_Interval(points, start, stop) for start, stop in pairwise([*starts, len(nodes)])]
+        # Vectors of a rare length can be missing from one of the two blocks.
+        complete = len(blocks) == 2 or rows["a"][0] == rows["b"][0]
         forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-        for a, b in self._near_leaves(left, right):
+        for a, b in self._near_leaves(blocks[0], blocks[-1]) if complete else ():
             near = units[a.rows] @ units[b.rows].T >= self.min_cosine
             near = np.triu(near, 1) if a is b else near
             if near.any():
@@ -148,11 +153,6 @@ class _Grid:
         linked = links > 0
         return {"node": nodes[linked], "root": nodes[forest.roots[linked]], "links": links[linked]}
 
-    def join(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for pair in zip(*batch.columns):
-                yield self._join_blocks([block.values for block in pair if block.is_valid])
-
 
 def _in_grid_order(vectors: DataFrame, grid: _Grid) -> DataFrame:
     """Add each vector's projection as ``point``, and its rank in the grid order as ``node``."""
@@ -200,26 +200,26 @@ def _near_blocks(boxes: DataFrame, block_count: int, grid: _Grid) -> DataFrame:
     )
 
 
+def _block_rows(vectors: DataFrame, count: int, width: int) -> int:
+    """A vector is shuffled once per block that it meets, so blocks are as large as busy tasks and memory allow."""
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(math.ceil(count / math.isqrt(4 * tasks)), _MIN_BLOCK_ROWS)
+    return min(wanted, math.ceil(_MAX_BLOCK_COMPONENTS / width))
+
+
 def _links(ordered: DataFrame, count: int, grid: _Grid, block_rows: int) -> DataFrame:
     placed = ordered.selectExpr("*", f"node DIV {block_rows} AS block")
-    boxes = placed.selectExpr("block", "point AS low", "point AS high")
-    members = named(members="sort_array(collect_list(struct(node, copies, vector)))")
-    blocks = settle(placed.groupBy("block", "width").agg(*members))
-    # Shuffled joins deal the pairs out by block. Broadcast ones would leave them all in a few tasks.
-    pairs = (
-        _near_blocks(boxes, math.ceil(count / block_rows), grid)
-        .join(blocks.toDF("a", "width", "ours").hint("merge"), "a")
-        .join(blocks.toDF("b", "width", "theirs").hint("merge"), ["b", "width"])
-        .selectExpr("ours", "IF(a = b, NULL, theirs) AS theirs")
-    )
-    return settle(map_batches(pairs, grid.join, "node BIGINT, root BIGINT, links BIGINT"))
+    pairs = _near_blocks(placed.selectExpr("block", "point AS low", "point AS high"), -(-count // block_rows), grid)
+    sides = pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS block")
+    rows = placed.select("block", "width", "node", "copies", "vector").join(sides, "block")
+    return settle(map_groups(rows, ["a", "b", "width"], grid.join_blocks, "node BIGINT, root BIGINT, links BIGINT"))
 
 
 def embedding_components(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
     grid_axes: int = GRID_AXES,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
     leaf_rows: int = LEAF_ROWS,
 ) -> DataFrame:
     """Link the rows whose ``embedding`` has a cosine, in double precision, of at least ``min_cosine``.
@@ -230,7 +230,7 @@ def embedding_components(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Neither do vectors of different lengths. Repeated rows link with each other. Equal vectors are
-    compared once, however many they are.
+    compared once, however many they are. The last three parameters change only the cost.
     """
     # 128 bits of hash stand for a vector's content.
     rows = embeddings.selectExpr(
@@ -241,9 +241,10 @@ def embedding_components(
     )
     usable = salted(rows.where("usable"), "vec_id")
     vectors = settle(summarize(usable, "content", vector="first(vector)", first_id="min(vec_id)", copies="count(*)"))
-    grid = _Grid(_principal_axes(vectors, grid_axes), min_cosine, leaf_rows)
+    count, width = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    grid = _Grid(_principal_axes(vectors, min(width, _MAX_MEASURED_WIDTH), grid_axes), min_cosine, leaf_rows)
     ordered = _in_grid_order(vectors, grid)
-    links = _links(ordered, vectors.count(), grid, block_rows)
+    links = _links(ordered, count, grid, block_rows or _block_rows(vectors, count, width))
 
     nodes = ordered.select("node", "content", "first_id", "copies", "salts")
     nodes = nodes.join(links.groupBy("node").agg(*named(links="sum(links)")), "node", "left")

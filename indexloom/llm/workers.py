@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import io
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 from weakref import WeakSet
 from zipfile import ZipFile
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,14 +60,18 @@ class _Packed:
         return pickle.loads(pa.decompress(data, self._size, "zstd"))
 
 
+def _share(spark: SparkSession, function: Callable) -> Broadcast:
+    _prepare(spark)
+    return spark.sparkContext.broadcast(_Packed(function))
+
+
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function from one over Arrow arrays.
 
     ``function`` is broadcast, so the model and caches of its object are loaded once per worker. Workers hand
     back free memory after each batch, because an executor keeps idle ones beside those that are running.
     """
-    _prepare(spark)
-    shared = spark.sparkContext.broadcast(_Packed(function))
+    shared = _share(spark, function)
 
     def apply(*columns: pa.Array) -> pa.Array:
         result = shared.value.function(*columns)
@@ -80,11 +85,16 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into others, which ``function`` yields as arrays by column name."""
-    _prepare(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(_Packed(function))
+    shared = _share(rows.sparkSession, function)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(pa.RecordBatch.from_pydict, shared.value.function(batches))
         pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
+
+
+def map_groups(rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], dict], schema: str) -> DataFrame:
+    """Like ``map_batches`` for each group of rows as a whole. The caller must bound the size of the groups."""
+    shared = _share(rows.sparkSession, function)
+    return rows.groupBy(*key).applyInArrow(lambda group: pa.table(shared.value.function(group)), schema)

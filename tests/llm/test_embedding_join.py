@@ -44,7 +44,7 @@ def test_unusable_vectors_link_with_nothing_and_lengths_do_not_mix(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [(20, [1e-30, 0.0]), (21, [3e38, -0.0]), (None, [1.0, 0.01]), (22, [1.0, 0.0, 0.0]), *[(23, [5.0])] * 2]
     rows = frame(spark, EMBEDDINGS, [*enumerate(unusable), *usable]).selectExpr("*", "1 AS content", "2 AS n_links")
-    assert rows_of(embedding_components(rows)) == [
+    assert rows_of(embedding_components(rows, block_rows=2)) == [
         *((vec_id, 0, vec_id, True) for vec_id in range(len(unusable))),
         (20, 2, 20, True),
         (21, 2, 20, False),
