@@ -10,8 +10,10 @@ text gives its label to the sentences with a word that sets toxic texts apart. N
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from indexloom.llm.rows import whole_text, with_fields
 from indexloom.llm.sentences import Sentences, spellings, split_sentences
 from indexloom.llm.string_kernel import KINDRED, SubsequenceKernel
 from indexloom.llm.svm import Examples, fit_svm
-from indexloom.llm.workers import batch_function
+from indexloom.llm.workers import batch_function, map_batches
 
 # The bounds of the training sample, for each of the two labels.
 SAMPLE_ROWS = 6000
@@ -64,6 +66,11 @@ class ToxicityModel:
     sentence_weights: np.ndarray
     text_weights: np.ndarray
 
+    @classmethod
+    def untrained(cls) -> ToxicityModel:
+        """The model that scores everything 0."""
+        return cls(SubsequenceKernel([]), np.array([-1.0]), np.array([0, 0, 0, 0, -np.inf]))
+
     def _word_weights(self, words: list[str]) -> pa.Array:
         return pa.array(self.kernel.weighted_sums(words, self.sentence_weights[:-1]))
 
@@ -121,7 +128,7 @@ def fit_toxicity(
     sentences = split_sentences(texts, Memo(spellings))
     cues = choose_cues(sentences, toxic, landmarks // 2)
     if not cues:
-        return ToxicityModel(SubsequenceKernel([]), np.array([-1.0]), np.array([0, 0, 0, 0, -np.inf]))
+        return ToxicityModel.untrained()
     words = sentences.words.to_pylist()
     cue_words = [words[code] for code in cues]
     word_weights = SubsequenceKernel(cue_words).weighted_sums(words, np.ones(len(cues)))
@@ -152,6 +159,13 @@ def fit_toxicity(
     return ToxicityModel(kernel, weights, fit_svm([Examples(pooled[toxic], 1, 1), Examples(pooled[~toxic], -1, 1)]))
 
 
+def _fit_sample(landmarks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    if batches := list(batches):
+        sample = pa.Table.from_batches(batches).sort_by([("toxic", "ascending"), ("bytes", "ascending")])
+        model = fit_toxicity(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), landmarks)
+        yield {"model": [pickle.dumps(model)]}
+
+
 def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -176,10 +190,10 @@ def learn_toxicity(
         .distinct()
         .withColumn("bytes", F.expr(f"sum(octet_length(text)) OVER ({shortest_first})"))
         .where(f"bytes <= {sample_bytes}")
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("bytes", "ascending")])
     )
-    return fit_toxicity(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool), landmarks)
+    # Fitting takes some twenty times the sample's size in memory, so it is left to an executor.
+    fitted = map_batches(sample.repartition(1), partial(_fit_sample, landmarks), "model BINARY").collect()
+    return pickle.loads(fitted[0].model) if fitted else ToxicityModel.untrained()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

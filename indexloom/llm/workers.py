@@ -62,7 +62,9 @@ class _Packed:
 
 def _share(spark: SparkSession, function: Callable) -> Broadcast:
     _prepare(spark)
-    return spark.sparkContext.broadcast(_Packed(function))
+    shared = spark.sparkContext.broadcast(_Packed(function))
+    pa.default_memory_pool().release_unused()
+    return shared
 
 
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
