@@ -10,18 +10,15 @@ if the article has an element of its own, its edges count as good neighbours, wh
 from __future__ import annotations
 
 import string
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum
-from itertools import accumulate
-from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from indexloom.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from indexloom.llm.page_regions import article_blocks, headline, without_furniture
 from indexloom.llm.rows import whole_text, with_fields
 from indexloom.llm.workers import batch_function
 
@@ -42,60 +39,6 @@ Label = Enum("Label", "GOOD NEARLY_GOOD SHORT BAD")
 _DECIDED = (Label.GOOD, Label.BAD)
 
 
-def _prose_chars(block: Block) -> float:
-    return len(block.text) * (1 - block.link_density)
-
-
-def _without_furniture(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks outside marked furniture. A form or layout box around the whole article is no furniture."""
-    plain = [block for block in blocks if not block.element.furniture]
-    marked = [block.element for block in blocks if block.element.article or block.element.main]
-    marked = marked or [block.element for block in blocks if block.element.tag == "h1"]
-    if marked and all(element.furniture for element in marked):
-        wrapper = marked[0].furniture
-        wrapped = [block for block in blocks if block.element.furniture in (None, wrapper)]
-        if wrapper.tag in ("form", "div") and sum(map(_prose_chars, wrapped)) > 4 * sum(map(_prose_chars, plain)):
-            plain = wrapped
-    return [block for block in plain if not block.element.in_article_header or block.element.tag in HEADINGS]
-
-
-def _marked_article(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks of the article or main elements that have the headline or a good part of the prose."""
-    enough = sum(map(_prose_chars, blocks)) / 4
-    for region_of in (attrgetter("element.article"), attrgetter("element.main")):
-        sizes = Counter()
-        for block in filter(region_of, blocks):
-            sizes[region_of(block)] += _prose_chars(block)
-        headed = {region_of(block) for block in blocks if block.element.tag == "h1"} & sizes.keys()
-        if chosen := headed or (sizes.keys() if sizes.total() >= enough else None):
-            return [block for block in blocks if region_of(block) in chosen or not headed and block.element.tag == "h1"]
-    return []
-
-
-def _continues_in(box: Element, block: Block) -> bool:
-    """Whether a later block lies in a sibling of the same kind, as the next part of an article does."""
-    sibling = block.element
-    while sibling and sibling.parent is not box.parent:
-        sibling = sibling.parent
-    return bool(sibling) and sibling.tag == box.tag and (box.tag == "section" or sibling.classes == box.classes != "")
-
-
-def _headline_box(blocks: Sequence[Block], short_chars: int) -> list[Block]:
-    """The blocks of the smallest element with the headline and an article's body, unless it wraps the page."""
-    numbers = [block.number for block in blocks]
-    prose = list(accumulate(map(_prose_chars, blocks), initial=0))
-    is_paragraph = (_prose_chars(block) >= short_chars and block.element.tag != "h1" for block in blocks)
-    paragraphs = list(accumulate(is_paragraph, initial=0))
-    box = next((block.element.parent for block in blocks if block.element.tag == "h1"), None)
-    while box and box.tag not in ("", "html", "body"):
-        start, stop = bisect_left(numbers, box.start), bisect_left(numbers, box.stop)
-        count, share = paragraphs[stop] - paragraphs[start], (prose[stop] - prose[start]) / max(prose[-1], 1)
-        if share >= 0.25 and count * share >= 0.75 and not (stop < len(blocks) and _continues_in(box, blocks[stop])):
-            return list(blocks[start:stop]) if box.start or stop < len(blocks) else []
-        box = box.parent
-    return []
-
-
 def _nearest(labels: Sequence[Label], wanted: Collection[Label], order: range) -> dict[int, int | None]:
     """For each block, the last one before it in ``order`` that has a wanted label."""
     nearest, last = {}, None
@@ -116,7 +59,7 @@ class BlockRules:
     low_stop_density: float = 0.1
     high_stop_density: float = 0.18
 
-    def _first_pass(self, block: Block, in_article: bool) -> Label:
+    def _first_pass(self, block: Block, in_article: bool, title: Element | None) -> Label:
         if block.link_density > self.max_link_density and not (in_article and block.element.tag == "h1"):
             return Label.BAD
         if not in_article and "©" in block.text and len(block.text) < self.long_chars:
@@ -127,19 +70,20 @@ class BlockRules:
         stop_density = sum(word.strip(string.punctuation) in self.stop_words for word in words) / len(words)
         if stop_density >= self.high_stop_density and len(block.text) >= self.long_chars:
             return Label.GOOD
-        # Tables, code and other languages lack stop words, but belong to an article that holds them.
-        return Label.NEARLY_GOOD if in_article or stop_density >= self.low_stop_density else Label.BAD
+        # Tables, code and other languages lack stop words, but count within an article or as its paragraphs.
+        vouched_for = in_article or title and block.element.tag == "p" and block.element.parent is title.parent
+        return Label.NEARLY_GOOD if vouched_for or stop_density >= self.low_stop_density else Label.BAD
 
     def main_text(self, html: str) -> str:
-        blocks = _without_furniture(read_blocks(html))
-        article = _marked_article(blocks)
-        if not any(block.element.article for block in article):
-            article = _headline_box(article or blocks, self.short_chars) or article
+        blocks = without_furniture(read_blocks(html))
+        article = article_blocks(blocks, self.short_chars)
         blocks = article or blocks
-        labels = [self._first_pass(block, bool(article)) for block in blocks]
-        if Label.GOOD not in labels and Label.NEARLY_GOOD in labels:
-            candidates = (number for number, label in enumerate(labels) if label is Label.NEARLY_GOOD)
-            labels[max(candidates, key=lambda number: len(blocks[number].text))] = Label.GOOD
+        title = headline(blocks)
+        labels = [self._first_pass(block, bool(article), title) for block in blocks]
+        # On a page without any good block, the longest nearly good one or the headline takes that part.
+        seeds = [n for n, block in enumerate(blocks) if labels[n] is Label.NEARLY_GOOD or block.element is title]
+        if seeds and Label.GOOD not in labels:
+            labels[max(seeds, key=lambda number: len(blocks[number].text))] = Label.GOOD
         return "\n".join(block.text for block, kept in zip(blocks, _second_pass(blocks, labels, bool(article))) if kept)
 
     def main_texts(self, pages: pa.Array) -> pa.Array:
@@ -157,7 +101,7 @@ def _second_pass(blocks: Sequence[Block], labels: Sequence[Label], good_edges: b
 
     def are_siblings(number: int, other: int) -> bool:
         first, second = blocks[number].element, blocks[other].element
-        return first.parent is second.parent and first.tag == second.tag != "div"
+        return first.parent is second.parent and (first.tag == "p" or first.tag == second.tag != "div")
 
     def is_kept(number: int) -> bool:
         if labels[number] in _DECIDED:

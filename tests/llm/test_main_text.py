@@ -29,6 +29,14 @@ PAGES = {
         ["Flood", PROSE, "Short.", MORE],
     ),
     "a short last paragraph": (f"<div><p>{PROSE}<p>The end.</div><p>Imprint</p>{MENU}", [PROSE, "The end."]),
+    "paragraphs beside the headline": (
+        f"<h1><a href='/'>Site</a></h1>{MENU}<h1>Sale</h1><p>{KEYWORDS}<p>Today.</p>{MENU}<div>{KEYWORDS}</div>",
+        ["Sale", KEYWORDS, "Today."],
+    ),
+    "a few words and long comments": (
+        f"<nav>Menu</nav><h1>Closed</h1><p>Back soon.<div class='comments'><article>{OPINION}</article></div>",
+        ["Closed", "Back soon."],
+    ),
     "doubtful prose between menus": (f"<p>{PROSE}{MENU}<p>{MORE[:100]}{MENU}", [PROSE]),
     "furniture in and around the article": (
         f"<header><h1>Site</h1></header><div id='cookieNotice'>{OPINION}</div><main><article class='tag-ads'>"
