@@ -8,6 +8,7 @@ one, estimates the cross entropy. The language that needs the fewest bits wins.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -19,13 +20,12 @@ from pyspark.sql import functions as F
 
 from indexloom.functions.columns import named
 from indexloom.llm.pieces import joined_bytes, owners
-from indexloom.llm.rows import whole_text, with_fields
+from indexloom.llm.rows import settle, whole_text, with_fields
 from indexloom.llm.workers import batch_function
 
 UNDETERMINED = "und"
 
 # The bounds of the training sample. An automaton takes about 300 bytes for each byte of its reference.
-SAMPLE_DOCUMENTS = 500
 REFERENCE_BYTES = 64 << 10
 TOTAL_REFERENCE_BYTES = 512 << 10
 
@@ -147,45 +147,36 @@ class LanguageModel:
 
 
 def learn_languages(
-    labelled: DataFrame,
-    sample_documents: int = SAMPLE_DOCUMENTS,
-    reference_bytes: int = REFERENCE_BYTES,
-    total_reference_bytes: int = TOTAL_REFERENCE_BYTES,
+    labelled: DataFrame, reference_bytes: int = REFERENCE_BYTES, total_reference_bytes: int = TOTAL_REFERENCE_BYTES
 ) -> LanguageModel:
     """Draw a reference for every ``lang`` from the ``text`` of its rows, ignoring null labels and letterless texts.
 
-    The sample is bounded: up to ``sample_documents`` distinct texts per language take turns to give passages
-    from anywhere in them, until the language has ``reference_bytes``, or its share of ``total_reference_bytes``.
-    Hashes of the texts make the choice, so it does not depend on ids, row order or partitioning.
+    The sample is bounded: as many distinct texts as possible take turns to give passages from anywhere in them,
+    until the language has ``reference_bytes``, or its share of ``total_reference_bytes``. Hashes of the texts make
+    the choice, so it does not depend on ids, row order or partitioning, and no language is gathered in one task.
     """
-    labelled = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
-    languages = labelled.select("lang").distinct().count()
-    passages = max(1, min(reference_bytes, total_reference_bytes // max(languages, 1)) // _PASSAGE_BYTES)
-    lettered = labelled.where(r"text RLIKE '\\p{L}'").withColumn("draw", F.xxhash64("text"))
-    # Spark applies the limit on the rank in every task before the shuffle, so no language swamps a task.
+    lettered = (
+        labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
+        .where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+        .selectExpr("lang", "shiftrightunsigned(xxhash64(text), 1) AS draw", "CAST(text AS BINARY) AS bytes")
+    )
+    sizes = settle(lettered.groupBy("lang").agg(*named(texts="approx_count_distinct(draw)")))
+    passages = max(1, min(reference_bytes, total_reference_bytes // max(sizes.count(), 1)) // _PASSAGE_BYTES)
+
+    # About twice as many passages are drawn as are needed, because short texts give less than their share.
+    starts = f"transform(sequence(1, length(bytes), {_PASSAGE_BYTES}), start -> struct(xxhash64(draw, start), start))"
+    chosen = f"slice(sort_array({starts}), 1, int(2 * ceil({passages} / texts))).start"
     drawn = (
-        lettered.select("lang", "draw")
+        lettered.join(F.broadcast(sizes), "lang")
+        .where(f"draw / pow(2, 63) * texts <= {passages}")
+        .selectExpr("lang", "draw", f"posexplode(transform({chosen}, it -> substr(bytes, it, {_PASSAGE_BYTES})))")
+        .select("lang", "pos", "draw", "col")
         .distinct()
-        .selectExpr("lang", "draw", "row_number() OVER (PARTITION BY lang ORDER BY draw) AS place")
-        .where(f"place <= {min(sample_documents, passages)}")
-    )
-    starts = f"sequence(1, length(bytes), {_PASSAGE_BYTES})"
-    shuffled = f"slice(sort_array(transform({starts}, start -> struct(xxhash64(draw, start), start))), 1, {passages})"
-    chosen = (
-        lettered.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
-        .selectExpr("lang", "draw", "CAST(text AS BINARY) AS bytes")
-        .dropDuplicates(["lang", "draw"])
-        .selectExpr(
-            "lang",
-            "draw",
-            f"posexplode(transform({shuffled}, it -> substr(bytes, it.start, {_PASSAGE_BYTES}))) AS (turn, passage)",
-        )
-        .selectExpr("lang", "passage", "row_number() OVER (PARTITION BY lang ORDER BY turn, draw) AS place")
-        .where(f"place <= {passages}")
-        .groupBy("lang")
-        .agg(*named(passages="sort_array(collect_list(struct(place, passage))).passage"))
     )
-    return LanguageModel({row.lang: b" ".join(row.passages).decode(errors="ignore") for row in chosen.collect()})
+    references = defaultdict(list)
+    for language, _, _, passage in sorted(drawn.collect()):
+        references[language].append(passage.decode(errors="ignore"))
+    return LanguageModel({language: " ".join(own[:passages]) for language, own in references.items()})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
