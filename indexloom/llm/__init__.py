@@ -2,7 +2,7 @@
 
 The rest of the library does not depend on this package. Its operators share these rules:
 
-- A document table has ``doc_id`` and ``text``. A null text counts as empty, and texts are read whole.
-- Other columns pass through. One that has the name of a result column is replaced by it.
+- A document table has an integer ``doc_id`` and a ``text``. A null text counts as empty, and texts are read whole.
+- Other columns pass through, unless stated. One that has the name of a result column is replaced by it.
 - Where the smallest id wins, a null id loses to every other, and equal ids are ordered by content.
 """
