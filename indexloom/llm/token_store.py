@@ -55,10 +55,11 @@ def _encodes_words_alone(settings: dict) -> bool:
 
 
 class _ShardEncoder:
-    def __init__(self, tokenizer_json: str, end_id: int):
+    def __init__(self, tokenizer_json: str, end_id: int, special_tokens_as_text: bool):
         settings = json.loads(tokenizer_json)
         self._json = tokenizer_json
         self._end_id = end_id
+        self._special_tokens_as_text = special_tokens_as_text
         self._by_word = _encodes_words_alone(settings)
         self._added_tokens = [token["content"] for token in settings.get("added_tokens", [])]
 
@@ -69,6 +70,7 @@ class _ShardEncoder:
         tokenizer = Tokenizer.from_str(self._json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._special_tokens_as_text
         return tokenizer
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
@@ -129,19 +131,22 @@ class TokenStore:
         docs: DataFrame,
         tokenizer_file: str | Path,
         end_id: int = 0,
+        special_tokens_as_text: bool = False,
         encoding: str = "dictionary",
         row_group_bytes: int = ROW_GROUP_BYTES,
         page_bytes: int = PAGE_BYTES,
     ) -> None:
         """Encode each ``text`` with a file of the tokenizers library, append ``end_id``, and store the ids.
 
-        No special token is added, and nothing is truncated. A null or empty text is the end id alone.
+        No special token is added, and nothing is truncated. One that a text spells out gets its own id, unless
+        ``special_tokens_as_text`` is set. A null or empty text is the end id alone.
+
         Every row is stored, without its other columns: null ids come last, and equal ids in the order of
         their texts' hashes. An existing store is never overwritten.
         """
         ordered = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         ordered = ordered.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-        encoder = _ShardEncoder(Path(tokenizer_file).read_text("utf-8"), end_id)
+        encoder = _ShardEncoder(Path(tokenizer_file).read_text("utf-8"), end_id, special_tokens_as_text)
         layout = {
             "compression": "zstd",
             "parquet.block.size": row_group_bytes,

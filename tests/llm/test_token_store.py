@@ -70,6 +70,12 @@ def test_a_tokenizer_that_normalizes_gets_whole_texts(spark, tmp_path):
     assert rows_of(store.read()) == by_the_library(ODD_TEXTS, "word_bpe_49k.json")
 
 
+def test_a_spelled_out_special_token_can_stay_text(spark, tmp_path):
+    store = TokenStore(spark, tmp_path)
+    store.write(documents(spark, ["<|endoftext|>"]), tokenizer_path(TOKENIZER_FILE), 50256, special_tokens_as_text=True)
+    assert store.read().first().ids == [27, 91, 437, 1659, 5239, 91, 29, 50256]
+
+
 def test_checksums_of_the_sample_documents(spark):
     texts = [text for _, text in rows_of(read_table(spark, sample_dir("sf0.001"), "documents"), "doc_id", "text")]
     expected = [(*place, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for *place, ids in by_the_library(texts)]
