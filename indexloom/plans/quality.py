@@ -50,7 +50,7 @@ def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every large price jump, told apart as a split, a misprint or a real move."""
+    """Every large price jump, told apart as a split, a misprint, a real move or not yet confirmed."""
     return jumps.price_jumps(read_panel(spark, data_dir))
 
 

@@ -32,7 +32,7 @@ sound AS (
     FROM priced ANTI JOIN misprints USING (ticker, n)
     WINDOW w AS (PARTITION BY ticker ORDER BY n)
 ),
-judged AS (
+classified AS (
     SELECT *, future[1] / past[-1] AS ratio, abs(ln(price / previous)) >= ln(1.4) AS jumped,
            abs(ln(ratio)) >= ln(1.08) AND 2 * abs(ln(price / previous * ratio)) < abs(ln(ratio))
                AND 2 * greatest(0, abs(ln(future[2] / future[1])), abs(ln(past[-2] / past[-1]))) < abs(ln(ratio))
@@ -46,7 +46,7 @@ judged AS (
     FROM sound
 )
 SELECT ticker, trade_date, kind, price_ratio, if(kind = 'split', ratio, NULL) AS split_ratio
-FROM judged
+FROM classified
 WHERE kind IS NOT NULL
 UNION ALL
 SELECT ticker, trade_date, 'misprint', price_ratio, NULL FROM priced SEMI JOIN misprints USING (ticker, n)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,9 @@ PAYLOAD_FIELDS = {
 
 _LOOKUP_COLUMNS = ("fetch_id", "ticker", "run_date")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "indexloom_end_of_payload"
+
+# Random, so that no payload can spell it out.
+_END_MARK = f"end_{uuid4().hex}"
 
 
 def _typed(name: str) -> str:

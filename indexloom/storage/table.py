@@ -99,7 +99,8 @@ class KeyedTable:
     def create(self, adopt: str | None = None) -> None:
         """Create the table if it is absent: empty, or with the rows of the Parquet table ``adopt``.
 
-        An adopted table is read where it lies and is neither copied nor changed.
+        An adopted table is read where it lies and is neither copied nor changed. Rows that others add to it
+        later show too, except in partitions that this table has rewritten by then.
         """
         if not self._root.exists(self._commit_file(1)):
             self._publish(Commit(1, Folder(self.spark, adopt).absolute() if adopt else None))
@@ -142,15 +143,7 @@ class KeyedTable:
         held = [name for name in written if commit.folders_of(name)[0]]
         amendments = {name: [*commit.amendments.get(name, []), written.pop(name)] for name in held}
         commit = replace(commit, folders=commit.folders | written, amendments=commit.amendments | amendments)
-
-        def dates(names: list[str]) -> list[str] | None:
-            return names if self.spec.partition_by else None
-
-        large = [name for name in held if self._has_outgrown(commit, name)]
-        if many := [name for name in held if name not in large and len(amendments[name]) > _MAX_AMENDMENTS]:
-            joined = self._write(commit, self._amendments(commit, many))
-            commit.amendments.update({name: [folder] for name, folder in joined.items()})
-        self._advance(commit, self._write(commit, self._rows(commit, dates(large))) if large else {}, None)
+        self._advance(self._compacted(commit, held), {}, None)
 
     def upsert_batch(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Upsert a batch that may repeat keys; see ``one_per_key`` for which row wins."""
@@ -248,6 +241,16 @@ class KeyedTable:
         rows = self._scan([folder for name in names for folder in commit.amendments[name]], "write")
         return latest_per_key(rows, self.spec.key, ["write"]).drop("write")
 
+    def _compacted(self, commit: Commit, names: Sequence[str]) -> Commit:
+        """Rewrite the named partitions whose amendments are large, and join up those of others that are many."""
+        if large := [name for name in names if self._has_outgrown(commit, name)]:
+            rows = self._rows(commit, large if self.spec.partition_by else None)
+            commit = commit.with_rewritten(self._write(commit, rows))
+        if many := [name for name in names if len(commit.amendments.get(name, [])) > _MAX_AMENDMENTS]:
+            joined = self._write(commit, self._amendments(commit, many))
+            commit = replace(commit, amendments=commit.amendments | {name: [joined[name]] for name in many})
+        return commit
+
     def _has_outgrown(self, commit: Commit, name: str) -> bool:
         """Whether to rewrite an amended partition. An adopted one has no known size, so it waits for many."""
         if name not in commit.folders:
