@@ -33,6 +33,7 @@ _PASSAGE_BYTES = 128
 _PHRASE_LENGTH_BITS = 8
 
 # Texts are parsed in stretches that advance side by side, so one long text is as fast as many short ones.
+# A phrase ends with its stretch, which costs every language alike.
 _STRETCH_BYTES = 512
 _PADDING = 0
 _LETTERS_AND_SPACES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
