@@ -207,7 +207,10 @@ ARGUMENTS = {
     "every": ("--every", {"help": "keep running at this interval, such as '5 minutes'"}),
     "parameters": ("--parameters", {"type": json.loads, "help": "JSON object with the values of :name markers"}),
     "output": ("--output", {"help": "new folder for the whole result; by default its first rows are shown"}),
-    "sources": ("--sources", {"nargs": "+", "choices": QUOTE_SOURCES, "default": argparse.SUPPRESS}),
+    "sources": (
+        "--sources",
+        {"nargs": "+", "choices": QUOTE_SOURCES, "default": argparse.SUPPRESS, "help": "where closes come from"},
+    ),
     "symbol_lists": ("--symbol-lists", {"help": "folder of CSV symbol lists to use instead of the landed table"}),
     "connection": ("--connection", {"type": Path, "required": True, "help": "JSON file naming the database"}),
     "database": ("--connection", {"type": Path, "help": "JSON file naming a database to keep current"}),

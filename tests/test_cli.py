@@ -11,6 +11,7 @@ import pytest
 from indexloom import cli
 from indexloom.plans.catalog import plain_sql
 from indexloom.schemas import MARKET_DATA, STOCKS
+from indexloom.sources.database import Database
 from indexloom.sources.landed import landed_path
 from indexloom.storage.warehouse import Warehouse
 from tests.support import assert_same_table, rows_of, run_sql, sample_dir
@@ -69,6 +70,16 @@ def test_a_table_travels_through_a_database_to_another_warehouse(spark, warehous
     assert rows_of(other.stocks.read()) == rows_of(warehouse.stocks.read()) != []
 
 
+def test_a_daily_run_takes_its_sources_and_database_from_the_command_line(spark, warehouse, inputs, tmp_path):
+    url = f"jdbc:derby:memory:test_{uuid4().hex};create=true"
+    (tmp_path / "database.json").write_text(json.dumps({"url": url}))
+    run(warehouse, "merge-history", "--inputs", inputs, "--sources", "wide")
+    options = ["--as-of", "2024-07-17", "--sources", "feed", "wide", "--connection", str(tmp_path / "database.json")]
+    run(warehouse, "daily", "--inputs", inputs, *options)
+    panel = rows_of(Database(spark, url).read(MARKET_DATA))
+    assert panel == rows_of(warehouse.market_data.read()) and {row[1].year for row in panel} == {2023, 2024}
+
+
 def test_symbol_lists_are_shown(spark, tmp_path, capsys):
     (tmp_path / "run_date=2024-01-01").mkdir()
     (tmp_path / "run_date=2024-01-01" / "list.csv").write_text('Symbol\n"A,B"\n')
