@@ -1,8 +1,8 @@
 """Line deduplication by content-defined chunks, in Spark SQL alone.
 
-A rolling hash over the hashes of neighbouring lines decides where chunks begin, so a repeated
-passage is cut at the same lines wherever it stands (after Muthitacharoen et al., "A Low-bandwidth
-Network File System", 2001). Chunk hashes only nominate repeats: the bytes decide.
+A rolling hash over the hashes of neighbouring lines decides where chunks begin: at its local minima
+(winnowing; Schleimer et al., 2003). A repeated passage is thus cut at the same lines wherever it stands,
+and no passage goes uncut by bad luck. Chunk hashes only nominate repeats: the bytes decide.
 
 The corpus is shuffled once. Besides that, only chunk hashes and the text of nominated chunks move.
 """
@@ -35,28 +35,39 @@ def _text_between(first: str, last: str) -> str:
     return rf"array_join(transform(sequence({first}, {last}), number -> lines[number]), '\n')"
 
 
+def _rolling_hashes(window: int) -> str:
+    """SQL for a cyclic polynomial over each ``window`` of neighbouring ``filled`` lines."""
+    terms = (
+        f"(shiftleft(filled[at + {step}].hash, {step}) | shiftrightunsigned(filled[at + {step}].hash, {-step % 64}))"
+        for step in range(window)
+    )
+    return f"transform(sequence(0, size(filled) - {window}), at -> {' ^ '.join(terms)})"
+
+
+def _boundaries(spacing: int, window: int) -> str:
+    """SQL for the windows that open a chunk: the least of any ``spacing`` in a row, and those at a paragraph's ends."""
+    minima = f"""transform(sequence(0, greatest(last - {spacing - 1}, 0)), run -> array_min(
+        transform(sequence(run, least(run + {spacing - 1}, last)), at -> struct(rolling[at] AS hash, at))).at)"""
+    ends = f"""filter(sequence(0, last), at -> IF(at IN (0, last), true,
+        filled[at].number > filled[at - 1].number + 1
+        OR filled[at + {window}].number > filled[at + {window - 1}].number + 1))"""
+    return _let(f"sort_array(array_union({minima}, {ends}))", rolling=_rolling_hashes(window), last="size(rolling) - 1")
+
+
 def _chunks(spacing: int, min_lines: int) -> str:
     """SQL for the chunks of a row: their first and last line, hash and size."""
     filled = r"""filter(
         transform(lines, (it, number) -> IF(btrim(it, ' \t\r') = '', NULL, struct(number, xxhash64(it) AS hash))),
         it -> it IS NOT NULL)"""
-    # A cyclic polynomial over the two lines that meet at a gap.
-    above, below = "filled[gap - 1].hash", "filled[gap].hash"
-    rolling_hash = f"(shiftleft({above}, 1) | shiftrightunsigned({above}, 63)) ^ {below}"
-    boundaries = f"""filter(sequence(0, size(filled)), gap -> IF(gap IN (0, size(filled)), true,
-        filled[gap].number > filled[gap - 1].number + 1 OR pmod({rolling_hash}, {spacing}) = 0))"""
     chunk = _let(
         "struct(first_line, last_line, xxhash64(content) AS hash, octet_length(content) AS bytes)",
-        opening=f"least(boundaries[place - 1], size(filled) - {min_lines})",
         first_line="filled[opening].number",
-        last_line=f"filled[greatest(boundaries[place], opening + {min_lines}) - 1].number",
+        last_line=f"filled[greatest(get(boundaries, place + 1), opening + {min_lines}) - 1].number",
         content=_text_between("first_line", "last_line"),
     )
+    chunks = _let(f"transform(boundaries, (opening, place) -> {chunk})", boundaries=_boundaries(spacing, min_lines))
     return _let(
-        f"IF(size(filled) < {min_lines}, NULL, transform(sequence(1, size(boundaries) - 1), place -> {chunk}))",
-        lines=r"split(coalesce(row.text, ''), '\n')",
-        filled=filled,
-        boundaries=boundaries,
+        f"IF(size(filled) < {min_lines}, NULL, {chunks})", lines=r"split(coalesce(row.text, ''), '\n')", filled=filled
     )
 
 
@@ -90,15 +101,18 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Remove from ``text`` every chunk of lines that stands earlier in the corpus, by id and then by line.
 
-    Chunks begin at about one in ``spacing`` lines and after blank lines. One with fewer than
-    ``min_lines`` filled lines borrows the rest from its neighbour, so a lone repeated line stays, and
-    so does a chunk under ``min_bytes``. A passage's first or last lines can stay too, if their chunk
-    reaches into other text.
+    A chunk begins at least every ``spacing`` filled lines. One with fewer than ``min_lines`` borrows the
+    rest from the next, so a lone repeated line stays, and so does a chunk under ``min_bytes``. Such small
+    chunks apart, the defaults find every repeated passage of three or more lines, and leave at most its
+    first and last line. A repeated paragraph of two or more lines, between blank ones, goes whole. The
+    first occurrence of a line always stays.
 
     Returns every row, with ``removed_lines``: the numbers, from 0, of the lines that went. A text that
     loses nothing, null and empty ones included, is unchanged; one that loses all becomes empty. Rows
     equal in id and text count as one document and get the same result.
     """
+    if spacing < 1 or min_lines < 1:
+        raise ValueError("spacing and min_lines must be at least 1")
     documents = keyed(docs)
     nominated = settle(_nominated(documents, spacing, min_lines, min_bytes))
     repeats = nominated.join(_originals(documents, nominated), nominated.columns, "left_anti")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from functools import reduce
 from itertools import pairwise
+from operator import xor
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -15,20 +17,26 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import plan_of, rows_of, sample_dir, session_settings
 
 
-def without_repeats(texts: list[str | None]) -> list[tuple]:
+def chunks_of(lines: list[str], spacing: int, window: int) -> list[tuple[int, int]]:
+    filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
+    hashes = [xxh64_intdigest(lines[number].encode(), 42) for number in filled]
+
+    def rolling_hash(at: int) -> int:
+        value = reduce(xor, (own << step | own >> 64 - step for step, own in enumerate(hashes[at : at + window])))
+        return (value + 2**63) % 2**64 - 2**63
+
+    windows = range(len(filled) - window + 1)
+    runs = [windows[at : at + spacing] for at in windows if at == 0 or at + spacing <= len(windows)]
+    ends = {at for at in windows if filled[at] - 1 not in filled or filled[at + window - 1] + 1 not in filled}
+    cuts = sorted(ends | {min(run, key=rolling_hash) for run in runs})
+    return [(filled[start], filled[max(stop, start + window) - 1] + 1) for start, stop in pairwise([*cuts, 0])]
+
+
+def without_repeats(texts: list[str | None], spacing: int = 2, min_lines: int = 2) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in enumerate(texts):
-        lines = (text or "").split("\n")
-        filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
-        hashes = [xxh64_intdigest(lines[number].encode(), 42) for number in filled]
-        gaps = range(1, len(filled))
-        cuts = [gap for gap in gaps if filled[gap] > filled[gap - 1] + 1 or hashes[gap - 1] >> 63 == hashes[gap] & 1]
-        removed = set()
-        chunks = set()
-        for start, stop in pairwise([0, *cuts, len(filled)] if gaps else []):
-            start = min(start, len(filled) - 2)
-            chunks.add((filled[start], filled[max(stop, start + 2) - 1] + 1))
-        for first, end in sorted(chunks):
+        lines, removed = (text or "").split("\n"), set()
+        for first, end in chunks_of(lines, spacing, min_lines):
             content = "\n".join(lines[first:end])
             if content in seen and len(content.encode()) >= 32:
                 removed.update(range(first, end))
@@ -52,6 +60,24 @@ def test_the_result_equals_a_walk_through_the_corpus(spark, corpus):
     assert sum(bool(removed) for _, _, removed in expected) > 40
 
 
+def test_longer_chunks_equal_the_walk_and_no_line_leaves_the_corpus(spark, corpus):
+    result = rows_of(remove_repeated_chunks(documents(spark, corpus), spacing=5, min_lines=3))
+    assert result == without_repeats(corpus, spacing=5, min_lines=3)
+    before, after = ("\n".join(filter(None, texts)) for texts in (corpus, [text for _, text, _ in result]))
+    assert len(after) < len(before) and set(after.split("\n")) == set(before.split("\n"))
+
+
+def test_no_short_passage_escapes_and_a_paragraph_goes_whole(spark):
+    rng = random.Random(5)
+    passages = [[prose(rng, 18) for _ in range(size)] for size in [3, 4, 5, 8] * 25]
+    passages += [["", *(prose(rng, 18) for _ in range(size)), ""] for size in [2, 3, 6] * 10]
+    texts = ["\n".join([prose(rng, 9), prose(rng, 9), *lines, prose(rng, 9), prose(rng, 9)]) for lines in passages * 2]
+    removed = [set(lines) for _, _, lines in rows_of(remove_repeated_chunks(documents(spark, texts)))]
+    assert not any(removed[: len(passages)])
+    for lines, lost in zip(passages, removed[len(passages) :]):
+        assert set(range(3, len(lines) + 1)) <= lost <= set(range(2, len(lines) + 2))
+
+
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, corpus, monkeypatch):
     chunks = line_chunks._chunks
     monkeypatch.setattr(line_chunks, "_chunks", lambda *rules: chunks(*rules).replace("xxhash64(content)", "0L"))
