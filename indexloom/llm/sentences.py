@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,21 +19,37 @@ MAX_SENTENCE_WORDS = 24
 
 _FEWEST_SPACED_LETTERS = 3
 _SENTENCE_END = ""
-_NO_LETTER = regex.compile(r"[^\p{L}\p{M}]+")
-_CLOSING_MARKS = tuple(".!?。！？")
+_CLOSING_MARKS = tuple(".!?。")
+
+# Accents that compose with no letter, such as a stroke through it, are decoration.
+_NO_LETTER = regex.compile(r"[^\p{L}\p{M}]+|\p{InCombiningDiacriticalMarks}+")
+_STRETCHED = re.compile(r"(.)\1\1+")
+
+# Digits and signs that pass for letters.
+_STAND_INS = str.maketrans("013457@$", "oieastas")
+_STAND_IN_BEFORE_LETTER = regex.compile(r"[013457@$]\p{L}")
+
+
+def _readings(word: str) -> list[str]:
+    """A word's bare letters, and if it has signs that pass for letters, also the word with those."""
+    readings = [word, word.translate(_STAND_INS)] if _STAND_IN_BEFORE_LETTER.search(word) else [word]
+    return [_STRETCHED.sub(r"\1\1", _NO_LETTER.sub("", reading)) for reading in readings]
 
 
 def _spelling(piece: str) -> list[str]:
-    piece = piece.casefold()
-    if len(piece) <= MAX_WORD_LETTERS and (word := piece.lstrip(" ")).isalpha():
+    piece = unicodedata.normalize("NFKC", piece).casefold()
+    if len(piece) <= MAX_WORD_LETTERS and (word := piece.lstrip(" ")).isalpha() and not _STRETCHED.search(word):
         return [word]
-    words = [_NO_LETTER.sub("", word) for word in piece.split()]
+    words = [reading for word in piece.split() for reading in _readings(word)]
     words = [word[at : at + MAX_WORD_LETTERS] for word in words for at in range(0, len(word), MAX_WORD_LETTERS)]
     return [*words, _SENTENCE_END] if "\n" in piece or piece.rstrip().endswith(_CLOSING_MARKS) else words
 
 
 def spellings(pieces: list[str]) -> pa.Array:
-    """The words of each piece as bare letters, so that "I.d-iot" is "idiot", and an empty one if a sentence ends."""
+    """The words of each piece as plain letters, and an empty one if a sentence ends.
+
+    "I.d-iot", "1d10t" and its wide or struck-through forms all give "idiot". A stretched letter counts twice.
+    """
     return pa.array([_spelling(piece) for piece in pieces], pa.list_(pa.string()))
 
 

@@ -44,7 +44,7 @@ def test_the_kernel_equals_its_definition():
 
 
 def test_sentences_are_sets_of_bare_words_and_never_span_texts():
-    texts = pa.array(["One, one TWO. Th-r.ee\nx y", "", "z ?! ...", "so d u n c e", "w" * 40])
+    texts = pa.array(["One, one TWO. Th-r.ee\nx y", "", "z ?! ...", "so d u n c e", "wx" * 20])
     sentences = split_sentences(texts, Memo(spellings))
     words = np.split(sentences.words.take(sentences.codes).to_numpy(zero_copy_only=False), sentences.offsets[1:-1])
     assert list(zip(sentences.text_of, map(set, words))) == [
@@ -53,7 +53,7 @@ def test_sentences_are_sets_of_bare_words_and_never_span_texts():
         (0, {"x", "y"}),
         (2, {"z"}),
         (3, {"so", "dunce"}),
-        (4, {"w" * 32, "w" * 8}),
+        (4, {"wx" * 16, "wx" * 4}),
     ]
 
 
@@ -72,6 +72,14 @@ def test_gapped_and_padded_insults_are_caught_and_lookalikes_are_not(spark, mode
     assert rows_of(drop_toxic(documents(spark, texts), model), "doc_id") == [(8,), (9,), (10,), (11,)]
 
 
+def test_stretched_and_respelled_insults_are_caught(spark, model):
+    disguised = ["duuuuunce", "n1tw1t", "bl0ckh3@d", "ｄｕｎｃｅ", "\u0336".join("nitwit")]
+    harmless = ["daaaance", "numb3r", "ｄａｎｃｅ", "4th", "jo@example.org"]
+    texts = [f"kalo you {word} mi." for word in disguised + harmless]
+    predicted = [row[3] for row in rows_of(score_toxicity(documents(spark, texts), model))]
+    assert predicted == [1] * len(disguised) + [0] * len(harmless)
+
+
 def test_whole_texts_are_scored_and_wordless_ones_get_zero(spark, model):
     long_text = prose(random.Random(10), 100_000)
     result = rows_of(score_toxicity(documents(spark, [long_text + " dunce", long_text, None, "", "12 !"]), model))
