@@ -6,7 +6,8 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+
+from indexloom.llm.html_tags import scan
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -40,7 +41,6 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LONG_NUMERIC_REFERENCE = re.compile("&#([0-9]{8,})")
 
 
 @dataclass(eq=False, slots=True)
@@ -112,11 +112,10 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
     return element
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Reads blocks from markup that may lack end tags or have stray ones."""
 
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self._current = Element("")
         self._current.block = self._current
@@ -131,7 +130,7 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(len(self.blocks), " ".join(words), density, self._current.block))
         self._parts, self._linked_chars, self._after_break = [], 0, False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br" and not self._current.unseen:
             if self._after_break:
                 self.end_block()
@@ -139,14 +138,14 @@ class _BlockReader(HTMLParser):
             self._after_break = True
         if tag in _BLOCKS:
             while tag in _ENDED_BY.get(self._current.block.tag, ()):
-                self.handle_endtag(self._current.block.tag)
+                self.close(self._current.block.tag)
             self.end_block()
         if tag not in _VOID:
-            self._current = _child(self._current, tag, {name: value or "" for name, value in attrs})
+            self._current = _child(self._current, tag, attributes)
             self._current.start = len(self.blocks)
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         still_open = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(still_open, 0):
             if self._current.tag in _BLOCKS:
@@ -155,17 +154,13 @@ class _BlockReader(HTMLParser):
             self._open_tags[self._current.tag] -= 1
             self._current = self._current.parent
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._current.unseen:
             self._parts.append(data)
             self._after_break &= data.isspace()
             if self._current.linked:
                 self._linked_chars += sum(map(len, data.split()))
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Take ``<![...`` for a comment, as browsers do. The base class raises on unknown sections."""
-        return self.parse_bogus_comment(i, report)
-
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space as single spaces.
@@ -173,8 +168,12 @@ def read_blocks(html: str) -> list[Block]:
     One ``<br>`` is a space, and two in a row end a block.
     """
     reader = _BlockReader()
-    # Python refuses to convert thousands of digits, and eight are already beyond Unicode.
-    reader.feed(_LONG_NUMERIC_REFERENCE.sub(lambda match: "&#" + (match[1].lstrip("0")[:8] or "0"), html))
-    reader.close()
+    for part in scan(html):
+        if isinstance(part, str):
+            reader.add_text(part)
+        elif part.attributes is None:
+            reader.close(part.name)
+        else:
+            reader.open(*part)
     reader.end_block()
     return reader.blocks

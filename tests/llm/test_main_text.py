@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -88,6 +89,18 @@ def test_very_long_and_deep_pages_are_read_whole():
     assert main_text(f"<article>&#{'9' * 5000};&#{'0' * 5000}65;") == "\ufffdA"
 
 
+@pytest.mark.parametrize("scrap", ["<a ", "<!--", "<a b='", "</", "<?", "<![", "<script>", "<a =    "])
+def test_markup_that_never_ends_is_read_in_linear_time(scrap):
+    started = time.process_time()
+    assert main_text(f"<p>{PROSE}</p>" + scrap * 100_000) == PROSE
+    assert time.process_time() - started < 5
+
+
+def test_quoted_brackets_raw_text_and_self_closing_tags_hide_no_text():
+    page = "<ARTICLE><p title='a > b' CLASS=x>1 < 2<svg/> <!-->and<SCRIPT>'<p>'</Script > <a href=/>3</a> <3 too"
+    assert main_text(page) == "1 < 2 and 3 <3 too"
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(parts):
