@@ -29,16 +29,17 @@ _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 # The tags, roles, and words in class names and ids that mark page furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
+_COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond".split())
 _FURNITURE_WORDS = _COMMENT_WORDS | set(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies copyright
-    footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie
+    cookiebar cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
-# A class such as "has-sidebar" says what lies beside an element, not what it is.
-_LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+# A class such as "has-sidebar" or "tag-cookies" says what lies beside an element or what it is about, not what it is.
+_INCIDENTAL_CLASS = re.compile(r"(?:\b(?:has|no|with|without)|(?<!\S)(?:category|tag))[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -58,6 +59,7 @@ class Element:
     main: Element | None = None
     unseen: bool = False
     linked: bool = False
+    in_code: bool = False
     in_article_header: bool = False
     classes: str = ""
     start: int = 0
@@ -73,7 +75,7 @@ class Block:
 
 
 def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = _LAYOUT_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    names = _INCIDENTAL_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
     return {word.lower() for word in _NAME_WORD.findall(names)}
 
 
@@ -81,6 +83,9 @@ def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
     """Whatever marks an element as furniture. The classes of a page or article mostly describe its layout."""
     if tag in ("html", "body", "main"):
         return set()
+    if tag in HEADINGS:
+        # A heading's id repeats its words, and "header" in its class is just what it is.
+        return _name_words({"class": attributes.get("class", "")}) & _FURNITURE_WORDS - {"header"}
     marks = _name_words(attributes) & (_COMMENT_WORDS if tag == "article" else _FURNITURE_WORDS)
     return marks | {tag} & _FURNITURE_TAGS | {attributes.get("role")} & _FURNITURE_ROLES
 
@@ -90,13 +95,19 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(styled_away) or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
+def _leads_away(href: str | None, block: Element) -> bool:
+    """A heading's anchor to its own place on the page is no link."""
+    return href is not None and not (block.tag in HEADINGS and href.startswith("#") and href != "#")
+
+
 def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
     element = Element(tag, parent, parent.block, parent.furniture, parent.article, parent.main)
     element.unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attributes)
-    element.linked = parent.linked or tag == "a" and "href" in attributes
+    element.linked = parent.linked or tag == "a" and _leads_away(attributes.get("href"), parent.block)
+    element.in_code = parent.in_code or tag in ("code", "pre")
     element.in_article_header = parent.in_article_header
     element.classes = attributes.get("class", "")
-    marks = _furniture_marks(tag, attributes)
+    marks = set() if parent.in_code else _furniture_marks(tag, attributes)
     if tag in _BLOCKS:
         element.block = element
     if marks == {"header"} and (parent.article or parent.main or _name_words(attributes) & _ARTICLE_WORDS):

@@ -68,14 +68,14 @@ class BlockRules:
             return Label.SHORT
         words = block.text.lower().split()
         stop_density = sum(word.strip(string.punctuation) in self.stop_words for word in words) / len(words)
-        if stop_density >= self.high_stop_density and len(block.text) >= self.long_chars:
+        if stop_density >= self.high_stop_density and (in_article or len(block.text) >= self.long_chars):
             return Label.GOOD
         # Tables, code and other languages lack stop words, but count within an article or as its paragraphs.
         vouched_for = in_article or title and block.element.tag == "p" and block.element.parent is title.parent
         return Label.NEARLY_GOOD if vouched_for or stop_density >= self.low_stop_density else Label.BAD
 
     def main_text(self, html: str) -> str:
-        blocks = without_furniture(read_blocks(html))
+        blocks = without_furniture(read_blocks(html), self.short_chars)
         article = article_blocks(blocks, self.short_chars)
         blocks = article or blocks
         title = headline(blocks)

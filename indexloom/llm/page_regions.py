@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 from operator import attrgetter
 
@@ -16,17 +17,41 @@ _MIN_ARTICLE_SHARE = 0.25
 # That share suffices from so many paragraphs on. Fewer need more in proportion.
 _FULL_BODY_PARAGRAPHS = 3
 
+# Headings that open the readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"""(?:\d+\s|readers?'?\s)? (?:comments|kommentare|commentaires|comentarios) (?:\s?\(\d+\))? :?
+      | \d+\s(?:comment|repl(?:y|ies)|responses?) | leave\sa\s(?:comment|reply)""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
 
 def _prose_chars(block: Block) -> float:
     return len(block.text) * (1 - block.link_density)
 
 
+def _is_paragraph(block: Block, short_chars: int) -> bool:
+    return _prose_chars(block) >= short_chars and block.element.tag != "h1"
+
+
 def headline(blocks: Sequence[Block]) -> Element | None:
     """The first top heading that is not just a link, as a site's name is."""
     return next((block.element for block in blocks if block.element.tag == "h1" and block.link_density < 1), None)
 
 
-def without_furniture(blocks: Sequence[Block]) -> list[Block]:
+def _without_comments(blocks: Iterable[Block]) -> Iterator[Block]:
+    """Leave out what stands under a heading of comments, until its container ends or a heading as high follows."""
+    heading = None
+    for block in blocks:
+        tag = block.element.tag
+        if heading and (block.number >= heading.parent.stop or tag in HEADINGS and tag <= heading.tag):
+            heading = None
+        if not heading and tag in HEADINGS and tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text):
+            heading = block.element
+        if not heading:
+            yield block
+
+
+def without_furniture(blocks: Sequence[Block], short_chars: int) -> list[Block]:
     """The blocks outside marked furniture. A form or layout box around the whole article is no furniture."""
     plain = [block for block in blocks if not block.element.furniture]
     marked = [block.element for block in blocks if block.element.article or block.element.main]
@@ -37,7 +62,10 @@ def without_furniture(blocks: Sequence[Block]) -> list[Block]:
         too_little_outside = sum(map(_prose_chars, plain)) < _MIN_ARTICLE_SHARE * sum(map(_prose_chars, wrapped))
         if wrapper.tag in ("form", "div") and too_little_outside:
             plain = wrapped
-    return [block for block in plain if not block.element.in_article_header or block.element.tag in HEADINGS]
+    plain = [block for block in plain if not block.element.in_article_header or block.element.tag in HEADINGS]
+    # Before the body, such a heading only counts the comments.
+    body = next((place for place, block in enumerate(plain) if _is_paragraph(block, short_chars)), 0)
+    return [*plain[:body], *_without_comments(plain[body:])]
 
 
 def _marked_article(blocks: Sequence[Block]) -> list[Block]:
@@ -65,8 +93,7 @@ def _headline_box(blocks: Sequence[Block], short_chars: int) -> list[Block]:
     """The blocks of the smallest element with the headline and an article's body, unless it wraps the page."""
     numbers = [block.number for block in blocks]
     prose = list(accumulate(map(_prose_chars, blocks), initial=0))
-    is_paragraph = (_prose_chars(block) >= short_chars and block.element.tag != "h1" for block in blocks)
-    paragraphs = list(accumulate(is_paragraph, initial=0))
+    paragraphs = list(accumulate((_is_paragraph(block, short_chars) for block in blocks), initial=0))
     box = headline(blocks)
     while box and box.tag not in ("", "html", "body"):
         start, stop = bisect_left(numbers, box.start), bisect_left(numbers, box.stop)

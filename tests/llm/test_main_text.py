@@ -67,6 +67,25 @@ PAGES = {
         "<p style='display: none'>s<p>seen<button>b</button><![odd]></div></span></article>",
         ["seen"],
     ),
+    "comments that only their heading marks": (
+        f"<article><h1>Flood</h1><p>{PROSE}<section><h2>3 Comments</h2><h3>Jo</h3><p>{OPINION}</section><p>{MORE}"
+        f"<h2>Leave a reply</h2><p>{OPINION}<h2>Comments on the dam</h2><p>{PROSE}</article>",
+        ["Flood", PROSE, MORE, "Comments on the dam", PROSE],
+    ),
+    "a count of comments above the text": (
+        f"<article><h1>Flood</h1><p>Today<h5>2 comments</h5><p>{PROSE}",
+        ["Flood", "Today", "2 comments", PROSE],
+    ),
+    "names of furniture that are none": (
+        f"{MENU}<div class='post category-social tag-cookies'><h1 class='page-header'>Flood</h1><p>{PROSE}"
+        f"<h2 id='market-share'><a href='#market-share'>Share</a></h2><pre><i class='comment'># sum</i> x</pre>{MORE}"
+        f"<ol class='commentlist'><li>{OPINION}</ol></div>",
+        ["Flood", PROSE, "Share", "# sum x", MORE],
+    ),
+    "a short paragraph between an article's links": (
+        f"<article><p>{PROSE}{MENU}<p>{MORE[:79]}{MENU}</article>",
+        [PROSE, MORE[:79]],
+    ),
     "only furniture": (f"{MENU}<div class='comment'>{OPINION}</div>", []),
     "empty": ("", []),
 }
