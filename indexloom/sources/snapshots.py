@@ -34,7 +34,9 @@ _END_MARK = f"end_{uuid4().hex}"
 
 def _typed(name: str) -> str:
     key, sql_type, if_absent = PAYLOAD_FIELDS[name]
-    return f"""CASE WHEN body.{key} IS NULL THEN {if_absent}
+    # An object with a repeated key cannot be read as a variant, and would pass for absent.
+    is_present = f"array_contains(json_object_keys(payload), '{key}')"
+    return f"""CASE WHEN body.{key} IS NULL THEN IF({is_present}, NULL, {if_absent})
                     WHEN schema_of_variant(body.{key}) = '{sql_type}' THEN try_cast(body.{key} AS {sql_type})
                END AS {name}"""
 
@@ -61,6 +63,6 @@ def parse_snapshots(
     # Dropping failures with a generator, not a filter, keeps later filters from parsing again.
     return (
         snapshots.withColumn("items", items)
-        .selectExpr(*_LOOKUP_COLUMNS, f"explode(IF({complete}, array(get(items, 0)), NULL)) AS body")
+        .selectExpr(*_LOOKUP_COLUMNS, "payload", f"explode(IF({complete}, array(get(items, 0)), NULL)) AS body")
         .selectExpr(*_LOOKUP_COLUMNS, *map(_typed, fields))
     )

@@ -28,6 +28,8 @@ PAYLOADS = {
     "{}": ("", "", 0),
     '{"error": {"marketCap": 1}, "marketcap": 2}': ("", "", 0),
     '{"marketCap": "N/A", "sector": "x"}': ("", "x", None),
+    '{"marketCap": {"a": 1, "a": 2}}': ("", "", None),
+    '{"marketCap": {"a": 1, "a": 2}, "sector": "x"}': ("", "x", None),
     '{"marketCap": 5.0}': ("", "", None),
     '{"marketCap": 9223372036854775807}': ("", "", 2**63 - 1),
     '{"marketCap": 9223372036854775808}': ("", "", None),
