@@ -4,9 +4,10 @@ Unit vectors with cosine c lie within epsilon = sqrt(2 - 2c) of each other, and
 on orthonormal axes. Distinct vectors are sorted by their grid cells on the leading principal axes. The
 sequence is then joined with itself recursively: two intervals whose bounding boxes lie over epsilon
 apart are skipped, and others are divided. Spark joins do this down to blocks, and tasks from there on.
+In the last two intervals, only rows whose projections lie within epsilon are compared in full.
 
 No link is lost. How much is skipped depends on the data: the more variance the leading axes hold, the
-better, and vectors spread evenly over many dimensions are nearly all compared.
+better. Of vectors spread evenly over many dimensions, nearly all projections are compared.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ _MAX_BLOCK_COMPONENTS = 4 << 20
 _MAX_MEASURED_WIDTH = 1024
 _FAN_OUT = 32
 _ROUNDING_MARGIN = 1e-6
+_SINGLE_PRECISION = float(np.finfo(np.float32).eps)
 
 _USABLE = """coalesce(
     forall(embedding, it -> it IS NOT NULL AND abs(it) < double('inf')) AND exists(embedding, it -> it <> 0), false)"""
@@ -102,6 +104,20 @@ class _Interval:
     def distance(self, other: _Interval) -> float:
         return np.linalg.norm(np.maximum(self.low - other.high, other.low - self.high).clip(min=0))
 
+    @cached_property
+    def _factors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first of one interval times the second of another are the squared distances of their points."""
+        points = self.points[self.rows].astype(np.float32)
+        squares, ones = np.square(points).sum(axis=1), np.ones(len(points), np.float32)
+        return np.column_stack([-2 * points, squares, ones]), np.vstack([points.T, ones, squares])
+
+    def rows_within(self, other: _Interval, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of each interval that may have a point of the other within ``reach``."""
+        left, right = self._factors[0], other._factors[1]
+        close = left @ right <= reach**2 + 4 * len(right) * _SINGLE_PRECISION
+        ours = np.flatnonzero(close.any(axis=1))
+        return self.start + ours, other.start + np.flatnonzero(close[ours].any(axis=0))
+
 
 @dataclass(frozen=True)
 class _Grid:
@@ -142,14 +158,15 @@ class _Grid:
         complete = len(blocks) == 2 or rows["a"][0] == rows["b"][0]
         forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
         for a, b in self._near_leaves(blocks[0], blocks[-1]) if complete else ():
-            near = units[a.rows] @ units[b.rows].T >= self.min_cosine
-            near = np.triu(near, 1) if a is b else near
+            ours, theirs = a.rows_within(b, self.epsilon)
+            near = units[ours] @ units[theirs].T >= self.min_cosine
+            near = near & (ours[:, None] < theirs) if a is b else near
             if near.any():
-                rows, columns = np.divmod(np.flatnonzero(near), near.shape[1])
-                rows, columns = a.start + rows, b.start + columns
-                np.add.at(links, rows, copies[columns])
-                np.add.at(links, columns, copies[rows])
-                forest.link(rows, columns)
+                left, right = np.divmod(np.flatnonzero(near), len(theirs))
+                left, right = ours[left], theirs[right]
+                np.add.at(links, left, copies[right])
+                np.add.at(links, right, copies[left])
+                forest.link(left, right)
         linked = links > 0
         return {"node": nodes[linked], "root": nodes[forest.roots[linked]], "links": links[linked]}
 

@@ -40,6 +40,15 @@ def test_links_equal_all_cosines_and_distant_blocks_are_skipped(spark, monkeypat
         assert len(levels) == 3 and levels[-1].count() < math.comb(750 // block_rows, 2) / 2
 
 
+def test_cosines_a_hair_from_the_threshold_are_decided_in_double_precision(spark):
+    threshold = 0.9999
+    steps = [math.acos(threshold + (1e-12 if number % 3 else -1e-12)) for number in range(300)]
+    vectors = np.column_stack([np.cos(np.cumsum(steps)), np.sin(np.cumsum(steps))])
+    rows = frame(spark, "vec_id BIGINT, embedding ARRAY<DOUBLE>", enumerate(vectors.tolist()))
+    result = rows_of(embedding_components(rows, threshold, leaf_rows=8))
+    assert result == by_all_cosines(vectors, threshold) and sum(kept for *_, kept in result) == 100
+
+
 def test_unusable_vectors_link_with_nothing_and_lengths_do_not_mix(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [(20, [1e-30, 0.0]), (21, [3e38, -0.0]), (None, [1.0, 0.01]), (22, [1.0, 0.0, 0.0]), *[(23, [5.0])] * 2]
