@@ -2,7 +2,8 @@
 
 A rolling hash over the hashes of neighbouring lines decides where chunks begin: at its local minima
 (winnowing; Schleimer et al., 2003). A repeated passage is thus cut at the same lines wherever it stands,
-and no passage goes uncut by bad luck. Chunk hashes only nominate repeats: the bytes decide.
+except at its edges, where the lines around it have a say. The windows of lines that the cuts skip are
+therefore compared as chunks too. Chunk hashes only nominate repeats: the bytes decide.
 
 The corpus is shuffled once. Besides that, only chunk hashes and the text of nominated chunks move.
 """
@@ -54,18 +55,47 @@ def _boundaries(spacing: int, window: int) -> str:
     return _let(f"sort_array(array_union({minima}, {ends}))", rolling=_rolling_hashes(window), last="size(rolling) - 1")
 
 
-def _chunks(spacing: int, min_lines: int) -> str:
-    """SQL for the chunks of a row: their first and last line, hash and size."""
+def _span(opening: str, closing: str) -> str:
+    """SQL for a run of ``filled`` lines as one number. Spark unites arrays of structs in quadratic time."""
+    return f"bigint({opening}) * size(filled) + ({closing})"
+
+
+def _windows(min_lines: int, min_bytes: int) -> str:
+    """SQL for the spans of any ``min_lines`` filled lines in a row.
+
+    One under ``min_bytes`` is grown to that size once forwards and once backwards, so every passage that
+    is large enough is covered by windows that lie inside it.
+    """
+
+    def large(opening: str, closing: str) -> str:
+        content = _text_between(f"filled[{opening}].number", f"filled[{closing}].number")
+        return f"octet_length({content}) >= {min_bytes}"
+
+    def first_edge(start: str, stop: str, condition: str) -> str:
+        return f"""aggregate(sequence({start}, {stop}), int(NULL),
+            (found, edge) -> coalesce(found, IF({condition}, edge, NULL)), found -> coalesce(found, {start}))"""
+
+    forwards = first_edge("tail", f"least(tail + {min_bytes}, size(filled) - 1)", large("head", "edge"))
+    backwards = first_edge("head", f"greatest(head - {min_bytes}, 0)", large("edge", "tail"))
+    grown = f"array({_span('head', forwards)}, {_span(backwards, 'tail')})"
+    return f"""flatten(transform(sequence({min_lines - 1}, size(filled) - 1),
+        (tail, head) -> IF({large("head", "tail")}, array({_span("head", "tail")}), {grown})))"""
+
+
+def _chunks(spacing: int, min_lines: int, min_bytes: int) -> str:
+    """SQL for the chunks of a row and the windows that they skip: their first and last line, hash and size."""
     filled = r"""filter(
         transform(lines, (it, number) -> IF(btrim(it, ' \t\r') = '', NULL, struct(number, xxhash64(it) AS hash))),
         it -> it IS NOT NULL)"""
     chunk = _let(
         "struct(first_line, last_line, xxhash64(content) AS hash, octet_length(content) AS bytes)",
-        first_line="filled[opening].number",
-        last_line=f"filled[greatest(get(boundaries, place + 1), opening + {min_lines}) - 1].number",
+        first_line="filled[int(span DIV size(filled))].number",
+        last_line="filled[int(span % size(filled))].number",
         content=_text_between("first_line", "last_line"),
     )
-    chunks = _let(f"transform(boundaries, (opening, place) -> {chunk})", boundaries=_boundaries(spacing, min_lines))
+    cut = _span("opening", f"greatest(get(boundaries, place + 1), opening + {min_lines}) - 1")
+    cuts = _let(f"transform(boundaries, (opening, place) -> {cut})", boundaries=_boundaries(spacing, min_lines))
+    chunks = f"transform(array_union({cuts}, {_windows(min_lines, min_bytes)}), span -> {chunk})"
     return _let(
         f"IF(size(filled) < {min_lines}, NULL, {chunks})", lines=r"split(coalesce(row.text, ''), '\n')", filled=filled
     )
@@ -73,8 +103,8 @@ def _chunks(spacing: int, min_lines: int) -> str:
 
 def _nominated(documents: DataFrame, spacing: int, min_lines: int, min_bytes: int) -> DataFrame:
     """The chunks whose hash occurs more than once."""
-    chunks = documents.selectExpr(*ROW_KEY, f"inline({_chunks(spacing, min_lines)})").where(f"bytes >= {min_bytes}")
-    chunks = salted(settle(chunks.drop("bytes")), *ROW_KEY, "first_line")
+    chunks = documents.selectExpr(*ROW_KEY, f"inline({_chunks(spacing, min_lines, min_bytes)})")
+    chunks = salted(settle(chunks.where(f"bytes >= {min_bytes}").drop("bytes")), *ROW_KEY, "first_line")
     repeated = summarize(chunks, "hash", copies="count(*)").where("copies > 1")
     return attach(chunks, repeated, "hash").select(*ROW_KEY, "first_line", "last_line")
 
@@ -99,13 +129,11 @@ def _originals(documents: DataFrame, nominated: DataFrame) -> DataFrame:
 def remove_repeated_chunks(
     docs: DataFrame, spacing: int = BOUNDARY_SPACING, min_lines: int = MIN_LINES, min_bytes: int = MIN_BYTES
 ) -> DataFrame:
-    """Remove from ``text`` every chunk of lines that stands earlier in the corpus, by id and then by line.
+    """Remove from ``text`` every passage of lines that stands earlier in the corpus, by id and then by line.
 
-    A chunk begins at least every ``spacing`` filled lines. One with fewer than ``min_lines`` borrows the
-    rest from the next, so a lone repeated line stays, and so does a chunk under ``min_bytes``. Such small
-    chunks apart, the defaults find every repeated passage of three or more lines, and leave at most its
-    first and last line. A repeated paragraph of two or more lines, between blank ones, goes whole. The
-    first occurrence of a line always stays.
+    A repeated passage of at least ``min_lines`` filled lines and ``min_bytes`` goes whole, whatever stands
+    around it. Smaller ones stay, so by default a lone repeated line does. A chunk begins at least every
+    ``spacing`` filled lines, which does not affect the result. The first occurrence of a line always stays.
 
     Returns every row, with ``removed_lines``: the numbers, from 0, of the lines that went. A text that
     loses nothing, null and empty ones included, is unchanged; one that loses all becomes empty. Rows

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from functools import reduce
-from itertools import pairwise
+from itertools import combinations, pairwise
 from operator import xor
 
 import pytest
@@ -32,11 +32,17 @@ def chunks_of(lines: list[str], spacing: int, window: int) -> list[tuple[int, in
     return [(filled[start], filled[max(stop, start + window) - 1] + 1) for start, stop in pairwise([*cuts, 0])]
 
 
+def passages_of(lines: list[str], min_lines: int) -> list[tuple[int, int]]:
+    filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
+    runs = combinations(range(len(filled) + 1), 2)
+    return [(filled[start], filled[stop - 1] + 1) for start, stop in runs if stop - start >= min_lines]
+
+
 def without_repeats(texts: list[str | None], spacing: int = 2, min_lines: int = 2) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in enumerate(texts):
         lines, removed = (text or "").split("\n"), set()
-        for first, end in chunks_of(lines, spacing, min_lines):
+        for first, end in sorted({*chunks_of(lines, spacing, min_lines), *passages_of(lines, min_lines)}):
             content = "\n".join(lines[first:end])
             if content in seen and len(content.encode()) >= 32:
                 removed.update(range(first, end))
@@ -78,6 +84,19 @@ def test_no_short_passage_escapes_and_a_paragraph_goes_whole(spark):
         assert set(range(3, len(lines) + 1)) <= lost <= set(range(2, len(lines) + 2))
 
 
+@pytest.mark.parametrize(
+    "line_words",
+    [[30, 30], [18] * 5, [1, 1, 30, 30, 1, 1], [1] * 60],
+    ids=["two_lines", "long_edges", "short_edges", "short_lines"],
+)
+def test_a_passage_inside_a_paragraph_goes_whole(spark, line_words):
+    rng = random.Random(6)
+    passages = [[prose(rng, words) for words in line_words] for _ in range(30)]
+    texts = ["\n".join([prose(rng, 9), prose(rng, 9), *lines, prose(rng, 9), prose(rng, 9)]) for lines in passages * 2]
+    removed = [lines for _, _, lines in rows_of(remove_repeated_chunks(documents(spark, texts)))]
+    assert removed == [[]] * 30 + [list(range(2, len(line_words) + 2))] * 30
+
+
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, corpus, monkeypatch):
     chunks = line_chunks._chunks
     monkeypatch.setattr(line_chunks, "_chunks", lambda *rules: chunks(*rules).replace("xxhash64(content)", "0L"))
