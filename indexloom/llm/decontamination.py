@@ -7,6 +7,9 @@ An item is sketched by its k smallest shingle hashes (bottom-k MinHash; Broder,
 the sketch that a document holds estimates the containment. Items are partitioned by size, and each
 partition has its own k: more than the shingles that its largest item may lack. A contained item thus
 always becomes a candidate, which is then verified on the words themselves.
+
+Items with fewer words than a shingle have a partition for each length, which is searched with the
+documents' shingles of that length.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -51,24 +54,23 @@ def _word_hashes(pieces: list[str]) -> pa.Array:
     return pa.array(hashes, pa.list_(pa.uint64()))
 
 
-def _shingles(text: str, width: int) -> Iterator[tuple[str, ...]]:
-    words = _words(text)
-    return zip(*(islice(words, skip, None) for skip in range(min(width, len(words)))))
+def _shingles(words: list[str], width: int) -> Iterator[tuple[str, ...]]:
+    return zip(*(islice(words, skip, None) for skip in range(width)))
 
 
-def _shingle_hashes(texts: pa.Array, width: int, word_hashes: Memo) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all the texts' shingles, and the number of the text that each is from."""
+def _hashed_words(texts: pa.Array, word_hashes: Memo) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all the texts' words, and the offsets that divide them."""
     pieces = cut_pieces(texts)
-    words, offsets = flat_values(pieces.expand(word_hashes(pieces.distinct)))
-    lengths = np.diff(offsets)
-    # Zeros after each text keep shingles apart, and complete the one shingle of a short text.
-    padded = np.insert(words, np.repeat(offsets[1:], width - 1), 0)
-    hashes = np.zeros(max(len(padded) - width + 1, 0), np.uint64)
+    return flat_values(pieces.expand(word_hashes(pieces.distinct)))
+
+
+def _shingle_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all the texts' shingles, and the number of the text that each is from."""
+    hashes = np.zeros(max(len(words) - width + 1, 0), np.uint64)
     for place in range(width):
-        hashes += padded[place : place + len(hashes)]
+        hashes += words[place : place + len(hashes)]
         hashes *= ODD_MULTIPLIER
-    counts = np.maximum(lengths - width + 1, lengths > 0)
-    starts = offsets[:-1] + (width - 1) * np.arange(len(texts))
+    starts, counts = offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0)
     return hashes[ranges(starts, starts + counts)], owners(np.append(0, np.cumsum(counts)))
 
 
@@ -106,28 +108,39 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, width: int, min_containment: float):
         self._ids, self._texts = items["item_id"].combine_chunks(), items["text"].combine_chunks()
-        self._width, self._min_containment = width, min_containment
-        hashes, item = _distinct_in_order(*_shingle_hashes(self._texts, width, Memo(_word_hashes)))
-        sizes = np.bincount(item, minlength=len(items))
+        self._min_containment = min_containment
+        words, offsets = _hashed_words(self._texts, Memo(_word_hashes))
+        self._widths = np.minimum(np.diff(offsets), width)
+        self._needed_minima = np.zeros(len(items), np.int64)
+        widths = np.unique(self._widths[self._widths > 0]).tolist()
+        self._partitions = {each: self._sketch(words, offsets, each) for each in widths}
+
+    def _sketch(self, words: np.ndarray, offsets: np.ndarray, width: int) -> list[_SizePartition]:
+        """Partition the items whose shingles have ``width`` words, and note how many minima each needs."""
+        hashes, item = _shingle_hashes(words, offsets, width)
+        own = self._widths[item] == width
+        hashes, item = _distinct_in_order(hashes[own], item[own])
+        sizes = np.bincount(item, minlength=len(self._texts))
         rank = np.arange(len(item)) - np.searchsorted(item, item)
-        may_lack = np.floor(sizes * (1 - min_containment) + 1e-9).astype(np.int64)
+        may_lack = np.floor(sizes * (1 - self._min_containment) + 1e-9).astype(np.int64)
         size_class = np.frexp(sizes)[1]
-        self._needed_minima = np.zeros(len(items), np.int64)
-        self._partitions = []
+        partitions = []
         for members in (size_class == each for each in np.unique(size_class[sizes > 0])):
             k = may_lack[members].max() + 1 + _SPARE_MINIMA
             self._needed_minima[members] = np.minimum(sizes[members], k) - may_lack[members]
             sketched = np.flatnonzero(members[item] & (rank < k))
             sketched = sketched[np.argsort(hashes[sketched])]
-            self._partitions.append(_SizePartition(hashes[sketched], item[sketched], (sizes - may_lack)[members].min()))
+            partitions.append(_SizePartition(hashes[sketched], item[sketched], (sizes - may_lack)[members].min()))
+        return partitions
 
     @cached_property
     def _hash_words(self) -> Memo:
         return Memo(_word_hashes)
 
     def _verified(self, text: str, candidates: list[int]) -> list[dict]:
-        wanted = [set(_shingles(self._texts[item].as_py(), self._width)) for item in candidates]
-        present = set().union(*wanted).intersection(_shingles(text, self._width))
+        words, widths = _words(text), self._widths[candidates].tolist()
+        wanted = [set(_shingles(_words(self._texts[item].as_py()), width)) for item, width in zip(candidates, widths)]
+        present = set().union(*wanted).intersection(chain(*(_shingles(words, width) for width in set(widths))))
         return [
             {"item_id": self._ids[item].as_py(), "containment": containment}
             for item, shingles in zip(candidates, wanted)
@@ -135,11 +148,13 @@ class _ItemIndex:
         ]
 
     def search(self, texts: pa.Array) -> pa.Array:
-        shingles = _shingle_hashes(texts, self._width, self._hash_words)
+        words, offsets = _hashed_words(texts, self._hash_words)
         candidates = [[] for _ in range(len(texts))]
-        for partition in self._partitions:
-            for text, items, minima in partition.hits(*shingles):
-                candidates[text] += items[minima >= self._needed_minima[items]].tolist()
+        for width, partitions in self._partitions.items():
+            shingles = _shingle_hashes(words, offsets, width)
+            for partition in partitions:
+                for text, items, minima in partition.hits(*shingles):
+                    candidates[text] += items[minima >= self._needed_minima[items]].tolist()
         leaks = [items and self._verified(texts[text].as_py(), items) for text, items in enumerate(candidates)]
         return pa.array(leaks, pa.list_(pa.struct({"item_id": self._ids.type, "containment": pa.float64()})))
 
@@ -177,8 +192,8 @@ def find_leaks(
     """Add ``leaks`` to every row: the ``item_id`` and exact ``containment`` of each item that it contains.
 
     ``benchmark`` has ``item_id`` and ``text``; its repeated rows count once. Words are runs of letters
-    and digits, whatever their case. A text with fewer words than a shingle is one shingle, so such a short
-    item is found only where it is the whole document. Null and empty texts contain nothing and are in
+    and digits, whatever their case. An item with fewer words than a shingle is contained wherever all its
+    words stand in a row, however common they are. Null and empty texts contain nothing and are in
     nothing. An item exactly at ``min_containment`` is contained. Repeated documents each get their result.
 
     The benchmark is broadcast in blocks of about ``block_bytes``. The first block needs no shuffle, and

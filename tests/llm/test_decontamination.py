@@ -14,9 +14,9 @@ from tests.support import frame, plan_of, rows_of
 BENCHMARK = "item_id BIGINT, text STRING"
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None, width: int) -> set[tuple]:
     words = re.findall(r"[^\W_]+", (text or "").casefold())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, min(len(words), 1)))}
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 @pytest.mark.parametrize(("threshold", "block_bytes"), [(0.8, 1 << 20), (0.5, 5000), (1.0, 1 << 20)])
@@ -31,16 +31,40 @@ def test_the_search_finds_exactly_the_contained_items(spark, threshold, block_by
         texts.append(f"{prose(rng, rng.randint(0, 200))}\n{', '.join(words)}! {prose(rng, 9)}")
     benchmark = frame(spark, BENCHMARK, [*enumerate(items), (0, items[0]), (98, None), (99, "?!")])
 
-    def contained(own: set[tuple]) -> list[tuple]:
-        shares = [len(shingles(item) & own) / len(shingles(item)) for item in items]
+    def contained(text: str | None) -> list[tuple]:
+        widths = [min(len(item.split()), 5) for item in items]
+        own = set().union(*(shingles(text, width) for width in set(widths)))
+        shares = [len(wanted & own) / len(wanted) for wanted in map(shingles, items, widths)]
         return [(item_id, share) for item_id, share in enumerate(shares) if share >= threshold]
 
     found = find_leaks(documents(spark, texts), benchmark, min_containment=threshold, block_bytes=block_bytes)
-    expected = [contained(shingles(text)) for text in texts]
+    expected = [contained(text) for text in texts]
     assert [list(map(tuple, leaks)) for _, _, leaks in rows_of(found)] == expected
     assert 5 < sum(map(bool, expected)) < len(texts) - 5
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 50])
+def test_an_item_shorter_than_a_shingle_is_found_inside_a_document(spark, block_bytes):
+    benchmark = frame(spark, BENCHMARK, enumerate(["ka", "lo mi", "ren tu sha", "a b c d", "a b c d e", "漢字"]))
+    items_in = {
+        "KA, and then many other words": [0],
+        "many other words and then lo\nmi": [1],
+        "x ren tu sha": [2],
+        "x y a b c d z": [3],
+        "x ka a b c d e lo mi ka": [0, 1, 3, 4],
+        "これは漢字です": [5],
+        "lo mi": [1],
+        "kalo mi lo ren x tu sha a b c lo": [],
+        "mi ren tu": [],
+        "": [],
+    }
+    docs = frame(spark, "doc_id BIGINT, text STRING", enumerate(items_in)).coalesce(1)
+    found = rows_of(find_leaks(docs, benchmark, block_bytes=block_bytes))
+    expected = [[(item_id, 1.0) for item_id in items] for items in items_in.values()]
+    assert [list(map(tuple, leaks)) for _, _, leaks in found] == expected
+    assert rows_of(drop_contaminated(docs, benchmark, block_bytes=block_bytes), "doc_id") == [(7,), (8,), (9,)]
+
+
 def test_an_item_exactly_at_the_threshold_counts_even_in_scattered_parts(spark):
     benchmark = frame(spark, "item_id STRING, text STRING", [(None, "a b c d e f g h i j k l m n")])
     docs = documents(spark, ["e f g h i j k l, then a b c d e f g h", "a b c d e f g h i j k"])
