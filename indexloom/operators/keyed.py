@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from indexloom.functions.columns import named
 
+# About what a short key, such as a ticker and a date, takes in the hash table of a broadcast join.
+_BROADCAST_BYTES_PER_KEY = 100
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's row with the highest ``order_by`` values.
@@ -52,6 +55,15 @@ def probe(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame
     return stored.join(wanted.select(*key), list(key), "left_semi").select(*stored.columns)
 
 
+def shuffled_if_many(keys: DataFrame, count: int) -> DataFrame:
+    """Have joins shuffle ``keys`` if ``count`` of them would outgrow the session's broadcast threshold in memory.
+
+    Spark goes by compressed file sizes and takes an exploded array for one row, so it would broadcast millions.
+    """
+    threshold = keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return keys.hint("merge") if count * _BROADCAST_BYTES_PER_KEY > threshold else keys
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows, and the stored rows whose key is not among them.
 

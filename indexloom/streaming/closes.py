@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from indexloom.functions.columns import named
 from indexloom.operators.calendar import distinct_dates
-from indexloom.operators.keyed import probe
+from indexloom.operators.keyed import probe, shuffled_if_many
 from indexloom.operators.quotes import BAR_KEY, DELIVERY_ORDER, latest_closes, usable_quotes, with_price
 from indexloom.operators.returns import BY_TICKER
 from indexloom.schemas import TableSpec
@@ -121,11 +121,14 @@ def _timelines(touched: DataFrame, priced_dates: DataFrame) -> DataFrame:
     )
 
 
-def _renew_alerts(warehouse: Warehouse, due: DataFrame, threshold: float) -> None:
-    """Derive the alerts of the ``due`` tickers and dates afresh, from just the closes that they compare."""
+def _renew_alerts(warehouse: Warehouse, timelines: DataFrame, threshold: float) -> None:
+    """Derive the alerts that are ``due`` in the timelines afresh, from just the closes that they compare."""
     alerts = warehouse.table(PRICE_ALERTS)
-    dates, previous_dates = due.selectExpr("collect_set(trade_date)", "collect_set(previous_date)").first()
-    compared = due.selectExpr("ticker", "explode(array(trade_date, previous_date)) AS trade_date")
+    due = timelines.selectExpr("ticker", "inline(due)")
+    extent = due.selectExpr("count(*)", "collect_set(trade_date)", "collect_set(previous_date)")
+    count, dates, previous_dates = extent.first()
+    compared = timelines.selectExpr("ticker", "explode(array_union(due.trade_date, due.previous_date)) AS trade_date")
+    due, compared = shuffled_if_many(due, count), shuffled_if_many(compared, 2 * count)
     closes = probe(warehouse.table(ALERT_CLOSES).read(dates + previous_dates), compared, BAR_KEY)
     standing = alerts.read(dates).join(due, list(BAR_KEY), "left_anti")
     alerts.replace_dates(standing.unionByName(probe(price_alerts(closes, threshold), due, BAR_KEY)), dates)
@@ -137,13 +140,13 @@ def merge_alerts(warehouse: Warehouse, quotes: DataFrame, threshold: float = ALE
     Every step starts from the batch's keys and the stored closes, so a replay completes an interrupted batch.
     """
     closes, priced_dates = warehouse.table(ALERT_CLOSES), warehouse.table(PRICED_DATES)
-    with staged(with_price(latest_closes(quotes))) as incoming:
-        dates = distinct_dates(incoming)
+    with staged(with_price(latest_closes(quotes))) as batch:
+        dates, incoming = distinct_dates(batch), shuffled_if_many(batch, batch.count())
         _amend_with_newer(closes, incoming, dates)
         touched = probe(closes.read(dates), incoming, BAR_KEY)
         with staged(_timelines(touched, probe(priced_dates.read(), incoming, ["ticker"]))) as timelines:
             priced_dates.amend(timelines)
-            _renew_alerts(warehouse, timelines.selectExpr("ticker", "inline(due)"), threshold)
+            _renew_alerts(warehouse, timelines, threshold)
 
 
 def start_price_alerts(
